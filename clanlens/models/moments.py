@@ -1,0 +1,158 @@
+"""Sums of products of columns: all that correlations and linear models need from the rows.
+
+One pass collects them for each group, such as a fold. They add up across groups and batches, and
+they keep track of gaps, so any fill values can be applied afterwards. A whole cross-validation
+with its own fills in every fold therefore reads the table once.
+"""
+
+from collections.abc import Hashable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clanlens.functions.columns import column
+from clanlens.operators.imputation import Fills, fill_from_mean
+from clanlens.spec import TableSpec
+
+# A variance below this share of the mean square is rounding noise, and the column is constant.
+_NOISE = 1e-13
+
+
+@dataclass(frozen=True)
+class Scatter:
+    """The row count, means and population covariances of columns without gaps."""
+
+    columns: tuple[str, ...]
+    n: int
+    means: np.ndarray
+    covariance: np.ndarray
+
+    def select(self, columns: Sequence[str]) -> "Scatter":
+        """The same for some of the columns, in the given order."""
+        at = [self.columns.index(name) for name in columns]
+        return Scatter(tuple(columns), self.n, self.means[at], self.covariance[np.ix_(at, at)])
+
+    def mean(self, name: str) -> float | None:
+        """A column's mean, or None without values."""
+        mean = float(self.means[self.columns.index(name)])
+        return mean if self.n and not np.isnan(mean) else None
+
+    def deviation(self, name: str, sample: bool = False) -> float:
+        """A column's population or sample deviation. It is 0 below two rows."""
+        at = self.columns.index(name)
+        correction = self.n / (self.n - 1) if sample and self.n > 1 else 1
+        return float(np.sqrt(self.covariance[at, at] * correction))
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Sums over the rows in which both columns of a pair are present.
+
+    ``sums`` stacks four square matrices. For columns a and b they hold the number of such rows
+    and the sums of a, of a * a and of a * b.
+    """
+
+    columns: tuple[str, ...]
+    n: int
+    sums: np.ndarray
+
+    @classmethod
+    def empty(cls, columns: Sequence[str]) -> "Moments":
+        """The moments of no rows."""
+        return cls(tuple(columns), 0, np.zeros((4, len(columns), len(columns))))
+
+    @classmethod
+    def from_list(cls, columns: Sequence[str], values: Sequence[float]) -> "Moments":
+        """The inverse of `to_list`."""
+        sums = np.reshape(values[1:], (4, len(columns), len(columns)))
+        return cls(tuple(columns), int(values[0]), sums)
+
+    def to_list(self) -> list[float]:
+        """The row count and all sums as one flat list, for storage."""
+        return [float(self.n), *self.sums.ravel().tolist()]
+
+    def __add__(self, other: "Moments") -> "Moments":
+        return Moments(self.columns, self.n + other.n, self.sums + other.sums)
+
+    def mean(self, name: str) -> float | None:
+        """The mean of a column's present values, or None if it has none."""
+        at = self.columns.index(name)
+        count, total = self.sums[:2, at, at]
+        return float(total / count) if count else None
+
+    def fills(self, spec: TableSpec) -> Fills:
+        """The fills that cleaning would learn from these rows."""
+        return {name: fill_from_mean(spec, name, self.mean(name)) for name in self.columns}
+
+    def correlation(self, first: str, second: str) -> tuple[int, float | None]:
+        """The rows that have both columns, and Pearson's r there unless either is constant."""
+        a, b = self.columns.index(first), self.columns.index(second)
+        n, sum_a, squares_a, products = self.sums[:, a, b]
+        _, sum_b, squares_b, _ = self.sums[:, b, a]
+        spread_a, spread_b = n * squares_a - sum_a**2, n * squares_b - sum_b**2
+        if spread_a <= _NOISE * n * squares_a or spread_b <= _NOISE * n * squares_b:
+            return int(n), None
+        r = (n * products - sum_a * sum_b) / np.sqrt(spread_a * spread_b)
+        return int(n), float(np.clip(r, -1, 1))
+
+    def scatter(self, fills: Fills | None = None) -> Scatter:
+        """Means and covariances once the gaps take the fills, or else their column's mean."""
+        chosen = {name: self.mean(name) for name in self.columns} | dict(fills or {})
+        origin = np.array([chosen[name] for name in self.columns], float)
+        fill = np.nan_to_num(origin)
+        counts, totals, squares, products = self.sums
+        # Measured from its fill a gap is 0, so sums over the present values cover all rows.
+        crossed = totals * fill
+        shifted_products = products - crossed - crossed.T + counts * np.outer(fill, fill)
+        n = max(self.n, 1)
+        shift = (totals.diagonal() - counts.diagonal() * fill) / n
+        covariance = shifted_products / n - np.outer(shift, shift)
+        varies = covariance.diagonal() > _NOISE * squares.diagonal() / n
+        return Scatter(self.columns, self.n, origin + shift, covariance * np.outer(varies, varies))
+
+
+def collect_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of numeric columns. Null and NaN are gaps."""
+    return moments_by_group(df, columns, F.lit(0)).get(0, Moments.empty(columns))
+
+
+def moments_by_group(df: DataFrame, columns: Sequence[str], group: Column) -> dict[Hashable, Moments]:
+    """The moments for each value of ``group``, an integer or null from a small fixed set.
+
+    Each task multiplies its Arrow batches as matrices, which is far cheaper than hundreds of SQL
+    aggregates. Spark adds up the tasks' sums cell by cell.
+    """
+    columns = tuple(columns)
+
+    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            groups = batch.column(0).dictionary_encode(null_encoding="encode")
+            table = np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]], float)
+            for code, key in enumerate(groups.dictionary.to_pylist()):
+                values = table.compress(groups.indices.to_numpy() == code, axis=1)
+                gaps = np.isnan(values)
+                values[gaps] = 0.0
+                present = 1.0 - gaps
+                sums = [part @ present.T for part in (present, values, values * values)]
+                flat = np.append(values.shape[1], [*sums, values @ values.T])
+                totals[key] = totals.get(key, 0.0) + flat
+        for key, flat in totals.items():
+            yield pa.record_batch([pa.array([key], pa.int32()), pa.array([flat])], ["key", "sums"])
+
+    cells = (
+        df.select(group.cast("int").alias("_group"), *map(column, columns))
+        .mapInArrow(sum_products, "key int, sums array<double>")
+        .select("key", F.posexplode("sums").alias("cell", "part"))
+        .groupBy("key", "cell")
+        .agg(F.sum("part").alias("total"))
+        .toArrow()
+        .sort_by([("key", "ascending"), ("cell", "ascending")])
+    )
+    width = 1 + 4 * len(columns) ** 2
+    rows = cells["total"].to_numpy().reshape(-1, width)
+    keys = cells["key"].to_pylist()[::width]
+    return {key: Moments.from_list(columns, row) for key, row in zip(keys, rows)}
