@@ -1,7 +1,8 @@
 """What the jobs compute, stated as plain DuckDB SQL that the tests compare them with.
 
 Each file in the ``sql`` folder beside the jobs is named for its result. In it, ``$name`` stands
-for the text of another such file, or for one of the column lists below.
+for the text of another such file, or for one of the column lists below. Files whose name starts
+with an underscore are only such parts.
 """
 
 from importlib.resources import files
@@ -42,4 +43,4 @@ def sql_definitions() -> dict[str, str]:
     for name, columns in _COLUMN_LISTS.items():
         expansions[name] = ", ".join(columns)
         expansions[f"{name}_names"] = str(list(columns))
-    return {name: expansions[name] for name in sorted(templates)}
+    return {name: expansions[name] for name in sorted(templates) if not name.startswith("_")}

@@ -17,10 +17,11 @@ from clanlens.models.logistic import with_decision
 from clanlens.operators.metrics import PROBABILITY
 from clanlens.operators.splitting import SEED
 from clanlens.operators.vectors import FEATURES
+from clanlens.runtime import share_of_cores
 
 # Every task sends a full set of node histograms at each level, whatever its number of rows. So a
 # task should not be tiny, but its rows and their per-tree weights must fit in memory.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 500_000
 
 
@@ -77,6 +78,6 @@ def _balanced(rows: DataFrame) -> DataFrame:
     a lost partition is rebuilt in the middle of one.
     """
     n = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = share_of_cores(rows.sparkSession)
     tasks = max(min(cores, math.ceil(n / _MIN_ROWS_PER_TASK)), math.ceil(n / _MAX_ROWS_PER_TASK), 1)
     return rows.repartition(tasks).sortWithinPartitions(*map(quoted, rows.columns))

@@ -82,7 +82,7 @@ class CategoryIndex:
         if not outputs:
             return df
         if unseen == "skip":
-            return df.dropna(subset=outputs)
+            return df.where(" AND ".join(f"{name} IS NOT NULL" for name in outputs))
         return df.fillna(dict(zip(outputs, self.sizes.values())))
 
     def _look_up(self, df: DataFrame, name: str, data_type: str, max_bytes: int) -> DataFrame:

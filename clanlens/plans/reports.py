@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clanlens.functions.columns import ddl
 from clanlens.models.validation import Candidate, Evaluation, RowEvaluator, cross_validate
-from clanlens.operators.cleaning import typed_table
+from clanlens.operators.cleaning import drop_null_rows, typed_table
 from clanlens.operators.encoding import FeatureEncoder
 from clanlens.operators.imputation import Fills, fill_missing, learn_fills, require_fills
 from clanlens.operators.indexing import CategoryIndex
@@ -133,7 +133,7 @@ def _complete_rows(typed: DataFrame, fills: Fills) -> DataFrame:
     """Fill the gaps, report the nulls that are left, and drop the rows that hold them."""
     clean = fill_missing(typed, fills)
     report("Nulls left after cleaning", null_counts(clean, list(fills)), logging.WARNING)
-    return clean.dropna(subset=list(fills))
+    return drop_null_rows(clean, list(fills))
 
 
 @contextmanager

@@ -1,10 +1,12 @@
 """Session set-up, the shared work folder, caching and concurrent job submission."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,8 @@ SESSION_DEFAULTS = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_overlapping = ContextVar("overlapping", default=1)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -81,9 +85,21 @@ def map_concurrently(
 
     An iterative fit leaves the executors idle between its steps. Overlapping fits fills the gaps.
     """
+    items = list(items)
+    overlapping = _overlapping.get() * min(parallelism, len(items))
+
+    def call(item: Item) -> Result:
+        _overlapping.set(overlapping)
+        return function(item)
+
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(call), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def share_of_cores(spark: SparkSession) -> int:
+    """The caller's fair share of the cluster's cores: all, unless inside `map_concurrently`."""
+    return math.ceil(spark.sparkContext.defaultParallelism / _overlapping.get())
