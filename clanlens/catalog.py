@@ -41,12 +41,12 @@ _MODULES = (
 
 
 def _is_job(function: Callable) -> bool:
-    """A job is public, needs only a session and a data folder, and returns a table."""
+    """A job is public, needs only a session and an input path, and returns a table."""
     signature = inspect.signature(function)
     required = [name for name, each in signature.parameters.items() if each.default is each.empty]
     return (
         not function.__name__.startswith("_")
-        and required == ["spark", "data_dir"]
+        and required in (["spark", "data_dir"], ["spark", "source"])
         and signature.return_annotation is DataFrame
     )
 

@@ -10,13 +10,14 @@ from clanlens.operators.metrics import LABEL
 from clanlens.operators.vectors import FEATURES
 
 
-def labeled_vectors(train: DataFrame, features: Sequence[str], label: str, classes: int) -> DataFrame:
-    """(label, features) for labels from 0 to ``classes`` - 1.
+def labeled_vectors(
+    train: DataFrame, features: Sequence[str], label: str, classes: int | None = None
+) -> DataFrame:
+    """(label, features), for labels that count from 0.
 
-    The metadata states both sizes. That spares MLlib a pass to find each, and keeps a class that
-    the rows happen to lack.
+    Stating the number of ``classes`` keeps a place for one that the rows happen to lack.
     """
-    label_metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    label_metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
     vector_metadata = {"ml_attr": {"num_attrs": len(features)}}
     return train.select(
         column(label).cast("double").alias(LABEL, metadata=label_metadata),

@@ -64,7 +64,7 @@ class Logistic:
             regParam=self.reg,
             elasticNetParam=self.l1_ratio,
             maxIter=self.max_iter,
-        ).fit(labeled_vectors(train, features, label, classes=2))
+        ).fit(labeled_vectors(train, features, label))
         coefficients = dict(zip(features, fitted.coefficients.toArray().tolist()))
         log_odds = LinearModel(fitted.intercept, coefficients)
         return LogisticModel(log_odds, fitted.summary.objectiveHistory[-1])

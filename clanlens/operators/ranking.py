@@ -46,7 +46,7 @@ def running_totals(
         ranged.unionByName(carries, allowMissingColumns=True)
         .withColumns(running | totals)
         .where(F.isnull("_is_carry"))
-        .drop("_range", "_is_carry")
+        .select(*df.columns, *running, *totals)
     )
 
 

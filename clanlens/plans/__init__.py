@@ -1,4 +1,4 @@
-"""The batch jobs on the clan tables, each a function of a session and a data folder.
+"""The batch jobs on the clan tables, each a function of a session and an input path.
 
 A job that stores something also takes ``out_dir``. Without one it writes to a new folder under
 ``spark.checkpoint.dir``.

@@ -1,4 +1,7 @@
-"""Jobs that read the CSV export and load it file by file."""
+"""Jobs that read the CSV export and load it file by file.
+
+``source`` is the path of headed CSV files, or a data folder that holds their records.
+"""
 
 import logging
 import math
@@ -10,7 +13,6 @@ from clanlens.functions.columns import count_nulls
 from clanlens.operators.cleaning import cast_int, typed_values
 from clanlens.operators.imputation import fill_column
 from clanlens.operators.reshaping import COLUMN_NAME, VALUE, with_every_key
-from clanlens.plans.inputs import csv_export
 from clanlens.reporting import report
 from clanlens.runtime import cached, output_folder
 from clanlens.schema import CLAN_SPEC, EXPORT_COLUMNS, MEASURES
@@ -24,6 +26,7 @@ from clanlens.sources.export import (
     SKIPPED,
     Export,
     loaded_records,
+    open_export,
     rejected_records,
 )
 from clanlens.sources.store import TableStore
@@ -31,22 +34,22 @@ from clanlens.sources.store import TableStore
 FILES_PER_COMMIT = 5_000
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, source: str) -> DataFrame:
     """The export's rows as 27 text columns, with quoted commas, quotes and line breaks intact."""
-    return csv_export(spark, data_dir).rows()
+    return open_export(spark, source).rows()
 
 
-def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_report(spark: SparkSession, source: str) -> DataFrame:
     """The narrowest type that fits all the values of each column of the export."""
-    return schema_report(spark, infer_schema(csv_export(spark, data_dir).undeclared_rows()))
+    return schema_report(spark, infer_schema(open_export(spark, source).undeclared_rows()))
 
 
 def csv_ingest_quarantine(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load the export's new files, set bad records aside, and account for every record."""
     store = TableStore(spark, output_folder(spark, out_dir, "csv_ingest_quarantine"))
-    ingest_export(csv_export(spark, data_dir), store)
+    ingest_export(open_export(spark, source), store)
     ledger = store.read("ledger")
     odd_headers = ledger.where(~F.col(HEADER_MATCHES)).select(FILE_NAME)
     report("Files without the expected header", odd_headers, logging.WARNING)
@@ -75,13 +78,13 @@ def ingest_export(export: Export, store: TableStore, files_per_commit: int = FIL
 
 
 def incremental_fill_values(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 3
+    spark: SparkSession, source: str, out_dir: str | None = None, runs: int = 3
 ) -> DataFrame:
     """Bring the stored fills up to date with the export's new files, and return them.
 
     A backlog is taken in over up to ``runs`` runs, so that a stop loses only part of the work.
     """
-    export = csv_export(spark, data_dir)
+    export = open_export(spark, source)
     state = FillState(TableStore(spark, output_folder(spark, out_dir, "incremental_fill_values")))
     files_per_run = max(1, min(math.ceil(export.file_names().count() / runs), FILES_PER_COMMIT))
     while state.take_in(export, files_per_run) == files_per_run:

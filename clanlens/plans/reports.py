@@ -1,7 +1,7 @@
 """The four end-to-end jobs, each from the raw CSV export to one result table.
 
-Every ``run_`` function takes the path of headed CSV files, or of a table of their records, and
-logs what it finds on the way. Its twin runs it on the export of a data folder.
+``source`` is the path of headed CSV files, or a data folder that holds their records. Each job
+logs what it finds on the way: the schema, a first row, nulls that cleaning leaves, and more.
 """
 
 import logging
@@ -29,7 +29,6 @@ from clanlens.operators.reshaping import with_every_key
 from clanlens.operators.splitting import train_rows, with_split
 from clanlens.operators.vectors import assemble_features, slot_cardinality, slot_names, vector_slot
 from clanlens.plans import presets
-from clanlens.plans.inputs import export_path
 from clanlens.reporting import log, report
 from clanlens.runtime import cached, materialize
 from clanlens.schema import CLAN_SPEC, CLAN_TYPE, LOCATION, PERFORMANCE_MEANS, PREDICTORS, TAG
@@ -40,31 +39,14 @@ from clanlens.sources.tables import small_table
 _METRIC_TYPES = dict.fromkeys(CELLS, "bigint") | dict.fromkeys([*CLASS_METRICS, "rmse"], "double")
 
 
-def holdout_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train six models on 80% of the CSV export and measure them on the rest."""
-    return run_holdout_report(spark, export_path(data_dir))
-
-
-def cross_validated_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate three models on the CSV export, refit them and measure them."""
-    return run_cross_validated_report(spark, export_path(data_dir))
-
-
-def location_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and share of the CSV export's clans with and without a location."""
-    return run_location_report(spark, export_path(data_dir))
-
-
-def feature_slot_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of values in each feature slot, to find those too large for a tree."""
-    return run_slot_diagnostic(spark, export_path(data_dir))
-
-
-def run_holdout_report(
-    spark: SparkSession, csv_path: str, candidates: Sequence[Candidate] = presets.HOLDOUT_CANDIDATES
+def holdout_model_report(
+    spark: SparkSession, source: str, candidates: Sequence[Candidate] = presets.HOLDOUT_CANDIDATES
 ) -> DataFrame:
-    """One row per model: the sizes of both sides, then its confusion cells and metrics or RMSE."""
-    with _model_evaluator(spark, csv_path) as evaluator:
+    """Train six models on 80% of the CSV export and measure them on the rest.
+
+    One row per model: the sizes of both sides, then its confusion cells and metrics, or its RMSE.
+    """
+    with _model_evaluator(spark, source) as evaluator:
         fits = evaluator.evaluate(candidates)
     _report_confusion(spark, fits)
     rows = [(fit.candidate.name, fit.n_fit, fit.n_scored, *_metrics(fit)) for fit in fits]
@@ -72,11 +54,14 @@ def run_holdout_report(
     return small_table(spark, rows, schema)
 
 
-def run_cross_validated_report(
-    spark: SparkSession, csv_path: str, candidates: Sequence[Candidate] = presets.CV_CANDIDATES
+def cross_validated_model_report(
+    spark: SparkSession, source: str, candidates: Sequence[Candidate] = presets.CV_CANDIDATES
 ) -> DataFrame:
-    """Like `run_holdout_report`, with each model's mean score over five folds as ``cv_score``."""
-    with _model_evaluator(spark, csv_path) as evaluator:
+    """Cross-validate three models on the CSV export, refit them and measure them.
+
+    The rows are those of `holdout_model_report`, plus the mean over five folds as ``cv_score``.
+    """
+    with _model_evaluator(spark, source) as evaluator:
         results = cross_validate(evaluator, candidates)
     fits = [result.refit for result in results]
     _report_confusion(spark, fits)
@@ -88,20 +73,21 @@ def run_cross_validated_report(
     return small_table(spark, rows, schema)
 
 
-def run_location_report(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Two rows: the count and percentage of clans without a location, and of those with one."""
-    return missing_share(_read_export(spark, csv_path), LOCATION)
+def location_missing_report(spark: SparkSession, source: str) -> DataFrame:
+    """The number and percentage of the CSV export's clans with and without a location."""
+    return missing_share(_read_export(spark, source), LOCATION)
 
 
-def run_slot_diagnostic(
-    spark: SparkSession, csv_path: str, slot: int = 31, threshold: int = HIGH_CARDINALITY
+def feature_slot_diagnostic(
+    spark: SparkSession, source: str, slot: int = 31, threshold: int = HIGH_CARDINALITY
 ) -> DataFrame:
-    """One row per slot of a vector that holds the predictors and then the indexes of all of them.
+    """The number of values in each feature slot, to find those too large for a tree.
 
-    ``too_many`` marks an index with more categories than ``threshold`` bins could tell apart. The
-    chosen ``slot`` is also added to each row as an integer, and its commonest values are logged.
+    The vector holds the predictors and then the indexes of all of them. ``too_many`` marks an
+    index with more categories than ``threshold`` bins could tell apart. The chosen ``slot`` is
+    also added to each row as an integer, and its commonest values are logged.
     """
-    raw = _read_export(spark, csv_path)
+    raw = _read_export(spark, source)
     with cached(typed_table(raw, CLAN_SPEC, keep=[LOCATION]).drop(TAG)) as typed:
         report("Missing locations", missing_share(typed, LOCATION))
         clean = _complete_rows(typed, learn_fills(typed, CLAN_SPEC)).select(*PREDICTORS)
@@ -122,8 +108,8 @@ def run_slot_diagnostic(
     )
 
 
-def _read_export(spark: SparkSession, csv_path: str) -> DataFrame:
-    rows = open_export(spark, csv_path).rows()
+def _read_export(spark: SparkSession, source: str) -> DataFrame:
+    rows = open_export(spark, source).rows()
     report("Schema of the export", schema_report(spark, rows.schema))
     report("First row of the export", preview(rows))
     return rows
@@ -137,9 +123,9 @@ def _complete_rows(typed: DataFrame, fills: Fills) -> DataFrame:
 
 
 @contextmanager
-def _model_evaluator(spark: SparkSession, csv_path: str) -> Iterator[RowEvaluator]:
+def _model_evaluator(spark: SparkSession, source: str) -> Iterator[RowEvaluator]:
     """Parse and split the export once, and choose the encoding on its train rows."""
-    typed = typed_table(_read_export(spark, csv_path), CLAN_SPEC)
+    typed = typed_table(_read_export(spark, source), CLAN_SPEC)
     with cached(with_split(typed, TAG).drop(TAG)) as rows:
         fills = learn_fills(train_rows(rows), CLAN_SPEC)
         train = train_rows(_complete_rows(rows, fills))

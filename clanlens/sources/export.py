@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from clanlens.functions.columns import ddl
 from clanlens.schema import EXPORT_COLUMNS, TABLE_TYPES, TAG
 from clanlens.sources.csv import CSV_DIALECT
-from clanlens.sources.tables import stream_files
+from clanlens.sources.files import RemotePath
+from clanlens.sources.tables import stream_files, table_path
 
 FILE_NAME = "file_name"
 CSV_TEXT = "csv_text"
@@ -148,11 +149,12 @@ class RecordTable(Export):
         return fields.select(FILE_NAME, *EXPORT_COLUMNS, *_verdicts(is_blank), CSV_TEXT)
 
 
-def open_export(spark: SparkSession, path: str) -> Export:
-    """The export at a path: a table of records if it ends in .parquet, and else CSV files."""
-    path = str(path)
-    form = RecordTable if path.rstrip("/").endswith(".parquet") else CsvFiles
-    return form(spark, path)
+def open_export(spark: SparkSession, source: str) -> Export:
+    """The export at a path: headed CSV files, or a data folder with the table ``clan_csv``."""
+    table = table_path(source, "clan_csv")
+    if RemotePath(spark, table).exists():
+        return RecordTable(spark, table)
+    return CsvFiles(spark, str(source))
 
 
 def loaded_records(records: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
+from clanlens.sources.files import RemotePath
+
 _MARKERS = "_commits"
 _REPLACE = "replace"
 _APPEND = "append"
@@ -50,8 +52,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_replacements: list[str] = []
 
     def exists(self) -> bool:
@@ -90,7 +90,7 @@ class TableStore:
         """
         self._own_replacements.append(self._commit(_REPLACE, tables, position))
         if len(self._own_replacements) > 2:
-            self._files.delete(self._path(self._own_replacements.pop(0)), True)
+            RemotePath(self.spark, self._own_replacements.pop(0)).delete()
 
     def _commit(self, kind: str, tables: Parts, position: int | None) -> str:
         commits = self._live_commits()
@@ -100,15 +100,12 @@ class TableStore:
         for name, table in tables.items():
             save = table.write.parquet if isinstance(table, DataFrame) else table.save
             save(f"{folder}/{name}")
-        self._files.create(self._path(f"{self.root}/{_MARKERS}/{commit.name}"), False).close()
+        RemotePath(self.spark, f"{self.root}/{_MARKERS}/{commit.name}").touch()
         return folder
 
     def _live_commits(self) -> list[_Commit]:
         """The last replacement and the appends after it, oldest first."""
-        markers = self._path(f"{self.root}/{_MARKERS}")
-        if not self._files.exists(markers):
-            return []
-        names = [status.getPath().getName() for status in self._files.listStatus(markers)]
-        commits = [_Commit.from_name(name) for name in sorted(names) if name[0].isdigit()]
+        names = RemotePath(self.spark, f"{self.root}/{_MARKERS}").names()
+        commits = [_Commit.from_name(name) for name in names if name[0].isdigit()]
         replacements = [at for at, commit in enumerate(commits) if commit.kind == _REPLACE]
         return commits[max(replacements, default=0) :]

@@ -16,18 +16,20 @@ from clanlens.operators.imputation import (
 from clanlens.operators.metrics import LABEL, PREDICTION, PROBABILITY
 from clanlens.plans import presets
 from clanlens.plans.cleaning import typed_clans
-from clanlens.plans.inputs import csv_export
 from clanlens.plans.training import train_type_model
 from clanlens.schema import CLAN_SPEC, CLAN_TYPE, OPEN, TAG
-from clanlens.sources.export import FILE_NAME, loaded_records, rejected_records
+from clanlens.sources.export import FILE_NAME, loaded_records, open_export, rejected_records
 from clanlens.sources.store import TableStore
 from clanlens.streaming.runner import Pace, StreamJob
 
 
 def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace | None = None
+    spark: SparkSession, source: str, out_dir: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Load CSV records into a typed table as they arrive, and bad ones into a quarantine."""
+    """Load CSV records into a typed table as they arrive, and bad ones into a quarantine.
+
+    ``source`` is a folder of headed CSV files, or a data folder that holds their records.
+    """
 
     def sort_out(records: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -36,7 +38,7 @@ def stream_csv_ingest(
         }
 
     job = StreamJob(spark, "stream_csv_ingest", out_dir, pace)
-    records = csv_export(spark, data_dir).stream_records(job.pace.files_per_batch)
+    records = open_export(spark, source).stream_records(job.pace.files_per_batch)
     job.append_tables(records, sort_out)
     return job.store.read("loaded")
 

@@ -1,16 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from clanlens.definitions import sql_definitions
 from clanlens.schema import TABLE_TYPES
+from clanlens.sources.files import RemotePath
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -67,6 +73,21 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: Path | str
     assert_rows(result, zip(*expected.to_pydict().values()))
 
 
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Make the block fail at its n-th store write, after the files but before their marker."""
+    touch, calls = RemotePath.touch, count(1)
+
+    def touch_or_stop(path: RemotePath) -> None:
+        if next(calls) == number:
+            raise OSError("stopped for the test")
+        touch(path)
+
+    with patch.object(RemotePath, "touch", touch_or_stop):
+        with pytest.raises((OSError, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of a table's physical plan."""
     return df._jdf.queryExecution().executedPlan().toString()
