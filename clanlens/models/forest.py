@@ -1,6 +1,5 @@
 """Random forests for a 0/1 label, trained by MLlib."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -24,6 +23,9 @@ from clanlens.runtime import share_of_cores
 _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 500_000
 
+# A large group of copies is cut into this many hands per task, so that hashing evens it out.
+_HANDS = 16
+
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -72,12 +74,20 @@ class Forest:
 
 
 def _balanced(rows: DataFrame) -> DataFrame:
-    """Deal the rows evenly over tasks, in a fixed order.
+    """Deal the rows evenly over tasks, in a way that depends only on their content.
 
-    Bootstrap weights are drawn by position. The order makes them the same on every run, and when
-    a lost partition is rebuilt in the middle of one.
+    Bootstrap weights are drawn by position. This makes them the same however the input was laid
+    out, and when a lost partition is rebuilt. Copies of one row are dealt out like any others.
     """
-    n = rows.count()
-    cores = share_of_cores(rows.sparkSession)
-    tasks = max(min(cores, math.ceil(n / _MIN_ROWS_PER_TASK)), math.ceil(n / _MAX_ROWS_PER_TASK), 1)
-    return rows.repartition(tasks).sortWithinPartitions(*map(quoted, rows.columns))
+    n, cores = rows.count(), share_of_cores(rows.sparkSession)
+    tasks = max(min(cores, n // _MIN_ROWS_PER_TASK), n // _MAX_ROWS_PER_TASK + 1)
+    columns = [quoted(name) for name in rows.columns]
+    return (
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_hand", F.expr(f"explode(sequence(1, least(_copies, {tasks * _HANDS})))"))
+        .repartition(tasks, "_hand", *columns)
+        .sortWithinPartitions(*columns)
+        .withColumn("_copy", F.expr(f"explode(sequence(_hand, _copies, {tasks * _HANDS}))"))
+        .select(*columns)
+    )

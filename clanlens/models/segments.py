@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,68 +10,44 @@ from clanlens.functions.columns import column, quoted
 from clanlens.functions.vectors import dense_vector
 from clanlens.operators.splitting import SEED
 from clanlens.operators.vectors import FEATURES
-from clanlens.runtime import map_concurrently
 
-_CLUSTER = "_cluster"
 
-
-class Segmentation:
-    """Segments numbered from 0 by the ascending mean of one column, and their mean points."""
-
-    def __init__(self, clustering: KMeansModel, points: DataFrame, axes: Sequence[str], order: str):
-        self._clustering = clustering
-        self._axes = tuple(axes)
-        centre = F.array(*(F.avg(column(name)) for name in axes))
-        clusters = self._cluster(points).groupBy(_CLUSTER).agg(F.avg(column(order)), centre)
-        ranked = sorted(clusters.collect(), key=lambda row: row[1:])
-        self._clusters = [cluster for cluster, _, _ in ranked]
-        self.centres = [centre for _, _, centre in ranked]
-
-    @classmethod
-    def fit(
-        cls,
-        points: DataFrame,
-        axes: Sequence[str],
-        order: str,
-        segments: int = 5,
-        starts: int = 3,
-        seed: int = SEED,
-    ) -> "Segmentation":
-        """Run k-means on the ``axes`` columns from several starts, and keep the tightest result.
-
-        One start can spend a centre on a few outliers. There are fewer segments than asked for
-        only if there are fewer distinct points.
-        """
-        vectors = points.select(dense_vector(axes).alias(FEATURES))
-
-        def run(start: int) -> KMeansModel:
-            settings = KMeans(
-                k=segments,
-                initSteps=segments,
-                maxIter=100,
-                tol=0.005,
-                seed=seed + start,
-                predictionCol=_CLUSTER,
-            )
-            return settings.fit(vectors)
-
-        clusterings = map_concurrently(points.sparkSession, run, range(starts))
-        best = min(clusterings, key=lambda clustering: clustering.summary.trainingCost)
-        return cls(best, points, axes, order)
-
-    def assign(self, points: DataFrame) -> DataFrame:
-        """Add ``segment``, and ``distance``, the Euclidean distance to its mean point."""
-        segment = F.array_position(F.lit(self._clusters), F.col(_CLUSTER)).cast("int") - 1
-        offsets = (f"({quoted(name)} - _centre[{at}])" for at, name in enumerate(self._axes))
-        distance = F.sqrt(F.expr(" + ".join(f"{offset} * {offset}" for offset in offsets)))
-        return (
-            self._cluster(points)
-            .withColumn("segment", segment)
-            .withColumn("_centre", F.lit(self.centres)[F.col("segment")])
-            .withColumn("distance", distance)
-            .drop(_CLUSTER, "_centre")
-        )
-
-    def _cluster(self, points: DataFrame) -> DataFrame:
-        vectors = points.withColumn(FEATURES, dense_vector(self._axes))
-        return self._clustering.transform(vectors).drop(FEATURES)
+def assign_segments(
+    points: DataFrame,
+    axes: Sequence[str],
+    order: str,
+    segments: int = 5,
+    tolerance: float = 0.02,
+    seed: int = SEED,
+) -> DataFrame:
+    """Add ``segment``, and ``distance``, the Euclidean distance to the segment's mean point.
+
+    ``axes`` should be z-scores, so that ``tolerance``, the movement at which centres count as
+    settled, is in deviations. Segments are numbered from 0 by their ascending mean of ``order``.
+    There are fewer than asked for if there are fewer distinct points.
+    """
+    vectors = points.withColumn(FEATURES, dense_vector(axes))
+    # With one seeding step per centre, far outliers cannot crowd out all other candidates.
+    kmeans = KMeans(
+        k=segments,
+        initSteps=segments,
+        maxIter=300,
+        tol=tolerance,
+        seed=seed,
+        predictionCol="_cluster",
+    )
+    clustered = kmeans.fit(vectors).transform(vectors)
+
+    summaries = clustered.groupBy("_cluster").agg(
+        F.avg(column(order)).alias("rank"),
+        F.array(*(F.avg(column(name)) for name in axes)).alias("centre"),
+    )
+    ranked = sorted(summaries.collect(), key=lambda row: (row["rank"], row["centre"]))
+    clusters, centres = (F.lit([row[name] for row in ranked]) for name in ("_cluster", "centre"))
+    offsets = [f"({quoted(name)} - _centre[{at}])" for at, name in enumerate(axes)]
+    return (
+        clustered.withColumn("segment", F.array_position(clusters, F.col("_cluster")).cast("int") - 1)
+        .withColumn("_centre", centres[F.col("segment")])
+        .withColumn("distance", F.sqrt(F.expr(" + ".join(f"{d} * {d}" for d in offsets))))
+        .drop(FEATURES, "_cluster", "_centre")
+    )

@@ -10,8 +10,14 @@ from clanlens.functions.columns import column, quoted
 from clanlens.operators.cleaning import typed_histogram, typed_table
 from clanlens.operators.imputation import fill_histogram, fill_missing, histogram_fills
 from clanlens.operators.joins import as_lookup
-from clanlens.operators.profiling import histogram, most_frequent
-from clanlens.operators.reshaping import COLUMN_NAME, VALUE, stack_columns, with_every_key
+from clanlens.operators.profiling import exact_percentiles, histogram, most_frequent
+from clanlens.operators.reshaping import (
+    COLUMN_NAME,
+    VALUE,
+    aggregate_values,
+    stack_columns,
+    with_every_key,
+)
 from clanlens.operators.splitting import SPLIT, TEST, TRAIN, holdout_rows, train_rows
 from clanlens.runtime import materialize
 from clanlens.spec import TableSpec
@@ -43,6 +49,37 @@ def cast_failures(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_every_key(audit, COLUMN_NAME, columns, zero=outcomes)
 
 
+def outliers(counts: DataFrame, columns: Sequence[str], reach: int = 3) -> DataFrame:
+    """Count, from a histogram, each column's negative values and those beyond Tukey's fences.
+
+    The fences lie ``reach`` interquartile ranges outside the exact quartiles. ``mean_within`` is
+    the mean between them, to compare with the ``mean`` that imputation would use.
+    """
+    counts = materialize(counts.where(F.isnotnull(VALUE)))
+    low, high = F.min(VALUE).cast("bigint"), F.max(VALUE).cast("bigint")
+    one_row_per_column = (
+        exact_percentiles(counts, [25, 75])
+        .groupBy(COLUMN_NAME)
+        .agg(
+            (low - reach * (high - low)).alias("low_fence"),
+            (high + reach * (high - low)).alias("high_fence"),
+        )
+    )
+    audit = (
+        counts.join(F.broadcast(one_row_per_column), COLUMN_NAME, "left")
+        .withColumn("n_within", F.expr("if(value BETWEEN low_fence AND high_fence, n, 0)"))
+        .groupBy(COLUMN_NAME, "low_fence", "high_fence")
+        .agg(
+            F.expr("sum(if(value < 0, n, 0)) AS n_negative"),
+            F.expr("sum(if(value < low_fence, n, 0)) AS n_below"),
+            F.expr("sum(if(value > high_fence, n, 0)) AS n_above"),
+            F.expr("sum(double(value) * n) / sum(n) AS mean"),
+            F.expr("sum(double(value) * n_within) / sum(n_within) AS mean_within"),
+        )
+    )
+    return with_every_key(audit, COLUMN_NAME, columns, zero=["n_negative", "n_below", "n_above"])
+
+
 def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(pattern, n_columns, n, share) for each combination of null columns that occurs."""
     gaps = F.expr(f"array({', '.join(f'{quoted(name)} IS NULL' for name in columns)})")
@@ -92,21 +129,16 @@ def label_leaks(rows: DataFrame, columns: Sequence[str], label: str) -> DataFram
     unseen values get the commoner train label overall. Counting both sides per value scores the
     rule in the same pass that learns it, with no join.
     """
-    is_train, is_positive = F.col(SPLIT) == TRAIN, F.col(label) == 1
-    per_value = (
-        stack_columns(
-            rows.where(F.isnotnull(label)).withColumns({"_train": is_train, "_one": is_positive}),
-            columns,
-            keep=["_train", "_one"],
-        )
-        .groupBy(COLUMN_NAME, VALUE)
-        .agg(
-            F.expr("bool_or(_train) AS seen"),
-            F.expr("sum(if(_train, if(_one, 1, -1), 0)) AS lead"),
-            F.expr("count_if(NOT _train AND _one) AS test_ones"),
-            F.expr("count_if(NOT _train AND NOT _one) AS test_zeros"),
-        )
+    labeled = rows.where(F.isnotnull(label)).withColumns(
+        {"_train": F.col(SPLIT) == TRAIN, "_one": F.col(label) == 1}
     )
+    counts = [
+        F.expr("bool_or(_train) AS seen"),
+        F.expr("sum(if(_train, if(_one, 1, -1), 0)) AS lead"),
+        F.expr("count_if(NOT _train AND _one) AS test_ones"),
+        F.expr("count_if(NOT _train AND NOT _one) AS test_zeros"),
+    ]
+    per_value = aggregate_values(labeled, columns, counts, keep=["_train", "_one"])
     correct = F.expr(
         """if(sum(lead) > 0,
               sum(if(lead >= 0, test_ones, test_zeros)),

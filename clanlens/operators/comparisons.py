@@ -1,4 +1,4 @@
-"""Statistics that compare groups of rows: gaps between means, subtotals and drift."""
+"""Statistics that compare groups of rows: tests of gaps between them, subtotals and drift."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clanlens.operators.ranking import running_totals
-from clanlens.operators.reshaping import COLUMN_NAME, VALUE, with_every_key
+from clanlens.operators.reshaping import COLUMN_NAME, VALUE, aggregate_values, with_every_key
 
 
 def welch_tests(
@@ -29,6 +29,26 @@ def welch_tests(
     return with_every_key(tests, COLUMN_NAME, columns, zero=[f"n_{name}" for name in names])
 
 
+def flag_associations(df: DataFrame, columns: Sequence[str], flag: str) -> DataFrame:
+    """Pearson's chi-square test between each column and a boolean ``flag``. Null is a value.
+
+    Returns (column_name, n, freedom, chi_square, cramers_v) over the rows that have the flag.
+    Cramer's V runs from 0, no association, to 1, where the column decides the flag.
+    """
+    counts = [F.count("*").alias("n"), F.count_if(flag).cast("double").alias("ones")]
+    per_value = aggregate_values(df.where(F.isnotnull(flag)), columns, counts, keep=[flag])
+    n, share = F.sum("n"), F.sum("ones") / F.sum("n")
+    between = F.greatest(F.expr("sum(ones * ones / n)") / n - share * share, F.lit(0.0))
+    explained = F.try_divide(between, share * (1 - share))
+    tests = per_value.groupBy(COLUMN_NAME).agg(
+        n.alias("n"),
+        (F.count("*") - 1).alias("freedom"),
+        (n * explained).alias("chi_square"),
+        F.sqrt(explained).alias("cramers_v"),
+    )
+    return with_every_key(tests, COLUMN_NAME, columns, zero=["n", "freedom"])
+
+
 def subtotals(
     df: DataFrame, dimensions: Sequence[str], means: Mapping[str, str], median: tuple[str, str]
 ) -> DataFrame:

@@ -10,9 +10,8 @@ from clanlens.functions.columns import weighted_sum
 from clanlens.operators.cleaning import require_columns
 from clanlens.operators.hashing import HASH_SLOTS, HASHED_FEATURES, hash_features, slot_of
 from clanlens.operators.indexing import CategoryIndex
-from clanlens.operators.profiling import HIGH_CARDINALITY, count_values, histogram
+from clanlens.operators.profiling import HIGH_CARDINALITY
 from clanlens.operators.vectors import assemble_features
-from clanlens.runtime import materialize
 from clanlens.sources.store import TableStore
 from clanlens.sources.tables import small_table
 from clanlens.spec import TableSpec
@@ -44,10 +43,7 @@ class FeatureEncoder:
         """
         predictors = tuple(predictors or spec.predictors)
         spec.check_features(predictors)
-        counts = materialize(histogram(train, predictors))
-        sizes = dict(count_values(counts, predictors).collect())
-        indexed = [name for name in predictors if sizes[name] <= threshold]
-        return cls(predictors, CategoryIndex.from_histogram(counts, indexed), hash_slots)
+        return cls(predictors, CategoryIndex.fit(train, predictors, threshold), hash_slots)
 
     def refit(self, train: DataFrame) -> "FeatureEncoder":
         """Learn the dictionaries again from other rows. The routing, and so the layout, stays."""

@@ -1,22 +1,23 @@
 """Frequency-ranked dictionaries that map the values of a column to 0, 1, 2 and so on."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clanlens.functions.columns import column, quoted
+from clanlens.operators.joins import MAX_BROADCAST_BYTES
 from clanlens.operators.profiling import histogram
 from clanlens.operators.ranking import number_rows
 from clanlens.operators.reshaping import COLUMN_NAME, VALUE
 from clanlens.runtime import materialize
 from clanlens.spec import INDEX_SUFFIX
 
-# The most that is broadcast of one column's dictionary, and the cost of an entry besides its text.
-MAX_DICTIONARY_BYTES = 16 * 1024 * 1024
-_BYTES_PER_ENTRY = 48
+# What a dictionary entry takes up in a broadcast, besides its text.
+_BYTES_PER_ENTRY = 40
 
 
 @dataclass(frozen=True)
@@ -28,34 +29,37 @@ class CategoryIndex:
 
     Attributes:
         labels: (column_name, value, n, value_index), with the values as text.
-        sizes: The number of values of each column.
-        longest: The length in bytes of each column's longest value.
+        sizes: The number of values of each indexed column.
+        longest: The length in bytes of the longest value.
     """
 
     labels: DataFrame
     sizes: Mapping[str, int]
-    longest: Mapping[str, int]
+    longest: int
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "CategoryIndex":
-        """Learn the dictionaries of all the columns in one pass."""
-        return cls.from_histogram(histogram(df, columns), columns)
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], max_values: float = math.inf
+    ) -> "CategoryIndex":
+        """Learn all dictionaries in one pass. A column with over ``max_values`` gets none."""
+        return cls.from_histogram(histogram(df, columns), columns, max_values)
 
     @classmethod
-    def from_histogram(cls, counts: DataFrame, columns: Sequence[str]) -> "CategoryIndex":
-        """Learn the dictionaries from value counts that already exist."""
-        counts = counts.where(F.col(COLUMN_NAME).isin(list(columns)))
-        return cls.from_labels(materialize(rank_values(counts)), columns)
+    def from_histogram(
+        cls, counts: DataFrame, columns: Sequence[str], max_values: float = math.inf
+    ) -> "CategoryIndex":
+        """Like `fit`, from value counts that already exist."""
+        counts = materialize(counts)
+        sizes, longest = _measure(counts, columns)
+        sizes = {name: size for name, size in sizes.items() if size <= max_values}
+        wanted = counts.where(F.col(COLUMN_NAME).isin(list(sizes)))
+        return cls(rank_values(wanted, max(sizes.values(), default=0)), sizes, longest)
 
     @classmethod
     def from_labels(cls, labels: DataFrame, columns: Sequence[str]) -> "CategoryIndex":
         """Use dictionaries that were stored earlier."""
-        measures = labels.groupBy(COLUMN_NAME).agg(F.count("*"), F.max(F.octet_length(VALUE)))
-        sizes, longest = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
-        for name, size, length in measures.collect():
-            if name in sizes:
-                sizes[name], longest[name] = size, length
-        return cls(labels, sizes, longest)
+        wanted = labels.where(F.col(COLUMN_NAME).isin(list(columns)))
+        return cls(wanted, *_measure(wanted, columns))
 
     @property
     def output_columns(self) -> list[str]:
@@ -66,56 +70,77 @@ class CategoryIndex:
         self,
         df: DataFrame,
         unseen: Literal["keep", "skip"] = "keep",
-        max_broadcast_bytes: int = MAX_DICTIONARY_BYTES,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     ) -> DataFrame:
         """Add ``<column>_index`` for every indexed column.
 
         A null or unseen value gets the dictionary's size under 'keep' and drops its row under
-        'skip'.
+        'skip'. The frequent values of all columns share one broadcast of bounded size. Only a
+        dictionary that outgrows its share also needs a shuffle join, for its rare values.
         """
         if unseen not in ("keep", "skip"):
             raise ValueError(f"unseen must be 'keep' or 'skip', not {unseen!r}")
-        types = dict(df.dtypes)
-        for name in self.sizes:
-            df = self._look_up(df, name, types[name], max_broadcast_bytes)
-        outputs = [quoted(name) for name in self.output_columns]
-        if not outputs:
+        if not self.sizes:
             return df
+        names, types = list(self.sizes), dict(df.dtypes)
+        key_of = _integer_key if all(types[name] == "int" for name in names) else _text_key
+        number = F.array_position(F.lit(names), F.col(COLUMN_NAME))
+        entries = self.labels.select(key_of(number, F.col(VALUE)).alias("_key"), "value_index")
+        share = max_broadcast_bytes // (len(names) * (_BYTES_PER_ENTRY + self.longest))
+        frequent = F.broadcast(entries.where(F.col("value_index") < share))
+        rare = entries.where(F.col("value_index") >= share)
+
+        for at, (name, output) in enumerate(zip(names, self.output_columns), start=1):
+            key = key_of(F.lit(at), column(name))
+            df = df.join(frequent.toDF("_key", output), key == column("_key"), "left").drop("_key")
+            if self.sizes[name] > share:
+                df = _look_up_rare(df, key, output, rare)
+
+        outputs = [quoted(name) for name in self.output_columns]
         if unseen == "skip":
             return df.where(" AND ".join(f"{name} IS NOT NULL" for name in outputs))
         return df.fillna(dict(zip(outputs, self.sizes.values())))
 
-    def _look_up(self, df: DataFrame, name: str, data_type: str, max_bytes: int) -> DataFrame:
-        """Join one dictionary: the frequent values that fit by broadcast, the rest by shuffle."""
-        output = name + INDEX_SUFFIX
-        fitting = max_bytes // (_BYTES_PER_ENTRY + self.longest[name])
-        entries = self.labels.where(F.col(COLUMN_NAME) == name).selectExpr(
-            f"try_cast({VALUE} AS {data_type}) AS _value", f"value_index AS {quoted(output)}"
-        )
-        head = F.broadcast(entries.where(f"{quoted(output)} < {fitting}"))
-        df = df.join(head, F.expr(f"{quoted(name)} = _value"), "left").drop("_value")
-        if self.sizes[name] <= fitting:
-            return df
 
-        # Rows with a frequent value or none have no partner in the tail. They are spread by the
-        # task that read them, so that they do not all meet in one partition.
-        tail = entries.where(column(output) >= fitting).toDF("_value", "_rare_index")
-        settled = column(output).isNotNull() | column(name).isNull()
-        spread = F.when(settled, F.spark_partition_id() + 1).otherwise(0)
-        return (
-            df.withColumn("_key", F.xxhash64(column(name), spread))
-            .join(
-                tail.hint("merge"),
-                F.expr(f"{quoted(name)} = _value AND _key = xxhash64(_value, 0)"),
-                "left",
-            )
-            .withColumn(output, F.coalesce(column(output), "_rare_index"))
-            .drop("_key", "_value", "_rare_index")
-        )
-
-
-def rank_values(counts: DataFrame) -> DataFrame:
-    """Turn a histogram into dictionaries: (column_name, value, n, value_index)."""
+def rank_values(counts: DataFrame, most_values: float = math.inf) -> DataFrame:
+    """Turn a histogram into dictionaries: (column_name, value, n, value_index).
+
+    ``most_values`` is the size of the largest dictionary, if that is known.
+    """
     texts = counts.where(F.isnotnull(VALUE)).withColumn(VALUE, F.col(VALUE).cast("string"))
-    placed = number_rows(texts, [COLUMN_NAME], [F.desc("n"), F.asc(VALUE)])
+    placed = number_rows(texts, [COLUMN_NAME], [F.desc("n"), F.asc(VALUE)], most_values)
     return placed.selectExpr(COLUMN_NAME, VALUE, "n", "int(place - 1) AS value_index")
+
+
+def _measure(counts: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], int]:
+    """Each column's number of values, and the length of the longest value."""
+    length = F.octet_length(F.col(VALUE).cast("string"))
+    rows = counts.groupBy(COLUMN_NAME).agg(F.count(VALUE), F.max(length)).collect()
+    sizes = {name: size for name, size, _ in rows}
+    longest = max((length or 0 for _, _, length in rows), default=0)
+    return {name: sizes.get(name, 0) for name in columns}, longest
+
+
+def _integer_key(column_number: Column, value: Column) -> Column:
+    return column_number * 2**32 + value.try_cast("int")
+
+
+def _text_key(column_number: Column, value: Column) -> Column:
+    return F.concat(column_number, F.lit(":"), value.cast("string"))
+
+
+def _look_up_rare(df: DataFrame, key: Column, output: str, rare: DataFrame) -> DataFrame:
+    """Fill the gaps in ``output`` by a shuffle join.
+
+    Rows with a frequent value or none have no partner here. They are spread by the task that read
+    them, so that they do not all meet in one partition.
+    """
+    settled = column(output).isNotNull() | key.isNull()
+    spread = F.when(settled, F.spark_partition_id()).otherwise(F.hash(key))
+    matches = (key == F.col("_key")) & (F.col("_spread") == F.hash("_key"))
+    return (
+        df.withColumn("_spread", spread)
+        .join(rare.toDF("_key", "_rare_index").hint("merge"), matches, "left")
+        .withColumn(output, F.coalesce(column(output), "_rare_index"))
+        .drop("_spread", "_key", "_rare_index")
+    )

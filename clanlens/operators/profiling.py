@@ -11,7 +11,7 @@ from clanlens.operators.reshaping import (
     COLUMN_NAME,
     VALUE,
     aggregate_columns,
-    stack_columns,
+    aggregate_values,
     with_every_key,
 )
 
@@ -83,8 +83,7 @@ def histogram(
     df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """(by..., column_name, value, n): how often each value occurs. Null is a value."""
-    stacked = stack_columns(df, columns or df.columns, by)
-    return stacked.groupBy(*by, COLUMN_NAME, VALUE).agg(F.count("*").alias("n"))
+    return aggregate_values(df, columns or df.columns, [F.count("*").alias("n")], by)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Ranks, running totals and per-key winners that never sort a whole group in one task."""
+"""Ranks, running totals and per-key winners that never sort a large group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from clanlens.runtime import materialize
 
+MAX_WINDOW_ROWS = 1_000_000
+
 
 def running_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
@@ -50,8 +53,15 @@ def running_totals(
     )
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Add ``place``, the row's number from 1 within its group, however large the group is."""
+def number_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], largest_group: float = math.inf
+) -> DataFrame:
+    """Add ``place``, the row's number from 1 within its group, however large the group is.
+
+    If the caller has measured the ``largest_group`` and it is small, a plain window does.
+    """
+    if largest_group <= MAX_WINDOW_ROWS:
+        return df.withColumn("place", _row_number(keys, order))
     numbered = running_totals(df.withColumn("place", F.lit(1)), keys, order, ["place"])
     return numbered.select(*df.columns, F.col("running_place").alias("place"))
 
@@ -61,7 +71,7 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int, keys: Sequence[str]
 
     Spark keeps only ``k`` rows per group in each task before the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = _row_number(keys, order)
     if not keys:
         return df.orderBy(*order).limit(k).withColumn("place", place)
     return df.withColumn("place", place).where(F.col("place") <= k)
@@ -75,3 +85,7 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     others = [name for name in df.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
     return df.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*df.columns)
+
+
+def _row_number(keys: Sequence[str], order: Sequence[Column]) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -16,15 +16,23 @@ def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 
     Values keep their type if all the columns share one, and become text otherwise.
     """
-    types = dict(df.dtypes)
-    values = [quoted(name) for name in columns]
-    if len({types[name] for name in columns}) > 1:
-        values = [f"string({value})" for value in values]
-    stacked = df.selectExpr(
-        *map(quoted, keep), f"posexplode(array({', '.join(values)})) AS (_position, {VALUE})"
-    )
-    name = F.lit(list(columns))[F.col("_position")]
-    return stacked.select(*map(quoted, keep), name.alias(COLUMN_NAME), VALUE)
+    return _name_columns(_stack_by_position(df, columns, keep), columns)
+
+
+def aggregate_values(
+    df: DataFrame,
+    columns: Sequence[str],
+    aggregates: Sequence[Column],
+    by: Sequence[str] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """`stack_columns`, grouped: (by..., column_name, value, aggregates...).
+
+    The aggregates may read the ``keep`` columns. Columns are named only afterwards, because their
+    positions are cheaper to hash and to shuffle.
+    """
+    stacked = _stack_by_position(df, columns, [*by, *keep])
+    return _name_columns(stacked.groupBy(*by, COLUMN_NAME, VALUE).agg(*aggregates), columns)
 
 
 def aggregate_columns(
@@ -62,8 +70,10 @@ def with_every_key(
         expected = spark.range(keys.start, keys.stop, keys.step, 1).select(F.col("id").cast("int"))
     else:
         expected = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(keys))))
-    completed = expected.toDF(key).join(F.broadcast(summary), key, "left")
-    return completed.fillna(0, list(zero))
+    # A plain equality would make Catalyst test the key for null on every input row of the summary.
+    matches = F.col("_expected").eqNullSafe(column(key))
+    completed = expected.toDF("_expected").join(F.broadcast(summary), matches, "left")
+    return completed.drop(key).withColumnRenamed("_expected", key).fillna(0, list(zero))
 
 
 def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
@@ -74,3 +84,16 @@ def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
     """
     passed = F.explode(F.when(condition, F.array(F.lit(True))))
     return df.withColumn("_passed", passed).drop("_passed")
+
+
+def _stack_by_position(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    types = dict(df.dtypes)
+    values = [quoted(name) for name in columns]
+    if len({types[name] for name in columns}) > 1:
+        values = [f"string({value})" for value in values]
+    pairs = f"posexplode(array({', '.join(values)})) AS ({COLUMN_NAME}, {VALUE})"
+    return df.selectExpr(*map(quoted, keep), pairs)
+
+
+def _name_columns(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stacked.withColumn(COLUMN_NAME, F.lit(list(columns))[F.col(COLUMN_NAME)])

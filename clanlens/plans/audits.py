@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clanlens.operators import audits, imputation
-from clanlens.operators.cleaning import flag_equals, typed_table
+from clanlens.operators.cleaning import flag_equals, typed_histogram, typed_table
 from clanlens.operators.metrics import LABEL
 from clanlens.operators.reshaping import with_every_key
 from clanlens.operators.splitting import FOLD, FOLDS, SPLIT, scope_name, with_split
@@ -32,6 +32,11 @@ def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.imputation_impact(raw_clans(spark, data_dir), MEASURE_SPEC)
 
 
+def measure_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each measure are negative or extreme, and how far they pull its mean."""
+    return audits.outliers(typed_histogram(raw_clans(spark, data_dir), MEASURE_SPEC), MEASURES)
+
+
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flags and measures go missing together, and on how many rows."""
     typed = typed_table(raw_clans(spark, data_dir), CLAN_SPEC)

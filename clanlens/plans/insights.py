@@ -5,9 +5,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clanlens.functions.casts import finite
 from clanlens.models.moments import Moments, collect_moments, moments_by_group
 from clanlens.models.regression_analysis import fit_by_group, standardized_effects
-from clanlens.models.segments import Segmentation
+from clanlens.models.segments import assign_segments
 from clanlens.operators.cleaning import (
     cast_int,
     drop_null_rows,
@@ -15,7 +16,12 @@ from clanlens.operators.cleaning import (
     typed_table,
     typed_values,
 )
-from clanlens.operators.comparisons import population_drift, subtotals, welch_tests
+from clanlens.operators.comparisons import (
+    flag_associations,
+    population_drift,
+    subtotals,
+    welch_tests,
+)
 from clanlens.operators.imputation import (
     fill_histogram,
     fill_missing,
@@ -30,8 +36,10 @@ from clanlens.operators.splitting import train_rows
 from clanlens.plans.inputs import raw_clans, split_clans
 from clanlens.runtime import cached, materialize
 from clanlens.schema import (
+    CATEGORIES,
     CLAN_SPEC,
     CLAN_TYPE,
+    CLAN_TYPES,
     FETCH_ORDER,
     LOCATION,
     MEASURE_SPEC,
@@ -71,6 +79,35 @@ def type_effect_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return welch_tests(values, MEASURES, "is_open", names=("open", "other"))
 
 
+def category_type_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each category goes with being open, including those that models leave out."""
+    clans = raw_clans(spark, data_dir).withColumn("is_open", F.col(CLAN_TYPE) == OPEN)
+    return flag_associations(clans, [name for name in CATEGORIES if name != CLAN_TYPE], "is_open")
+
+
+def type_change_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How member trophies moved between a clan's first and last fetch, by its type at each.
+
+    Clans that opened or closed are compared with themselves, which one export cannot do. Only
+    fetches with a known type and finite trophies count.
+    """
+    fetches = read_table(spark, data_dir, "clan_updates").where(
+        F.col(CLAN_TYPE).isin(*CLAN_TYPES) & finite(MEMBER_TROPHIES).isNotNull()
+    )
+    state = F.struct(*FETCH_ORDER, CLAN_TYPE, MEMBER_TROPHIES)
+    first, last = F.col("first"), F.col("last")
+    return (
+        fetches.groupBy(TAG)
+        .agg(F.min(state).alias("first"), F.max(state).alias("last"))
+        .where(first["update_id"] != last["update_id"])
+        .groupBy(first[CLAN_TYPE].alias("first_type"), last[CLAN_TYPE].alias("last_type"))
+        .agg(
+            F.count("*").alias("n_clans"),
+            F.avg(last[MEMBER_TROPHIES] - first[MEMBER_TROPHIES]).alias("avg_trophy_change"),
+        )
+    )
+
+
 def performance_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Performance by type, war frequency and location, with all subtotals and exact medians."""
     return subtotals(
@@ -165,9 +202,8 @@ def clan_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> Data
         clean = fill_missing(typed, fills)
         scaling = Scaling.fit(clean, MEASURES)
         points = scaling.transform(clean)
-        segmentation = Segmentation.fit(points, scaling.output_columns, MEMBER_TROPHIES, segments)
-        assigned = segmentation.assign(points).select(TAG, MEMBER_TROPHIES, "segment", "distance")
-        return materialize(assigned)
+        assigned = assign_segments(points, scaling.output_columns, MEMBER_TROPHIES, segments)
+        return materialize(assigned.select(TAG, MEMBER_TROPHIES, "segment", "distance"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

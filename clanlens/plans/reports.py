@@ -33,7 +33,7 @@ from clanlens.reporting import log, report
 from clanlens.runtime import cached, materialize
 from clanlens.schema import CLAN_SPEC, CLAN_TYPE, LOCATION, PERFORMANCE_MEANS, PREDICTORS, TAG
 from clanlens.sources.csv import schema_report
-from clanlens.sources.export import open_export
+from clanlens.sources.export import Export, open_export
 from clanlens.sources.tables import small_table
 
 _METRIC_TYPES = dict.fromkeys(CELLS, "bigint") | dict.fromkeys([*CLASS_METRICS, "rmse"], "double")
@@ -75,7 +75,7 @@ def cross_validated_model_report(
 
 def location_missing_report(spark: SparkSession, source: str) -> DataFrame:
     """The number and percentage of the CSV export's clans with and without a location."""
-    return missing_share(_read_export(spark, source), LOCATION)
+    return missing_share(_open_and_describe(spark, source).rows(), LOCATION)
 
 
 def feature_slot_diagnostic(
@@ -87,7 +87,7 @@ def feature_slot_diagnostic(
     index with more categories than ``threshold`` bins could tell apart. The chosen ``slot`` is
     also added to each row as an integer, and its commonest values are logged.
     """
-    raw = _read_export(spark, source)
+    raw = _open_and_describe(spark, source).even_rows()
     with cached(typed_table(raw, CLAN_SPEC, keep=[LOCATION]).drop(TAG)) as typed:
         report("Missing locations", missing_share(typed, LOCATION))
         clean = _complete_rows(typed, learn_fills(typed, CLAN_SPEC)).select(*PREDICTORS)
@@ -108,11 +108,12 @@ def feature_slot_diagnostic(
     )
 
 
-def _read_export(spark: SparkSession, source: str) -> DataFrame:
-    rows = open_export(spark, source).rows()
+def _open_and_describe(spark: SparkSession, source: str) -> Export:
+    export = open_export(spark, source)
+    rows = export.rows()
     report("Schema of the export", schema_report(spark, rows.schema))
     report("First row of the export", preview(rows))
-    return rows
+    return export
 
 
 def _complete_rows(typed: DataFrame, fills: Fills) -> DataFrame:
@@ -125,7 +126,7 @@ def _complete_rows(typed: DataFrame, fills: Fills) -> DataFrame:
 @contextmanager
 def _model_evaluator(spark: SparkSession, source: str) -> Iterator[RowEvaluator]:
     """Parse and split the export once, and choose the encoding on its train rows."""
-    typed = typed_table(_read_export(spark, source), CLAN_SPEC)
+    typed = typed_table(_open_and_describe(spark, source).even_rows(), CLAN_SPEC)
     with cached(with_split(typed, TAG).drop(TAG)) as rows:
         fills = learn_fills(train_rows(rows), CLAN_SPEC)
         train = train_rows(_complete_rows(rows, fills))

@@ -78,6 +78,11 @@ def fit_forest(
     return trained.model.score(test).select(TAG, label, PROBABILITY, PREDICTION)
 
 
+def fit_forest_large(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same as `fit_forest` with half as many trees again."""
+    return fit_forest(spark, data_dir, out_dir, presets.FOREST_LARGE)
+
+
 def forest_feature_importance(
     spark: SparkSession, data_dir: str, learner: Forest = presets.FOREST
 ) -> DataFrame:

@@ -65,6 +65,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def rebalance(df: DataFrame) -> DataFrame:
+    """Deal a scan's rows evenly over as many partitions as it has, and at least one per core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(df.rdd.getNumPartitions(), cores))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for one block. Its lineage is kept, so lost partitions are recomputed."""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clanlens.functions.columns import ddl
+from clanlens.runtime import rebalance
 from clanlens.schema import EXPORT_COLUMNS, TABLE_TYPES, TAG
 from clanlens.sources.csv import CSV_DIALECT
 from clanlens.sources.files import RemotePath
@@ -56,6 +57,10 @@ class Export(ABC):
         """The 27 text columns of every record that is neither blank nor a header."""
         return self.records().where(F.col(OUTCOME) != SKIPPED).select(*EXPORT_COLUMNS)
 
+    def even_rows(self) -> DataFrame:
+        """`rows` in partitions of similar size, for jobs that pass over them many times."""
+        return self.rows()
+
     def undeclared_rows(self) -> DataFrame:
         """The rows as text under whatever column names the export itself gives them."""
         return self.rows()
@@ -97,6 +102,9 @@ class CsvFiles(Export):
         files = self.spark.read.format("binaryFile").load(self.path)
         return files.select(F.col("_metadata.file_path").alias(FILE_NAME))
 
+    def even_rows(self) -> DataFrame:
+        return rebalance(self.rows())
+
     def undeclared_rows(self) -> DataFrame:
         return self.spark.read.csv(self.path, header=True, **CSV_DIALECT)
 

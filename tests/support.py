@@ -66,8 +66,13 @@ def assert_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolera
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: Path | str) -> None:
-    """Assert that a job's result has the columns, types and rows of its SQL definition."""
-    expected = run_sql(data_dir, sql_definitions()[name])
+    """Assert that a job's result is that of its SQL definition."""
+    assert_matches_sql(result, sql_definitions()[name], data_dir)
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
+    """Assert that a result has the columns, types and rows that DuckDB gives for the SQL."""
+    expected = run_sql(data_dir, sql)
     types = [(column, ARROW_TYPES[kind]) for column, kind in result.dtypes]
     assert types == list(zip(expected.schema.names, expected.schema.types))
     assert_rows(result, zip(*expected.to_pydict().values()))

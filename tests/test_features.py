@@ -52,6 +52,13 @@ class TestIndexing:
         assert_rows(kept, [*seen, (99, 3), (None, 3)])
         assert_rows(index.transform(new, "skip", max_bytes), seen)
 
+    @pytest.mark.parametrize("second", ["int(-1 - id % 5)", "string(1 + id % 5)"])
+    def test_all_columns_share_one_broadcast(self, spark, second):
+        df = spark.range(15).selectExpr("int(id % 3) AS a", f"{second} AS b")
+        indexed = CategoryIndex.fit(df, ["a", "b"]).transform(df)
+        assert all(row[2:] == (row.a, abs(int(row.b)) - 1) for row in indexed.collect())
+        assert "ReusedExchange" in physical_plan(indexed)
+
     def test_ranks_equal_those_of_mllib(self, spark):
         df = spark.range(500).selectExpr("hash(id) % 60 AS x")
         theirs = StringIndexer(inputCol="x", outputCol="x_index").fit(df).transform(df)
