@@ -2,7 +2,7 @@
 
 Each file in the ``sql`` folder beside the jobs is named for its result. In it, ``$name`` stands
 for the text of another such file, or for one of the column lists below. Files whose name starts
-with an underscore are only such parts.
+with an underscore are only such parts. The SQL assumes that the tables have rows.
 """
 
 from importlib.resources import files

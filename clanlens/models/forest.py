@@ -21,7 +21,7 @@ from clanlens.runtime import share_of_cores
 # Every task sends a full set of node histograms at each level, whatever its number of rows. So a
 # task should not be tiny, but its rows and their per-tree weights must fit in memory.
 _MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 # A large group of copies is cut into this many hands per task, so that hashing evens it out.
 _HANDS = 16

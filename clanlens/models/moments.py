@@ -5,7 +5,7 @@ they keep track of gaps, so any fill values can be applied afterwards. A whole c
 with its own fills in every fold therefore reads the table once.
 """
 
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,7 +119,9 @@ def collect_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     return moments_by_group(df, columns, F.lit(0)).get(0, Moments.empty(columns))
 
 
-def moments_by_group(df: DataFrame, columns: Sequence[str], group: Column) -> dict[Hashable, Moments]:
+def moments_by_group(
+    df: DataFrame, columns: Sequence[str], group: Column
+) -> dict[int | None, Moments]:
     """The moments for each value of ``group``, an integer or null from a small fixed set.
 
     Each task multiplies its Arrow batches as matrices, which is far cheaper than hundreds of SQL

@@ -44,9 +44,10 @@ def assign_segments(
     )
     ranked = sorted(summaries.collect(), key=lambda row: (row["rank"], row["centre"]))
     clusters, centres = (F.lit([row[name] for row in ranked]) for name in ("_cluster", "centre"))
+    segment = F.array_position(clusters, F.col("_cluster")).cast("int") - 1
     offsets = [f"({quoted(name)} - _centre[{at}])" for at, name in enumerate(axes)]
     return (
-        clustered.withColumn("segment", F.array_position(clusters, F.col("_cluster")).cast("int") - 1)
+        clustered.withColumn("segment", segment)
         .withColumn("_centre", centres[F.col("segment")])
         .withColumn("distance", F.sqrt(F.expr(" + ".join(f"{d} * {d}" for d in offsets))))
         .drop(FEATURES, "_cluster", "_centre")

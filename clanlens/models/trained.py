@@ -51,7 +51,8 @@ class TrainedModel:
             kind = "logistic" if isinstance(model, LogisticModel) else "linear"
             line = model.log_odds if kind == "logistic" else model
             intercept, coefficients = line.intercept, list(line.coefficients.values())
-        predictors = [(name, self.spec.flags.get(name), self.fills[name]) for name in model.features]
+        flags = self.spec.flags
+        predictors = [(name, flags.get(name), self.fills[name]) for name in model.features]
         row = (kind, self.spec.key, intercept, coefficients, predictors)
         store.replace({"model": small_table(store.spark, [row], _SCHEMA), **parts})
 
@@ -63,7 +64,8 @@ class TrainedModel:
         flags = {name: text for name, text, _ in saved.predictors if text is not None}
         spec = TableSpec(saved.key, flags, tuple(name for name in names if name not in flags))
         if saved.kind == "forest":
-            model = ForestModel(names, RandomForestClassificationModel.load(store.paths("forest")[0]))
+            [path] = store.paths("forest")
+            model = ForestModel(names, RandomForestClassificationModel.load(path))
         else:
             line = LinearModel(saved.intercept, dict(zip(names, saved.coefficients)))
             model = LogisticModel(line) if saved.kind == "logistic" else line

@@ -9,7 +9,7 @@ from clanlens.functions.casts import has_fraction, lenient_int
 from clanlens.functions.columns import column, quoted
 from clanlens.operators.cleaning import typed_histogram, typed_table
 from clanlens.operators.imputation import fill_histogram, fill_missing, histogram_fills
-from clanlens.operators.joins import as_lookup
+from clanlens.operators.joins import filter_by_keys
 from clanlens.operators.profiling import exact_percentiles, histogram, most_frequent
 from clanlens.operators.reshaping import (
     COLUMN_NAME,
@@ -99,13 +99,13 @@ def missing_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """(key, n_rows, n_versions, differing_columns) for each non-null key on more than one row.
 
-    The repeated keys are found from the key column alone, so only their rows are shuffled whole.
+    The repeated keys are found from the key column alone, so only their rows are compared.
     """
     others = [name for name in df.columns if name != key]
     keyed = df.where(column(key).isNotNull())
     repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
     versions = (
-        keyed.join(as_lookup(repeated), key, "left_semi")
+        filter_by_keys(keyed, repeated)
         .groupBy(*map(quoted, df.columns))
         .agg(F.count("*").alias("_copies"))
     )
@@ -193,10 +193,8 @@ def _count_rows_holding(df: DataFrame, columns: Sequence[str], wanted: DataFrame
     hit once per copy of that row.
     """
     stacked = stack_columns(df.withColumn("_row", F.array(*columns)), columns, keep=["_row"])
-    pairs = as_lookup(wanted.toDF("_name", "_value"))
-    matches = (F.col(COLUMN_NAME) == F.col("_name")) & F.col(VALUE).eqNullSafe(F.col("_value"))
     return (
-        stacked.join(pairs, matches, "left_semi")
+        filter_by_keys(stacked, wanted)
         .groupBy("_row")
         .agg(F.expr(f"count(*) div count(DISTINCT {COLUMN_NAME}) AS copies"))
         .agg(F.expr("coalesce(sum(copies), 0) AS n"))

@@ -101,4 +101,5 @@ def _as_text(raw: DataFrame, spec: TableSpec) -> DataFrame:
     types = dict(raw.dtypes)
     numeric = [name for name in spec.measures if types.get(name) != "string"]
     typed = cast_int(flag_equals(raw, spec.flags), numeric)
-    return typed.withColumns({name: column(name).cast("string") for name in (*spec.flags, *numeric)})
+    texts = {name: column(name).cast("string") for name in (*spec.flags, *numeric)}
+    return typed.withColumns(texts)

@@ -133,7 +133,8 @@ def _look_up_rare(df: DataFrame, key: Column, output: str, rare: DataFrame) -> D
     """Fill the gaps in ``output`` by a shuffle join.
 
     Rows with a frequent value or none have no partner here. They are spread by the task that read
-    them, so that they do not all meet in one partition.
+    them, so that they do not all meet in one partition. Should a value that was rare in training
+    be common now, adaptive execution splits its partition.
     """
     settled = column(output).isNotNull() | key.isNull()
     spread = F.when(settled, F.spark_partition_id()).otherwise(F.hash(key))

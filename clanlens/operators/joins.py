@@ -1,26 +1,54 @@
-"""Choosing a join strategy from a measured size."""
+"""Filtering a large table by a set of keys of any size, whatever the skew."""
+
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clanlens.functions.columns import column
+from clanlens.functions.columns import column, quoted
 from clanlens.runtime import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+HOT_KEYS = 10_000
 
 _BYTES_PER_FIELD = 24
 
 
-def as_lookup(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute a table of scalar columns, and mark it for broadcast only if it proves small.
+def filter_by_keys(
+    df: DataFrame,
+    keys: DataFrame,
+    how: Literal["semi", "anti"] = "semi",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    hot_keys: int = HOT_KEYS,
+) -> DataFrame:
+    """The rows that equal some row of ``keys`` in its columns, or for 'anti' those that don't.
 
-    Adaptive execution would learn the size only after shuffling the large side of the join too.
-    A table beyond ``max_bytes`` is left to a shuffle join, where Spark splits skewed partitions.
+    Null equals null. The keys are measured first, because adaptive execution would learn that they
+    are small only after shuffling the table. If they are too many to broadcast, the table's most
+    frequent keys are still settled by broadcast, so no key that is shuffled holds more than one in
+    ``hot_keys`` of the rows.
     """
-    table = materialize(df)
+    keys = materialize(keys)
+    if _size_in_bytes(keys) <= max_broadcast_bytes:
+        return _join(df, F.broadcast(keys), how)
+
+    counts = df.groupBy(*map(quoted, keys.columns)).agg(F.count("*").alias("_rows"))
+    hot = F.broadcast(materialize(counts.orderBy(F.desc("_rows")).limit(hot_keys).drop("_rows")))
+    frequent = _join(_join(df, hot, "semi"), F.broadcast(_join(keys, hot, "semi")), how)
+    rare = _join(_join(df, hot, "anti"), keys.hint("merge"), how)
+    return frequent.unionByName(rare)
+
+
+def _join(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    aliases = {name: f"_key_{at}" for at, name in enumerate(keys.columns)}
+    matches = [column(name).eqNullSafe(column(alias)) for name, alias in aliases.items()]
+    return df.join(keys.toDF(*aliases.values()), matches, how)
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """About how much memory a table of scalar columns takes."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
     for name, data_type in table.dtypes:
         if data_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(column(name)), F.lit(0))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table.hint("merge")
+    return table.agg(F.sum(row_bytes)).first()[0] or 0

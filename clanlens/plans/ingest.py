@@ -56,7 +56,9 @@ def csv_ingest_quarantine(
     return ledger.drop(HEADER_MATCHES)
 
 
-def ingest_export(export: Export, store: TableStore, files_per_commit: int = FILES_PER_COMMIT) -> None:
+def ingest_export(
+    export: Export, store: TableStore, files_per_commit: int = FILES_PER_COMMIT
+) -> None:
     """Append the files that the store has not seen to its 'loaded', 'quarantine' and 'ledger'.
 
     The three tables are committed together and the ledger says what has been seen. So they always
@@ -109,7 +111,8 @@ class FillState:
     def fills(self) -> DataFrame:
         """(column_name, n_present, n_missing, fill_value) over all files taken in."""
         mean = F.try_divide(F.sum("total"), F.sum("n_present"))
-        totals = self.store.read("sums").groupBy(COLUMN_NAME).agg(
+        sums = self.store.read("sums")
+        totals = sums.groupBy(COLUMN_NAME).agg(
             F.sum("n_present").alias("n_present"),
             F.sum("n_missing").alias("n_missing"),
             fill_column(CLAN_SPEC, mean).alias("fill_value"),

@@ -197,6 +197,8 @@ def top_clans_per_location(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def clan_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Each clan's segment by k-means on its standardised measures, numbered weakest first."""
     with cached(typed_table(raw_clans(spark, data_dir), MEASURE_SPEC)) as typed:
+        if typed.isEmpty():
+            return typed.selectExpr(TAG, MEMBER_TROPHIES, "0 AS segment", "0D AS distance")
         fills = learn_fills(typed, MEASURE_SPEC)
         require_fills(fills, MEASURES)
         clean = fill_missing(typed, fills)

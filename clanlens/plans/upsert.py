@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clanlens.operators.cleaning import typed_table
-from clanlens.operators.joins import as_lookup
+from clanlens.operators.joins import filter_by_keys
 from clanlens.operators.ranking import latest_rows
 from clanlens.plans.inputs import raw_clans
 from clanlens.runtime import output_folder
@@ -86,6 +86,6 @@ class ClanTable:
     def _current(self) -> DataFrame:
         rows = self.store.read(_TABLE)
         fetches = rows.where(F.isnotnull("update_id"))
-        fetched_tags = as_lookup(fetches.select(TAG).distinct())
-        untouched = rows.where(F.isnull("update_id")).join(fetched_tags, TAG, "left_anti")
+        exported = rows.where(F.isnull("update_id"))
+        untouched = filter_by_keys(exported, fetches.select(TAG).distinct(), "anti")
         return latest_rows(fetches, [TAG], FETCH_ORDER).unionByName(untouched)

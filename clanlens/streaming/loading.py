@@ -20,6 +20,7 @@ from clanlens.plans.training import train_type_model
 from clanlens.schema import CLAN_SPEC, CLAN_TYPE, OPEN, TAG
 from clanlens.sources.export import FILE_NAME, loaded_records, open_export, rejected_records
 from clanlens.sources.store import TableStore
+from clanlens.streaming.deduplication import first_deliveries
 from clanlens.streaming.runner import Pace, StreamJob
 
 
@@ -58,7 +59,7 @@ def stream_clean_updates(
 
     typed = typed_table(job.read(data_dir, "clan_updates"), CLAN_SPEC, keep=["update_id"])
     clean = fill_missing(typed.withColumn("n_filled", count_nulls(known_fills(fills))), fills)
-    return job.append_rows(clean.dropDuplicates(["update_id"]), "updates")
+    return job.append_rows(first_deliveries(clean, "update_id"), "updates")
 
 
 def stream_score_updates(
@@ -84,4 +85,4 @@ def stream_score_updates(
     updates = flag_equals(job.read(data_dir, "clan_updates"), {CLAN_TYPE: OPEN})
     label = F.col(CLAN_TYPE).alias(LABEL)
     scores = model.score(updates).select("update_id", TAG, label, PROBABILITY, PREDICTION)
-    return job.append_rows(scores.dropDuplicates(["update_id"]), "scores")
+    return job.append_rows(first_deliveries(scores, "update_id"), "scores")

@@ -31,6 +31,7 @@ from clanlens.schema import (
     TAG,
     TARGETS,
 )
+from clanlens.streaming.deduplication import first_deliveries
 from clanlens.streaming.runner import Pace, StreamJob
 
 
@@ -46,7 +47,7 @@ def stream_missing_share(
         *(F.expr(f"{name} IS NULL AS {name}") for name in EXPORT_COLUMNS),
     )
     days = aggregate_columns(
-        gaps.dropDuplicates(["update_id"]),
+        first_deliveries(gaps, "update_id"),
         EXPORT_COLUMNS,
         by=["fetch_day"],
         n=F.count,
@@ -84,9 +85,9 @@ def stream_type_performance(
 
     job = StreamJob(spark, "stream_type_performance", out_dir, pace)
     fetches = _performances(job.read(data_dir, "clan_updates"), [CLAN_TYPE])
+    typed = flag_equals(fetches.where(F.isnotnull(CLAN_TYPE)), {CLAN_TYPE: OPEN})
     days = (
-        flag_equals(fetches.where(F.isnotnull(CLAN_TYPE)), {CLAN_TYPE: OPEN})
-        .dropDuplicates(["update_id"])
+        first_deliveries(typed, "update_id")
         .groupBy(utc_day("fetched_at").alias("day"), CLAN_TYPE)
         .agg(
             F.count("*").alias("n"),
@@ -131,7 +132,7 @@ def stream_model_metrics(
     scores = job.read(data_dir, "type_scores").select(
         "score_id", MODEL_NAME, utc_day("scored_at").alias("score_day"), LABEL, PREDICTION
     )
-    job.replace_tables(confusion_matrix(scores.dropDuplicates(["score_id"]), keys), to_metrics)
+    job.replace_tables(confusion_matrix(first_deliveries(scores, "score_id"), keys), to_metrics)
     return job.store.read("days")
 
 

@@ -8,6 +8,7 @@ from clanlens.models.moments import Moments, collect_moments
 from clanlens.operators.cleaning import flag_equals
 from clanlens.schema import MEMBER_TROPHIES, PREDICTORS, TROPHY_MODEL_SPEC
 from clanlens.sources.tables import small_table
+from clanlens.streaming.deduplication import first_deliveries
 from clanlens.streaming.runner import Pace, StreamJob
 
 
@@ -40,7 +41,6 @@ def stream_linear_refit(
         flag_equals(job.read(data_dir, "clan_updates"), TROPHY_MODEL_SPEC.flags)
         .select("update_id", *PREDICTORS, finite(MEMBER_TROPHIES).alias(MEMBER_TROPHIES))
         .dropna()
-        .dropDuplicates(["update_id"])
     )
-    job.replace_tables(usable, refit, mode="append")
+    job.replace_tables(first_deliveries(usable, "update_id"), refit, mode="append")
     return job.store.read("coefficients")

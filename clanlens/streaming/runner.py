@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from clanlens.runtime import cached, output_folder
+from clanlens.runtime import cached, is_local, output_folder, share_of_cores
 from clanlens.sources.store import TableStore
 from clanlens.sources.tables import stream_table
 
@@ -59,7 +59,9 @@ class StreamJob:
         """Run a stream, adding the tables derived from each batch to the store."""
         self._commit_batches(stream, "append", tables, self.store.append)
 
-    def replace_tables(self, stream: DataFrame, tables: BatchTables, mode: str = "complete") -> None:
+    def replace_tables(
+        self, stream: DataFrame, tables: BatchTables, mode: str = "complete"
+    ) -> None:
         """Run a stream, replacing the store's content by the tables derived from each batch."""
         self._commit_batches(stream, mode, tables, self.store.replace)
 
@@ -90,7 +92,11 @@ class StreamJob:
             writer = writer.trigger(processingTime=self.pace.interval)
         else:
             writer = writer.trigger(availableNow=True)
-        with _default_settings(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # Streams cannot merge small partitions, and 200 state stores would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(share_of_cores(self.spark))
+        with _default_settings(self.spark, settings):
             query = writer.option("checkpointLocation", f"{self.folder}/_checkpoint").start()
         try:
             query.awaitTermination()

@@ -30,7 +30,8 @@ def typed_clans(data_dir):
 
 def fills(rows):
     means = rows[list(CLAN_SPEC.columns)].mean()
-    return {name: int(mean > 0.5 if name in CLAN_SPEC.flags else mean) for name, mean in means.items()}
+    modes = {name: means[name] > 0.5 for name in CLAN_SPEC.flags}
+    return {name: int(modes.get(name, mean)) for name, mean in means.items()}
 
 
 def clean_sides(rows, fold=None):
@@ -67,7 +68,8 @@ def proximal_descent(x, residual, l1, l2, ddof, steps=5000):
 
 def elastic_net(x, y, reg, l1_ratio):
     y = np.asarray(y, float)
-    return proximal_descent(x, lambda fit: fit - y, reg * l1_ratio, reg * (1 - l1_ratio) / y.std(), 0)
+    l1, l2 = reg * l1_ratio, reg * (1 - l1_ratio) / y.std()
+    return proximal_descent(x, lambda fit: fit - y, l1, l2, ddof=0)
 
 
 def sigmoid(log_odds):
@@ -76,7 +78,8 @@ def sigmoid(log_odds):
 
 def logistic(x, y, reg=0.0, l1_ratio=0.0):
     y = np.asarray(y, float)
-    return proximal_descent(x, lambda fit: sigmoid(fit) - y, reg * l1_ratio, reg * (1 - l1_ratio), 1)
+    l1, l2 = reg * l1_ratio, reg * (1 - l1_ratio)
+    return proximal_descent(x, lambda fit: sigmoid(fit) - y, l1, l2, ddof=1)
 
 
 def logistic_objective(x, y, terms, l2=0.0):

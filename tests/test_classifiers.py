@@ -135,8 +135,8 @@ class TestForest:
 
     def test_grid_search_prefers_a_forest_to_a_single_leaf(self, spark, tmp_path):
         add_rows(tmp_path, "clans", map(made_up.clan, range(400)))
-        out_dir = str(tmp_path / "best")
-        leaf, forest = tuning.grid_search_forest(spark, tmp_path, out_dir, [(9, 3), (1, 0)]).collect()
+        out_dir, grid = str(tmp_path / "best"), [(9, 3), (1, 0)]
+        leaf, forest = tuning.grid_search_forest(spark, tmp_path, out_dir, grid).collect()
         assert (leaf.is_best, leaf.test_weighted_f1, forest.is_best) == (False, None, True)
         assert forest.mean_weighted_f1 > leaf.mean_weighted_f1 and forest.test_weighted_f1 > 0.7
         assert TrainedModel.load(TableStore(spark, out_dir)).model.fitted.getNumTrees == 9

@@ -42,7 +42,8 @@ def raw(spark):
         (None, None, "5", None, None),
         ("d", None, "junk", "", None),
     ]
-    return small_table(spark, rows, "id string, kind string, size string, never string, note string")
+    schema = "id string, kind string, size string, never string, note string"
+    return small_table(spark, rows, schema)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -100,7 +101,8 @@ def test_typing_names_the_columns_that_are_absent(raw):
 
 
 def test_column_names_may_hold_dots_and_spaces(spark):
-    df = small_table(spark, [(1, "y", "3"), (2, None, None)], "`a.id` int, `b c` string, `d.e` string")
+    rows = [(1, "y", "3"), (2, None, None)]
+    df = small_table(spark, rows, "`a.id` int, `b c` string, `d.e` string")
     spec = TableSpec("a.id", {"b c": "y"}, ("d.e",))
     assert_rows(clean_table(df, spec), [(1, 1, 3), (2, 1, 3)])
 

@@ -29,5 +29,6 @@ def test_csv_files_become_a_table_that_other_jobs_read(tmp_path, capsys):
 
 
 def test_stream_options_reach_the_job(spark, awkward_dir, tmp_path):
-    cli.main(["stream_model_metrics", awkward_dir, "--out-dir", str(tmp_path), "--files-per-batch", "1"])
+    options = ["--out-dir", str(tmp_path), "--files-per-batch", "1"]
+    cli.main(["stream_model_metrics", awkward_dir, *options])
     assert TableStore(spark, tmp_path).position() == 1

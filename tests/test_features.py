@@ -139,8 +139,8 @@ class TestModelFeatures:
             amounts = Counter(dict(enumerate(vector)))
             for name in set(PREDICTORS) - set(indexed):
                 amounts[len(vector) + hash_slot(name)] += row[name]
-            outcomes = row["clan_type"], row["mean_member_trophies"]
-            expected.append((row[TAG], row["split"], *outcomes, len(vector) + 1024, *sparse(amounts)))
+            plain = [row[name] for name in (TAG, "split", "clan_type", "mean_member_trophies")]
+            expected.append((*plain, len(vector) + 1024, *sparse(amounts)))
 
         result = features.model_features(spark, awkward_dir, str(tmp_path), threshold=threshold)
         later = features.encode_with_saved_features(raw_clans(spark, awkward_dir), str(tmp_path))

@@ -45,7 +45,10 @@ def test_known_lines(spark, learner, intercept, slope):
 
 def test_elastic_net_equals_mllib_on_correlated_features(spark):
     df = spark.range(400).selectExpr(
-        "id AS a", "id + hash(id) % 9 AS b", "hash(id, 1) % 5 AS c", "3 * id + hash(id, 2) % 40 AS y"
+        "id AS a",
+        "id + hash(id) % 9 AS b",
+        "hash(id, 1) % 5 AS c",
+        "3 * id + hash(id, 2) % 40 AS y",
     )
     theirs = LinearRegression(labelCol="y", regParam=5, elasticNetParam=0.6, tol=1e-14, maxIter=999)
     theirs = theirs.fit(assemble_features(df, ["a", "b", "c"]))
@@ -92,10 +95,10 @@ def test_a_predictor_without_values_fails_clearly(spark, tmp_path):
 
 
 def test_cross_validation_fills_each_fit_from_its_own_rows(spark, awkward_dir, clans):
-    expected = [
-        (scope, *map(len, brute_force.clean_sides(clans, fold)), held_out_error(clans, fold, 0.1, 0.5))
-        for scope, fold in [*((f"fold{fold}", fold) for fold in range(5)), ("test", None)]
-    ]
+    expected = []
+    for scope, fold in [*((f"fold{fold}", fold) for fold in range(5)), ("test", None)]:
+        sizes = map(len, brute_force.clean_sides(clans, fold))
+        expected.append((scope, *sizes, held_out_error(clans, fold, 0.1, 0.5)))
     assert_rows(tuning.cv_linear(spark, awkward_dir), expected, tolerance=1e-7)
 
 
@@ -167,7 +170,7 @@ def out_dir(spark, awkward_dir, tmp_path_factory):
 
 
 class TestSavedModel:
-    def test_each_update_is_scored_once_with_the_train_fills(self, spark, awkward_dir, clans, out_dir):
+    def test_each_update_is_scored_once_with_train_fills(self, spark, awkward_dir, clans, out_dir):
         train, _ = brute_force.clean_sides(clans)
         updates = run_sql(awkward_dir, "SELECT DISTINCT * FROM clan_updates").to_pandas()
         inputs = updates[list(PREDICTORS)].astype(float)

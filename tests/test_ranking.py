@@ -3,7 +3,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clanlens.catalog import JOBS
-from clanlens.operators.joins import as_lookup
 from clanlens.operators.ranking import latest_rows, number_rows, running_totals, top_rows
 from tests.support import assert_matches_definition, assert_rows, physical_plan, rows_of
 
@@ -25,7 +24,8 @@ def test_running_totals_equal_a_plain_window(skewed, many_partitions):
 
 
 def test_one_group_is_numbered_by_several_tasks(skewed, many_partitions):
-    rows = number_rows(skewed, [], [F.asc("id")]).withColumn("task", F.spark_partition_id()).collect()
+    numbered = number_rows(skewed, [], [F.asc("id")])
+    rows = numbered.withColumn("task", F.spark_partition_id()).collect()
     assert all(row.place == row.id + 1 for row in rows)
     assert len({row.task for row in rows}) > 2
 
@@ -48,11 +48,3 @@ def test_latest_rows_are_reduced_before_the_shuffle(skewed):
     assert "partial_max_by" in physical_plan(latest)
     assert latest.columns == skewed.columns
     assert latest.where("key IS NULL").first().id == 2999
-
-
-@pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (99, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_while_it_is_small(skewed, max_bytes, join):
-    keys = as_lookup(skewed.select("key").distinct(), max_bytes)
-    matched = skewed.join(keys, "key", "left_semi")
-    assert join in physical_plan(matched)
-    assert matched.count() == 1500

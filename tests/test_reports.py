@@ -79,8 +79,9 @@ def test_cross_validated_report(spark, csv_dir, clans):
     forest = replace(presets.CV_FOREST, learner=Forest(trees=15, depth=4))
     candidates = [presets.CV_LOGISTIC, forest, presets.CV_LINEAR]
 
-    logistic, forest, linear = reports.cross_validated_model_report(spark, csv_dir, candidates).collect()
+    result = reports.cross_validated_model_report(spark, csv_dir, candidates)
 
+    logistic, forest, linear = result.collect()
     f1 = np.mean([exact_f1(clans, fold, 0.01, 0.1) for fold in range(5)])
     rmse = np.mean([exact_rmse(clans, fold, 0.1, 0.5) for fold in range(5)])
     assert logistic.cv_score == pytest.approx(f1, abs=0.02)

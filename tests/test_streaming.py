@@ -114,7 +114,8 @@ def test_a_resumed_stream_keeps_what_it_learned_at_first(spark, data_dir, out_di
 
 def test_a_group_disappears_with_its_last_clan_even_after_a_failed_write(spark, data_dir, out_dir):
     def fetch(update_id, hour, location):
-        add_rows(data_dir, "clan_updates", [made_up.update(update_id, "#A", hour, clan_location=location)])
+        row = made_up.update(update_id, "#A", hour, clan_location=location)
+        add_rows(data_dir, "clan_updates", [row])
 
     fetch(1, 5, "North")
     stream_current_standing(spark, data_dir, str(out_dir))
