@@ -20,13 +20,14 @@ _INPUT_HELP = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, log its side reports, and show or save its result."""
     arguments = vars(build_parser().parse_args(argv))
-    job, master, save, rows = (arguments.pop(name) for name in ("job", "master", "save", "rows"))
+    job, save, rows = (arguments.pop(name) for name in ("job", "save", "rows"))
+    spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("interval"))
     logging.basicConfig(format="%(message)s\n")
     log.setLevel(logging.INFO)
 
-    result = JOBS[job](build_session(master), **arguments)
+    result = JOBS[job](spark, **arguments)
     if save:
         result.write.parquet(save)
     else:
@@ -45,6 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--rows", type=int, default=40, help="result rows to show")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="Spark setting, as KEY=VALUE"
+        )
     return parser
 
 
@@ -63,6 +67,11 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option, type=ast.literal_eval, default=default, help=hint)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _is_literal(value: object) -> bool:
     if isinstance(value, tuple):
         return all(map(_is_literal, value))

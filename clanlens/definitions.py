@@ -5,8 +5,8 @@ for the text of another such file, or for one of the column lists below. Files w
 with an underscore are only such parts. The SQL assumes that the tables have rows.
 """
 
+import re
 from importlib.resources import files
-from string import Template
 
 from clanlens import schema
 
@@ -28,19 +28,18 @@ def sql_definitions() -> dict[str, str]:
 
     ``$measures`` and its like give identifiers, and ``$measures_names`` gives them as a list.
     """
-    templates = {
+    texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in _PACKAGES
         for file in (files(package) / "sql").iterdir()
+        if file.name.endswith(".sql")
     }
+    statements = sorted(name for name in texts if not name.startswith("_"))
+    for name, columns in _COLUMN_LISTS.items():
+        texts[name] = ", ".join(columns)
+        texts[f"{name}_names"] = str(list(columns))
 
-    class Expansions(dict):
-        def __missing__(self, name: str) -> str:
-            self[name] = Template(templates[name]).substitute(self)
-            return self[name]
+    def expand(name: str) -> str:
+        return re.sub(r"\$(\w+)", lambda placeholder: expand(placeholder[1]), texts[name])
 
-    expansions = Expansions()
-    for name, columns in _COLUMN_LISTS.items():
-        expansions[name] = ", ".join(columns)
-        expansions[f"{name}_names"] = str(list(columns))
-    return {name: expansions[name] for name in sorted(templates) if not name.startswith("_")}
+    return {name: expand(name) for name in statements}

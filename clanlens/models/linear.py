@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from clanlens.functions.columns import weighted_sum
-from clanlens.models.moments import Scatter, collect_moments
 from clanlens.operators.metrics import PREDICTION
+from clanlens.operators.moments import Scatter, collect_moments
 
 INTERCEPT = "intercept"
 

@@ -11,8 +11,8 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from clanlens.functions.columns import column
 from clanlens.models.linear import INTERCEPT, RANK_TOLERANCE, Linear, LinearModel
-from clanlens.models.moments import Scatter
 from clanlens.operators.cleaning import drop_null_rows
+from clanlens.operators.moments import Scatter
 
 # Errors this close to the lowest, relatively, are a tie.
 _TIE = 1e-9

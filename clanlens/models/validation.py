@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clanlens.functions.columns import column
-from clanlens.models.moments import Moments, Scatter, moments_by_group
 from clanlens.operators.encoding import FeatureEncoder
 from clanlens.operators.imputation import Fills, fill_missing, learn_fills, require_fills
 from clanlens.operators.metrics import LABEL, classification_summary, regression_summary
+from clanlens.operators.moments import Moments, Scatter, moments_by_group
 from clanlens.operators.scaling import Scaling
 from clanlens.operators.splitting import FOLD, FOLDS, holdout_rows, train_rows
 from clanlens.reporting import log
@@ -103,6 +103,7 @@ class RowEvaluator:
         self, candidates: Sequence[Candidate], folds: Sequence[int | None] = (None,)
     ) -> list[Evaluation]:
         """One evaluation per fold and candidate. Folds overlap, or for one fold the candidates."""
+        _check_labels(self.spec, candidates)
         spark = self.rows.sparkSession
         overlap = len(candidates) if len(folds) == 1 else 1
         results = map_concurrently(spark, lambda f: self._hold_out(f, candidates, overlap), folds)
@@ -150,16 +151,18 @@ class MomentEvaluator:
 
     def sides(self, fold: int | None = None) -> tuple[Fills, Scatter, Scatter]:
         """The fills of one fit, then its filled training rows and held-out rows."""
-        nothing = Moments.empty(self._spec.columns)
-        fitted = sum((m for at, m in self._by_fold.items() if at not in (None, fold)), nothing)
+        columns, parts = self._spec.columns, self._by_fold
+        fitted = Moments.total(columns, (parts[key] for key in parts if key not in (None, fold)))
+        held_out = Moments.total(columns, (parts[key] for key in parts if key == fold))
         fills = fitted.fills(self._spec)
-        require_fills(fills, fitted.columns)
-        return fills, fitted.scatter(fills), self._by_fold.get(fold, nothing).scatter(fills)
+        require_fills(fills, columns)
+        return fills, fitted.scatter(fills), held_out.scatter(fills)
 
     def evaluate(
         self, candidates: Sequence[Candidate], folds: Sequence[int | None] = (None,)
     ) -> list[Evaluation]:
         """One evaluation per fold and candidate."""
+        _check_labels(self._spec, candidates)
         evaluations = []
         for fold in folds:
             fills, fitted, held_out = self.sides(fold)
@@ -207,6 +210,12 @@ def grid_search(
     return _validations(candidates, evaluations + evaluator.evaluate([best]))
 
 
+def _check_labels(spec: TableSpec, candidates: Sequence[Candidate]) -> None:
+    for candidate in candidates:
+        if candidate.label not in spec.outcomes:
+            raise ValueError(f"Make {candidate.label} an outcome, or it would be its own feature")
+
+
 def _validation(candidate: Candidate, evaluations: Sequence[Evaluation]) -> Validation:
     own = {each.fold: each for each in evaluations if each.candidate is candidate}
     refit = own.pop(None, None)

@@ -5,7 +5,7 @@ they keep track of gaps, so any fill values can be applied afterwards. A whole c
 with its own fills in every fold therefore reads the table once.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,9 +60,9 @@ class Moments:
     sums: np.ndarray
 
     @classmethod
-    def empty(cls, columns: Sequence[str]) -> "Moments":
-        """The moments of no rows."""
-        return cls(tuple(columns), 0, np.zeros((4, len(columns), len(columns))))
+    def total(cls, columns: Sequence[str], parts: Iterable["Moments"]) -> "Moments":
+        """The moments of all the parts' rows together. There may be no parts."""
+        return sum(parts, cls(tuple(columns), 0, np.zeros((4, len(columns), len(columns)))))
 
     @classmethod
     def from_list(cls, columns: Sequence[str], values: Sequence[float]) -> "Moments":
@@ -116,7 +116,7 @@ class Moments:
 
 def collect_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of numeric columns. Null and NaN are gaps."""
-    return moments_by_group(df, columns, F.lit(0)).get(0, Moments.empty(columns))
+    return Moments.total(columns, moments_by_group(df, columns, F.lit(0)).values())
 
 
 def moments_by_group(

@@ -21,14 +21,7 @@ from clanlens.operators.imputation import (
 from clanlens.operators.indexing import CategoryIndex, rank_values
 from clanlens.operators.profiling import HIGH_CARDINALITY
 from clanlens.operators.scaling import learn_fills_and_scaling
-from clanlens.operators.splitting import (
-    SPLIT,
-    TEST,
-    TRAIN,
-    holdout_rows,
-    train_rows,
-    with_split,
-)
+from clanlens.operators.splitting import SPLIT, TEST, TRAIN, holdout_rows, train_rows, with_split
 from clanlens.operators.vectors import FEATURES, unpack_vector
 from clanlens.plans.inputs import raw_clans, split_clans
 from clanlens.reporting import report

@@ -62,7 +62,8 @@ def ingest_export(
     """Append the files that the store has not seen to its 'loaded', 'quarantine' and 'ledger'.
 
     The three tables are committed together and the ledger says what has been seen. So they always
-    agree, and a rerun, also after a stop, loads nothing twice.
+    agree, and a rerun, also after a stop, loads nothing twice. A file is known by its name, so it
+    must be complete when it appears.
     """
 
     def load(files: list[str]) -> None:

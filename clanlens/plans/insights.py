@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clanlens.functions.casts import finite
-from clanlens.models.moments import Moments, collect_moments, moments_by_group
 from clanlens.models.regression_analysis import fit_by_group, standardized_effects
 from clanlens.models.segments import assign_segments
 from clanlens.operators.cleaning import (
@@ -22,17 +21,13 @@ from clanlens.operators.comparisons import (
     subtotals,
     welch_tests,
 )
-from clanlens.operators.imputation import (
-    fill_histogram,
-    fill_missing,
-    histogram_fills,
-    learn_fills,
-    require_fills,
-)
-from clanlens.operators.profiling import exact_percentiles, group_means, histogram
+from clanlens.operators.imputation import fill_missing, learn_fills, require_fills
+from clanlens.operators.moments import collect_moments
+from clanlens.operators.profiling import group_means, histogram
 from clanlens.operators.ranking import latest_rows, top_rows
 from clanlens.operators.scaling import Scaling
 from clanlens.operators.splitting import train_rows
+from clanlens.operators.top_group import contrast_top_group
 from clanlens.plans.inputs import raw_clans, split_clans
 from clanlens.runtime import cached, materialize
 from clanlens.schema import (
@@ -123,34 +118,7 @@ def high_performer_traits(spark: SparkSession, data_dir: str, percent: int = 90)
 
     The best are those at or above the given percentile of a target.
     """
-    raw, target_spec = raw_clans(spark, data_dir), CLAN_SPEC.only(*TARGETS)
-    counts = materialize(typed_histogram(raw, target_spec))
-    target_fills = histogram_fills(counts, target_spec)
-    percentiles = exact_percentiles(fill_histogram(counts, target_fills), [percent]).collect()
-    cutoffs = dict.fromkeys(TARGETS) | {name: value for name, _, value in percentiles}
-
-    # One bit per target says whether the clan is among the best in it.
-    group = sum(
-        F.when(F.col(target) >= cutoffs[target], 1 << bit).otherwise(0)
-        for bit, target in enumerate(TARGETS)
-    )
-    typed = fill_missing(typed_table(raw, MEASURE_SPEC), target_fills)
-    groups, nothing = moments_by_group(typed, TRAITS, group), Moments.empty(TRAITS)
-    everyone = sum(groups.values(), nothing)
-    fills = everyone.fills(CLAN_SPEC)
-
-    rows = []
-    for bit, target in enumerate(TARGETS):
-        high = sum((m for key, m in groups.items() if key & 1 << bit), nothing).scatter(fills)
-        rest = sum((m for key, m in groups.items() if not key & 1 << bit), nothing).scatter(fills)
-        for trait in TRAITS:
-            means = high.mean(trait), rest.mean(trait)
-            deviation = everyone.scatter(fills).deviation(trait, sample=True)
-            effect = (means[0] - means[1]) / deviation if deviation and None not in means else None
-            rows.append((target, trait, cutoffs[target], high.n, *means, effect))
-    schema = """target string, trait string, cutoff int, n_high bigint, mean_high double,
-        mean_rest double, effect double"""
-    return small_table(spark, rows, schema)
+    return contrast_top_group(raw_clans(spark, data_dir), CLAN_SPEC, TARGETS, TRAITS, percent)
 
 
 def trait_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,7 @@ class ClanTable:
         """Merge a feed in order of arrival, in equal spans of time, from where the table stopped.
 
         Rows of the very instant at which it stopped are merged again, since more may have come.
+        Rows that are backfilled with an earlier received_at must be given to `merge`.
         """
         arrival = F.unix_micros("received_at")
         resume_at = self.store.position()

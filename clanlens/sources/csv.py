@@ -9,7 +9,7 @@ from clanlens.operators.reshaping import COLUMN_NAME, VALUE, stack_columns
 from clanlens.sources.tables import small_table
 
 # RFC 4180: a quoted field may hold commas and line breaks, and doubles its inner quotes.
-CSV_DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
+CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
 
 _INTEGER = r"^[+-]?\d++\z"
 _DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"

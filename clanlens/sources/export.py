@@ -129,6 +129,7 @@ class RecordTable(Export):
     """A Parquet table with one unparsed record per row: (record_id, file_name, csv_text).
 
     Spark can split it anywhere, so even one huge file of the export is parsed in parallel.
+    Its record parser reserves the noncharacter U+FFFF, so a record must not hold that.
     """
 
     _SCHEMA = ddl(TABLE_TYPES["clan_csv"])

@@ -24,5 +24,5 @@ class RemotePath:
         self._files.create(self._path, False).close()
 
     def delete(self) -> None:
-        """Delete this file or folder."""
+        """Delete this folder. Only for one that the caller itself wrote in this run."""
         self._files.delete(self._path, True)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clanlens.functions.casts import finite
 from clanlens.models.linear import INTERCEPT, Linear
-from clanlens.models.moments import Moments, collect_moments
 from clanlens.operators.cleaning import flag_equals
+from clanlens.operators.moments import Moments, collect_moments
 from clanlens.schema import MEMBER_TROPHIES, PREDICTORS, TROPHY_MODEL_SPEC
 from clanlens.sources.tables import small_table
 from clanlens.streaming.deduplication import first_deliveries

@@ -22,7 +22,10 @@ ODD_NUMBERS = (
     *(" 7 ", "\t8\n", "+4", "007", "5.", ".5", "-.5", "12.70", "-12.7", "3.000"),
     *("n/a", "", ".", "-", "1e3", "1,204", "nan", "１２", "3000000000", "7\x01", None, None, None),
 )
-ODD_TEXTS = ('say "hi", ok', "two\nlines", " padded ", "back\\", "null", "", "é", "e\u0301", "😀", "～")
+ODD_TEXTS = (
+    *('say "hi", ok', "two\nlines", " padded ", "back\\", "null", ""),
+    *("é", "e\u0301", "😀", "～"),
+)
 
 
 def clan(number, **overrides):
@@ -50,8 +53,8 @@ def clan(number, **overrides):
     return row | overrides
 
 
-def dirty_clans(n):
-    """Clans with gaps, odd spellings, repeated tags, a large group of copies and empty rows."""
+def dirty_clans(n, copies=None):
+    """Clans with gaps, odd spellings, repeated tags, empty rows and, by default, a third copies."""
     rng = random.Random(n)
     rows = [clan(number) for number in range(n)]
     for row in rows:
@@ -61,7 +64,7 @@ def dirty_clans(n):
                 row[name] = rng.choice(odd)
     versions = [rows[1] | {"war_wins": None}, rows[2] | {"clan_name": "Renamed", "clan_level": "9"}]
     unnamed = [clan(n, clan_tag=None), clan(n + 1, clan_tag=""), dict.fromkeys(EXPORT_COLUMNS)]
-    return rows + versions + unnamed + [rows[0]] * (n // 2)
+    return rows + versions + unnamed + [rows[0]] * (copies or n // 2)
 
 
 def update(update_id, tag, hour=0, **overrides):

@@ -4,15 +4,16 @@ import pytest
 
 from clanlens.catalog import JOBS
 from clanlens.definitions import sql_definitions
+from clanlens.runtime import map_concurrently
 from tests.support import assert_matches_definition, physical_plan
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 @pytest.mark.parametrize("name", sql_definitions())
-def test_job_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = JOBS[name](spark, data_dir)
+def test_job_matches_its_definition(spark, awkward_dir, small_dir, name):
+    def check(data_dir):
+        result = JOBS[name](spark, data_dir)
+        assert_matches_definition(result, name, data_dir)
+        for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+            assert slow_operator not in physical_plan(result)
 
-    assert_matches_definition(result, name, data_dir)
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in physical_plan(result)
+    map_concurrently(spark, check, [awkward_dir, small_dir])

@@ -3,9 +3,9 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 
 from clanlens.models.linear import Linear
-from clanlens.models.moments import collect_moments
 from clanlens.models.regression_analysis import fit_by_group, forward_selection
 from clanlens.models.trained import TrainedModel
+from clanlens.operators.moments import collect_moments
 from clanlens.operators.vectors import assemble_features
 from clanlens.plans import insights, training, tuning
 from clanlens.schema import MEMBER_TROPHIES, PREDICTORS, TARGETS

@@ -14,7 +14,8 @@ from tests.support import add_rows, assert_rows, run_sql
 
 @pytest.fixture(scope="module")
 def files():
-    rows = [*made_up.dirty_clans(100), *map(made_up.clan, range(200, 900))]
+    # The copied clan is a test row, so with many copies it alone would decide the accuracy.
+    rows = [*made_up.dirty_clans(100, copies=3), *map(made_up.clan, range(200, 900))]
     return {"a.csv": [made_up.HEADER, *map(made_up.csv_record, rows), "#SHORT,x"]}
 
 
@@ -63,9 +64,8 @@ def test_holdout_report(spark, csv_dir, clans, caplog):
         row = result[name]
         assert (row.tn + row.fp, row.fn + row.tp) == tuple(np.bincount(test.clan_type.astype(int)))
         assert row.accuracy == row.weighted_recall == (row.tn + row.tp) / len(test)
-        assert row.accuracy < 0.95 and row.rmse is None
+        assert 0.7 < row.accuracy < 0.95 and row.rmse is None
         assert f"Confusion matrix of {name}" in caplog.text
-    assert min(result["forest"].accuracy, result["forest_large"].accuracy) > 0.7
     for name, reg in (("logistic", 0), ("logistic_l2", 0.1)):
         assert result[name].weighted_f1 == pytest.approx(exact_f1(clans, None, reg, 0), abs=0.02)
     for name, reg in (("linear", 0), ("linear_elastic", 0.1)):

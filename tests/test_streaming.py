@@ -25,6 +25,11 @@ FEEDS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(settings):
+    settings("spark.sql.shuffle.partitions", "3")
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     add_rows(tmp_path / "data", "clans", made_up.dirty_clans(200))
