@@ -110,10 +110,11 @@ def fill_histogram(counts: DataFrame, fills: Fills) -> DataFrame:
     )
 
 
-def clean_histogram(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The histogram of `clean_table`, from one scan of the raw table instead of two."""
+def fills_and_clean_histogram(raw: DataFrame, spec: TableSpec) -> tuple[Fills, DataFrame]:
+    """The fills and the histogram of `clean_table`, from one scan of the raw table."""
     counts = materialize(typed_histogram(raw, spec))
-    return fill_histogram(counts, histogram_fills(counts, spec))
+    fills = histogram_fills(counts, spec)
+    return fills, fill_histogram(counts, fills)
 
 
 def imputation_impact(raw: DataFrame, spec: TableSpec) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clanlens.functions.columns import column
-from clanlens.operators.cleaning import typed_histogram, typed_table
-from clanlens.operators.imputation import fill_histogram, fill_missing, histogram_fills
+from clanlens.operators.cleaning import typed_table
+from clanlens.operators.imputation import fill_missing, fills_and_clean_histogram
 from clanlens.operators.moments import Moments, Scatter, moments_by_group
 from clanlens.operators.profiling import exact_percentiles
-from clanlens.runtime import materialize
 from clanlens.sources.tables import small_table
 from clanlens.spec import TableSpec
 
@@ -26,10 +25,8 @@ def contrast_top_group(
     One row per target and trait. ``effect`` is the gap between the two means, in sample deviations
     of the trait. One pass over the targets finds the cutoffs, and one more serves all comparisons.
     """
-    target_spec = spec.only(*targets)
-    counts = materialize(typed_histogram(raw, target_spec))
-    target_fills = histogram_fills(counts, target_spec)
-    percentiles = exact_percentiles(fill_histogram(counts, target_fills), [percent]).collect()
+    target_fills, counts = fills_and_clean_histogram(raw, spec.only(*targets))
+    percentiles = exact_percentiles(counts, [percent]).collect()
     cutoffs = dict.fromkeys(targets) | {name: value for name, _, value in percentiles}
 
     # A row's group has one bit for each target, set if the row is among the best in it.

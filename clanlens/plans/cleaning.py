@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from clanlens.operators.cleaning import drop_null_rows, filter_null, typed_table
-from clanlens.operators.imputation import fill_missing, impute_mean, impute_mode, learn_fills
+from clanlens.operators.imputation import clean_table, impute_mean, impute_mode
 from clanlens.operators.profiling import null_counts
 from clanlens.plans.inputs import raw_clans
 from clanlens.reporting import report
-from clanlens.runtime import cached, output_folder
+from clanlens.runtime import output_folder
 from clanlens.schema import CATEGORIES, CLAN_SPEC, LOCATION, MEASURES, TAG
 from clanlens.sources.store import TableStore
 from clanlens.sources.tables import read_table
@@ -26,10 +26,9 @@ def clean_clans(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The table is called 'clans' in the store at ``out_dir``, and a rerun replaces it.
     """
     store = TableStore(spark, output_folder(spark, out_dir, "clean_clans"))
-    with cached(typed_clans(spark, data_dir)) as typed:
-        clean = fill_missing(typed, learn_fills(typed, CLAN_SPEC))
-        report("Nulls left after cleaning", null_counts(clean, CLAN_SPEC.columns), logging.WARNING)
-        store.replace({"clans": clean})
+    clean = clean_table(raw_clans(spark, data_dir), CLAN_SPEC)
+    report("Nulls left after cleaning", null_counts(clean, CLAN_SPEC.columns), logging.WARNING)
+    store.replace({"clans": clean})
     return store.read("clans")
 
 

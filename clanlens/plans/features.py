@@ -11,21 +11,20 @@ from clanlens.operators.cleaning import cast_int, typed_histogram, typed_table
 from clanlens.operators.encoding import FeatureEncoder
 from clanlens.operators.hashing import HASHED_FEATURES, hash_collisions, hash_features
 from clanlens.operators.imputation import (
-    clean_histogram,
     fill_missing,
+    fills_and_clean_histogram,
     fills_from_table,
     fills_to_table,
-    learn_fills,
     require_fills,
 )
 from clanlens.operators.indexing import CategoryIndex, rank_values
 from clanlens.operators.profiling import HIGH_CARDINALITY
 from clanlens.operators.scaling import learn_fills_and_scaling
-from clanlens.operators.splitting import SPLIT, TEST, TRAIN, holdout_rows, train_rows, with_split
+from clanlens.operators.splitting import SPLIT, train_rows, with_split
 from clanlens.operators.vectors import FEATURES, unpack_vector
 from clanlens.plans.inputs import raw_clans, split_clans
 from clanlens.reporting import report
-from clanlens.runtime import cached, output_folder
+from clanlens.runtime import output_folder
 from clanlens.schema import (
     CLAN_SPEC,
     CLAN_TYPE,
@@ -58,7 +57,7 @@ def category_index_labels(
 ) -> DataFrame:
     """Store and return the frequency-ranked dictionary of every clean predictor."""
     store = TableStore(spark, output_folder(spark, out_dir, "category_index_labels"))
-    counts = clean_histogram(raw_clans(spark, data_dir), PREDICTOR_SPEC)
+    _, counts = fills_and_clean_histogram(raw_clans(spark, data_dir), PREDICTOR_SPEC)
     store.replace({"dictionaries": rank_values(counts)})
     return store.read("dictionaries")
 
@@ -120,21 +119,30 @@ def model_features(
 ) -> DataFrame:
     """Store the train and test feature vectors, with the fills and encoder that made them.
 
-    All that is learned comes from the train rows. Returns both tables with the vector unpacked.
+    Fills, routing and dictionaries all come from one pass over the train rows. The two tables are
+    the folders ``split=train`` and ``split=test`` of 'features'. Both are returned, with the
+    vector unpacked.
     """
     CLAN_SPEC.check_features(predictors)
     spec = CLAN_SPEC.only(CLAN_TYPE, *predictors, MEMBER_TROPHIES)
     store = TableStore(spark, output_folder(spark, out_dir, "model_features"))
-    with cached(split_clans(spark, data_dir, spec)) as rows:
-        fills = learn_fills(train_rows(rows), spec)
-        require_fills(fills, predictors)
-        clean = fill_missing(rows, fills)
-        encoder = FeatureEncoder.fit(train_rows(clean), spec, predictors, threshold)
-        report("Encoding of the predictors", encoder.routing(spark))
-        encoded = encoder.to_vector(clean).select(TAG, SPLIT, CLAN_TYPE, MEMBER_TROPHIES, FEATURES)
-        sides = {TRAIN: train_rows(encoded), TEST: holdout_rows(encoded)}
-        store.replace({**sides, "fills": fills_to_table(spark, fills), **encoder.to_tables(spark)})
-    return unpack_vector(store.read(TRAIN).unionByName(store.read(TEST)))
+    train = train_rows(with_split(raw_clans(spark, data_dir), TAG))
+    fills, counts = fills_and_clean_histogram(train, spec)
+    require_fills(fills, predictors)
+    index = CategoryIndex.from_histogram(counts, predictors, max_values=threshold)
+    encoder = FeatureEncoder(tuple(predictors), index)
+    report("Encoding of the predictors", encoder.routing(spark))
+
+    clean = fill_missing(split_clans(spark, data_dir, spec), fills)
+    columns = [TAG, SPLIT, CLAN_TYPE, MEMBER_TROPHIES, FEATURES]
+    store.replace(
+        {
+            "features": encoder.to_vector(clean).select(columns).write.partitionBy(SPLIT),
+            "fills": fills_to_table(spark, fills),
+            **encoder.to_tables(spark),
+        }
+    )
+    return unpack_vector(store.read("features").select(columns))
 
 
 def encode_with_saved_features(raw: DataFrame, features_dir: str) -> DataFrame:

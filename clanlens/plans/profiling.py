@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clanlens.operators import profiling, sketches
 from clanlens.operators.cleaning import cast_int, typed_values
-from clanlens.operators.imputation import clean_histogram
+from clanlens.operators.imputation import fills_and_clean_histogram
 from clanlens.operators.ranking import top_rows
 from clanlens.plans.inputs import raw_clans
 from clanlens.schema import CATEGORIES, CLAN_SPEC, MEASURE_SPEC, MEASURES, TAG
@@ -43,7 +43,7 @@ def high_cardinality_columns(
     spark: SparkSession, data_dir: str, threshold: int = profiling.HIGH_CARDINALITY
 ) -> DataFrame:
     """The number of values in each clean column, and whether that is too many to index."""
-    counts = clean_histogram(raw_clans(spark, data_dir), CLAN_SPEC)
+    _, counts = fills_and_clean_histogram(raw_clans(spark, data_dir), CLAN_SPEC)
     sizes = profiling.count_values(counts, CLAN_SPEC.columns)
     return sizes.withColumn("is_high", F.col("n_distinct") > threshold)
 

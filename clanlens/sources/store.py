@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from clanlens.sources.files import RemotePath
 
@@ -22,7 +22,8 @@ _MARKERS = "_commits"
 _REPLACE = "replace"
 _APPEND = "append"
 
-Parts = Mapping[str, DataFrame | MLWritable]
+# What a store can hold: tables, also given as a writer that partitions them, and MLlib models.
+Parts = Mapping[str, DataFrame | DataFrameWriter | MLWritable]
 
 
 class _Commit(NamedTuple):
@@ -83,7 +84,7 @@ class TableStore:
         self._commit(_APPEND, tables, position)
 
     def replace(self, tables: Parts, position: int | None = None) -> None:
-        """Replace the store's content by tables or MLlib models. They may derive from the old.
+        """Replace the store's content. The new tables may be derived from the old ones.
 
         Of the versions that this object wrote, the last two are kept, so that a long-running
         stream neither fills the disk nor pulls files from under a reader. Nothing else is deleted.
@@ -98,7 +99,8 @@ class TableStore:
         commit = _Commit(version, kind, position, uuid.uuid4().hex)
         folder = f"{self.root}/{commit.name}"
         for name, table in tables.items():
-            save = table.write.parquet if isinstance(table, DataFrame) else table.save
+            writer = table.write if isinstance(table, DataFrame) else table
+            save = writer.parquet if isinstance(writer, DataFrameWriter) else writer.save
             save(f"{folder}/{name}")
         RemotePath(self.spark, f"{self.root}/{_MARKERS}/{commit.name}").touch()
         return folder

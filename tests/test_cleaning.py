@@ -14,8 +14,8 @@ from clanlens.operators.cleaning import (
     typed_table,
 )
 from clanlens.operators.imputation import (
-    clean_histogram,
     clean_table,
+    fills_and_clean_histogram,
     imputation_impact,
     impute_mean,
     impute_mode,
@@ -86,7 +86,9 @@ def test_clean_table_truncates_means_breaks_ties_low_and_leaves_empty_columns(ra
 def test_histogram_shortcuts_equal_the_histograms_of_the_tables(raw):
     typed, clean = typed_table(raw, SPEC), clean_table(raw, SPEC)
     assert rows_of(typed_histogram(raw, SPEC)) == rows_of(histogram(typed, SPEC.columns))
-    assert rows_of(clean_histogram(raw, SPEC)) == rows_of(histogram(clean, SPEC.columns))
+    fills, counts = fills_and_clean_histogram(raw, SPEC)
+    assert fills == {"kind": 0, "size": 2, "never": None}
+    assert rows_of(counts) == rows_of(histogram(clean, SPEC.columns))
 
 
 def test_impact_of_filling_columns_with_one_value_or_none(raw):

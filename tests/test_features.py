@@ -146,7 +146,8 @@ class TestModelFeatures:
         later = features.encode_with_saved_features(raw_clans(spark, awkward_dir), str(tmp_path))
 
         assert_rows(result, expected)
-        assert TableStore(spark, tmp_path).read("test").count() == len(test)
+        [stored] = TableStore(spark, tmp_path).paths("features")
+        assert spark.read.parquet(f"{stored}/split=test").count() == len(test)
         columns = [TAG, "width", "slots", "slot_values"]
         assert rows_of(unpack_vector(later).select(columns)) == rows_of(result.select(columns))
 
