@@ -1,6 +1,6 @@
-"""Statistics that compare groups of rows: tests of gaps between them, subtotals and drift."""
+"""Statistics that compare groups of rows: tests of the gaps between them, and drift."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,47 +49,6 @@ def flag_associations(df: DataFrame, columns: Sequence[str], flag: str) -> DataF
     return with_every_key(tests, COLUMN_NAME, columns, zero=["n", "freedom"])
 
 
-def subtotals(
-    df: DataFrame, dimensions: Sequence[str], means: Mapping[str, str], median: tuple[str, str]
-) -> DataFrame:
-    """Row count ``n``, means and one exact median for every subset of the dimensions.
-
-    ``means`` maps result names to columns, and ``median`` is one such pair. ``grouped_by`` lists
-    the subset, which tells a rolled-up dimension from a null one. Rows are first reduced to a
-    histogram of the median's column, so the subsets multiply that histogram and not the table.
-    """
-    median_name, middle = median
-    parts = {"n": F.count("*"), "ranked": F.count(middle)}
-    for result, name in means.items():
-        parts[f"{result}_sum"] = F.sum(F.col(name).cast("double"))
-        parts[f"{result}_count"] = F.count(name)
-    finest = df.groupBy(*dimensions, middle).agg(*(part.alias(n) for n, part in parts.items()))
-
-    subsets = [[]]
-    for name in dimensions:
-        subsets += [[*subset, name] for subset in subsets]
-    grouped_by = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
-    histograms = finest.groupingSets([[*s, middle] for s in subsets], *dimensions, middle).agg(
-        grouped_by.alias("grouped_by"), *(F.sum(name).alias(name) for name in parts)
-    )
-
-    def value_at(position: str) -> Column:
-        reached = F.expr(f"ranked > 0 AND running_ranked >= {position}")
-        return F.min(F.when(reached, F.col(middle).cast("double")))
-
-    keys = ["grouped_by", *dimensions]
-    middle_two = value_at("(total_ranked + 1) div 2") + value_at("total_ranked div 2 + 1")
-    return (
-        running_totals(histograms, keys, [F.asc(middle)], ["ranked"])
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("n"),
-            *(F.try_divide(F.sum(f"{r}_sum"), F.sum(f"{r}_count")).alias(r) for r in means),
-            (middle_two / 2).alias(median_name),
-        )
-    )
-
-
 def population_drift(
     old: DataFrame, new: DataFrame, columns: Sequence[str], quantiles: int = 10
 ) -> DataFrame:

@@ -15,18 +15,14 @@ from clanlens.operators.cleaning import (
     typed_table,
     typed_values,
 )
-from clanlens.operators.comparisons import (
-    flag_associations,
-    population_drift,
-    subtotals,
-    welch_tests,
-)
+from clanlens.operators.comparisons import flag_associations, population_drift, welch_tests
 from clanlens.operators.imputation import fill_missing, learn_fills, require_fills
 from clanlens.operators.moments import collect_moments
 from clanlens.operators.profiling import group_means, histogram
 from clanlens.operators.ranking import latest_rows, top_rows
 from clanlens.operators.scaling import Scaling
 from clanlens.operators.splitting import train_rows
+from clanlens.operators.subtotals import subtotals
 from clanlens.operators.top_group import contrast_top_group
 from clanlens.plans.inputs import raw_clans, split_clans
 from clanlens.runtime import cached, materialize

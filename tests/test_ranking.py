@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from clanlens.catalog import JOBS
 from clanlens.operators.ranking import latest_rows, number_rows, running_totals, top_rows
+from clanlens.operators.subtotals import subtotals
 from tests.support import assert_matches_definition, assert_rows, physical_plan, rows_of
 
 
@@ -30,9 +31,19 @@ def test_one_group_is_numbered_by_several_tasks(skewed, many_partitions):
     assert len({row.task for row in rows}) > 2
 
 
-@pytest.mark.parametrize(
-    "name", ["category_index_labels", "performance_by_segment", "feature_drift", "roc_pr_area"]
-)
+@pytest.mark.parametrize("limit", [1, 10_000], ids=["across tasks", "in memory"])
+def test_subtotals_have_exact_medians(skewed, many_partitions, limit):
+    df = skewed.withColumn("x", F.expr("if(amount = 3, NULL, hash(id, 1) % 700)"))
+    dimensions = ["key", "amount"]
+    expected = df.cube(*dimensions).agg(F.count("*"), F.avg("id"), F.median("x"))
+
+    result = subtotals(df, dimensions, {"mean": "id"}, ("median", "x"), limit)
+
+    assert_rows(result.drop("grouped_by"), expected.collect())
+    assert {row.grouped_by for row in result.collect()} == {"", "key", "amount", "key,amount"}
+
+
+@pytest.mark.parametrize("name", ["category_index_labels", "feature_drift", "roc_pr_area"])
 def test_jobs_agree_when_their_groups_span_tasks(spark, awkward_dir, many_partitions, name):
     assert_matches_definition(JOBS[name](spark, awkward_dir), name, awkward_dir)
 

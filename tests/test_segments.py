@@ -25,6 +25,11 @@ def test_segments_are_tight_stable_and_ordered(spark, small_dir, tmp_path):
     assert result.groupby("segment")[MEMBER_TROPHIES].mean().is_monotonic_increasing
 
 
+def test_no_clans_give_no_segments(spark, tmp_path):
+    add_rows(tmp_path, "clans", [])
+    assert clan_segments(spark, tmp_path).isEmpty()
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_each_of_a_few_distinct_points_is_its_own_segment(spark, tmp_path, distinct):
     add_rows(tmp_path, "clans", [*map(made_up.clan, range(distinct)), *[made_up.clan(0)] * 200])
