@@ -9,7 +9,7 @@ from clanlens.models.validation import Candidate
 from clanlens.schema import CLAN_TYPE, MEMBER_TROPHIES
 
 # Trees take every feature as a number, so no feature needs a bin per value. On clan data 64
-# quantile bins predict as well as the limit of 10,000, in a fraction of the time.
+# quantile bins predict about as well as the limit of 10,000, in a fraction of the time.
 FOREST_BINS = 64
 
 LOGISTIC = Logistic(max_iter=20)
