@@ -85,8 +85,8 @@ class Export(ABC):
 class CsvFiles(Export):
     """A headed CSV file, or a folder or pattern of them. A file's name is its full address.
 
-    Columns are taken by position. If the first header lists the 27 names in another order, that
-    order is used. Empty lines give no record, and each file is read by one task.
+    Columns are taken by position. If the file whose name sorts first has the 27 names in another
+    order, that order is used for all. Empty lines give no record, and each file is one task.
     """
 
     def records(self) -> DataFrame:
@@ -109,7 +109,9 @@ class CsvFiles(Export):
         return self.spark.read.csv(self.path, header=True, **CSV_DIALECT)
 
     def _schema(self) -> str:
-        header = self.spark.read.csv(self.path, _text_schema(EXPORT_COLUMNS), **_OPTIONS).first()
+        [first_file] = self.file_names().agg(F.min(FILE_NAME)).first()
+        records = self.spark.read.csv(self.path, _text_schema(EXPORT_COLUMNS), **_OPTIONS)
+        header = records.where(F.col("_metadata.file_path") == first_file).first()
         names = [str(name).lower() for name in (header or ())[: len(EXPORT_COLUMNS)]]
         return _text_schema(names if set(names) == set(EXPORT_COLUMNS) else EXPORT_COLUMNS)
 

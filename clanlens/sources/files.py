@@ -14,6 +14,10 @@ class RemotePath:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a single file here."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, or none if it does not exist."""
         listing = self._files.listStatus(self._path) if self.exists() else []
@@ -24,5 +28,5 @@ class RemotePath:
         self._files.create(self._path, False).close()
 
     def delete(self) -> None:
-        """Delete this folder. Only for one that the caller itself wrote in this run."""
+        """Delete this file or folder. Only for one that the caller itself wrote in this run."""
         self._files.delete(self._path, True)

@@ -91,7 +91,9 @@ class TableStore:
         """
         self._own_replacements.append(self._commit(_REPLACE, tables, position))
         if len(self._own_replacements) > 2:
-            RemotePath(self.spark, self._own_replacements.pop(0)).delete()
+            superseded = self._own_replacements.pop(0)
+            RemotePath(self.spark, f"{self.root}/{_MARKERS}/{superseded}").delete()
+            RemotePath(self.spark, f"{self.root}/{superseded}").delete()
 
     def _commit(self, kind: str, tables: Parts, position: int | None) -> str:
         commits = self._live_commits()
@@ -103,7 +105,7 @@ class TableStore:
             save = writer.parquet if isinstance(writer, DataFrameWriter) else writer.save
             save(f"{folder}/{name}")
         RemotePath(self.spark, f"{self.root}/{_MARKERS}/{commit.name}").touch()
-        return folder
+        return commit.name
 
     def _live_commits(self) -> list[_Commit]:
         """The last replacement and the appends after it, oldest first."""

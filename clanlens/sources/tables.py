@@ -3,7 +3,6 @@
 A data folder holds one Parquet file or folder per table, named ``<table>.parquet``.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from clanlens.functions.columns import ddl
 from clanlens.schema import TABLE_TYPES
+from clanlens.sources.files import RemotePath
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,9 +44,10 @@ def stream_files(
     """Stream a folder of files, or a single file, with a declared schema."""
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
-    # The file source accepts a single file only as a pattern, so the last letter becomes one.
-    pattern = re.sub(r"(\w)/*$", r"[\1]", path)
-    return spark.readStream.load(pattern, file_format, schema, **options)
+    if RemotePath(spark, path).is_file():
+        # The file source accepts a single file only as a pattern, so the last letter becomes one.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.load(path, file_format, schema, **options)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
