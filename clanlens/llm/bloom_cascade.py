@@ -81,11 +81,12 @@ class BloomCascade:
         mistaken = materialize(unlisted.select("key"))
         while count := mistaken.count():
             levels.append(BloomFilter.build(mistaken, count, _LATER_HASHES, salt=len(levels)))
-            encoded, mistaken = mistaken, materialize(encoded.where(levels[-1].passes(F.col("key"))))
+            passing = encoded.where(levels[-1].passes(F.col("key")))
+            encoded, mistaken = mistaken, materialize(passing)
         return cls(levels)
 
     def contains(self, key: Column) -> Column:
-        """Whether a key is listed. The answer is exact for listed keys and those of the universe."""
+        """Whether a key is listed. This is exact for listed keys and those of the universe."""
         verdict = F.lit(False)
         for level in reversed(self.levels):
             verdict = level.passes(key) & ~verdict

@@ -13,6 +13,7 @@ import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ class BytePairEncoding:
 
         def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             chunks = (chunk for block in blocks_of(batches) for chunk in block.to_pylist())
-            for (_, doc_id), group in groupby(chunks, lambda chunk: (chunk["row"], chunk["doc_id"])):
+            for (_, doc_id), group in groupby(chunks, itemgetter("row", "doc_id")):
                 ids = b"".join(map(encoder.value.encode, _stitch(list(group), chunk_chars)))
                 yield {"doc_id": [doc_id], "ids": [ids]}
 

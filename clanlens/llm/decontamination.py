@@ -2,6 +2,7 @@
 
 import math
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -112,11 +113,11 @@ class BenchmarkIndex:
 
         positions = np.flatnonzero(hit)
         within_text = pa.array(positions - bounds[owners(bounds, positions)], pa.int32())
-        listed = pa.array([item for each in items for item in each], pa.int32())
+        listed = self._item_ids.take(pa.array(list(chain(*items)), pa.int32()))
         return {
             "n_words": np.diff(bounds),
             "hit_words": lists(np.searchsorted(positions, bounds), within_text),
-            "item_ids": lists(bounds_of([len(each) for each in items]), self._item_ids.take(listed)),
+            "item_ids": lists(bounds_of([len(each) for each in items]), listed),
         }
 
 

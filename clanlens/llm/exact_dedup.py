@@ -56,9 +56,8 @@ def exact_duplicates(
 
         # Stored apart, so that the join below is a plain one that adaptive execution can split.
         rank = F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id", "text_id", "row")
-        groups = work.store(
-            recipes.groupBy("recipe").agg(F.count("*").alias("group_size"), F.min(rank).alias("top"))
-        )
+        figures = F.count("*").alias("group_size"), F.min(rank).alias("top")
+        groups = work.store(recipes.groupBy("recipe").agg(*figures))
         work.keep(recipes, groups)
     return recipes.join(groups, "recipe").select(
         "doc_id",

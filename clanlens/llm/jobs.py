@@ -52,9 +52,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(written, ",")
+        return F.array_join(F.transform(spans, written), ",")
 
     return scan_secrets(read(spark, data_dir, "documents")).select(
         "doc_id",

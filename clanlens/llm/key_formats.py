@@ -18,7 +18,7 @@ _SIGNATURE_BYTES = {
     "ES384": (96,),
     "ES512": (132,),
     "EdDSA": (64, 114),
-    **{f"{padding}{bits}": range(128, 2049) for padding in ("RS", "PS") for bits in (256, 384, 512)},
+    **dict.fromkeys(("RS256", "RS384", "RS512", "PS256", "PS384", "PS512"), range(128, 2049)),
 }
 
 # A DER value: its tag, and its bytes or the values nested in it.
@@ -54,7 +54,8 @@ def _der_kind(fields: list[_Value]) -> str | None:
     tags, contents = [tag for tag, _ in fields], [content for _, content in fields]
     if tags == [_SEQUENCE, _OCTETS]:
         # A cipher has parameters, which sets it apart from a digest laid out in the same way.
-        return "encrypted_key" if [tag for tag, _ in contents[0]] == [_OBJECT_ID, _SEQUENCE] else None
+        algorithm = [tag for tag, _ in contents[0]]
+        return "encrypted_key" if algorithm == [_OBJECT_ID, _SEQUENCE] else None
     if tags[:1] != [_INTEGER] or contents[0] not in (b"\0", b"\1"):
         return None
     if tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS]:

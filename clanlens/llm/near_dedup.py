@@ -25,6 +25,7 @@ from clanlens.operators.joins import filter_by_keys
 # How many texts probe under one shingle in the first round, and the factor for each further one.
 _PROBES = 16
 _PARTNERS_PER_SALT = 256
+_SKETCHED = "n_shingles bigint, buckets array<bigint>"
 
 
 def near_duplicates(
@@ -56,7 +57,7 @@ def near_duplicates(
 
     named = documents(docs).select("doc_id", text_id().alias("node"), "text")
     with Workspace(docs.sparkSession, "near-dedup") as work:
-        rows = work.store(map_texts(named, sketch_block, "n_shingles bigint, buckets array<bigint>"))
+        rows = work.store(map_texts(named, sketch_block, _SKETCHED))
         members = _shared_buckets(work, rows)
         wanted = filter_by_keys(named.drop("doc_id"), members.select("node").distinct())
         graph = _Graph(work, work.store(wanted.distinct()), similarity, shingle_words)
@@ -95,7 +96,7 @@ class _Graph:
         return rename(table.withColumn("component", F.col("node")), "component", self._labels)
 
     def link(self, pairs: DataFrame) -> None:
-        """Compare the nodes ``a`` and ``b`` of each pair, and merge the components of similar ones."""
+        """Compare ``a`` and ``b`` of each pair, and merge the components of similar ones."""
         links = self._confirm(pairs.where("a != b").distinct())
         if self._labels is None:
             self._labels = connected_components(self._work, self._work.store(links))
@@ -135,8 +136,8 @@ def _shared_buckets(work: Workspace, rows: DataFrame) -> DataFrame:
     distinct = rows.select("node", "buckets").distinct()
     places = distinct.select("node", F.explode("buckets").alias("bucket"))
     sizes = work.store(places.groupBy("bucket").count().where("count > 1"))
-    company = F.sum("count").over(Window.partitionBy("node"))
-    members = work.store(places.join(sizes, "bucket").select("bucket", "node", company.alias("company")))
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    members = work.store(places.join(sizes, "bucket").select("bucket", "node", company))
     centre = F.max(F.struct("company", "node"))["node"].alias("centre")
     centres = work.store(members.groupBy("bucket").agg(centre))
     return work.store(members.drop("company").join(centres, "bucket"))
@@ -187,13 +188,14 @@ def _prefixes(work: Workspace, graph: _Graph, nodes: DataFrame) -> DataFrame:
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
     return (
         elements.join(counts, "shingle")
-        .select("shingle", "node", "size", F.row_number().over(commonest_first).cast("bigint").alias("rest"))
+        .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+        .select("shingle", "node", "size", "rest")
         .where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
     )
 
 
 def _with_turns(work: Workspace, graph: _Graph, entries: DataFrame, quota: int) -> DataFrame:
-    """The entries that can still give a link, each with its ``turn`` to probe: now, later or never."""
+    """The entries that can still give a link, with their ``turn``: now, later or never."""
     labelled = work.store(graph.labelled(entries))
     shares = labelled.groupBy("shingle", "component").agg(
         F.count("*").alias("texts"), F.min("size").alias("smallest")
@@ -229,7 +231,7 @@ def _probe(entries: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         probes.join(partners, ["shingle", "salt"])
         .where((F.col("a.component") != F.col("b.component")) & once)
-        .where(_can_reach(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"), threshold))
+        .where(_can_reach(F.least("a.rest", "b.rest"), F.expr("a.size + b.size"), threshold))
         .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     )
 

@@ -168,7 +168,7 @@ def _cut(block: Block, windows: Windows, spare_first: bool) -> Columns:
 def _maximal_spans(
     starts: np.ndarray, length: int, text_bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chain ascending windows that touch within a text. Returns each chain's text, start and end."""
+    """The text, start and end of each chain of ascending windows that touch within a text."""
     text = owners(text_bounds, starts)
     opens = changes(text) | (np.diff(starts, prepend=0) > length)
     return text[opens], starts[opens], starts[np.roll(opens, -1)] + length

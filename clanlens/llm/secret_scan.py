@@ -26,6 +26,7 @@ _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _HEX = re.compile(r"[0-9A-Fa-f]{96,}")
 _BASE64 = re.compile(rf"[\w+/-]{{40,}}(?:{_BREAK}(?!-----)[\w+/-]+)*={{0,2}}", re.ASCII)
 _BASE64_LINE = re.compile(r"(?<!\\)[\w+/=-]+", re.ASCII)
+_WIDEST_WRAP = 80
 _DOTTED = re.compile(r"(?<![\w-])e[\w-]{15,}\.[\w-]*\.[\w-]{40,}", re.ASCII)
 
 # How many encodings deep a key is looked for, as in a base64 copy of a PEM file.
@@ -83,14 +84,14 @@ def _confirmed(text: str, layers: int) -> Iterator[Span]:
 
 
 def _in_base64(lines: list[re.Match], layers: int) -> Iterator[Span]:
-    """Try each stretch of equally wide lines with a last, shorter one, then without, then singly."""
+    """Try equally wide lines together with the next one, then without it, then singly."""
     first = 0
     while first < len(lines):
         width, end = len(lines[first][0]), first + 1
         while end < len(lines) and len(lines[end][0]) == width:
             end += 1
-        readings = ([lines[first : end + 1]], [lines[first:end]], zip(lines[first:end]))
-        for reading in readings:
+        wrapped = [[lines[first : end + 1]], [lines[first:end]]] if width <= _WIDEST_WRAP else []
+        for reading in [*wrapped, zip(lines[first:end])]:
             spans = [span for part in reading if (span := _decoded_span(part, layers))]
             if spans:
                 yield from spans

@@ -58,7 +58,8 @@ def sketch(elements: np.ndarray, set_sizes: np.ndarray, size: int) -> np.ndarray
         still = bins[unfilled].max(axis=1) == _EMPTY
         if not still.all():
             remaining = np.repeat(still, set_sizes[unfilled])
-            unfilled, elements, first_bin = unfilled[still], elements[remaining], first_bin[remaining]
+            elements, first_bin = elements[remaining], first_bin[remaining]
+            unfilled = unfilled[still]
     return bins
 
 

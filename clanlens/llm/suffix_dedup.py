@@ -77,7 +77,7 @@ class SuffixIndex:
         return self
 
     def deduplicated(self) -> DataFrame:
-        """All documents added so far without their repeats, as `remove_repeated_bytes` describes."""
+        """The documents so far without their repeats, as `remove_repeated_bytes` describes."""
         if not self._blocks:
             raise ValueError("No documents have been added")
         blocks, matches = (reduce(DataFrame.union, each) for each in (self._blocks, self._matches))
@@ -123,7 +123,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, batches: int =
 
 
 def merge_scan(new: Level, levels: list[Level]) -> DataFrame:
-    """Walk a new level beside the older ones, and report the suffixes that find their first match."""
+    """Walk a new level beside the older ones, and report each suffix's first match."""
     walk, sides = new.entries, [f"level_{number}" for number in range(len(levels))]
     for side, level in zip(sides, levels):
         older = level.entries.select("suffix", F.struct("block").alias(side))

@@ -60,7 +60,8 @@ def map_texts(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks_of(batches, column):
-            yield {name: block[name] for name in carried.names} | function(block[column].to_pylist())
+            derived = function(block[column].to_pylist())
+            yield {name: block[name] for name in carried.names} | derived
 
     as_bytes = df.withColumn(column, F.col(column).cast("binary"))
     return map_batches(as_bytes, apply, ", ".join(filter(None, [carried.toDDL(), schema])))

@@ -47,7 +47,7 @@ class Workspace:
         return self._track(self.spark.read.schema(df.schema).parquet(path), path)
 
     def store_sorted(self, df: DataFrame, key: str, buckets: int) -> DataFrame:
-        """Store a table that is already partitioned by a key, so that joins on it need no shuffle."""
+        """Store a table that is partitioned by a key, so that joins on it need no shuffle."""
         name = f"clanlens_{uuid.uuid4().hex}"
         with self._writer(df) as (writer, path):
             writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name, path=path)

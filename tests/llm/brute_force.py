@@ -154,7 +154,7 @@ def contamination(docs, items, length=13):
 def public_encoder():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_ids(docs):
