@@ -1,10 +1,12 @@
 """Jobs that read the CSV export and load it file by file.
 
-``source`` is the path of headed CSV files, or a data folder that holds their records.
+``source`` is the path of headed CSV files, or a data folder that holds their records. Pass
+``multi_line=False`` for files with one record per line, which Spark can then split.
 """
 
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,6 @@ from clanlens.runtime import cached, output_folder
 from clanlens.schema import CLAN_SPEC, EXPORT_COLUMNS, MEASURES
 from clanlens.sources.csv import infer_schema, schema_report
 from clanlens.sources.export import (
-    FILE_NAME,
     HEADER_MATCHES,
     LOADED,
     OUTCOME,
@@ -29,30 +30,42 @@ from clanlens.sources.export import (
     open_export,
     rejected_records,
 )
+from clanlens.sources.listing import FILE_NAME, FILES_PER_COMMIT, name_table, new_names
 from clanlens.sources.store import TableStore
 
-FILES_PER_COMMIT = 5_000
 
+def csv_scan(
+    spark: SparkSession,
+    source: str,
+    multi_line: bool = True,
+    layout: Sequence[str] = EXPORT_COLUMNS,
+) -> DataFrame:
+    """The export's rows as 27 text columns, with quoted commas, quotes and line breaks intact.
 
-def csv_scan(spark: SparkSession, source: str) -> DataFrame:
-    """The export's rows as 27 text columns, with quoted commas, quotes and line breaks intact."""
-    return open_export(spark, source).rows()
+    Fields are taken by position. For files in another column order, state it as ``layout``.
+    """
+    return open_export(spark, source, multi_line, layout).rows()
 
 
-def csv_schema_report(spark: SparkSession, source: str) -> DataFrame:
+def csv_schema_report(spark: SparkSession, source: str, multi_line: bool = True) -> DataFrame:
     """The narrowest type that fits all the values of each column of the export."""
-    return schema_report(spark, infer_schema(open_export(spark, source).undeclared_rows()))
+    return schema_report(spark, infer_schema(csv_scan(spark, source, multi_line)))
 
 
 def csv_ingest_quarantine(
-    spark: SparkSession, source: str, out_dir: str | None = None
+    spark: SparkSession, source: str, out_dir: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Load the export's new files, set bad records aside, and account for every record."""
     store = TableStore(spark, output_folder(spark, out_dir, "csv_ingest_quarantine"))
-    ingest_export(open_export(spark, source), store)
+    ingest_export(open_export(spark, source, multi_line), store)
     ledger = store.read("ledger")
     odd_headers = ledger.where(~F.col(HEADER_MATCHES)).select(FILE_NAME)
-    report("Files without the expected header", odd_headers, logging.WARNING)
+    if total := odd_headers.count():
+        title = (
+            f"Files without the expected header: {total}. "
+            f"The ledger in {store.root} marks them all by {HEADER_MATCHES} = false"
+        )
+        report(title, odd_headers.orderBy(FILE_NAME), logging.WARNING)
     return ledger.drop(HEADER_MATCHES)
 
 
@@ -67,27 +80,38 @@ def ingest_export(
     """
 
     def load(files: list[str]) -> None:
-        records = export.records_of(files).withColumn("n_empty", count_nulls(MEASURES))
-        with cached(cast_int(records, MEASURES)) as typed:
-            loaded = loaded_records(typed).select(FILE_NAME, *EXPORT_COLUMNS)
-            quarantine = rejected_records(typed)
-            store.append({"loaded": loaded, "quarantine": quarantine, "ledger": _ledger(typed)})
-
-    known = store.read("ledger") if store.exists() else None
-    for files in export.new_files(known, files_per_commit):
-        load(files)
-    if not store.exists():
-        load([])
+        records = export.spread(export.records_of(files))
+        counted = records.withColumn("n_empty", count_nulls(MEASURES))
+        with cached(cast_int(counted, MEASURES)) as typed:
+            store.append(
+                {
+                    "loaded": loaded_records(typed).select(FILE_NAME, *EXPORT_COLUMNS),
+                    "quarantine": rejected_records(typed),
+                    "ledger": _ledger(typed, files),
+                }
+            )
+
+    while True:
+        known = store.read("ledger") if store.exists() else None
+        files = new_names(export.file_names(), known, files_per_commit)
+        if files or known is None:
+            load(files)
+        if len(files) < files_per_commit:
+            return
 
 
 def incremental_fill_values(
-    spark: SparkSession, source: str, out_dir: str | None = None, runs: int = 3
+    spark: SparkSession,
+    source: str,
+    out_dir: str | None = None,
+    runs: int = 3,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Bring the stored fills up to date with the export's new files, and return them.
 
     A backlog is taken in over up to ``runs`` runs, so that a stop loses only part of the work.
     """
-    export = open_export(spark, source)
+    export = open_export(spark, source, multi_line)
     state = FillState(TableStore(spark, output_folder(spark, out_dir, "incremental_fill_values")))
     files_per_run = max(1, min(math.ceil(export.file_names().count() / runs), FILES_PER_COMMIT))
     while state.take_in(export, files_per_run) == files_per_run:
@@ -96,17 +120,18 @@ def incremental_fill_values(
 
 
 class FillState:
-    """Counts and sums per file and column, from which the fills follow without the files."""
+    """The names of the files taken in, and counts and sums from which their fills follow."""
 
     def __init__(self, store: TableStore):
         self.store = store
 
     def take_in(self, export: Export, max_files: int = FILES_PER_COMMIT) -> int:
         """One run: add up to ``max_files`` files that the state lacks, and say how many."""
-        known = self.store.read("sums") if self.store.exists() else None
-        files = next(export.new_files(known, max_files), [])
+        known = self.store.read("files") if self.store.exists() else None
+        files = new_names(export.file_names(), known, max_files)
         if files or known is None:
-            self.store.append({"sums": _column_sums(export.records_of(files))})
+            sums = _column_sums(export.records_of(files))
+            self.store.append({"sums": sums, "files": name_table(self.store.spark, files)})
         return len(files)
 
     def fills(self) -> DataFrame:
@@ -122,25 +147,24 @@ class FillState:
 
 
 def _column_sums(records: DataFrame) -> DataFrame:
-    """Skipped records count for nothing but are kept, so that a file of them is still listed."""
-    records = records.withColumn("is_row", F.col(OUTCOME) != SKIPPED)
-    value = F.when(F.col("is_row"), F.col(VALUE))
     return (
-        typed_values(records, CLAN_SPEC, keep=[FILE_NAME, "is_row"])
-        .groupBy(FILE_NAME, COLUMN_NAME)
+        typed_values(records.where(F.col(OUTCOME) != SKIPPED), CLAN_SPEC)
+        .groupBy(COLUMN_NAME)
         .agg(
-            F.count(value).alias("n_present"),
-            (F.count_if("is_row") - F.count(value)).alias("n_missing"),
-            F.sum(value.cast("double")).alias("total"),
+            F.count(VALUE).alias("n_present"),
+            F.count_if(F.isnull(VALUE)).alias("n_missing"),
+            F.sum(F.col(VALUE).cast("double")).alias("total"),
         )
     )
 
 
-def _ledger(typed: DataFrame) -> DataFrame:
+def _ledger(typed: DataFrame, files: list[str]) -> DataFrame:
+    """One row per file. Each name joins the records without an outcome, so none is left out."""
     outcome = F.col(OUTCOME)
     bad_cells = F.when(outcome == LOADED, count_nulls(MEASURES) - F.col("n_empty")).otherwise(0)
-    return typed.groupBy(FILE_NAME).agg(
-        F.count("*").alias("n_records"),
+    named = typed.unionByName(name_table(typed.sparkSession, files), allowMissingColumns=True)
+    return named.groupBy(FILE_NAME).agg(
+        F.count(outcome).alias("n_records"),
         *(F.count_if(outcome == name).alias(f"n_{name}") for name in OUTCOMES),
         F.sum(bad_cells).alias("n_bad_cells"),
         F.coalesce(F.bool_and(HEADER_MATCHES), F.lit(False)).alias(HEADER_MATCHES),

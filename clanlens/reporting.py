@@ -11,12 +11,12 @@ MAX_LOGGED_ROWS = 50
 
 
 def report(title: str, table: DataFrame, level: int = logging.INFO) -> None:
-    """Log a small table under a title. Of a long one only the start is shown."""
+    """Log a small table under a title. Of a long one, the start and the row count are shown."""
     rows = table.take(MAX_LOGGED_ROWS + 1)
     if not rows:
         log.info("%s: none", title)
         return
-    more = "\n(and more)" if len(rows) > MAX_LOGGED_ROWS else ""
+    more = f"\n({table.count()} rows in all)" if len(rows) > MAX_LOGGED_ROWS else ""
     log.log(level, "%s\n%s%s", title, _aligned([table.columns, *rows[:MAX_LOGGED_ROWS]]), more)
 
 

@@ -1,6 +1,6 @@
 """The crawler's CSV export, as files or as a table of their records.
 
-Both forms give the same records: ``file_name``, the 27 columns as text, ``outcome``,
+All forms give the same records: ``file_name``, the 27 columns as text, ``outcome``,
 ``header_matches`` (null except on headers) and ``csv_text``. The outcome is the first that fits:
 
 * 'skipped': a blank record or a header
@@ -10,7 +10,7 @@ Both forms give the same records: ``file_name``, the 27 columns as text, ``outco
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +21,9 @@ from clanlens.runtime import rebalance
 from clanlens.schema import EXPORT_COLUMNS, TABLE_TYPES, TAG
 from clanlens.sources.csv import CSV_DIALECT
 from clanlens.sources.files import RemotePath
+from clanlens.sources.listing import FILE_NAME
 from clanlens.sources.tables import stream_files, table_path
 
-FILE_NAME = "file_name"
 CSV_TEXT = "csv_text"
 OUTCOME = "outcome"
 HEADER_MATCHES = "header_matches"
@@ -33,13 +33,21 @@ SKIPPED, MALFORMED, NO_TAG, LOADED = OUTCOMES = ("skipped", "malformed", "no_tag
 _MISFIT = "_misfit"
 _OPTIONS = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISFIT}
 
+# Spark's record parser ends a record at U+FFFF. These replacements hide that character from it,
+# and are undone in reverse order.
+_ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
+
 
 @dataclass(frozen=True)
 class Export(ABC):
-    """An export at a path. Use `open_export` to get one."""
+    """An export at a path. Use `open_export` to get one.
+
+    Fields are taken by position, in the order of ``layout``. A header never changes that.
+    """
 
     spark: SparkSession
     path: str
+    layout: tuple[str, ...] = EXPORT_COLUMNS
 
     @abstractmethod
     def records(self) -> DataFrame:
@@ -59,88 +67,106 @@ class Export(ABC):
 
     def even_rows(self) -> DataFrame:
         """`rows` in partitions of similar size, for jobs that pass over them many times."""
-        return self.rows()
-
-    def undeclared_rows(self) -> DataFrame:
-        """The rows as text under whatever column names the export itself gives them."""
-        return self.rows()
-
-    def new_files(self, known: DataFrame | None, limit: int) -> Iterator[list[str]]:
-        """The names of the files that ``known`` does not list, in order, ``limit`` at a time."""
-        names = self.file_names()
-        if known is not None:
-            names = names.join(known.select(FILE_NAME), FILE_NAME, "left_anti")
-        rest = names
-        while page := [row[0] for row in rest.orderBy(FILE_NAME).take(limit)]:
-            yield page
-            if len(page) < limit:
-                return
-            rest = names.where(F.col(FILE_NAME) > page[-1])
+        return self.spread(self.rows())
+
+    def spread(self, records: DataFrame) -> DataFrame:
+        """Deal records evenly over the cores, unless reading this export has done so already."""
+        return records
 
     def records_of(self, files: list[str]) -> DataFrame:
         """The `records` of some files. The filter reaches the scan, so no others are parsed."""
         return self.records().where(F.col(FILE_NAME).isin(files))
 
+    def _text_schema(self) -> str:
+        return ddl(dict.fromkeys([*self.layout, _MISFIT], "string"))
+
+    def _parse(self, table: DataFrame) -> DataFrame:
+        """`records` from a table of file names and unparsed records."""
+        text = F.col(CSV_TEXT)
+        for character, escape in _ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit(escape))
+        # Behind a generator the record is parsed once. A filter on a plain projection would be
+        # pushed below it and parse the record again.
+        parsed = F.inline(F.array(F.from_csv(text, self._text_schema(), _OPTIONS)))
+        was_escaped = (F.octet_length(text) > F.octet_length(CSV_TEXT)).alias("_escaped")
+        fields = table.select(FILE_NAME, CSV_TEXT, was_escaped).select("*", parsed)
+        is_blank = F.isnull(CSV_TEXT) | (F.trim(CSV_TEXT) == "")
+        restored = map(_unescaped, EXPORT_COLUMNS)
+        return fields.select(FILE_NAME, *restored, *self._verdicts(is_blank), CSV_TEXT)
+
+    def _verdicts(self, is_blank: Column) -> list[Column]:
+        is_header, fits = F.col(TAG) == TAG, F.isnull(_MISFIT)
+        outcome = (
+            F.when(is_blank | is_header, SKIPPED)
+            .when(~fits, MALFORMED)
+            .when(F.isnull(TAG), NO_TAG)
+            .otherwise(LOADED)
+        )
+        has_names = F.concat_ws(",", *self.layout) == ",".join(self.layout)
+        return [outcome.alias(OUTCOME), F.when(is_header, fits & has_names).alias(HEADER_MATCHES)]
+
 
-class CsvFiles(Export):
-    """A headed CSV file, or a folder or pattern of them. A file's name is its full address.
+class _Files(Export):
+    """A headed CSV file, or a folder or pattern of them. A file's name is its full address."""
 
-    Columns are taken by position. If the file whose name sorts first has the 27 names in another
-    order, that order is used for all. Empty lines give no record, and each file is one task.
-    """
+    def file_names(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.path).select(_file_path())
+
+
+class CsvFiles(_Files):
+    """Files whose records may span lines. Each is parsed by one task, which skips empty lines."""
 
     def records(self) -> DataFrame:
-        return self._classify(self.spark.read.csv(self.path, self._schema(), **_OPTIONS))
+        return self._classify(self.spark.read.csv(self.path, self._text_schema(), **_OPTIONS))
 
     def stream_records(self, files_per_batch: int | None = None) -> DataFrame:
-        schema = self._schema()
+        schema = self._text_schema()
         return self._classify(
             stream_files(self.spark, self.path, "csv", schema, files_per_batch, **_OPTIONS)
         )
 
-    def file_names(self) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load(self.path)
-        return files.select(F.col("_metadata.file_path").alias(FILE_NAME))
-
-    def even_rows(self) -> DataFrame:
-        return rebalance(self.rows())
-
-    def undeclared_rows(self) -> DataFrame:
-        return self.spark.read.csv(self.path, header=True, **CSV_DIALECT)
+    def spread(self, records: DataFrame) -> DataFrame:
+        return rebalance(records)
 
-    def _schema(self) -> str:
-        [first_file] = self.file_names().agg(F.min(FILE_NAME)).first()
-        records = self.spark.read.csv(self.path, _text_schema(EXPORT_COLUMNS), **_OPTIONS)
-        header = records.where(F.col("_metadata.file_path") == first_file).first()
-        names = [str(name).lower() for name in (header or ())[: len(EXPORT_COLUMNS)]]
-        return _text_schema(names if set(names) == set(EXPORT_COLUMNS) else EXPORT_COLUMNS)
-
-    @staticmethod
-    def _classify(fields: DataFrame) -> DataFrame:
+    def _classify(self, fields: DataFrame) -> DataFrame:
         untrimmed = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-        rewritten = F.to_csv(F.struct(*EXPORT_COLUMNS), CSV_DIALECT | untrimmed)
+        rewritten = F.to_csv(F.struct(*self.layout), CSV_DIALECT | untrimmed)
         return fields.select(
-            F.col("_metadata.file_path").alias(FILE_NAME),
+            _file_path(),
             *EXPORT_COLUMNS,
-            *_verdicts(is_blank=F.trim(_MISFIT) == ""),
+            *self._verdicts(is_blank=F.trim(_MISFIT) == ""),
             F.coalesce(_MISFIT, rewritten).alias(CSV_TEXT),
         )
 
 
+class CsvLines(_Files):
+    """Files in which every line is one record, so that even a single file is parsed in parallel."""
+
+    def records(self) -> DataFrame:
+        return self._parse_lines(self.spark.read.text(self.path))
+
+    def stream_records(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._parse_lines(
+            stream_files(self.spark, self.path, "text", "value string", files_per_batch)
+        )
+
+    def _parse_lines(self, lines: DataFrame) -> DataFrame:
+        return self._parse(lines.select(_file_path(), F.col("value").alias(CSV_TEXT)))
+
+
 class RecordTable(Export):
     """A Parquet table with one unparsed record per row: (record_id, file_name, csv_text).
 
     Spark can split it anywhere, so even one huge file of the export is parsed in parallel.
-    Its record parser reserves the noncharacter U+FFFF, so a record must not hold that.
     """
 
     _SCHEMA = ddl(TABLE_TYPES["clan_csv"])
 
     def records(self) -> DataFrame:
-        return self._classify(self._read())
+        return self._parse(self._read())
 
     def stream_records(self, files_per_batch: int | None = None) -> DataFrame:
-        return self._classify(
+        return self._parse(
             stream_files(self.spark, self.path, "parquet", self._SCHEMA, files_per_batch)
         )
 
@@ -150,22 +176,24 @@ class RecordTable(Export):
     def _read(self) -> DataFrame:
         return self.spark.read.schema(self._SCHEMA).parquet(self.path)
 
-    @staticmethod
-    def _classify(table: DataFrame) -> DataFrame:
-        # Behind a generator the record is parsed once. A filter on a plain projection would be
-        # pushed below it and parse the record again.
-        parsed = F.from_csv(CSV_TEXT, _text_schema(EXPORT_COLUMNS), _OPTIONS)
-        fields = table.select(FILE_NAME, CSV_TEXT, F.inline(F.array(parsed)))
-        is_blank = F.isnull(CSV_TEXT) | (F.trim(CSV_TEXT) == "")
-        return fields.select(FILE_NAME, *EXPORT_COLUMNS, *_verdicts(is_blank), CSV_TEXT)
 
+def open_export(
+    spark: SparkSession,
+    source: str,
+    multi_line: bool = True,
+    layout: Sequence[str] = EXPORT_COLUMNS,
+) -> Export:
+    """The export at a path: headed CSV files, or a data folder with the table ``clan_csv``.
 
-def open_export(spark: SparkSession, source: str) -> Export:
-    """The export at a path: headed CSV files, or a data folder with the table ``clan_csv``."""
+    ``multi_line`` says whether a quoted field may hold a line break. ``layout`` names the 27
+    columns in the order in which the records have them.
+    """
+    if sorted(layout) != sorted(EXPORT_COLUMNS):
+        raise ValueError("A layout must name each column of the export once")
     table = table_path(source, "clan_csv")
     if RemotePath(spark, table).exists():
-        return RecordTable(spark, table)
-    return CsvFiles(spark, str(source))
+        return RecordTable(spark, table, tuple(layout))
+    return (CsvFiles if multi_line else CsvLines)(spark, str(source), tuple(layout))
 
 
 def loaded_records(records: DataFrame) -> DataFrame:
@@ -179,17 +207,12 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return rejected.select(FILE_NAME, F.col(OUTCOME).alias("reason"), CSV_TEXT)
 
 
-def _text_schema(columns: Sequence[str]) -> str:
-    return ddl(dict.fromkeys([*columns, _MISFIT], "string"))
+def _file_path() -> Column:
+    return F.col("_metadata.file_path").alias(FILE_NAME)
 
 
-def _verdicts(is_blank: Column) -> list[Column]:
-    is_header, fits = F.col(TAG) == TAG, F.isnull(_MISFIT)
-    outcome = (
-        F.when(is_blank | is_header, SKIPPED)
-        .when(~fits, MALFORMED)
-        .when(F.isnull(TAG), NO_TAG)
-        .otherwise(LOADED)
-    )
-    has_names = F.concat_ws(",", *EXPORT_COLUMNS) == ",".join(EXPORT_COLUMNS)
-    return [outcome.alias(OUTCOME), F.when(is_header, fits & has_names).alias(HEADER_MATCHES)]
+def _unescaped(name: str) -> Column:
+    text = name
+    for character, escape in reversed(_ESCAPES.items()):
+        text = f"replace({text}, '{escape}', '{character}')"
+    return F.expr(f"if(_escaped, {text}, {name}) AS {name}")
