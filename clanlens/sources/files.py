@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class RemotePath:
     """A path on any file system that the session can read, such as HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -18,10 +21,9 @@ class RemotePath:
         """Whether there is a single file here."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, or none if it does not exist."""
-        listing = self._files.listStatus(self._path) if self.exists() else []
-        return sorted(status.getPath().getName() for status in listing)
+    def names(self, pattern: str = "*") -> Sequence[str]:
+        """The sorted names in this folder that match a glob pattern, fetched as they are used."""
+        return _Names(self._files.globStatus(self._new_path(self._path, pattern)) or [])
 
     def touch(self) -> None:
         """Create an empty file, which must not exist yet."""
@@ -30,3 +32,16 @@ class RemotePath:
     def delete(self) -> None:
         """Delete this file or folder. Only for one that the caller itself wrote in this run."""
         self._files.delete(self._path, True)
+
+
+class _Names(Sequence):
+    """The names of a listing that stays in the JVM."""
+
+    def __init__(self, statuses: Sequence):
+        self._statuses = statuses
+
+    def __len__(self) -> int:
+        return len(self._statuses)
+
+    def __getitem__(self, at: int) -> str:
+        return self._statuses[at].getPath().getName()

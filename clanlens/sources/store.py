@@ -6,41 +6,48 @@ Every write goes to a new subfolder and counts only once a marker of the same na
     <root>/_commits/<commit>
 
 A job that stops half way therefore leaves the last complete state readable, on any Hadoop file
-system. One job writes to a folder at a time.
+system. One job writes to a folder at a time. A commit may supersede the ones just before it, which
+is how a replacement works and how many small appends become one folder.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from clanlens.runtime import map_concurrently
 from clanlens.sources.files import RemotePath
 
 _MARKERS = "_commits"
-_REPLACE = "replace"
-_APPEND = "append"
+
+# So many folders that each hold the same number of appends are merged into one.
+_FAN_IN = 8
 
 # What a store can hold: tables, also given as a writer that partitions them, and MLlib models.
 Parts = Mapping[str, DataFrame | DataFrameWriter | MLWritable]
 
 
 class _Commit(NamedTuple):
+    """A folder that stands for the versions from ``since`` to its own, and holds ``appends``."""
+
     version: int
-    kind: str
+    since: int
+    appends: int
     position: int | None
     token: str
 
     @property
     def name(self) -> str:
         position = "" if self.position is None else self.position
-        return f"{self.version:010d}_{self.kind}_{position}_{self.token}"
+        return f"{self.version:010d}_{self.since}_{self.appends}_{position}_{self.token}"
 
     @classmethod
     def from_name(cls, name: str) -> "_Commit":
-        version, kind, position, token = name.split("_")
-        return cls(int(version), kind, int(position) if position else None, token)
+        *numbers, token = name.split("_")
+        return cls(*(int(number) if number else None for number in numbers), token)
 
 
 class TableStore:
@@ -48,12 +55,16 @@ class TableStore:
 
     A write can record a ``position``, a number that says how far the job has read its input,
     such as a batch id. A restarted job continues after `position`.
+
+    A folder that this object wrote and superseded stays for current readers, and is deleted when
+    the next one is superseded. Nothing else is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._own_replacements: list[str] = []
+        self._own: set[_Commit] = set()
+        self._own_superseded: list[_Commit] = []
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -66,11 +77,11 @@ class TableStore:
 
     def appends(self) -> int:
         """How many appends there have been since the last replacement."""
-        return sum(commit.kind == _APPEND for commit in self._live_commits())
+        return sum(commit.appends for commit in self._live_commits())
 
     def paths(self, table: str) -> list[str]:
         """The Parquet folders that make up a table now, for readers other than `read`."""
-        return [f"{self.root}/{commit.name}/{table}" for commit in self._live_commits()]
+        return self._folders(self._live_commits(), table)
 
     def read(self, table: str) -> DataFrame:
         """A table as the last complete write left it."""
@@ -80,36 +91,68 @@ class TableStore:
         return self.spark.read.parquet(*paths)
 
     def append(self, tables: Mapping[str, DataFrame], position: int | None = None) -> None:
-        """Add rows to every table of the store."""
-        self._commit(_APPEND, tables, position)
-
-    def replace(self, tables: Parts, position: int | None = None) -> None:
-        """Replace the store's content. The new tables may be derived from the old ones.
+        """Add rows to every table of the store.
 
-        Of the versions that this object wrote, the last two are kept, so that a long-running
-        stream neither fills the disk nor pulls files from under a reader. Nothing else is deleted.
+        Eight folders of equally many appends are merged. A million appends thus leave at most 49
+        folders to read, and no row has been rewritten more than six times.
         """
-        self._own_replacements.append(self._commit(_REPLACE, tables, position))
-        if len(self._own_replacements) > 2:
-            superseded = self._own_replacements.pop(0)
-            RemotePath(self.spark, f"{self.root}/{_MARKERS}/{superseded}").delete()
-            RemotePath(self.spark, f"{self.root}/{superseded}").delete()
+        live, merged, appends = self._live_commits(), 0, 1
+        counts = [commit.appends for commit in reversed(live)]
+        while counts[merged : merged + _FAN_IN - 1] == [appends] * (_FAN_IN - 1):
+            merged, appends = merged + _FAN_IN - 1, appends * _FAN_IN
+        older = live[len(live) - merged :]
+        if older:
+            tables = {
+                name: table.unionByName(self.spark.read.parquet(*self._folders(older, name)))
+                for name, table in tables.items()
+            }
+        self._commit(tables, live, older, appends, position)
 
-    def _commit(self, kind: str, tables: Parts, position: int | None) -> str:
-        commits = self._live_commits()
-        version = commits[-1].version + 1 if commits else 0
-        commit = _Commit(version, kind, position, uuid.uuid4().hex)
-        folder = f"{self.root}/{commit.name}"
-        for name, table in tables.items():
+    def replace(self, tables: Parts, position: int | None = None) -> None:
+        """Replace the store's content. The new tables may be derived from the old ones."""
+        live = self._live_commits()
+        self._commit(tables, live, live, 0, position)
+
+    def _commit(
+        self,
+        tables: Parts,
+        live: list[_Commit],
+        superseded: list[_Commit],
+        appends: int,
+        position: int | None,
+    ) -> None:
+        version = live[-1].version + 1 if live else 0
+        since = superseded[0].since if superseded else version
+        commit = _Commit(version, since, appends, position, uuid.uuid4().hex)
+
+        def write(name: str) -> None:
+            table = tables[name]
             writer = table.write if isinstance(table, DataFrame) else table
             save = writer.parquet if isinstance(writer, DataFrameWriter) else writer.save
-            save(f"{folder}/{name}")
+            save(f"{self.root}/{commit.name}/{name}")
+
+        # The first table goes alone, because it fills any cache that the others read too.
+        first, *others = tables
+        write(first)
+        map_concurrently(self.spark, write, others)
         RemotePath(self.spark, f"{self.root}/{_MARKERS}/{commit.name}").touch()
-        return commit.name
+
+        self._own.add(commit)
+        if superseded:
+            for old in self._own_superseded:
+                RemotePath(self.spark, f"{self.root}/{_MARKERS}/{old.name}").delete()
+                RemotePath(self.spark, f"{self.root}/{old.name}").delete()
+            self._own_superseded = [old for old in superseded if old in self._own]
+            self._own.difference_update(superseded)
+
+    def _folders(self, commits: list[_Commit], table: str) -> list[str]:
+        return [f"{self.root}/{commit.name}/{table}" for commit in commits]
 
     def _live_commits(self) -> list[_Commit]:
-        """The last replacement and the appends after it, oldest first."""
-        names = RemotePath(self.spark, f"{self.root}/{_MARKERS}").names()
-        commits = [_Commit.from_name(name) for name in names if name[0].isdigit()]
-        replacements = [at for at, commit in enumerate(commits) if commit.kind == _REPLACE]
-        return commits[max(replacements, default=0) :]
+        """The commits that no later one supersedes, oldest first. The others are jumped over."""
+        names = RemotePath(self.spark, f"{self.root}/{_MARKERS}").names("[0-9]*")
+        live, end = [], len(names)
+        while end:
+            live.append(_Commit.from_name(names[end - 1]))
+            end = bisect_left(names, f"{live[-1].since:010d}", hi=end - 1)
+        return live[::-1]

@@ -45,3 +45,19 @@ def test_a_store_deletes_only_old_versions_that_it_wrote_itself(spark, store, tm
     versions = sorted(int(path.name[:10]) for path in tmp_path.glob("0*"))
     assert versions == [0, 3, 4]
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_appends_are_merged_into_few_folders(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("clanlens.sources.store._FAN_IN", 2)
+    folders = []
+    for number in range(11):
+        if number == 7:
+            with stopping_at_commit(1):
+                store.append(tables(spark, 99))
+        store.append(tables(spark, number), position=number)
+        folders.append(len(store.paths("a")))
+
+    assert folders == [appends.bit_count() for appends in range(1, 12)]
+    assert rows_of(TableStore(spark, tmp_path).read("b")) == [(number,) for number in range(11)]
+    assert (store.appends(), store.position()) == (11, 10)
+    assert len(list(tmp_path.glob("_commits/0*"))) == 4
