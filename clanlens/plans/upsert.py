@@ -1,5 +1,7 @@
 """A stored clan table that later fetches keep current, so that analyses need no new export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,31 +11,35 @@ from clanlens.operators.ranking import latest_rows
 from clanlens.plans.inputs import raw_clans
 from clanlens.runtime import output_folder
 from clanlens.schema import CLAN_SPEC, FETCH_ORDER, TAG
+from clanlens.sources.listing import FILE_NAME, FILES_PER_COMMIT, name_table, new_names
 from clanlens.sources.store import TableStore
 from clanlens.sources.tables import read_table
 
-_TABLE = "clans"
+_CLANS, _FILES = "clans", "files"
 
 
 def upsert_clan_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the updates that arrived since the last run into the stored clans, and return those.
+    """Merge the files of updates that are new since the last run, and return the stored clans.
 
-    The first run starts the table from the export.
+    The first run starts the table from the export. A run that merged anything ends by storing the
+    resolved table, so that reading it is a plain scan.
     """
     table = ClanTable(TableStore(spark, output_folder(spark, out_dir, "upsert_clan_updates")))
     if not table.store.exists():
         table.create(raw_clans(spark, data_dir))
     table.catch_up(read_table(spark, data_dir, "clan_updates"), batches)
+    if table.store.appends():
+        table.compact()
     return table.read()
 
 
 class ClanTable:
     """Typed clans, where a clan's newest fetch replaces all earlier rows with its tag.
 
-    A merge appends only the newest fetch per clan of its batch, and `read` picks each clan's
-    winner. So a merge costs as much as its batch, not as much as the table, and neither order nor
+    A merge appends only the newest fetch per clan of its batch, and the winners are picked later.
+    So a merge costs as much as its batch, not as much as the table, and neither order nor
     repetition of batches matters. Every ``compact_after`` merges the losers are cleared out.
     """
 
@@ -46,47 +52,55 @@ class ClanTable:
         unfetched = export.selectExpr(
             "timestamp(NULL) AS fetched_at", "bigint(NULL) AS update_id", "*"
         )
-        self.store.replace({_TABLE: typed_table(unfetched, CLAN_SPEC, keep=FETCH_ORDER)})
-
-    def merge(self, updates: DataFrame, position: int | None = None) -> None:
-        """Merge one batch of raw updates atomically. ``position`` is for `catch_up`."""
-        if position is None:
-            position = self.store.position()
-        typed = typed_table(updates, CLAN_SPEC, keep=FETCH_ORDER)
-        self.store.append({_TABLE: latest_rows(typed, [TAG], FETCH_ORDER)}, position)
+        clans = typed_table(unfetched, CLAN_SPEC, keep=FETCH_ORDER)
+        self.store.replace({_CLANS: clans, _FILES: name_table(self.store.spark, [])})
+
+    def merge(self, updates: DataFrame, completes: Sequence[str] = ()) -> None:
+        """Merge one batch of raw updates atomically, and note the files that it completes."""
+        newest = latest_rows(typed_table(updates, CLAN_SPEC, keep=FETCH_ORDER), [TAG], FETCH_ORDER)
+        self.store.append({_CLANS: newest, _FILES: name_table(self.store.spark, completes)})
         if self.store.appends() >= self.compact_after:
             self.compact()
 
     def catch_up(self, feed: DataFrame, batches: int = 1) -> None:
-        """Merge a feed in order of arrival, in equal spans of time, from where the table stopped.
+        """Merge the files of a feed that the table has not seen, in equal spans of arrival time.
 
-        Rows of the very instant at which it stopped are merged again, since more may have come.
-        Rows that are backfilled with an earlier received_at must be given to `merge`.
+        A file is known by its path, size and time of writing, never by the times in its rows, so
+        backfilled and rewritten files are merged too. After a stop, unfinished files start over.
         """
-        arrival = F.unix_micros("received_at")
-        resume_at = self.store.position()
-        if resume_at is not None:
-            feed = feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(resume_at)))
-        first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
-            return
-        start = first
-        for end in sorted({first + (last - first) * (at + 1) // batches for at in range(batches)}):
-            span = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))
-            self.merge(feed.where(F.col("received_at").between(*span)), position=end)
-            start = end + 1
+        written = F.unix_micros("_metadata.file_modification_time")
+        identity = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", written)
+        offered = feed.select(identity.alias(FILE_NAME)).distinct()
+        while files := new_names(offered, self.store.read(_FILES), FILES_PER_COMMIT):
+            *earlier, last = _by_arrival(feed.where(identity.isin(files)), batches)
+            for batch in earlier:
+                self.merge(batch)
+            self.merge(last, completes=files)
+            if len(files) < FILES_PER_COMMIT:
+                return
 
     def compact(self) -> None:
         """Rewrite the table with only its current rows."""
-        self.store.replace({_TABLE: self._current()}, self.store.position())
+        self.store.replace({_CLANS: self._current(), _FILES: self.store.read(_FILES)})
 
     def read(self) -> DataFrame:
         """The current rows: clan_tag, update_id, flags and measures."""
         return self._current().select(TAG, "update_id", *CLAN_SPEC.columns)
 
     def _current(self) -> DataFrame:
-        rows = self.store.read(_TABLE)
+        rows = self.store.read(_CLANS)
+        if not self.store.appends():
+            return rows
         fetches = rows.where(F.isnotnull("update_id"))
         exported = rows.where(F.isnull("update_id"))
         untouched = filter_by_keys(exported, fetches.select(TAG).distinct(), "anti")
         return latest_rows(fetches, [TAG], FETCH_ORDER).unionByName(untouched)
+
+
+def _by_arrival(updates: DataFrame, batches: int) -> list[DataFrame]:
+    """Cut updates into at most so many equal spans of arrival time."""
+    arrival = F.coalesce(F.unix_micros("received_at"), F.lit(0))
+    first, last = updates.agg(F.min(arrival), F.max(arrival)).first()
+    ends = sorted({first + (last - first) * (at + 1) // batches for at in range(batches)})
+    starts = [first, *(end + 1 for end in ends)]
+    return [updates.where(arrival.between(start, end)) for start, end in zip(starts, ends)]

@@ -5,7 +5,13 @@ from clanlens.plans.upsert import ClanTable, upsert_clan_updates
 from clanlens.sources.store import TableStore
 from clanlens.sources.tables import read_table
 from tests import made_up
-from tests.support import add_rows, assert_matches_definition, assert_rows, stopping_at_commit
+from tests.support import (
+    add_rows,
+    assert_matches_definition,
+    assert_rows,
+    physical_plan,
+    stopping_at_commit,
+)
 
 
 @pytest.mark.parametrize("compact_after", [2, 16])
@@ -38,3 +44,19 @@ def test_a_stopped_merge_leaves_the_last_table_and_resumes(spark, tmp_path):
     resumed = upsert_clan_updates(spark, data_dir, out_dir)
 
     assert_rows(resumed["clan_tag", "update_id"], [("#C1", 7), ("#C2", 8), ("#NEW", 9)])
+
+
+def test_a_backdated_file_is_merged_and_the_stored_table_reads_as_a_scan(spark, tmp_path):
+    data_dir, out_dir = tmp_path / "data", tmp_path / "out"
+    add_rows(data_dir, "clans", [made_up.clan(1), made_up.clan(2)])
+    add_rows(data_dir, "clan_updates", [made_up.update(8, "#C2", 9)])
+    upsert_clan_updates(spark, data_dir, str(out_dir))
+    add_rows(data_dir, "clan_updates", [made_up.update(7, "#C1", 3)])
+    upsert_clan_updates(spark, data_dir, str(out_dir))
+    folders = set(out_dir.iterdir())
+
+    table = upsert_clan_updates(spark, data_dir, str(out_dir))
+
+    assert_rows(table["clan_tag", "update_id"], [("#C1", 7), ("#C2", 8)])
+    assert set(out_dir.iterdir()) == folders
+    assert "Join" not in physical_plan(table) and "Exchange" not in physical_plan(table)
