@@ -1,15 +1,20 @@
-"""Sums of products of columns: all that correlations and linear models need from the rows.
+"""Centred sums of products: all that correlations and linear models need from the rows.
 
-One pass collects them for each group, such as a fold. They add up across groups and batches, and
+One pass collects them for each group, such as a fold. They combine across groups and batches, and
 they keep track of gaps, so any fill values can be applied afterwards. A whole cross-validation
 with its own fills in every fold therefore reads the table once.
+
+Products are taken around the means, so large values cost no precision. A spread is exactly zero if
+and only if all its values are equal.
 """
 
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +22,13 @@ from clanlens.functions.columns import column
 from clanlens.operators.imputation import Fills, fill_from_mean
 from clanlens.spec import TableSpec
 
-# A variance below this share of the mean square is rounding noise, and the column is constant.
-_NOISE = 1e-13
+# The helpers that run in tasks travel with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FIGURES = 5
+# The tasks' results are pooled in this many lanes, which bounds what is collected.
+_LANES = 32
+_PARTS = "key int, n bigint, figures array<double>"
 
 
 @dataclass(frozen=True)
@@ -49,38 +59,38 @@ class Scatter:
 
 @dataclass(frozen=True)
 class Moments:
-    """Sums over the rows in which both columns of a pair are present.
+    """Figures over the rows in which both columns of a pair are present.
 
-    ``sums`` stacks four square matrices. For columns a and b they hold the number of such rows
-    and the sums of a, of a * a and of a * b.
+    ``figures`` stacks five square matrices. For columns a and b they hold the number of such rows,
+    the sum and the mean of a there, and the centred sums of a * a and of a * b.
     """
 
     columns: tuple[str, ...]
     n: int
-    sums: np.ndarray
+    figures: np.ndarray
 
     @classmethod
     def total(cls, columns: Sequence[str], parts: Iterable["Moments"]) -> "Moments":
         """The moments of all the parts' rows together. There may be no parts."""
-        return sum(parts, cls(tuple(columns), 0, np.zeros((4, len(columns), len(columns)))))
+        return sum(parts, cls(tuple(columns), 0, np.zeros((_FIGURES, len(columns), len(columns)))))
 
     @classmethod
     def from_list(cls, columns: Sequence[str], values: Sequence[float]) -> "Moments":
         """The inverse of `to_list`."""
-        sums = np.reshape(values[1:], (4, len(columns), len(columns)))
-        return cls(tuple(columns), int(values[0]), sums)
+        figures = np.reshape(values[1:], (_FIGURES, len(columns), len(columns)))
+        return cls(tuple(columns), int(values[0]), figures)
 
     def to_list(self) -> list[float]:
-        """The row count and all sums as one flat list, for storage."""
-        return [float(self.n), *self.sums.ravel().tolist()]
+        """The row count and all figures as one flat list, for storage."""
+        return [float(self.n), *self.figures.ravel().tolist()]
 
     def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.columns, self.n + other.n, self.sums + other.sums)
+        return Moments(self.columns, self.n + other.n, _pooled(self.figures, other.figures))
 
     def mean(self, name: str) -> float | None:
         """The mean of a column's present values, or None if it has none."""
         at = self.columns.index(name)
-        count, total = self.sums[:2, at, at]
+        count, total = self.figures[:2, at, at]
         return float(total / count) if count else None
 
     def fills(self, spec: TableSpec) -> Fills:
@@ -90,28 +100,26 @@ class Moments:
     def correlation(self, first: str, second: str) -> tuple[int, float | None]:
         """The rows that have both columns, and Pearson's r there unless either is constant."""
         a, b = self.columns.index(first), self.columns.index(second)
-        n, sum_a, squares_a, products = self.sums[:, a, b]
-        _, sum_b, squares_b, _ = self.sums[:, b, a]
-        spread_a, spread_b = n * squares_a - sum_a**2, n * squares_b - sum_b**2
-        if spread_a <= _NOISE * n * squares_a or spread_b <= _NOISE * n * squares_b:
-            return int(n), None
-        r = (n * products - sum_a * sum_b) / np.sqrt(spread_a * spread_b)
-        return int(n), float(np.clip(r, -1, 1))
+        counts, _, _, squares, products = self.figures
+        scale = np.sqrt(squares[a, b]) * np.sqrt(squares[b, a])
+        return int(counts[a, b]), float(np.clip(products[a, b] / scale, -1, 1)) if scale else None
 
     def scatter(self, fills: Fills | None = None) -> Scatter:
         """Means and covariances once the gaps take the fills, or else their column's mean."""
-        chosen = {name: self.mean(name) for name in self.columns} | dict(fills or {})
-        origin = np.array([chosen[name] for name in self.columns], float)
-        fill = np.nan_to_num(origin)
-        counts, totals, squares, products = self.sums
-        # Measured from its fill a gap is 0, so sums over the present values cover all rows.
-        crossed = totals * fill
-        shifted_products = products - crossed - crossed.T + counts * np.outer(fill, fill)
-        n = max(self.n, 1)
-        shift = (totals.diagonal() - counts.diagonal() * fill) / n
-        covariance = shifted_products / n - np.outer(shift, shift)
-        varies = covariance.diagonal() > _NOISE * squares.diagonal() / n
-        return Scatter(self.columns, self.n, origin + shift, covariance * np.outer(varies, varies))
+        counts, _, means, _, products = self.figures
+        n, present, own_mean = max(self.n, 1), counts.diagonal(), means.diagonal()
+        chosen = dict(zip(self.columns, np.where(present, own_mean, np.nan))) | dict(fills or {})
+        fill = np.array([chosen[name] for name in self.columns], float)
+        unknown, fill = np.isnan(fill), np.nan_to_num(fill)
+        centre = own_mean + (fill - own_mean) * (1 - present / n)
+
+        # A pair's rows have both values, only the first, only the second, or neither.
+        offsets, gap = means - centre[:, None], fill - centre
+        both = products + counts * offsets * offsets.T
+        only_first = ((counts * offsets).diagonal()[:, None] - counts * offsets) * gap
+        neither = (self.n - present[:, None] - present + counts) * np.outer(gap, gap)
+        covariance = (both + only_first + only_first.T + neither) / n
+        return Scatter(self.columns, self.n, np.where(unknown, np.nan, centre), covariance)
 
 
 def collect_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
@@ -124,37 +132,71 @@ def moments_by_group(
 ) -> dict[int | None, Moments]:
     """The moments for each value of ``group``, an integer or null from a small fixed set.
 
-    Each task multiplies its Arrow batches as matrices, which is far cheaper than hundreds of SQL
-    aggregates. Spark adds up the tasks' sums cell by cell.
+    Each task reduces its Arrow batches as matrices, which is far cheaper than hundreds of SQL
+    aggregates.
     """
     columns = tuple(columns)
+    shape = (_FIGURES, len(columns), len(columns))
 
-    def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             groups = batch.column(0).dictionary_encode(null_encoding="encode")
             table = np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]], float)
             for code, key in enumerate(groups.dictionary.to_pylist()):
                 values = table.compress(groups.indices.to_numpy() == code, axis=1)
-                gaps = np.isnan(values)
-                values[gaps] = 0.0
-                present = 1.0 - gaps
-                sums = [part @ present.T for part in (present, values, values * values)]
-                flat = np.append(values.shape[1], [*sums, values @ values.T])
-                totals[key] = totals.get(key, 0.0) + flat
-        for key, flat in totals.items():
-            yield pa.record_batch([pa.array([key], pa.int32()), pa.array([flat])], ["key", "sums"])
-
-    cells = (
+                yield key, values.shape[1], _figures(values)
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            figures = batch["figures"].flatten().to_numpy().reshape(-1, *shape)
+            yield from zip(batch["key"].to_pylist(), batch["n"].to_pylist(), figures)
+
+    lanes = (
         df.select(group.cast("int").alias("_group"), *map(column, columns))
-        .mapInArrow(sum_products, "key int, sums array<double>")
-        .select("key", F.posexplode("sums").alias("cell", "part"))
-        .groupBy("key", "cell")
-        .agg(F.sum("part").alias("total"))
-        .toArrow()
-        .sort_by([("key", "ascending"), ("cell", "ascending")])
+        .mapInArrow(lambda batches: _pool_by_key(measure(batches)), _PARTS)
+        .withColumn("task", F.spark_partition_id())
+        .repartition(F.col("task") % _LANES)
+        .sortWithinPartitions("task")
+        .mapInArrow(lambda batches: _pool_by_key(unpack(batches)), _PARTS)
     )
-    width = 1 + 4 * len(columns) ** 2
-    rows = cells["total"].to_numpy().reshape(-1, width)
-    keys = cells["key"].to_pylist()[::width]
-    return {key: Moments.from_list(columns, row) for key, row in zip(keys, rows)}
+    parts: dict[int | None, list[Moments]] = {}
+    for key, n, figures in unpack(lanes.toArrow().to_batches()):
+        parts.setdefault(key, []).append(Moments(columns, n, figures))
+    return {key: Moments.total(columns, each) for key, each in parts.items()}
+
+
+def _figures(values: np.ndarray) -> np.ndarray:
+    """The figures of a matrix that has one row per column, with NaN for gaps."""
+    present = ~np.isnan(values)
+    figures = np.zeros((_FIGURES, len(values), len(values)))
+    for b, other in enumerate(values):
+        both = present & present[b]
+        count, first = both.sum(axis=1), both.argmax(axis=1, keepdims=True)
+        # Measured from one of its own values, a constant is exactly zero and all else is small.
+        origin = np.take_along_axis(values, first, axis=1)
+        x, y = np.where(both, values - origin, 0), np.where(both, other - other[first], 0)
+        origin, total = np.where(count, origin[:, 0], 0), x.sum(axis=1)
+        shift = total / np.maximum(count, 1)
+        squares = np.einsum("ar,ar->a", x, x) - shift * total
+        products = np.einsum("ar,ar->a", x, y) - shift * y.sum(axis=1)
+        figures[:, :, b] = count, origin * count + total, origin + shift, squares, products
+    return figures
+
+
+def _pooled(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The figures of two sets of rows together, by the update of Chan, Golub and LeVeque."""
+    count, total, _, squares, products = first + second
+    share, step = second[0] / np.maximum(count, 1), second[2] - first[2]
+    between = first[0] * share * step
+    mean = first[2] + share * step
+    return np.array([count, total, mean, squares + between * step, products + between * step.T])
+
+
+def _pool_by_key(parts: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for key, n, figures in parts:
+        n_before, before = totals.get(key, (0, np.zeros_like(figures)))
+        totals[key] = n_before + n, _pooled(before, figures)
+    for key, (n, figures) in totals.items():
+        row = [pa.array([key], pa.int32()), pa.array([n]), pa.array([figures.ravel()])]
+        yield pa.record_batch(row, ["key", "n", "figures"])

@@ -26,14 +26,14 @@ def stream_linear_refit(
     def refit(batch: DataFrame) -> dict[str, DataFrame]:
         moments = collect_moments(batch, columns)
         if job.store.exists():
-            moments += Moments.from_list(columns, job.store.read("moments").first().sums)
+            moments += Moments.from_list(columns, job.store.read("moments").first().figures)
         if moments.n:
             terms = Linear().solve(moments.scatter(), PREDICTORS, MEMBER_TROPHIES).terms()
         else:
             terms = [(term, None) for term in (INTERCEPT, *PREDICTORS)]
         rows = [(*term, moments.n) for term in terms]
         return {
-            "moments": small_table(spark, [[moments.to_list()]], "sums array<double>"),
+            "moments": small_table(spark, [[moments.to_list()]], "figures array<double>"),
             "coefficients": small_table(spark, rows, "term string, coefficient double, n bigint"),
         }
 
