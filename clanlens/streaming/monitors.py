@@ -17,8 +17,6 @@ from clanlens.operators.metrics import (
     classification_summary,
     confusion_matrix,
 )
-from clanlens.operators.profiling import group_means
-from clanlens.operators.ranking import latest_rows
 from clanlens.operators.reshaping import aggregate_columns
 from clanlens.schema import (
     CLAN_TYPE,
@@ -31,6 +29,7 @@ from clanlens.schema import (
     TAG,
     TARGETS,
 )
+from clanlens.streaming.changes import add_changes, latest_changes, means_of_sums
 from clanlens.streaming.deduplication import first_deliveries
 from clanlens.streaming.runner import Pace, StreamJob
 
@@ -104,17 +103,21 @@ def stream_current_standing(
 ) -> DataFrame:
     """Clans and their performance per location and type, each clan in its latest state only.
 
-    The state holds one small row per clan. Groups are summed afresh from it where it lies, so a
-    clan that moves leaves nothing behind and an empty group disappears.
+    The state holds one small row per clan. A batch emits only the clans that it changes, takes
+    their old values out of the exact sums of their groups and puts the new ones in.
     """
+    job = StreamJob(spark, "stream_current_standing", out_dir, pace)
+    keys = [LOCATION, CLAN_TYPE]
 
-    def to_groups(clans: DataFrame) -> dict[str, DataFrame]:
-        groups = group_means(clans, [LOCATION, CLAN_TYPE], PERFORMANCE_MEANS)
-        return {"groups": groups.withColumnRenamed("n", "n_clans")}
+    def apply_changes(changes: DataFrame) -> dict[str, DataFrame]:
+        before = job.store.read("sums") if job.store.exists() else None
+        sums = add_changes(before, changes, keys, TARGETS)
+        groups = means_of_sums(sums, keys, PERFORMANCE_MEANS).withColumnRenamed("n", "n_clans")
+        return {"sums": sums, "groups": groups}
 
-    job = StreamJob(spark, "stream_current_standing", out_dir, pace)
-    fetches = _performances(job.read(data_dir, "clan_updates"), [TAG, LOCATION, CLAN_TYPE])
-    job.replace_tables(latest_rows(fetches, [TAG], FETCH_ORDER), to_groups)
+    fetches = _performances(job.read(data_dir, "clan_updates"), [TAG, *keys])
+    ordered = fetches.withColumn("fetched_at", F.unix_micros("fetched_at"))
+    job.replace_tables(latest_changes(ordered, TAG, FETCH_ORDER), apply_changes, mode="append")
     return job.store.read("groups")
 
 

@@ -4,6 +4,8 @@ import pytest
 from clanlens.catalog import JOBS
 from clanlens.schema import MEMBER_TROPHIES, PREDICTORS
 from clanlens.sources.store import TableStore
+from clanlens.streaming import monitors
+from clanlens.streaming.changes import add_changes
 from clanlens.streaming.loading import stream_clean_updates, stream_csv_ingest, stream_score_updates
 from clanlens.streaming.monitors import stream_current_standing
 from clanlens.streaming.refit import stream_linear_refit
@@ -135,6 +137,40 @@ def test_a_group_disappears_with_its_last_clan_even_after_a_failed_write(spark,
     assert_rows(standing["clan_location", "n_clans"], [("South", 1)])
 
 
+def test_a_batch_emits_only_its_changes_and_a_replaced_value_leaves_no_trace(
+    spark, data_dir, out_dir, monkeypatch
+):
+    def fetch(update_id, tag, trophies):
+        alike = {"clan_location": None, "clan_type": "open", "mean_member_level": None}
+        return made_up.update(update_id, tag, update_id, mean_member_trophies=trophies, **alike)
+
+    def note_changes(sums, changes, *columns):
+        emitted.append(rows_of(changes["clan_tag", "sign"]))
+        return add_changes(sums, changes, *columns)
+
+    emitted = []
+    monkeypatch.setattr(monitors, "add_changes", note_changes)
+    first = [fetch(1, "#A", 1e300), fetch(2, "#B", 0.1), fetch(3, "#C", 0.0)]
+    for batch in (first, [fetch(4, "#A", -3.1), first[1]]):
+        add_rows(data_dir, "clan_updates", batch)
+        standing = stream_current_standing(spark, data_dir, str(out_dir))
+
+    assert emitted[1:] == [[("#A", -1), ("#A", 1)]]
+    assert_rows(standing, [(None, "open", 3, -1.0, None)], tolerance=1e-15)
+
+
+def test_refit_keeps_its_precision_on_large_values_across_batches(spark, data_dir):
+    for first in (0, 200):
+        rows = [
+            made_up.update(n, "#A", clan_capital_points=10**8 + k, mean_member_trophies=10.0 * k)
+            for n in range(first, first + 200)
+            for k in [n % 53]
+        ]
+        add_rows(data_dir, "clan_updates", rows)
+    terms = stream_linear_refit(spark, data_dir, pace=Pace(files_per_batch=1))
+    assert_rows(terms.where("term = 'clan_capital_points'"), [("clan_capital_points", 10.0, 400)])
+
+
 def test_csv_files_are_loaded_or_quarantined_as_they_arrive(spark, tmp_path, out_dir):
     folder, record = tmp_path / "csv", made_up.csv_record(made_up.clan(1, clan_name="two\nlines"))
     source = made_up.write_csv_files(folder, {})
