@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from clanlens.plans import (
     insights,
     profiling,
     reports,
+    serving,
     training,
     tuning,
     upsert,
@@ -32,6 +34,7 @@ _MODULES = (
     features,
     training,
     tuning,
+    serving,
     insights,
     evaluation,
     loading,
@@ -51,9 +54,14 @@ def _is_job(function: Callable) -> bool:
     )
 
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
-}
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that these modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+    }
+
+
+JOBS = jobs_of(*_MODULES)

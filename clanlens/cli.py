@@ -4,7 +4,7 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from clanlens.catalog import JOBS, Job
 from clanlens.reporting import log
@@ -17,9 +17,9 @@ _INPUT_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, log its side reports, and show or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, rows = (arguments.pop(name) for name in ("job", "save", "rows"))
     spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))
     if "interval" in arguments:
@@ -27,18 +27,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s\n")
     log.setLevel(logging.INFO)
 
-    result = JOBS[job](spark, **arguments)
+    result = jobs[job](spark, **arguments)
     if save:
         result.write.parquet(save)
     else:
         result.show(rows, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One command per job, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="clanlens", description="Analyse clan data on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

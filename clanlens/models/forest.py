@@ -1,7 +1,13 @@
-"""Random forests for a 0/1 label, trained by MLlib."""
+"""Random forests for a 0/1 label, trained by MLlib.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+With thousands of bins, most of MLlib's time goes into the node histograms that every task sends.
+Spreading the rows over more tasks multiplies that cost, while spreading the trees does not. So a
+forest is grown as groves of a few trees each, side by side. A grove depends only on the rows and
+its own settings, so a larger forest reuses the groves of a smaller one.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -11,83 +17,110 @@ from pyspark.sql import functions as F
 
 from clanlens.functions.columns import quoted
 from clanlens.functions.vectors import dense_vector
-from clanlens.models.instances import labeled_vectors
+from clanlens.models.instances import ROWS_PER_TREE_TASK, dealt_by_content, labeled_vectors
+from clanlens.models.learner import Learner
 from clanlens.models.logistic import with_decision
-from clanlens.operators.metrics import PROBABILITY
 from clanlens.operators.splitting import SEED
 from clanlens.operators.vectors import FEATURES
-from clanlens.runtime import share_of_cores
+from clanlens.runtime import cached, map_concurrently, share_of_cores
 
-# Every task sends a full set of node histograms at each level, whatever its number of rows. So a
-# task should not be tiny, but its rows and their per-tree weights must fit in memory.
-_MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 2_000_000
+BINS = 10_000
+GROVE_TREES = 10
 
-# A large group of copies is cut into this many hands per task, so that hashing evens it out.
-_HANDS = 16
+# The megabytes of histograms that a task fills in one pass grow with the cost of a pass.
+_LEAST_HISTOGRAM_MB, _MOST_HISTOGRAM_MB = 64, 512
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A fitted forest and the columns that it reads, in order."""
+    """The groves of a fitted forest and the columns that it reads, in order."""
 
     features: tuple[str, ...]
-    fitted: RandomForestClassificationModel
+    groves: tuple[RandomForestClassificationModel, ...]
+
+    @property
+    def trees(self) -> int:
+        """The number of trees in all groves."""
+        return sum(grove.getNumTrees for grove in self.groves)
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add ``probability`` of class 1 and ``prediction``."""
-        scored = self.fitted.transform(df.withColumn(FEATURES, dense_vector(self.features)))
-        scored = scored.select(*map(quoted, df.columns), PROBABILITY)
-        return with_decision(scored, vector_to_array(F.col(PROBABILITY))[1])
+        """Add ``probability`` of class 1, which is the mean over all trees, and ``prediction``."""
+        scored = df.withColumn(FEATURES, dense_vector(self.features))
+        votes = [f"_votes_{at}" for at in range(len(self.groves))]
+        for name, grove in zip(votes, self.groves):
+            only_votes = {grove.probabilityCol: "", grove.predictionCol: ""}
+            scored = grove.transform(scored, {grove.rawPredictionCol: name, **only_votes})
+        total = sum(vector_to_array(F.col(name))[1] for name in votes)
+        return with_decision(scored, total / self.trees).drop(FEATURES, *votes)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the trees remove."""
-        return dict(zip(self.features, self.fitted.featureImportances.toArray().tolist()))
+        shares = sum(each.featureImportances.toArray() * each.getNumTrees for each in self.groves)
+        return dict(zip(self.features, (shares / (shares.sum() or 1)).tolist()))
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(Learner):
     """Gini trees on bootstrap samples that try the square root of the features at each node.
 
     ``bins`` is the most quantile bins per feature. Time and shuffle volume grow with it.
+    ``categories`` names the features whose values, from 0 up to the given number, have no order.
+    The bins must cover each of them and one value more, for what training did not see.
     """
 
     trees: int = 100
     depth: int = 10
-    bins: int = 10_000
+    bins: int = BINS
     seed: int = SEED
+    categories: Mapping[str, int] = field(default_factory=dict, hash=False, repr=False)
 
     is_classifier: ClassVar[bool] = True
 
+    def __post_init__(self):
+        if self.trees < 1:
+            raise ValueError("A forest needs at least one tree")
+        for name, size in self.categories.items():
+            if size + 1 > self.bins:
+                raise ValueError(f"{self.bins} bins do not cover the {size} + 1 values of {name}")
+
     def fit(self, train: DataFrame, features: Sequence[str], label: str) -> ForestModel:
-        """Grow all trees together, level by level, each from all the rows."""
-        rows = _balanced(train.select(*map(quoted, [*features, label])))
-        fitted = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=self.seed,
-        ).fit(labeled_vectors(rows, features, label, classes=2))
-        return ForestModel(tuple(features), fitted)
-
-
-def _balanced(rows: DataFrame) -> DataFrame:
-    """Deal the rows evenly over tasks, in a way that depends only on their content.
-
-    Bootstrap weights are drawn by position. This makes them the same however the input was laid
-    out, and when a lost partition is rebuilt. Copies of one row are dealt out like any others.
-    """
-    n, cores = rows.count(), share_of_cores(rows.sparkSession)
-    tasks = max(min(cores, n // _MIN_ROWS_PER_TASK), n // _MAX_ROWS_PER_TASK + 1)
-    columns = [quoted(name) for name in rows.columns]
-    return (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_hand", F.expr(f"explode(sequence(1, least(_copies, {tasks * _HANDS})))"))
-        .repartition(tasks, "_hand", *columns)
-        .sortWithinPartitions(*columns)
-        .withColumn("_copy", F.expr(f"explode(sequence(_hand, _copies, {tasks * _HANDS}))"))
-        .select(*columns)
-    )
+        """Grow every tree from all the rows."""
+        return self.fit_together([self], train, features, label)[0]
+
+    @classmethod
+    def fit_together(
+        cls, learners: Sequence["Forest"], train: DataFrame, features: Sequence[str], label: str
+    ) -> list[ForestModel]:
+        """Lay the rows out once, and grow each distinct grove once."""
+        spark, rows = train.sparkSession, train.select(*map(quoted, [*features, label]))
+        n = rows.count()
+        fullness = min(n / ROWS_PER_TREE_TASK, 1)
+        histogram_mb = max(round(_MOST_HISTOGRAM_MB * fullness), _LEAST_HISTOGRAM_MB)
+        # Twice as many tasks as cores, because a grove idles between the levels of its trees.
+        at_once = max(2 * share_of_cores(spark) // (n // ROWS_PER_TREE_TASK + 1), 1)
+        wanted = list(dict.fromkeys(grove for forest in learners for grove in forest._groves()))
+
+        with cached(dealt_by_content(rows, n)) as dealt:
+
+            def grow(grove: Forest) -> RandomForestClassificationModel:
+                return RandomForestClassifier(
+                    numTrees=grove.trees,
+                    maxDepth=grove.depth,
+                    maxBins=grove.bins,
+                    featureSubsetStrategy="sqrt",
+                    maxMemoryInMB=histogram_mb,
+                    seed=grove.seed,
+                ).fit(labeled_vectors(dealt, features, label, 2, grove.categories))
+
+            grown = dict(zip(wanted, map_concurrently(spark, grow, wanted, at_once)))
+        return [
+            ForestModel(tuple(features), tuple(grown[grove] for grove in forest._groves()))
+            for forest in learners
+        ]
+
+    def _groves(self) -> list["Forest"]:
+        # MLlib adds the task's number to the seed, so the seeds of groves lie far apart.
+        return [
+            replace(self, trees=min(GROVE_TREES, self.trees - at), seed=self.seed + (at << 32))
+            for at in range(0, self.trees, GROVE_TREES)
+        ]

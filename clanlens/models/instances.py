@@ -1,25 +1,65 @@
 """Training rows in the form that MLlib's estimators take."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clanlens.functions.columns import column
+from clanlens.functions.columns import column, quoted
 from clanlens.functions.vectors import dense_vector
 from clanlens.operators.metrics import LABEL
 from clanlens.operators.vectors import FEATURES
 
+# Every task sends a full set of node histograms at each level of a tree, whatever its number of
+# rows. So tasks are as large as their rows and per-tree weights comfortably allow.
+ROWS_PER_TREE_TASK = 500_000
+
+# A large group of copies is cut into this many hands per task, so that hashing evens it out.
+_HANDS = 16
+
 
 def labeled_vectors(
-    train: DataFrame, features: Sequence[str], label: str, classes: int | None = None
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    classes: int | None = None,
+    categories: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """(label, features), for labels that count from 0.
 
     Stating the number of ``classes`` keeps a place for one that the rows happen to lack.
+    ``categories`` gives the number of values of each feature that has no order.
     """
     label_metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
-    vector_metadata = {"ml_attr": {"num_attrs": len(features)}}
+    slots: dict[str, object] = {"num_attrs": len(features)}
+    if categories:
+        sizes = [(at, categories.get(name, 0)) for at, name in enumerate(features)]
+        kinds = {
+            "nominal": [{"idx": at, "num_vals": size} for at, size in sizes if size > 1],
+            "numeric": [{"idx": at} for at, size in sizes if size <= 1],
+        }
+        slots["attrs"] = {kind: members for kind, members in kinds.items() if members}
     return train.select(
         column(label).cast("double").alias(LABEL, metadata=label_metadata),
-        dense_vector(features).alias(FEATURES, metadata=vector_metadata),
+        dense_vector(features).alias(FEATURES, metadata={"ml_attr": slots}),
+    )
+
+
+def dealt_by_content(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal the rows evenly over tasks, in a way that depends only on the rows themselves.
+
+    Trees draw their samples by position. This makes the draws the same on any cluster, however the
+    input was laid out, and when a lost partition is rebuilt. Copies of one row are dealt out like
+    any others.
+    """
+    tasks = n_rows // ROWS_PER_TREE_TASK + 1
+    columns = [quoted(name) for name in rows.columns]
+    return (
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_hand", F.expr(f"explode(sequence(1, least(_copies, {tasks * _HANDS})))"))
+        .repartition(tasks, "_hand", *columns)
+        .sortWithinPartitions(*columns)
+        .withColumn("_copy", F.expr(f"explode(sequence(_hand, _copies, {tasks * _HANDS}))"))
+        .select(*columns)
     )

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from clanlens.functions.columns import weighted_sum
+from clanlens.models.learner import Learner
 from clanlens.operators.metrics import PREDICTION
 from clanlens.operators.moments import Scatter, collect_moments
 
@@ -55,7 +56,7 @@ class LinearModel:
 
 
 @dataclass(frozen=True)
-class Linear:
+class Linear(Learner):
     """Minimises the same objective as MLlib's LinearRegression::
 
         MSE / 2 + reg * (l1_ratio * sum(|b|) + (1 - l1_ratio) * sum(b^2) / (2 * s))
@@ -73,7 +74,15 @@ class Linear:
 
     def fit(self, train: DataFrame, features: Sequence[str], label: str) -> LinearModel:
         """Fit in one pass over the rows."""
-        return self.solve(collect_moments(train, [*features, label]).scatter(), features, label)
+        return self.fit_together([self], train, features, label)[0]
+
+    @classmethod
+    def fit_together(
+        cls, learners: Sequence["Linear"], train: DataFrame, features: Sequence[str], label: str
+    ) -> list[LinearModel]:
+        """Solve for each learner from the same pass."""
+        rows = collect_moments(train, [*features, label]).scatter()
+        return [learner.solve(rows, features, label) for learner in learners]
 
     def solve(self, rows: Scatter, features: Sequence[str], target: str) -> LinearModel:
         """Fit to rows that are already summarised."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clanlens.functions.columns import column
 from clanlens.functions.vectors import dense_vector
 from clanlens.models.instances import labeled_vectors
+from clanlens.models.learner import Learner
 from clanlens.models.linear import LinearModel
 from clanlens.operators.metrics import PREDICTION, PROBABILITY
 from clanlens.operators.vectors import FEATURES
@@ -43,7 +44,7 @@ class LogisticModel:
 
 
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(Learner):
     """Minimises, for a 0/1 label::
 
         mean log-loss + reg * (l1_ratio * sum(|b|) + (1 - l1_ratio) * sum(b^2) / 2)

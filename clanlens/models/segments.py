@@ -11,13 +11,15 @@ from clanlens.functions.vectors import dense_vector
 from clanlens.operators.splitting import SEED
 from clanlens.operators.vectors import FEATURES
 
+TOLERANCE = 1e-4
+
 
 def assign_segments(
     points: DataFrame,
     axes: Sequence[str],
     order: str,
     segments: int = 5,
-    tolerance: float = 0.02,
+    tolerance: float = TOLERANCE,
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``segment``, and ``distance``, the Euclidean distance to the segment's mean point.

@@ -3,29 +3,43 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, Row
 
-from clanlens.functions.columns import count_nulls
+from clanlens.functions.columns import count_nulls, quoted
+from clanlens.models.boosting import BoostedModel
 from clanlens.models.forest import ForestModel
+from clanlens.models.learner import Model
 from clanlens.models.linear import LinearModel
 from clanlens.models.logistic import LogisticModel
 from clanlens.operators.cleaning import cast_int, flag_equals, require_columns
+from clanlens.operators.encoding import FeatureEncoder
 from clanlens.operators.imputation import Fills, fill_missing
-from clanlens.sources.store import TableStore
+from clanlens.operators.scaling import Scaling
+from clanlens.runtime import map_concurrently
+from clanlens.sources.store import Parts, TableStore
 from clanlens.sources.tables import small_table
 from clanlens.spec import TableSpec
 
-_SCHEMA = """kind string, key string, intercept double, coefficients array<double>,
-    predictors array<struct<name: string, flag_text: string, fill_value: int>>"""
+_SCHEMA = """key string,
+    predictors array<struct<name: string, flag_text: string, fill_value: int>>,
+    is_encoded boolean,
+    scaling array<struct<name: string, mean: double, deviation: double>>,
+    features array<string>, kind string, terms array<double>, n_tree_models int"""
 
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """A model over bare predictors, how to read them, and the fills of its training rows."""
+    """A whole fitted pipeline: how to read the predictors, then fills, encoder, scaling and model.
+
+    Without an encoder and a scaling, the model reads the bare predictors.
+    """
 
     spec: TableSpec
     fills: Fills
-    model: LinearModel | LogisticModel | ForestModel
+    model: Model
+    encoder: FeatureEncoder | None = None
+    scaling: Scaling | None = None
 
     def score(self, raw: DataFrame) -> DataFrame:
         """Clean the predictors, count their gaps as ``n_filled``, and add the model's columns.
@@ -33,40 +47,78 @@ class TrainedModel:
         No row is dropped and none depends on another, so ``raw`` may be a stream. Input that
         lacks a predictor raises ValueError.
         """
-        predictors = self.model.features
-        require_columns(raw, predictors)
-        spec = self.spec.only(*predictors)
-        typed = cast_int(flag_equals(raw, spec.flags), spec.measures)
+        require_columns(raw, self.spec.predictors)
+        spec = self.spec.only(*self.spec.predictors)
+        return self.score_typed(cast_int(flag_equals(raw, spec.flags), spec.measures))
+
+    def score_typed(self, typed: DataFrame) -> DataFrame:
+        """Like `score`, for rows whose predictors are already integers with gaps."""
+        predictors = self.spec.predictors
         counted = typed.withColumn("n_filled", count_nulls(predictors))
-        fills = {name: self.fills[name] for name in predictors}
-        return self.model.score(fill_missing(counted, fills))
+        rows = fill_missing(counted, {name: self.fills[name] for name in predictors})
+        if self.encoder:
+            rows = self.encoder.to_columns(rows)
+        if self.scaling:
+            rows = self.scaling.transform(rows)
+        scored = self.model.score(rows)
+        derived = set(rows.columns) - set(counted.columns)
+        return scored.select(*(quoted(name) for name in scored.columns if name not in derived))
 
     def save(self, store: TableStore) -> None:
-        """Replace the store's content by this model, in one atomic step."""
-        model, parts = self.model, {}
-        if isinstance(model, ForestModel):
-            kind, intercept, coefficients = "forest", None, None
-            parts["forest"] = model.fitted
-        else:
-            kind = "logistic" if isinstance(model, LogisticModel) else "linear"
-            line = model.log_odds if kind == "logistic" else model
-            intercept, coefficients = line.intercept, list(line.coefficients.values())
-        flags = self.spec.flags
-        predictors = [(name, flags.get(name), self.fills[name]) for name in model.features]
-        row = (kind, self.spec.key, intercept, coefficients, predictors)
-        store.replace({"model": small_table(store.spark, [row], _SCHEMA), **parts})
+        """Replace the store's content by this pipeline, in one atomic step."""
+        flags, spreads = self.spec.flags, self.scaling.spreads if self.scaling else {}
+        kind, terms, tree_models = _parameters(self.model)
+        row = (
+            self.spec.key,
+            [(name, flags.get(name), self.fills[name]) for name in self.spec.predictors],
+            self.encoder is not None,
+            [(name, *spread) for name, spread in spreads.items()],
+            self.model.features,
+            kind,
+            terms,
+            len(tree_models),
+        )
+        parts: Parts = {
+            "model": small_table(store.spark, [row], _SCHEMA),
+            **{f"trees_{at}": fitted for at, fitted in enumerate(tree_models)},
+            **(self.encoder.to_tables(store.spark) if self.encoder else {}),
+        }
+        store.replace(parts)
 
     @classmethod
     def load(cls, store: TableStore) -> "TrainedModel":
-        """The model that was last saved to the store."""
+        """The pipeline that was last saved to the store."""
         saved = store.read("model").first()
-        names = tuple(predictor.name for predictor in saved.predictors)
         flags = {name: text for name, text, _ in saved.predictors if text is not None}
-        spec = TableSpec(saved.key, flags, tuple(name for name in names if name not in flags))
-        if saved.kind == "forest":
-            [path] = store.paths("forest")
-            model = ForestModel(names, RandomForestClassificationModel.load(path))
-        else:
-            line = LinearModel(saved.intercept, dict(zip(names, saved.coefficients)))
-            model = LogisticModel(line) if saved.kind == "logistic" else line
-        return cls(spec, {name: fill for name, _, fill in saved.predictors}, model)
+        measures = tuple(name for name, text, _ in saved.predictors if text is None)
+        spreads = {name: (mean, deviation) for name, mean, deviation in saved.scaling}
+        return cls(
+            spec=TableSpec(saved.key, flags, measures),
+            fills={name: fill for name, _, fill in saved.predictors},
+            model=_load_model(store, saved),
+            encoder=FeatureEncoder.load(store) if saved.is_encoded else None,
+            scaling=Scaling(spreads) if spreads else None,
+        )
+
+
+def _parameters(model: Model) -> tuple[str, list[float], tuple]:
+    """A model's kind, its intercept and coefficients, and its MLlib tree models."""
+    if isinstance(model, ForestModel):
+        return "forest", [], model.groves
+    if isinstance(model, BoostedModel):
+        return "boosting", [], (model.fitted,)
+    if isinstance(model, LogisticModel):
+        return "logistic", [value for _, value in model.log_odds.terms()], ()
+    return "linear", [value for _, value in model.terms()], ()
+
+
+def _load_model(store: TableStore, saved: Row) -> Model:
+    features = tuple(saved.features)
+    paths = [path for at in range(saved.n_tree_models) for path in store.paths(f"trees_{at}")]
+    if saved.kind == "forest":
+        groves = map_concurrently(store.spark, RandomForestClassificationModel.load, paths)
+        return ForestModel(features, tuple(groves))
+    if saved.kind == "boosting":
+        return BoostedModel(features, GBTRegressionModel.load(paths[0]))
+    line = LinearModel(saved.terms[0], dict(zip(features, saved.terms[1:])))
+    return LogisticModel(line) if saved.kind == "logistic" else line

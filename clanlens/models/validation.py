@@ -5,41 +5,39 @@ data (fills, dictionaries, scaling and the model) is learned again for every fit
 own rows, so held-out rows never shape the model that scores them.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from statistics import fmean
-from typing import Any, ClassVar, Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clanlens.functions.columns import column
+from clanlens.models.folds import FoldStatistics, is_fitted, is_held_out
+from clanlens.models.learner import Learner, Model
+from clanlens.models.trained import TrainedModel
 from clanlens.operators.encoding import FeatureEncoder
-from clanlens.operators.imputation import Fills, fill_missing, learn_fills, require_fills
-from clanlens.operators.metrics import LABEL, classification_summary, regression_summary
+from clanlens.operators.imputation import Fills, fill_missing, require_fills
+from clanlens.operators.indexing import CategoryIndex
+from clanlens.operators.metrics import (
+    LABEL,
+    PREDICTION,
+    PROBABILITY,
+    classification_summary,
+    regression_summary,
+)
 from clanlens.operators.moments import Moments, Scatter, moments_by_group
+from clanlens.operators.profiling import HIGH_CARDINALITY
 from clanlens.operators.scaling import Scaling
-from clanlens.operators.splitting import FOLD, FOLDS, holdout_rows, train_rows
+from clanlens.operators.splitting import FOLD, FOLDS
 from clanlens.reporting import log
 from clanlens.runtime import cached, map_concurrently
 from clanlens.spec import TableSpec
 
-
-class Model(Protocol):
-    """Anything that adds a prediction to rows."""
-
-    features: tuple[str, ...]
-
-    def score(self, df: DataFrame) -> DataFrame: ...
-
-
-class Learner(Protocol):
-    """Anything that fits a `Model`."""
-
-    is_classifier: ClassVar[bool]
-
-    def fit(self, train: DataFrame, features: Sequence[str], label: str) -> Model: ...
+CONCURRENT_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -64,8 +62,7 @@ class Evaluation:
     candidate: Candidate
     fold: int | None
     n_fit: int
-    fills: Fills
-    model: Model
+    trained: TrainedModel
     metrics: Mapping[str, Any]
 
     @property
@@ -87,59 +84,70 @@ class Evaluator(Protocol):
     ) -> list[Evaluation]: ...
 
 
-@dataclass(frozen=True)
 class RowEvaluator:
     """Evaluates any learner by training it on rows, which the caller should cache.
 
-    With an ``encoder`` that was fitted on all train rows, the features are its slots rather than
-    the bare predictors. Folds keep its routing and learn their own dictionaries.
+    The counts, fills and dictionaries of all fits come from one pass. With ``encode``, the features
+    are the slots of a `FeatureEncoder` rather than the bare predictors. Its routing is chosen on
+    all train rows, and each fold learns its own dictionaries. At most ``concurrent_folds`` fits
+    run at a time, and only their training rows are cached.
     """
 
-    rows: DataFrame
-    spec: TableSpec
-    encoder: FeatureEncoder | None = None
+    def __init__(
+        self,
+        rows: DataFrame,
+        spec: TableSpec,
+        encode: bool = False,
+        concurrent_folds: int = CONCURRENT_FOLDS,
+    ):
+        self._rows, self._spec, self._concurrent_folds = rows, spec, concurrent_folds
+        self.statistics = FoldStatistics(rows, spec, with_values=encode)
+        self.encoder = None
+        if encode:
+            counts = self.statistics.clean_histogram(None)
+            index = CategoryIndex.from_histogram(counts, spec.predictors, HIGH_CARDINALITY)
+            self.encoder = FeatureEncoder(spec.predictors, index)
 
     def evaluate(
         self, candidates: Sequence[Candidate], folds: Sequence[int | None] = (None,)
     ) -> list[Evaluation]:
-        """One evaluation per fold and candidate. Folds overlap, or for one fold the candidates."""
-        _check_labels(self.spec, candidates)
-        spark = self.rows.sparkSession
-        overlap = len(candidates) if len(folds) == 1 else 1
-        results = map_concurrently(spark, lambda f: self._hold_out(f, candidates, overlap), folds)
+        """One evaluation per fold and candidate."""
+        _check_labels(self._spec, candidates)
+        results = map_concurrently(
+            self._rows.sparkSession,
+            lambda fold: self._hold_out(fold, candidates),
+            folds,
+            self._concurrent_folds,
+        )
         return [evaluation for result in results for evaluation in result]
 
-    def _hold_out(
-        self, fold: int | None, candidates: Sequence[Candidate], overlap: int
-    ) -> list[Evaluation]:
-        if fold is None:
-            sides = [train_rows(self.rows), holdout_rows(self.rows)]
-        else:
-            sides = [self.rows.where(F.col(FOLD) != fold), self.rows.where(F.col(FOLD) == fold)]
-        n_fit = sides[0].count()
-        features = list(self.spec.predictors)
-        fills = learn_fills(sides[0], self.spec)
+    def _hold_out(self, fold: int | None, candidates: Sequence[Candidate]) -> list[Evaluation]:
+        features, encoder = list(self._spec.predictors), self.encoder
+        fills = self.statistics.fills(fold)
         require_fills(fills, [*features, *{candidate.label for candidate in candidates}])
-        fit_rows, held_out = (fill_missing(side, fills) for side in sides)
+        clean = fill_missing(self._rows, fills)
+        fit_rows, held_out = clean.where(is_fitted(fold)), clean.where(is_held_out(fold))
 
         with ExitStack() as caches:
-            if self.encoder:
-                encoder = self.encoder if fold is None else self.encoder.refit(fit_rows)
+            if encoder:
+                if fold is not None:
+                    encoder = encoder.refit(self.statistics.clean_histogram(fold))
                 features = encoder.column_names()
                 fit_rows = caches.enter_context(cached(encoder.to_columns(fit_rows)))
-                held_out = caches.enter_context(cached(encoder.to_columns(held_out)))
+                held_out = encoder.to_columns(held_out)
             scaling = Scaling({})
             if any(candidate.standardize for candidate in candidates):
                 scaling = Scaling.fit(fit_rows, features)
                 fit_rows, held_out = scaling.transform(fit_rows), scaling.transform(held_out)
-
-            def fit_and_measure(candidate: Candidate) -> Evaluation:
-                inputs = scaling.output_columns if candidate.standardize else features
-                model = candidate.learner.fit(fit_rows, inputs, candidate.label)
-                metrics = _measure(candidate, model, held_out)
-                return Evaluation(candidate, fold, n_fit, fills, model, metrics)
-
-            return map_concurrently(self.rows.sparkSession, fit_and_measure, candidates, overlap)
+            models = _fit(candidates, fit_rows, features, scaling.output_columns)
+
+        evaluations, measured = [], _measure(candidates, models, held_out)
+        for candidate, model, metrics in zip(candidates, models, measured):
+            own_scaling = scaling if candidate.standardize else None
+            trained = TrainedModel(self._spec, fills, model, encoder, own_scaling)
+            n_fit = self.statistics.n_fit(fold)
+            evaluations.append(Evaluation(candidate, fold, n_fit, trained, metrics))
+        return evaluations
 
 
 class MomentEvaluator:
@@ -169,7 +177,8 @@ class MomentEvaluator:
             for candidate in candidates:
                 model = candidate.learner.solve(fitted, self._spec.predictors, candidate.label)
                 metrics = {"n": held_out.n, "rmse": model.rmse(held_out, candidate.label)}
-                evaluations.append(Evaluation(candidate, fold, fitted.n, fills, model, metrics))
+                trained = TrainedModel(self._spec, fills, model)
+                evaluations.append(Evaluation(candidate, fold, fitted.n, trained, metrics))
         return evaluations
 
 
@@ -231,7 +240,40 @@ def _validations(
     return validations
 
 
-def _measure(candidate: Candidate, model: Model, held_out: DataFrame) -> dict[str, Any]:
-    summarize = classification_summary if candidate.learner.is_classifier else regression_summary
-    scored = model.score(held_out).withColumn(LABEL, column(candidate.label))
-    return summarize(scored).first().asDict()
+def _fit(
+    candidates: Sequence[Candidate], rows: DataFrame, features: list[str], z_scores: list[str]
+) -> list[Model]:
+    """One model per candidate. Learners of one class with the same inputs are fitted together."""
+    families = defaultdict(list)
+    for at, candidate in enumerate(candidates):
+        families[type(candidate.learner), candidate.standardize, candidate.label].append(at)
+
+    def fit_family(family: tuple[type[Learner], bool, str]) -> dict[int, Model]:
+        kind, standardize, label = family
+        learners = [candidates[at].learner for at in families[family]]
+        models = kind.fit_together(learners, rows, z_scores if standardize else features, label)
+        return dict(zip(families[family], models))
+
+    fitted = {at: model for family in families for at, model in fit_family(family).items()}
+    return [fitted[at] for at in range(len(candidates))]
+
+
+def _measure(
+    candidates: Sequence[Candidate], models: Sequence[Model], held_out: DataFrame
+) -> list[dict[str, Any]]:
+    """Each model's metrics, from one aggregate for all classifiers and one for all regressions."""
+    metrics = {}
+    for is_classifier, summarize in ((True, classification_summary), (False, regression_summary)):
+        scored, outcomes = held_out, {}
+        for at, (candidate, model) in enumerate(zip(candidates, models)):
+            if candidate.learner.is_classifier == is_classifier:
+                label, outcomes[at] = column(candidate.label).alias(LABEL), f"_outcome_{at}"
+                outcome = F.struct(F.lit(at).alias("model"), label, PREDICTION)
+                scored = model.score(scored).withColumn(outcomes[at], outcome)
+                scored = scored.drop(PROBABILITY, PREDICTION)
+        if outcomes:
+            stacked = scored.select(F.inline(F.array(*outcomes.values())))
+            found = {row.model: row for row in summarize(stacked, ["model"]).collect()}
+            found = found or dict.fromkeys(outcomes, summarize(stacked.limit(0)).first())
+            metrics |= {at: row.asDict() for at, row in found.items()}
+    return [metrics[at] for at in range(len(candidates))]

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clanlens.functions.columns import weighted_sum
+from clanlens.functions.columns import column, weighted_sum
 from clanlens.operators.cleaning import require_columns
 from clanlens.operators.hashing import HASH_SLOTS, HASHED_FEATURES, hash_features, slot_of
 from clanlens.operators.indexing import CategoryIndex
@@ -45,9 +46,9 @@ class FeatureEncoder:
         spec.check_features(predictors)
         return cls(predictors, CategoryIndex.fit(train, predictors, threshold), hash_slots)
 
-    def refit(self, train: DataFrame) -> "FeatureEncoder":
-        """Learn the dictionaries again from other rows. The routing, and so the layout, stays."""
-        index = CategoryIndex.fit(train, self.indexed) if self.indexed else self.index
+    def refit(self, counts: DataFrame) -> "FeatureEncoder":
+        """Learn the dictionaries again from the histogram of other rows. The layout stays."""
+        index = CategoryIndex.from_histogram(counts, self.indexed) if self.indexed else self.index
         return FeatureEncoder(self.predictors, index, self.hash_slots)
 
     @property
@@ -60,10 +61,17 @@ class FeatureEncoder:
         """The predictors with too many values for one."""
         return [name for name in self.predictors if name not in self.index.sizes]
 
-    def to_vector(self, clean: DataFrame) -> DataFrame:
-        """Add the whole vector as ``features``. An unseen value gets its dictionary's size."""
+    def to_vector(self, clean: DataFrame, unseen_column: str | None = None) -> DataFrame:
+        """Add the whole vector as ``features``. An unseen value gets its dictionary's size.
+
+        With ``unseen_column``, the number of such values in each row is added under that name.
+        """
         require_columns(clean, self.predictors)
         encoded = hash_features(self.index.transform(clean), self.hashed, self.hash_slots)
+        if unseen_column:
+            limits = zip(self.index.output_columns, self.index.sizes.values())
+            unseen = [(column(name) == size).cast("int") for name, size in limits]
+            encoded = encoded.withColumn(unseen_column, sum(unseen, F.lit(0)))
         added = [*self.index.output_columns, HASHED_FEATURES]
         return assemble_features(encoded, [*self.predictors, *added], "error").drop(*added)
 

@@ -42,18 +42,18 @@ class CategoryIndex:
         cls, df: DataFrame, columns: Sequence[str], max_values: float = math.inf
     ) -> "CategoryIndex":
         """Learn all dictionaries in one pass. A column with over ``max_values`` gets none."""
-        return cls.from_histogram(histogram(df, columns), columns, max_values)
+        return cls.from_histogram(materialize(histogram(df, columns)), columns, max_values)
 
     @classmethod
     def from_histogram(
         cls, counts: DataFrame, columns: Sequence[str], max_values: float = math.inf
     ) -> "CategoryIndex":
-        """Like `fit`, from value counts that already exist."""
-        counts = materialize(counts)
+        """Like `fit`, from value counts that are cheap to read twice. They are ranked only once."""
         sizes, longest = _measure(counts, columns)
         sizes = {name: size for name, size in sizes.items() if size <= max_values}
         wanted = counts.where(F.col(COLUMN_NAME).isin(list(sizes)))
-        return cls(rank_values(wanted, max(sizes.values(), default=0)), sizes, longest)
+        labels = materialize(rank_values(wanted, max(sizes.values(), default=0)))
+        return cls(labels, sizes, longest)
 
     @classmethod
     def from_labels(cls, labels: DataFrame, columns: Sequence[str]) -> "CategoryIndex":

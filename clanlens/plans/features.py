@@ -6,11 +6,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clanlens.functions.columns import count_nulls
 from clanlens.operators import vectors
 from clanlens.operators.cleaning import cast_int, typed_histogram, typed_table
 from clanlens.operators.encoding import FeatureEncoder
 from clanlens.operators.hashing import HASHED_FEATURES, hash_collisions, hash_features
 from clanlens.operators.imputation import (
+    Fills,
     fill_missing,
     fills_and_clean_histogram,
     fills_from_table,
@@ -22,9 +24,9 @@ from clanlens.operators.profiling import HIGH_CARDINALITY
 from clanlens.operators.scaling import learn_fills_and_scaling
 from clanlens.operators.splitting import SPLIT, train_rows, with_split
 from clanlens.operators.vectors import FEATURES, unpack_vector
-from clanlens.plans.inputs import raw_clans, split_clans
+from clanlens.plans.inputs import distinct_updates, raw_clans, split_clans
 from clanlens.reporting import report
-from clanlens.runtime import output_folder
+from clanlens.runtime import materialize, output_folder
 from clanlens.schema import (
     CLAN_SPEC,
     CLAN_TYPE,
@@ -38,8 +40,9 @@ from clanlens.schema import (
     TRAIT_SPEC,
     TRAITS,
 )
-from clanlens.sources.store import TableStore
+from clanlens.sources.store import Parts, TableStore
 from clanlens.sources.tables import read_table
+from clanlens.spec import TableSpec
 
 # The columns with tens of thousands of values, and those that are natural categories.
 SCORES = ("clan_points", "clan_builder_base_points", "clan_versus_points")
@@ -72,7 +75,7 @@ def index_categories_skip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_categories_keep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates' traits as the export's indexes, with one more index for null and unseen."""
-    counts = typed_histogram(raw_clans(spark, data_dir), TRAIT_SPEC)
+    counts = materialize(typed_histogram(raw_clans(spark, data_dir), TRAIT_SPEC))
     index = CategoryIndex.from_histogram(counts, TRAITS)
     updates = read_table(spark, data_dir, "clan_updates").select("update_id", *TRAITS)
     return index.transform(updates, unseen="keep").select("update_id", *index.output_columns)
@@ -126,34 +129,64 @@ def model_features(
     CLAN_SPEC.check_features(predictors)
     spec = CLAN_SPEC.only(CLAN_TYPE, *predictors, MEMBER_TROPHIES)
     store = TableStore(spark, output_folder(spark, out_dir, "model_features"))
-    train = train_rows(with_split(raw_clans(spark, data_dir), TAG))
-    fills, counts = fills_and_clean_histogram(train, spec)
-    require_fills(fills, predictors)
-    index = CategoryIndex.from_histogram(counts, predictors, max_values=threshold)
-    encoder = FeatureEncoder(tuple(predictors), index)
-    report("Encoding of the predictors", encoder.routing(spark))
+    fills, encoder = learn_encoding(raw_clans(spark, data_dir), spec, predictors, threshold)
 
     clean = fill_missing(split_clans(spark, data_dir, spec), fills)
     columns = [TAG, SPLIT, CLAN_TYPE, MEMBER_TROPHIES, FEATURES]
-    store.replace(
-        {
-            "features": encoder.to_vector(clean).select(columns).write.partitionBy(SPLIT),
-            "fills": fills_to_table(spark, fills),
-            **encoder.to_tables(spark),
-        }
-    )
+    tables = encoder.to_vector(clean).select(columns).write.partitionBy(SPLIT)
+    store.replace({"features": tables, **_encoding_tables(spark, fills, encoder)})
     return unpack_vector(store.read("features").select(columns))
 
 
+def encode_updates_saved_features(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None
+) -> DataFrame:
+    """Each update's feature vector, laid out like the tables that `model_features` stored.
+
+    ``features_dir`` is that job's folder, and nothing else is read but the updates. If it holds no
+    fills and encoder yet, they are first learned from the export and saved there.
+    """
+    updates = distinct_updates(spark, data_dir)
+    store = TableStore(spark, output_folder(spark, features_dir, "model_features"))
+    if not store.exists():
+        fills, encoder = learn_encoding(raw_clans(spark, data_dir), PREDICTOR_SPEC)
+        store.replace(_encoding_tables(spark, fills, encoder))
+    encoded = encode_with_saved_features(updates, store.root)
+    return unpack_vector(encoded.select("update_id", TAG, "n_filled", "n_unseen", FEATURES))
+
+
+def learn_encoding(
+    raw: DataFrame,
+    spec: TableSpec,
+    predictors: Sequence[str] = PREDICTORS,
+    threshold: int = HIGH_CARDINALITY,
+) -> tuple[Fills, FeatureEncoder]:
+    """The fills of the spec's columns and the encoder, from one pass over the train rows."""
+    fills, counts = fills_and_clean_histogram(train_rows(with_split(raw, TAG)), spec)
+    require_fills(fills, predictors)
+    index = CategoryIndex.from_histogram(counts, predictors, max_values=threshold)
+    encoder = FeatureEncoder(tuple(predictors), index)
+    report("Encoding of the predictors", encoder.routing(raw.sparkSession))
+    return fills, encoder
+
+
 def encode_with_saved_features(raw: DataFrame, features_dir: str) -> DataFrame:
-    """Add to later rows the vector that `model_features` defined when it wrote this folder."""
+    """Add to later rows the vector that `model_features` defined when it wrote this folder.
+
+    ``n_filled`` and ``n_unseen`` count each row's gaps and its values that no dictionary has.
+    """
     store = TableStore(raw.sparkSession, features_dir)
     encoder = FeatureEncoder.load(store)
     fills = fills_from_table(store.read("fills"))
     spec = CLAN_SPEC.only(*encoder.predictors)
     others = [name for name in raw.columns if name not in (spec.key, *spec.columns)]
-    typed = typed_table(raw, spec, keep=others)
-    return encoder.to_vector(fill_missing(typed, {name: fills[name] for name in spec.columns}))
+    typed = typed_table(raw, spec, keep=others).withColumn("n_filled", count_nulls(spec.columns))
+    clean = fill_missing(typed, {name: fills[name] for name in spec.columns})
+    return encoder.to_vector(clean, unseen_column="n_unseen")
+
+
+def _encoding_tables(spark: SparkSession, fills: Fills, encoder: FeatureEncoder) -> Parts:
+    return {"fills": fills_to_table(spark, fills), **encoder.to_tables(spark)}
 
 
 def _hashed_slots(hashed: DataFrame) -> DataFrame:

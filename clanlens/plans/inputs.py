@@ -1,11 +1,11 @@
-"""The views of the clan export that most jobs start from."""
+"""The views of the clan export and its updates that most jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clanlens.operators.cleaning import typed_table
+from clanlens.operators.cleaning import require_columns, typed_table
 from clanlens.operators.splitting import with_split
-from clanlens.schema import CLAN_SPEC, TAG
-from clanlens.sources.tables import read_table
+from clanlens.schema import CLAN_SPEC, PREDICTORS, TAG
+from clanlens.sources.tables import read_table, table_path
 from clanlens.spec import TableSpec
 
 
@@ -17,3 +17,11 @@ def raw_clans(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_clans(spark: SparkSession, data_dir: str, spec: TableSpec = CLAN_SPEC) -> DataFrame:
     """The spec's columns as integers with gaps, and each row's split and fold."""
     return with_split(typed_table(raw_clans(spark, data_dir), spec), TAG)
+
+
+def distinct_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id, tag and predictors of each update, once. Files that lack one raise ValueError."""
+    # A declared schema would turn a missing predictor into nulls, so the files' own is read.
+    updates = spark.read.parquet(table_path(data_dir, "clan_updates"))
+    require_columns(updates, ["update_id", TAG, *PREDICTORS])
+    return updates.select("update_id", TAG, *PREDICTORS).distinct()

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clanlens.functions.casts import finite
+from clanlens.models.components import PrincipalComponents
 from clanlens.models.regression_analysis import fit_by_group, standardized_effects
-from clanlens.models.segments import assign_segments
+from clanlens.models.segments import TOLERANCE, assign_segments
 from clanlens.operators.cleaning import (
     cast_int,
     drop_null_rows,
@@ -17,21 +18,26 @@ from clanlens.operators.cleaning import (
 )
 from clanlens.operators.comparisons import flag_associations, population_drift, welch_tests
 from clanlens.operators.imputation import fill_missing, learn_fills, require_fills
+from clanlens.operators.matching import matched_gaps
 from clanlens.operators.moments import collect_moments
 from clanlens.operators.profiling import group_means, histogram
 from clanlens.operators.ranking import latest_rows, top_rows
+from clanlens.operators.reshaping import COLUMN_NAME
 from clanlens.operators.scaling import Scaling
-from clanlens.operators.splitting import train_rows
+from clanlens.operators.splitting import SPLIT, train_rows
 from clanlens.operators.subtotals import subtotals
 from clanlens.operators.top_group import contrast_top_group
 from clanlens.plans.inputs import raw_clans, split_clans
-from clanlens.runtime import cached, materialize
+from clanlens.runtime import cached, materialize, output_folder
 from clanlens.schema import (
     CATEGORIES,
     CLAN_SPEC,
     CLAN_TYPE,
     CLAN_TYPES,
+    CLOSED,
+    FAMILY_FRIENDLY,
     FETCH_ORDER,
+    INVITE_ONLY,
     LOCATION,
     MEASURE_SPEC,
     MEASURES,
@@ -39,12 +45,14 @@ from clanlens.schema import (
     MEMBER_TROPHIES,
     OPEN,
     PERFORMANCE_MEANS,
+    PREDICTOR_SPEC,
     PREDICTORS,
     TAG,
     TARGETS,
     TRAIT_SPEC,
     TRAITS,
 )
+from clanlens.sources.store import TableStore
 from clanlens.sources.tables import read_table, small_table
 
 # The regression that is fitted per location: its features and what their slopes are called.
@@ -70,6 +78,25 @@ def type_effect_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return welch_tests(values, MEASURES, "is_open", names=("open", "other"))
 
 
+def matched_type_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the gap between restricted and open clans remains among clans that are alike.
+
+    Alike means the same level, size, family setting and location. Level and size must be known.
+    """
+    required = ["clan_level", "num_members"]
+    spec = CLAN_SPEC.only(FAMILY_FRIENDLY, *required, *TARGETS)
+    clans = typed_table(raw_clans(spark, data_dir), spec, keep=[CLAN_TYPE, LOCATION])
+    gaps = matched_gaps(
+        drop_null_rows(clans, required),
+        group=CLAN_TYPE,
+        baseline=OPEN,
+        others=[INVITE_ONLY, CLOSED],
+        outcomes=TARGETS,
+        alike_in=[*required, FAMILY_FRIENDLY, LOCATION],
+    )
+    return gaps.withColumnRenamed(COLUMN_NAME, "target")
+
+
 def category_type_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each category goes with being open, including those that models leave out."""
     clans = raw_clans(spark, data_dir).withColumn("is_open", F.col(CLAN_TYPE) == OPEN)
@@ -129,7 +156,9 @@ def trait_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each predictor's effect on both targets with the others fixed, and how certain it is."""
     spec = CLAN_SPEC.only(*PREDICTORS, *TARGETS)
     moments = collect_moments(typed_table(raw_clans(spark, data_dir), spec), spec.columns)
-    clean = moments.scatter(moments.fills(spec))
+    fills = moments.fills(spec)
+    require_fills(fills, spec.columns)
+    clean = moments.scatter(fills)
     rows = [
         (target, predictor, *effect)
         for target in TARGETS
@@ -139,6 +168,38 @@ def trait_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def principal_components(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, share: float = 0.95
+) -> DataFrame:
+    """The independent directions in which the standardised predictors of the train rows vary.
+
+    The fewest that hold ``share`` of the variance are kept, and every clan's position along them
+    is stored as the table 'coordinates', for use as compact features.
+    """
+    clans = split_clans(spark, data_dir, PREDICTOR_SPEC)
+    moments = collect_moments(train_rows(clans), PREDICTORS)
+    fills = moments.fills(PREDICTOR_SPEC)
+    train = moments.scatter(fills)
+    components = PrincipalComponents.fit(train)
+    kept = components.needed_for(share)
+
+    spreads = {name: (train.mean(name), train.deviation(name, sample=True)) for name in PREDICTORS}
+    scaling = Scaling(spreads)
+    position = F.array(*components.coordinates(scaling.output_columns, kept)).cast("array<double>")
+    points = scaling.transform(fill_missing(clans, fills))
+    store = TableStore(spark, output_folder(spark, out_dir, "principal_components"))
+    store.replace({"coordinates": points.select(TAG, SPLIT, position.alias("coordinates"))})
+
+    figures = zip(components.variances, components.cumulative_shares(), components.loadings)
+    rows = [
+        (number, float(variance), cumulative, number <= kept, loadings.tolist())
+        for number, (variance, cumulative, loadings) in enumerate(figures, start=1)
+    ]
+    schema = """component int, variance double, cumulative_share double, is_kept boolean,
+        loadings array<double>"""
+    return small_table(spark, rows, schema)
+
+
 def linear_by_location(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
     """One trophy regression per location, to see whether the same traits matter everywhere."""
     features = list(LOCATION_SLOPES)
@@ -158,8 +219,13 @@ def top_clans_per_location(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return top.select(LOCATION, "place", TAG, MEMBER_TROPHIES)
 
 
-def clan_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Each clan's segment by k-means on its standardised measures, numbered weakest first."""
+def clan_segments(
+    spark: SparkSession, data_dir: str, segments: int = 5, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Each clan's segment by k-means on its standardised measures, numbered weakest first.
+
+    The search ends once no centre moves by more than ``tolerance`` deviations.
+    """
     with cached(typed_table(raw_clans(spark, data_dir), MEASURE_SPEC)) as typed:
         if typed.isEmpty():
             return typed.selectExpr(TAG, MEMBER_TROPHIES, "0 AS segment", "0D AS distance")
@@ -167,8 +233,8 @@ def clan_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> Data
         require_fills(fills, MEASURES)
         clean = fill_missing(typed, fills)
         scaling = Scaling.fit(clean, MEASURES)
-        points = scaling.transform(clean)
-        assigned = assign_segments(points, scaling.output_columns, MEMBER_TROPHIES, segments)
+        points, axes = scaling.transform(clean), scaling.output_columns
+        assigned = assign_segments(points, axes, MEMBER_TROPHIES, segments, tolerance)
         return materialize(assigned.select(TAG, MEMBER_TROPHIES, "segment", "distance"))
 
 

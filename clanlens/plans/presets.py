@@ -1,23 +1,22 @@
 """The standard models for clan type and for member trophies."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
+from clanlens.models.boosting import Boosting
 from clanlens.models.forest import Forest
 from clanlens.models.linear import Linear
 from clanlens.models.logistic import Logistic
 from clanlens.models.validation import Candidate
 from clanlens.schema import CLAN_TYPE, MEMBER_TROPHIES
 
-# Trees take every feature as a number, so no feature needs a bin per value. On clan data 64
-# quantile bins predict about as well as the limit of 10,000, in a fraction of the time.
-FOREST_BINS = 64
-
 LOGISTIC = Logistic(max_iter=20)
 LOGISTIC_L2 = Logistic(reg=0.1, max_iter=10)
-FOREST = Forest(trees=100, depth=10, bins=FOREST_BINS)
+FOREST = Forest(trees=100, depth=10)
 FOREST_LARGE = replace(FOREST, trees=150)
 LINEAR = Linear()
 LINEAR_ELASTIC = Linear(reg=0.1, l1_ratio=0.2)
+BOOSTING = Boosting()
 
 HOLDOUT_CANDIDATES = (
     Candidate("logistic", LOGISTIC, CLAN_TYPE),
@@ -34,3 +33,13 @@ CV_LINEAR = Candidate(
     "linear", Linear(reg=0.1, l1_ratio=0.5, max_iter=100), MEMBER_TROPHIES, standardize=True
 )
 CV_CANDIDATES = (CV_LOGISTIC, CV_FOREST, CV_LINEAR)
+
+
+def with_bins(candidates: Sequence[Candidate], bins: int) -> list[Candidate]:
+    """The same candidates, with this bin limit for the forests among them."""
+    return [
+        replace(candidate, learner=replace(candidate.learner, bins=bins))
+        if isinstance(candidate.learner, Forest)
+        else candidate
+        for candidate in candidates
+    ]

@@ -1,7 +1,8 @@
 """The four end-to-end jobs, each from the raw CSV export to one result table.
 
 ``source`` is the path of headed CSV files, or a data folder that holds their records. Each job
-logs what it finds on the way: the schema, a first row, nulls that cleaning leaves, and more.
+logs what it finds on the way: inferred types, a first row, nulls that cleaning leaves, and more.
+Pass ``multi_line=False`` for files with one record per line, which Spark can then split.
 """
 
 import logging
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clanlens.functions.columns import ddl
-from clanlens.models.validation import Candidate, Evaluation, RowEvaluator, cross_validate
+from clanlens.models.forest import BINS
+from clanlens.models.validation import CONCURRENT_FOLDS, Evaluation, RowEvaluator, cross_validate
 from clanlens.operators.cleaning import drop_null_rows, typed_table
-from clanlens.operators.encoding import FeatureEncoder
 from clanlens.operators.imputation import Fills, fill_missing, learn_fills, require_fills
 from clanlens.operators.indexing import CategoryIndex
 from clanlens.operators.metrics import CELLS, CLASS_METRICS
@@ -32,22 +33,29 @@ from clanlens.plans import presets
 from clanlens.reporting import log, report
 from clanlens.runtime import cached, materialize
 from clanlens.schema import CLAN_SPEC, CLAN_TYPE, LOCATION, PERFORMANCE_MEANS, PREDICTORS, TAG
-from clanlens.sources.csv import schema_report
+from clanlens.sources.csv import infer_schema, schema_report
 from clanlens.sources.export import Export, open_export
+from clanlens.sources.store import TableStore
 from clanlens.sources.tables import small_table
 
 _METRIC_TYPES = dict.fromkeys(CELLS, "bigint") | dict.fromkeys([*CLASS_METRICS, "rmse"], "double")
 
 
 def holdout_model_report(
-    spark: SparkSession, source: str, candidates: Sequence[Candidate] = presets.HOLDOUT_CANDIDATES
+    spark: SparkSession,
+    source: str,
+    model_dir: str | None = None,
+    bins: int = BINS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Train six models on 80% of the CSV export and measure them on the rest.
 
     One row per model: the sizes of both sides, then its confusion cells and metrics, or its RMSE.
+    With ``model_dir``, each whole pipeline is saved in a folder of its name there.
     """
-    with _model_evaluator(spark, source) as evaluator:
-        fits = evaluator.evaluate(candidates)
+    with export_evaluator(spark, source, multi_line) as evaluator:
+        fits = evaluator.evaluate(presets.with_bins(presets.HOLDOUT_CANDIDATES, bins))
+    save_models(spark, fits, model_dir)
     _report_confusion(spark, fits)
     rows = [(fit.candidate.name, fit.n_fit, fit.n_scored, *_metrics(fit)) for fit in fits]
     schema = f"model string, n_train bigint, n_test bigint, {ddl(_METRIC_TYPES)}"
@@ -55,15 +63,22 @@ def holdout_model_report(
 
 
 def cross_validated_model_report(
-    spark: SparkSession, source: str, candidates: Sequence[Candidate] = presets.CV_CANDIDATES
+    spark: SparkSession,
+    source: str,
+    model_dir: str | None = None,
+    bins: int = BINS,
+    multi_line: bool = True,
+    concurrent_folds: int = CONCURRENT_FOLDS,
 ) -> DataFrame:
     """Cross-validate three models on the CSV export, refit them and measure them.
 
     The rows are those of `holdout_model_report`, plus the mean over five folds as ``cv_score``.
+    With ``model_dir``, each refitted pipeline is saved in a folder of its name there.
     """
-    with _model_evaluator(spark, source) as evaluator:
-        results = cross_validate(evaluator, candidates)
+    with export_evaluator(spark, source, multi_line, concurrent_folds) as evaluator:
+        results = cross_validate(evaluator, presets.with_bins(presets.CV_CANDIDATES, bins))
     fits = [result.refit for result in results]
+    save_models(spark, fits, model_dir)
     _report_confusion(spark, fits)
     rows = [
         (fit.candidate.name, fit.n_fit, fit.n_scored, result.mean_score, *_metrics(fit))
@@ -73,13 +88,17 @@ def cross_validated_model_report(
     return small_table(spark, rows, schema)
 
 
-def location_missing_report(spark: SparkSession, source: str) -> DataFrame:
+def location_missing_report(spark: SparkSession, source: str, multi_line: bool = True) -> DataFrame:
     """The number and percentage of the CSV export's clans with and without a location."""
-    return missing_share(_open_and_describe(spark, source).rows(), LOCATION)
+    return missing_share(_open_and_describe(spark, source, multi_line).rows(), LOCATION)
 
 
 def feature_slot_diagnostic(
-    spark: SparkSession, source: str, slot: int = 31, threshold: int = HIGH_CARDINALITY
+    spark: SparkSession,
+    source: str,
+    slot: int = 31,
+    threshold: int = HIGH_CARDINALITY,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The number of values in each feature slot, to find those too large for a tree.
 
@@ -87,7 +106,7 @@ def feature_slot_diagnostic(
     index with more categories than ``threshold`` bins could tell apart. The chosen ``slot`` is
     also added to each row as an integer, and its commonest values are logged.
     """
-    raw = _open_and_describe(spark, source).even_rows()
+    raw = _open_and_describe(spark, source, multi_line).even_rows()
     with cached(typed_table(raw, CLAN_SPEC, keep=[LOCATION]).drop(TAG)) as typed:
         report("Missing locations", missing_share(typed, LOCATION))
         clean = _complete_rows(typed, learn_fills(typed, CLAN_SPEC)).select(*PREDICTORS)
@@ -108,10 +127,36 @@ def feature_slot_diagnostic(
     )
 
 
-def _open_and_describe(spark: SparkSession, source: str) -> Export:
-    export = open_export(spark, source)
+@contextmanager
+def export_evaluator(
+    spark: SparkSession,
+    source: str,
+    multi_line: bool = True,
+    concurrent_folds: int = CONCURRENT_FOLDS,
+) -> Iterator[RowEvaluator]:
+    """Describe, type and split the export, and choose the encoding on its train rows."""
+    typed = typed_table(_open_and_describe(spark, source, multi_line).even_rows(), CLAN_SPEC)
+    with cached(with_split(typed, TAG).drop(TAG)) as rows:
+        evaluator = RowEvaluator(rows, CLAN_SPEC, encode=True, concurrent_folds=concurrent_folds)
+        fills = evaluator.statistics.fills(None)
+        train = train_rows(_complete_rows(rows, fills))
+        # A column without a fill is null on every train row, so none of those would be left.
+        require_fills(fills, CLAN_SPEC.columns)
+        log.info("High-cardinality predictors: %s", ", ".join(evaluator.encoder.hashed) or "none")
+        report("Performance by clan type", group_means(train, [CLAN_TYPE], PERFORMANCE_MEANS))
+        yield evaluator
+
+
+def save_models(spark: SparkSession, fits: Sequence[Evaluation], model_dir: str | None) -> None:
+    """Save each fit's pipeline under its candidate's name, if a folder is given for them."""
+    for fit in fits if model_dir else ():
+        fit.trained.save(TableStore(spark, f"{model_dir}/{fit.candidate.name}"))
+
+
+def _open_and_describe(spark: SparkSession, source: str, multi_line: bool) -> Export:
+    export = open_export(spark, source, multi_line)
     rows = export.rows()
-    report("Schema of the export", schema_report(spark, rows.schema))
+    report("Schema inferred from the export", schema_report(spark, infer_schema(rows)))
     report("First row of the export", preview(rows))
     return export
 
@@ -123,21 +168,6 @@ def _complete_rows(typed: DataFrame, fills: Fills) -> DataFrame:
     return drop_null_rows(clean, list(fills))
 
 
-@contextmanager
-def _model_evaluator(spark: SparkSession, source: str) -> Iterator[RowEvaluator]:
-    """Parse and split the export once, and choose the encoding on its train rows."""
-    typed = typed_table(_open_and_describe(spark, source).even_rows(), CLAN_SPEC)
-    with cached(with_split(typed, TAG).drop(TAG)) as rows:
-        fills = learn_fills(train_rows(rows), CLAN_SPEC)
-        train = train_rows(_complete_rows(rows, fills))
-        # A column without a fill is null on every train row, so none of those would be left.
-        require_fills(fills, CLAN_SPEC.columns)
-        encoder = FeatureEncoder.fit(train, CLAN_SPEC)
-        log.info("High-cardinality predictors: %s", ", ".join(encoder.hashed) or "none")
-        report("Performance by clan type", group_means(train, [CLAN_TYPE], PERFORMANCE_MEANS))
-        yield RowEvaluator(rows, CLAN_SPEC, encoder)
-
-
 def _metrics(fit: Evaluation) -> list[float | None]:
     return [fit.metrics.get(name) for name in _METRIC_TYPES]
 

@@ -1,21 +1,31 @@
-"""Jobs that train one model on the train rows and measure or score with it."""
+"""Jobs that train one model on the train rows and measure or score with it.
+
+Given a ``model_dir``, a job saves its whole pipeline there for `TrainedModel.load`.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clanlens.models.forest import Forest
+from clanlens.models.boosting import Boosting
+from clanlens.models.forest import BINS, Forest
+from clanlens.models.learner import Learner
 from clanlens.models.linear import Linear, LinearModel
 from clanlens.models.logistic import Logistic, Multinomial
 from clanlens.models.trained import TrainedModel
-from clanlens.models.validation import Candidate, Learner, MomentEvaluator, RowEvaluator
+from clanlens.models.validation import Candidate, MomentEvaluator, RowEvaluator
 from clanlens.operators.cleaning import require_columns, typed_table
 from clanlens.operators.imputation import fill_missing, learn_fills, require_fills
 from clanlens.operators.metrics import LABEL, PREDICTION, PROBABILITY
-from clanlens.operators.splitting import holdout_rows, train_rows, with_split
+from clanlens.operators.splitting import SPLIT, holdout_rows, train_rows, with_split
 from clanlens.plans import presets
+from clanlens.plans.features import learn_encoding
 from clanlens.plans.inputs import raw_clans, split_clans
+from clanlens.reporting import report
 from clanlens.runtime import cached, output_folder
 from clanlens.schema import (
+    CLAN_SPEC,
     CLAN_TYPE,
     CLAN_TYPES,
     MEMBER_TROPHIES,
@@ -27,18 +37,24 @@ from clanlens.schema import (
 )
 from clanlens.sources.store import TableStore
 from clanlens.sources.tables import small_table, table_path
+from clanlens.spec import TableSpec
 
 
-def train_type_model(spark: SparkSession, data_dir: str, learner: Learner) -> TrainedModel:
-    """Learn from the train rows whether a clan is open."""
-    spec = TYPE_MODEL_SPEC
-    with cached(train_rows(split_clans(spark, data_dir, spec)).select(*spec.columns)) as train:
+def train_model(typed: DataFrame, spec: TableSpec, learner: Learner, label: str) -> TrainedModel:
+    """Learn the fills and a model of the bare predictors from all of these typed rows."""
+    with cached(typed.select(*spec.columns)) as train:
         fills = learn_fills(train, spec)
         require_fills(fills, spec.columns)
-        model = learner.fit(fill_missing(train, fills), PREDICTORS, CLAN_TYPE)
+        model = learner.fit(fill_missing(train, fills), spec.predictors, label)
     return TrainedModel(spec, fills, model)
 
 
+def train_type_model(spark: SparkSession, data_dir: str, learner: Learner) -> TrainedModel:
+    """Learn from the train rows whether a clan is open."""
+    train = train_rows(split_clans(spark, data_dir, TYPE_MODEL_SPEC))
+    return train_model(train, TYPE_MODEL_SPEC, learner, CLAN_TYPE)
+
+
 def train_trophy_model(spark: SparkSession, data_dir: str, learner: Linear) -> TrainedModel:
     """Learn from the train rows a clan's mean member trophies."""
     fills, train, _ = trophy_evaluator(spark, data_dir).sides()
@@ -50,44 +66,86 @@ def trophy_evaluator(spark: SparkSession, data_dir: str) -> MomentEvaluator:
     return MomentEvaluator(split_clans(spark, data_dir, TROPHY_MODEL_SPEC), TROPHY_MODEL_SPEC)
 
 
+def save_model(spark: SparkSession, trained: TrainedModel, model_dir: str | None) -> None:
+    """Save a pipeline, if a folder is given for it."""
+    if model_dir:
+        trained.save(TableStore(spark, model_dir))
+
+
 def fit_logistic(
-    spark: SparkSession, data_dir: str, learner: Logistic = presets.LOGISTIC
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    learner: Logistic = presets.LOGISTIC,
 ) -> DataFrame:
     """The log-odds that a clan is open, term by term, with train loss and test accuracy."""
     with cached(split_clans(spark, data_dir, TYPE_MODEL_SPEC).drop(TAG)) as rows:
         candidate = Candidate("logistic", learner, CLAN_TYPE)
         [fit] = RowEvaluator(rows, TYPE_MODEL_SPEC).evaluate([candidate])
-    figures = {"objective": fit.model.objective, "test_accuracy": fit.metrics["accuracy"]}
-    return _term_table(spark, fit.model.log_odds, **figures)
+    save_model(spark, fit.trained, model_dir)
+    model = fit.trained.model
+    figures = {"objective": model.objective, "test_accuracy": fit.metrics["accuracy"]}
+    return _term_table(spark, model.log_odds, **figures)
 
 
-def fit_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_logistic_l2(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The same as `fit_logistic` with an L2 penalty, which steadies correlated predictors."""
-    return fit_logistic(spark, data_dir, presets.LOGISTIC_L2)
+    return fit_logistic(spark, data_dir, model_dir, presets.LOGISTIC_L2)
 
 
 def fit_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Forest = presets.FOREST
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    trees: int = presets.FOREST.trees,
+    depth: int = presets.FOREST.depth,
+    bins: int = BINS,
 ) -> DataFrame:
-    """A random forest's verdict on each test row. With ``out_dir`` the forest is saved there."""
-    trained = train_type_model(spark, data_dir, learner)
-    if out_dir:
-        trained.save(TableStore(spark, out_dir))
-    test = fill_missing(holdout_rows(split_clans(spark, data_dir, TYPE_MODEL_SPEC)), trained.fills)
+    """A random forest's verdict on whether each test row is an open clan."""
+    trained = train_type_model(spark, data_dir, Forest(trees, depth, bins))
+    save_model(spark, trained, model_dir)
     label = F.col(CLAN_TYPE).alias(LABEL)
-    return trained.model.score(test).select(TAG, label, PROBABILITY, PREDICTION)
+    return _score_test_rows(spark, data_dir, trained).select(TAG, label, PROBABILITY, PREDICTION)
 
 
-def fit_forest_large(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_forest_large(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, bins: int = BINS
+) -> DataFrame:
     """The same as `fit_forest` with half as many trees again."""
-    return fit_forest(spark, data_dir, out_dir, presets.FOREST_LARGE)
+    return fit_forest(spark, data_dir, model_dir, presets.FOREST_LARGE.trees, bins=bins)
+
+
+def fit_forest_categorical(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, bins: int = BINS
+) -> DataFrame:
+    """The verdict on train and test rows of a forest that takes indexes as unordered categories.
+
+    Such a forest can single out rare values, and the gap between the two sides shows how far it
+    overfits. It is refused before training if ``bins`` does not cover every dictionary.
+    """
+    spec = TYPE_MODEL_SPEC
+    fills, encoder = learn_encoding(raw_clans(spark, data_dir), spec)
+    require_fills(fills, spec.columns)
+    categories = dict(zip(encoder.index.output_columns, encoder.index.sizes.values()))
+    forest = replace(presets.FOREST, bins=bins, categories=categories)
+
+    clean = fill_missing(split_clans(spark, data_dir, spec), fills)
+    model = forest.fit(encoder.to_columns(train_rows(clean)), encoder.column_names(), CLAN_TYPE)
+    trained = TrainedModel(spec, fills, model, encoder)
+    save_model(spark, trained, model_dir)
+    label = F.col(CLAN_TYPE).alias(LABEL)
+    return trained.score_typed(clean).select(TAG, SPLIT, label, PROBABILITY, PREDICTION)
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, learner: Forest = presets.FOREST
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = presets.FOREST.trees,
+    depth: int = presets.FOREST.depth,
+    bins: int = BINS,
 ) -> DataFrame:
     """The predictors, ranked by their share of the impurity that the forest removes."""
-    importances = train_type_model(spark, data_dir, learner).model.importances()
+    importances = train_type_model(spark, data_dir, Forest(trees, depth, bins)).model.importances()
     ranked = sorted(importances.items(), key=lambda item: -item[1])
     rows = [(place, *item) for place, item in enumerate(ranked, start=1)]
     return small_table(spark, rows, "place int, predictor string, importance double")
@@ -109,10 +167,11 @@ def fit_type_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(TAG, LABEL, *chances, PREDICTION)
 
 
-def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_linear(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The least-squares model of mean member trophies, with its train and test error."""
-    _, train, test = trophy_evaluator(spark, data_dir).sides()
+    fills, train, test = trophy_evaluator(spark, data_dir).sides()
     model = presets.LINEAR.solve(train, PREDICTORS, MEMBER_TROPHIES)
+    save_model(spark, TrainedModel(TROPHY_MODEL_SPEC, fills, model), model_dir)
     return _term_table(
         spark,
         model,
@@ -122,11 +181,15 @@ def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_linear_elastic(
-    spark: SparkSession, data_dir: str, learner: Linear = presets.LINEAR_ELASTIC
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    learner: Linear = presets.LINEAR_ELASTIC,
 ) -> DataFrame:
     """The elastic-net model of mean member trophies, with its objective and test error."""
-    _, train, test = trophy_evaluator(spark, data_dir).sides()
+    fills, train, test = trophy_evaluator(spark, data_dir).sides()
     model = learner.solve(train, PREDICTORS, MEMBER_TROPHIES)
+    save_model(spark, TrainedModel(TROPHY_MODEL_SPEC, fills, model), model_dir)
     return _term_table(
         spark,
         model,
@@ -135,6 +198,55 @@ def fit_linear_elastic(
     )
 
 
+def fit_trophy_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    learner: Boosting = presets.BOOSTING,
+) -> DataFrame:
+    """Each test row's mean member trophies as boosted trees predict them.
+
+    Their test error is logged beside that of least squares. The difference is what assuming
+    straight lines costs.
+    """
+    learners = {"boosting": learner, "linear": presets.LINEAR}
+    candidates = [Candidate(name, each, MEMBER_TROPHIES) for name, each in learners.items()]
+    with cached(split_clans(spark, data_dir, TROPHY_MODEL_SPEC).drop(TAG)) as rows:
+        boosted, linear = RowEvaluator(rows, TROPHY_MODEL_SPEC).evaluate(candidates)
+    errors = [(fit.candidate.name, fit.score) for fit in (boosted, linear)]
+    report("Test RMSE", small_table(spark, errors, "model string, rmse double"))
+    save_model(spark, boosted.trained, model_dir)
+    label = F.col(MEMBER_TROPHIES).alias(LABEL)
+    return _score_test_rows(spark, data_dir, boosted.trained).select(TAG, label, PREDICTION)
+
+
+def holdout_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store and return each test row as both logistic and both linear models score it.
+
+    These are the rows behind the test figures of those four jobs. A rerun replaces them.
+    """
+    spec = CLAN_SPEC.only(CLAN_TYPE, *PREDICTORS, MEMBER_TROPHIES)
+    clans = split_clans(spark, data_dir, spec)
+    logistic = {"logistic": presets.LOGISTIC, "logistic_l2": presets.LOGISTIC_L2}
+    linear = {"linear": presets.LINEAR, "linear_elastic": presets.LINEAR_ELASTIC}
+    with cached(train_rows(clans).select(*spec.columns)) as typed:
+        fills = learn_fills(typed, spec)
+        require_fills(fills, spec.columns)
+        train = fill_missing(typed, fills)
+        models = Logistic.fit_together([*logistic.values()], train, PREDICTORS, CLAN_TYPE)
+        models += Linear.fit_together([*linear.values()], train, PREDICTORS, MEMBER_TROPHIES)
+
+    scored = fill_missing(holdout_rows(clans), fills).select(TAG, *spec.columns)
+    for name, model in zip(logistic | linear, models):
+        renamed = {output: f"{name}_{output}" for output in (PROBABILITY, PREDICTION)}
+        scored = model.score(scored).withColumnsRenamed(renamed)
+    store = TableStore(spark, output_folder(spark, out_dir, "holdout_predictions"))
+    store.replace({"predictions": scored.drop(*PREDICTORS)})
+    return store.read("predictions")
+
+
 def score_updates_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -157,6 +269,11 @@ def score_updates_saved_model(
     return store.read("scores")
 
 
+def _score_test_rows(spark: SparkSession, data_dir: str, trained: TrainedModel) -> DataFrame:
+    test = holdout_rows(split_clans(spark, data_dir, trained.spec))
+    return trained.score_typed(fill_missing(test, trained.fills))
+
+
 def _term_table(spark: SparkSession, model: LinearModel, **figures: float | None) -> DataFrame:
     """One row per term of the model, with the same figures on each."""
     schema = ", ".join(["term string", *(f"{name} double" for name in ("coefficient", *figures))])

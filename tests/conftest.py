@@ -17,6 +17,8 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Keeps the current folder off the workers' path, as on executors without this package.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from UTC, to catch any date that depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -46,14 +48,20 @@ def many_partitions(settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+def sample_dir(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

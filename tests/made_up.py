@@ -1,7 +1,9 @@
 """Small input tables. Every row, and all the deliberately corrupted text, is made up for tests."""
 
+import hashlib
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import count, islice
 from math import inf, nan
 
 from clanlens.schema import (
@@ -53,6 +55,16 @@ def clan(number, **overrides):
     return row | overrides
 
 
+def tags_of(split, n):
+    """The first tags that fall on the 'train' or the 'test' side."""
+
+    def side(tag):
+        number = int(hashlib.md5(f"202310:{tag}".encode()).hexdigest()[:8], 16)
+        return "train" if number % 100 < 80 else "test"
+
+    return list(islice((tag for tag in map("#C{}".format, count()) if side(tag) == split), n))
+
+
 def dirty_clans(n, copies=None):
     """Clans with gaps, odd spellings, repeated tags, empty rows and, by default, a third copies."""
     rng = random.Random(n)

@@ -1,7 +1,9 @@
 import logging
 import random
-from dataclasses import replace
+import subprocess
+import sys
 from math import log
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from clanlens.models.forest import Forest
 from clanlens.models.logistic import Logistic, Multinomial
 from clanlens.models.trained import TrainedModel
-from clanlens.plans import presets, training, tuning
+from clanlens.plans import training, tuning
 from clanlens.plans.inputs import raw_clans
 from clanlens.schema import CLAN_TYPES, PREDICTORS, TAG
 from clanlens.sources.store import TableStore
@@ -18,7 +20,26 @@ from tests import brute_force, made_up
 from tests.brute_force import design
 from tests.support import add_rows, assert_rows, rows_of
 
-SMALL_FOREST = Forest(trees=15, depth=4)
+SMALL_FOREST = {"trees": 15, "depth": 4}
+
+
+@pytest.fixture(scope="module")
+def plain_dir(tmp_path_factory):
+    """Clans whose type can be told about four times in five. A constant guess has an F1 of 0.4."""
+    folder = tmp_path_factory.mktemp("plain")
+    add_rows(folder, "clans", map(made_up.clan, range(1500)))
+    return str(folder)
+
+
+def saved_settings(spark, folder):
+    """The trees of a saved forest, and the depth and bin limits that MLlib grew them with."""
+    model = TrainedModel.load(TableStore(spark, folder)).model
+    return model.trees, {(grove.getMaxDepth(), grove.getMaxBins()) for grove in model.groves}
+
+
+def roc_auc(rows):
+    ranks, n_open = rows.probability.rank()[rows.label == 1], rows.label.sum()
+    return (ranks.mean() - (n_open + 1) / 2) / (len(rows) - n_open)
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +88,22 @@ class TestLogistic:
             assert score == pytest.approx(exact, abs=0.01 + 1 / n_scored)
         assert "Mean fold weighted_f1 of logistic" in caplog.text
 
+    def test_grid_search_refits_and_saves_the_winner(self, spark, plain_dir, tmp_path):
+        def exact_f1(fold):
+            fitted, held_out = brute_force.clean_sides(typed, fold)
+            terms = brute_force.logistic(design(fitted), fitted.clan_type, reg=0.01, l1_ratio=0.1)
+            return brute_force.weighted_f1(held_out.clan_type, design(held_out) @ terms > 0)
+
+        typed, grid = brute_force.typed_clans(plain_dir), [(9.0, 1.0), (0.01, 0.1)]
+
+        best, flat = tuning.grid_search_logistic(spark, plain_dir, str(tmp_path), grid).collect()
+
+        mean = np.mean([exact_f1(fold) for fold in range(5)])
+        assert_rows([best], [(0.01, 0.1, mean, True, exact_f1(None))], tolerance=0.01)
+        assert flat.mean_weighted_f1 < 0.5 and flat[3:] == (False, None)
+        saved = TrainedModel.load(TableStore(spark, tmp_path)).model
+        assert saved.log_odds.coefficients["required_trophies"] < -0.1
+
 
 class TestMultinomial:
     def test_chances_match_the_exact_fit(self, spark, awkward_dir, clans):
@@ -99,8 +136,50 @@ class TestForest:
         assert sorted(scored.label) == sorted(test.clan_type)
         assert list(scored.prediction) == list(scored.probability > 0.5)
 
+    def test_the_large_forest_has_all_its_trees_and_bins(self, spark, plain_dir, tmp_path):
+        scored = training.fit_forest_large(spark, plain_dir, str(tmp_path)).toPandas()
+        assert saved_settings(spark, tmp_path) == (150, {(10, 10_000)})
+        assert 0.77 < np.mean(scored.label == scored.prediction) < 0.9
+
+    def test_the_standard_forest_scores_well_in_every_fold(self, spark, plain_dir, tmp_path):
+        scores = tuning.cv_forest(spark, plain_dir, str(tmp_path)).toPandas()
+        assert saved_settings(spark, tmp_path) == (100, {(10, 10_000)})
+        assert len(scores) == 6 and scores.n_scored.sum() == 1500
+        assert scores.weighted_f1.between(0.75, 0.9).all()
+
+    def test_the_number_of_cores_changes_no_probability(self, spark, medium_dir, tmp_path):
+        options = [f"--{name}={value}" for name, value in SMALL_FOREST.items()]
+        options += ["--master=local[2]", f"--save={tmp_path}/two"]
+        command = [sys.executable, "-m", "clanlens", "fit_forest", medium_dir, *options]
+        subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+
+        scored = training.fit_forest(spark, medium_dir, **SMALL_FOREST)
+
+        assert rows_of(scored) == rows_of(spark.read.parquet(f"{tmp_path}/two"))
+
+    def test_a_larger_forest_reuses_the_trees_of_a_smaller_one(self, spark, monkeypatch):
+        monkeypatch.setattr("clanlens.models.instances.ROWS_PER_TREE_TASK", 100)
+        df = spark.range(250).selectExpr("id % 40 AS x", "int(hash(id) % 9 + id % 40 > 20) AS y")
+
+        small, large = Forest.fit_together([Forest(10, 3), Forest(25, 3)], df, ["x"], "y")
+
+        assert large.trees == 25 and large.groves[0] is small.groves[0]
+        assert len({grove.toDebugString.split("\n", 1)[1] for grove in large.groves}) == 3
+        alone = Forest(25, 3).fit(df.repartition(5), ["x"], "y")
+        assert rows_of(large.score(df)) == rows_of(alone.score(df))
+
+    def test_categories_let_a_forest_memorise_its_train_rows(self, spark, small_dir):
+        scored = training.fit_forest_categorical(spark, small_dir).toPandas()
+        train, test = (roc_auc(scored[scored.split == side]) for side in ("train", "test"))
+        assert len(scored) == raw_clans(spark, small_dir).count()
+        assert train > 0.95 and 0.6 < test < 0.9
+
+    def test_bins_must_cover_every_category(self, spark, plain_dir):
+        with pytest.raises(ValueError, match="200 bins do not cover .* clan_points_index"):
+            training.fit_forest_categorical(spark, plain_dir, bins=200)
+
     def test_saved_forest_scores_raw_rows_the_same(self, spark, awkward_dir, tmp_path):
-        scored = training.fit_forest(spark, awkward_dir, str(tmp_path), SMALL_FOREST)
+        scored = training.fit_forest(spark, awkward_dir, str(tmp_path), **SMALL_FOREST)
         saved = TrainedModel.load(TableStore(spark, tmp_path))
         again = saved.score(raw_clans(spark, awkward_dir))
         assert set(rows_of(scored[TAG, "probability"])) < set(rows_of(again[TAG, "probability"]))
@@ -108,12 +187,12 @@ class TestForest:
     def test_labels_of_test_rows_change_no_probability(self, spark, tmp_path):
         rows = [made_up.clan(number) for number in range(200)]
         add_rows(tmp_path / "first", "clans", rows)
-        first = rows_of(training.fit_forest(spark, tmp_path / "first", learner=SMALL_FOREST))
+        first = rows_of(training.fit_forest(spark, tmp_path / "first", **SMALL_FOREST))
         test_tags = {row[0] for row in first}
         changed = [row | {"clan_type": "open"} if row[TAG] in test_tags else row for row in rows]
         add_rows(tmp_path / "second", "clans", changed[::-1])
 
-        second = rows_of(training.fit_forest(spark, tmp_path / "second", learner=SMALL_FOREST))
+        second = rows_of(training.fit_forest(spark, tmp_path / "second", **SMALL_FOREST))
 
         assert [row[2] for row in second] == [row[2] for row in first]
 
@@ -121,14 +200,13 @@ class TestForest:
         rng = random.Random(5)
         rows = [made_up.clan(n, clan_type=rng.choice(["open", "closed"])) for n in range(900)]
         add_rows(tmp_path, "clans", rows)
-        candidate = replace(presets.CV_FOREST, learner=SMALL_FOREST)
-        scores = tuning.cross_validate_type_model(spark, tmp_path, candidate).toPandas()
+        scores = tuning.cv_forest(spark, tmp_path, **SMALL_FOREST).toPandas()
         assert scores.n_scored.sum() == 900
         assert scores.weighted_f1.mean() < 0.56
 
     def test_importance_finds_the_predictor_that_decides(self, spark, tmp_path):
         add_rows(tmp_path, "clans", map(made_up.clan, range(400)))
-        ranking = rows_of(training.forest_feature_importance(spark, tmp_path, SMALL_FOREST))
+        ranking = rows_of(training.forest_feature_importance(spark, tmp_path, **SMALL_FOREST))
         assert ranking[0][:2] == (1, "required_trophies")
         assert {row[1] for row in ranking} == set(PREDICTORS)
         assert sum(row[2] for row in ranking) == pytest.approx(1)
@@ -139,4 +217,4 @@ class TestForest:
         leaf, forest = tuning.grid_search_forest(spark, tmp_path, out_dir, grid).collect()
         assert (leaf.is_best, leaf.test_weighted_f1, forest.is_best) == (False, None, True)
         assert forest.mean_weighted_f1 > leaf.mean_weighted_f1 and forest.test_weighted_f1 > 0.7
-        assert TrainedModel.load(TableStore(spark, out_dir)).model.fitted.getNumTrees == 9
+        assert TrainedModel.load(TableStore(spark, out_dir)).model.trees == 9

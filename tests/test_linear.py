@@ -8,6 +8,7 @@ from clanlens.models.trained import TrainedModel
 from clanlens.operators.moments import collect_moments
 from clanlens.operators.vectors import assemble_features
 from clanlens.plans import insights, training, tuning
+from clanlens.plans.inputs import raw_clans
 from clanlens.schema import MEMBER_TROPHIES, PREDICTORS, TARGETS
 from clanlens.sources.store import TableStore
 from clanlens.sources.tables import read_table, small_table
@@ -88,10 +89,75 @@ def test_elastic_net_job(spark, awkward_dir, clans):
     assert_rows(training.fit_linear_elastic(spark, awkward_dir), expected, tolerance=1e-7)
 
 
-def test_a_predictor_without_values_fails_clearly(spark, tmp_path):
+def test_a_large_offset_does_not_make_a_column_constant(spark, tmp_path):
+    rows = [
+        made_up.clan(n, clan_capital_points=str(10**8 + n % 53), mean_member_trophies=f"{n % 53}0")
+        for n in range(400)
+    ]
+    for half in (rows[:200], rows[200:]):
+        add_rows(tmp_path, "clans", half)
+
+    fit = training.fit_linear(spark, tmp_path).where("term = 'clan_capital_points'")
+    pairs = insights.trait_correlations(spark, tmp_path).where("column_a = 'clan_capital_points'")
+
+    assert_rows(fit.drop("term"), [(10.0, 0.0, 0.0)], tolerance=1e-5)
+    assert pairs.where(f"column_b = '{MEMBER_TROPHIES}'").first().correlation == pytest.approx(1)
+
+
+def test_moments_equal_numpy_whatever_the_gaps_and_partitions(spark):
+    random = np.random.default_rng(3)
+    values = random.normal([0, 1e9, -5], [1, 3, 0], (300, 3)) + 0.1
+    values[random.random(values.shape) < 0.3] = np.nan
+    df = small_table(spark, values.tolist(), "a double, b double, c double").repartition(7)
+    fills = {"a": 4.0, "b": 1e9, "c": -4.9}
+
+    rows = collect_moments(df, df.columns).scatter(fills)
+
+    filled = np.where(np.isnan(values), list(fills.values()), values)
+    assert rows.means == pytest.approx(filled.mean(axis=0), rel=1e-13)
+    assert rows.covariance == pytest.approx(np.cov(filled.T, ddof=0), abs=1e-6)
+    assert rows.deviation("c") == 0
+
+
+def test_principal_components_diagonalise_the_train_points(spark, awkward_dir, clans, tmp_path):
+    train, _ = brute_force.clean_sides(clans)
+    covariance = train[list(PREDICTORS)].corr().to_numpy()
+
+    result = insights.principal_components(spark, awkward_dir, str(tmp_path)).toPandas()
+
+    loadings, kept = np.stack(result.loadings), result.is_kept.sum()
+    assert loadings @ covariance @ loadings.T == pytest.approx(np.diag(result.variance), abs=1e-9)
+    assert result.variance.is_monotonic_decreasing
+    assert result.cumulative_share[kept - 2] < 0.95 <= result.cumulative_share[kept - 1]
+    stored = TableStore(spark, tmp_path).read("coordinates").toPandas()
+    points = np.stack(stored.coordinates[stored.split == "train"])
+    assert len(stored) == len(clans)
+    assert np.cov(points.T) == pytest.approx(np.diag(result.variance[:kept]), abs=1e-9)
+
+
+def test_no_component_is_kept_if_nothing_varies(spark, tmp_path):
+    add_rows(tmp_path, "clans", [made_up.clan(1, war_ties=None)] * 3)
+    result = insights.principal_components(spark, tmp_path)
+    assert {row[1:4] for row in result.collect()} == {(0.0, None, False)}
+
+
+def test_boosted_trees_beat_the_straight_line_and_can_be_saved(spark, medium_dir, tmp_path):
+    train, test = brute_force.clean_sides(brute_force.typed_clans(medium_dir))
+    linear_error = error(test, least_squares(design(train), train[MEMBER_TROPHIES]))
+
+    scored = training.fit_trophy_boosting(spark, medium_dir, str(tmp_path)).toPandas()
+
+    assert sorted(scored.label) == sorted(test[MEMBER_TROPHIES])
+    assert 0.25 < np.sqrt(np.mean((scored.prediction - scored.label) ** 2)) / linear_error < 0.8
+    again = TrainedModel.load(TableStore(spark, tmp_path)).score(raw_clans(spark, medium_dir))
+    assert set(scored.prediction) <= set(again.select("prediction").toPandas().prediction)
+
+
+@pytest.mark.parametrize("job", [training.fit_linear, insights.trait_effects])
+def test_a_predictor_without_values_fails_clearly(spark, tmp_path, job):
     add_rows(tmp_path, "clans", [made_up.clan(number, war_ties="?") for number in range(30)])
     with pytest.raises(ValueError, match="no usable war_ties"):
-        training.fit_linear(spark, tmp_path)
+        job(spark, tmp_path)
 
 
 def test_cross_validation_fills_each_fit_from_its_own_rows(spark, awkward_dir, clans):

@@ -1,13 +1,16 @@
 import logging
-from dataclasses import replace
+import re
 
 import numpy as np
 import pytest
 
 from clanlens.definitions import sql_definitions
-from clanlens.models.forest import Forest
-from clanlens.plans import presets, reports
-from clanlens.schema import MEMBER_TROPHIES, PREDICTORS
+from clanlens.models.trained import TrainedModel
+from clanlens.operators.splitting import holdout_rows, with_split
+from clanlens.plans import reports
+from clanlens.plans.ingest import csv_scan
+from clanlens.schema import MEMBER_TROPHIES, PREDICTORS, TAG
+from clanlens.sources.store import TableStore
 from tests import brute_force, made_up
 from tests.support import add_rows, assert_rows, run_sql
 
@@ -75,11 +78,8 @@ def test_holdout_report(spark, csv_dir, clans, caplog):
         assert title in caplog.text
 
 
-def test_cross_validated_report(spark, csv_dir, clans):
-    forest = replace(presets.CV_FOREST, learner=Forest(trees=15, depth=4))
-    candidates = [presets.CV_LOGISTIC, forest, presets.CV_LINEAR]
-
-    result = reports.cross_validated_model_report(spark, csv_dir, candidates)
+def test_cross_validated_report(spark, csv_dir, clans, tmp_path):
+    result = reports.cross_validated_model_report(spark, csv_dir, str(tmp_path))
 
     logistic, forest, linear = result.collect()
     f1 = np.mean([exact_f1(clans, fold, 0.01, 0.1) for fold in range(5)])
@@ -90,6 +90,26 @@ def test_cross_validated_report(spark, csv_dir, clans):
     assert forest.cv_score > 0.7 and forest.accuracy > 0.7
     assert forest.tn + forest.fp + forest.fn + forest.tp == forest.n_test
 
+    raw_test = holdout_rows(with_split(csv_scan(spark, csv_dir), TAG))
+    scored = {
+        name: TrainedModel.load(TableStore(spark, tmp_path / name)).score(raw_test).toPandas()
+        for name in ("logistic", "forest", "linear")
+    }
+    for row in (logistic, forest):
+        assert scored[row.model].prediction.sum() == row.tp + row.fp
+    fill = brute_force.fills(clans[clans.split == "train"])[MEMBER_TROPHIES]
+    trophies = scored["linear"][MEMBER_TROPHIES].map(brute_force.lenient_int).fillna(fill)
+    errors = scored["linear"].prediction - trophies
+    assert np.sqrt(np.mean(errors**2)) == pytest.approx(linear.rmse)
+
+
+def test_reports_log_the_inferred_types(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "clanlens")
+    files = {"a.csv": [made_up.HEADER, made_up.csv_record(made_up.clan(1))]}
+    reports.location_missing_report(spark, made_up.write_csv_files(tmp_path, files))
+    assert re.search("isfamilyfriendly +boolean", caplog.text)
+    assert re.search("war_wins +int", caplog.text)
+
 
 def test_a_column_without_values_is_reported_and_stops_the_models(spark, tmp_path, caplog):
     records = [made_up.csv_record(made_up.clan(number, war_ties=None)) for number in range(9)]

@@ -1,9 +1,11 @@
+import time
 from dataclasses import dataclass, field
 
 import pytest
 from pyspark.sql import functions as F
 
 from clanlens import TableSpec
+from clanlens.models.learner import Learner
 from clanlens.models.linear import Linear, LinearModel
 from clanlens.models.logistic import Logistic
 from clanlens.models.validation import (
@@ -14,7 +16,6 @@ from clanlens.models.validation import (
     grid_search,
 )
 from clanlens.operators.cleaning import typed_table
-from clanlens.operators.encoding import FeatureEncoder
 from clanlens.operators.splitting import with_split
 from clanlens.sources.csv import scan_csv
 from clanlens.sources.tables import small_table
@@ -25,7 +26,7 @@ SPEC = TableSpec(key="id", measures=("x", "y"), outcomes=("y",))
 
 
 @dataclass
-class Spy:
+class Spy(Learner):
     """A learner that only notes the feature rows it is given."""
 
     seen: list = field(default_factory=list)
@@ -47,9 +48,8 @@ def rows(spark):
 def test_fills_dictionaries_and_scaling_never_see_the_held_out_fold(rows):
     plain, scaled = Spy(), Spy()
     candidates = [Candidate("x", plain, "y"), Candidate("z", scaled, "y", standardize=True)]
-    encoder = FeatureEncoder.fit(rows.fillna(1000), SPEC)
 
-    RowEvaluator(rows, SPEC, encoder).evaluate(candidates, folds=[0])
+    RowEvaluator(rows, SPEC, encode=True).evaluate(candidates, folds=[0])
 
     assert plain.seen == [(1, 0), (2, 1), (3, 2)]
     assert scaled.seen == [(-1, -1), (0, 0), (1, 1)]
@@ -67,6 +67,31 @@ def test_rows_and_moments_give_the_same_scores_and_skip_empty_folds(rows):
     assert_rows(scores(MomentEvaluator(rows, SPEC)), from_rows)
 
 
+def test_all_folds_are_prepared_in_one_pass_and_each_is_measured_in_one(spark, rows):
+    class Constant(Learner):
+        is_classifier = False
+
+        def fit(self, train, features, label):
+            running.append(len(active))
+            active.append(self)
+            time.sleep(0.05)
+            active.remove(self)
+            return LinearModel(0.0, {})
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows_read, active, running = spark.sparkContext.accumulator(0), [], []
+    evaluator = RowEvaluator(rows.mapInArrow(count_rows, rows.schema), SPEC, concurrent_folds=1)
+
+    evaluator.evaluate([Candidate(name, Constant(), "y") for name in "abc"], [0, 1, 2, None])
+
+    assert rows_read.value == rows.count() * (1 + 4)
+    assert max(running) < 2
+
+
 def test_a_tie_in_a_grid_goes_to_the_first_candidate(rows):
     twins = [Candidate(name, Linear(), "y") for name in ("first", "second")]
     first, second = grid_search(MomentEvaluator(rows, SPEC), twins)
