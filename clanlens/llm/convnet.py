@@ -19,15 +19,17 @@ CHUNK_BYTES = 192
 # Chunks overlap by one byte less than a filter, so every run of bytes lies wholly inside one.
 _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 _CHUNKS_AT_ONCE = 16
-# UTF-8 never uses this byte, so it can stand for an empty text.
+# UTF-8 never uses this byte, so it can pad a text that is shorter than a chunk.
 _BLANK = b"\xff"
 
+# Against overfitting, a step sees only a few random chunks of a text, with noise on their maxima.
+_BATCH_TEXTS, _CHUNKS_PER_STEP, _NOISE = 64, 2, 1.5
+_LEARNING_RATE = 0.03
+
 
 def chunks_of(text: bytes) -> np.ndarray:
-    """One row per chunk. The last ends with the text, and a short text is repeated to fill one."""
-    data = np.frombuffer(text or _BLANK, np.uint8)
-    if len(data) <= CHUNK_BYTES:
-        return np.resize(data, (1, CHUNK_BYTES))
+    """One row per chunk. The last one ends where the text does."""
+    data = np.frombuffer(text.ljust(CHUNK_BYTES, _BLANK), np.uint8)
     last = len(data) - CHUNK_BYTES
     every_chunk = np.ndarray((last + 1, CHUNK_BYTES), np.uint8, data, strides=(1, 1))
     return every_chunk[[*range(0, last, _STRIDE), last]]
@@ -45,8 +47,9 @@ class ByteConvNet(NamedTuple):
     @classmethod
     def untrained(cls, random: np.random.Generator, probability: float = 0.5) -> "ByteConvNet":
         """Random filters under an output that gives every text the same probability."""
+        # The filters start below zero, so that their maxima start near it.
         weights = (
-            random.normal(0, 0.1, (FILTER_BYTES, 256, FILTERS)),
+            random.normal(-0.55, 0.5, (FILTER_BYTES, 256, FILTERS)),
             random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN)),
             np.zeros(HIDDEN),
             np.zeros(HIDDEN),
@@ -65,14 +68,17 @@ class ByteConvNet(NamedTuple):
         counts = np.array([len(each) for each in chunked])
         return self._combine(np.concatenate(pooled).astype(np.float64), counts)[-1]
 
-    def gradient(self, chunked: Sequence[np.ndarray], labels: np.ndarray) -> "ByteConvNet":
-        """The gradient of the mean log loss over some texts, which are given as their chunks."""
+    def gradient(
+        self, chunked: Sequence[np.ndarray], labels: np.ndarray, noise: np.ndarray | float = 0.0
+    ) -> "ByteConvNet":
+        """The gradient of the mean log loss over chunked texts, with noise added to the maxima."""
         chunks, counts = np.concatenate(chunked), np.array([len(each) for each in chunked])
         peaks = [
             self._peaks(chunks[at : at + _CHUNKS_AT_ONCE])
             for at in range(0, len(chunks), _CHUNKS_AT_ONCE)
         ]
         pooled, place = map(np.concatenate, zip(*peaks))
+        pooled = pooled + noise
         judged, averaged, probability = self._combine(pooled, counts)
 
         d_logit = (probability - labels) / len(labels)
@@ -108,23 +114,18 @@ class ByteConvNet(NamedTuple):
         return judged, averaged, 0.5 + 0.5 * np.tanh(logit / 2)
 
 
-def train(
-    chunked: Sequence[np.ndarray],
-    labels: np.ndarray,
-    steps: int,
-    seed: int,
-    batch_size: int = 32,
-    learning_rate: float = 0.02,
-) -> ByteConvNet:
+def train(chunked: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> ByteConvNet:
     """Fit the network with Adam, on batches that hold both labels equally often."""
     random = np.random.default_rng(seed)
     net = ByteConvNet.untrained(random)
     sides = [np.flatnonzero(labels == label) for label in (0, 1)]
     means, squares = ([np.zeros_like(weights) for weights in net] for _ in range(2))
     for step in range(1, steps + 1):
-        batch = np.concatenate([random.choice(side, batch_size // 2) for side in sides])
-        gradient = net.gradient([chunked[at] for at in batch], labels[batch])
-        rate = learning_rate * (1 - (step - 1) / steps)
+        batch = np.concatenate([random.choice(side, _BATCH_TEXTS // 2) for side in sides])
+        seen = [random.permutation(chunked[at])[:_CHUNKS_PER_STEP] for at in batch]
+        noise = random.normal(0, _NOISE, (sum(map(len, seen)), FILTERS))
+        gradient = net.gradient(seen, labels[batch], noise)
+        rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         for weights, slope, mean, square in zip(net, gradient, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
