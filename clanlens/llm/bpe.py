@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import bounds_of, lists
-from clanlens.llm.texts import Columns, blocks_of, documents, map_batches, map_texts
+from clanlens.llm.texts import Columns, blocks_of, broadcast, documents, map_batches, map_texts
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,8 +50,8 @@ class BytePairEncoding:
         tokens = [None] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
-        self._encoder = spark.sparkContext.broadcast(_PieceEncoder(ranks))
-        self._tokens = spark.sparkContext.broadcast(pa.array([*tokens, None], pa.binary()))
+        self._encoder = broadcast(spark, _PieceEncoder(ranks))
+        self._tokens = broadcast(spark, pa.array([*tokens, None], pa.binary()))
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "BytePairEncoding":

@@ -7,12 +7,13 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import bounds_of, covered, lists, owners, ranges
 from clanlens.llm.expressions import alphanumeric_words
-from clanlens.llm.texts import Columns, documents, map_texts, text_id
+from clanlens.llm.texts import Columns, broadcast, documents, map_texts, text_id
 from clanlens.llm.words import ALPHANUMERIC, split_words
 from clanlens.llm.workspace import Workspace
 from clanlens.llm.wu_manber import WuManber
@@ -49,11 +50,10 @@ def find_contamination(
     size = pieces.agg(F.sum(F.length("text"))).first()[0] or 1
     passes = math.ceil(size / bytes_per_pass)
     rows = documents(docs).select("doc_id", text_id(), "text")
-    context = docs.sparkSession.sparkContext
 
-    def search(number: int):
+    def search(number: int) -> tuple[Broadcast, DataFrame]:
         share = pieces.where(F.pmod(F.hash("item_id", "text"), F.lit(passes)) == number).toArrow()
-        index = context.broadcast(BenchmarkIndex(share, window))
+        index = broadcast(docs.sparkSession, BenchmarkIndex(share, window))
         return index, map_texts(rows, lambda texts: index.value.search(texts), _FINDINGS)
 
     work, later = Workspace(docs.sparkSession, "decontamination"), []
@@ -134,6 +134,7 @@ def _pieces(benchmark: DataFrame, window: int) -> DataFrame:
         .select("item_id", F.explode(pieces).alias("text"))
         .where(F.col("text") != "")
         .withColumn("text", F.col("text").cast("binary"))
+        .distinct()
     )
 
 

@@ -1,11 +1,13 @@
-"""How documents are named, and how their texts reach Python in blocks of bounded size."""
+"""How documents are named, and how their texts and lookup tables reach Python in tasks."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -76,3 +78,13 @@ def blocks_of(
         cuts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // block_bytes)).tolist()
         for start, end in zip(cuts, [*cuts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with the code of its class."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
