@@ -32,7 +32,7 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
 
 def test_a_crowd_of_variants_without_their_original_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_PARTNERS_PER_SALT", 20)
-    texts = [edited(prose(1, 130), seed, 2 + seed % 2) for seed in range(200)]
+    texts = [edited(prose(1, 195), seed, 2 + seed % 2) for seed in range(200)]
     docs = list(enumerate(texts + [prose(2)] * 100))
     expected = list(brute_force.near_groups(docs, 0.85))
 
