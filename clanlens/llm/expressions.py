@@ -2,9 +2,9 @@
 
 import json
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,12 @@ def alphanumeric_words(text: Column) -> Column:
 def constant(values: Sequence, element_type: str) -> Column:
     """A list that reaches the JVM in one call, where the optimizer folds it into one array."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def constant_table(
+    spark: SparkSession, rows: Sequence[Sequence], types: Mapping[str, str]
+) -> DataFrame:
+    """A small table that is a constant of the plan. ``types`` names the columns in order."""
+    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(records, f"struct<{fields}>")))

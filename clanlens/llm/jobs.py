@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clanlens.llm.bpe import BytePairEncoding
 from clanlens.llm.decontamination import find_contamination
 from clanlens.llm.exact_dedup import exact_duplicates
+from clanlens.llm.expressions import constant_table
 from clanlens.llm.license_scan import scan_licenses
 from clanlens.llm.near_dedup import near_duplicates
 from clanlens.llm.quality import QualityClassifier
@@ -20,7 +21,7 @@ from clanlens.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from clanlens.llm.substring_dedup import remove_repeated_passages
 from clanlens.llm.suffix_dedup import remove_repeated_bytes
 from clanlens.llm.url_filter import filter_urls
-from clanlens.sources.tables import small_table, table_path
+from clanlens.sources.tables import table_path
 
 GOOD_QUALITY = 0.7
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -73,7 +74,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_filter(spark: SparkSession, data_dir: str, rules: tuple = URL_RULES) -> DataFrame:
     """Each page's host and path, the rule that fits them, and whether the page is allowed."""
-    table = small_table(spark, rules, "verdict string, host string, path string")
+    table = constant_table(spark, rules, dict.fromkeys(["verdict", "host", "path"], "string"))
     return filter_urls(read(spark, data_dir, "pages"), table)
 
 

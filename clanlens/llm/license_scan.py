@@ -17,7 +17,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clanlens.llm.expressions import alphanumeric_words, constant
+from clanlens.llm.expressions import alphanumeric_words, constant, constant_table
 from clanlens.llm.texts import documents
 from clanlens.llm.workspace import Workspace
 
@@ -135,12 +135,12 @@ def containment_join(
     ordered = [sorted(ranks[token] for token in tokens) for _, tokens in templates]
     needed = [math.ceil(Fraction(str(threshold)) * len(tokens)) for tokens in ordered]
     prefixes = [
-        {"rank": rank, "template": number, "needed": need, "spare": len(tokens) - at}
+        (rank, number, need, len(tokens) - at)
         for number, (tokens, need) in enumerate(zip(ordered, needed))
         for at, rank in enumerate(tokens[: len(tokens) - need + 1])
     ]
-    entry = "struct<rank: int, template: int, needed: int, spare: int>"
-    index = blocks.sparkSession.range(1).select(F.inline(constant(prefixes, entry)))
+    columns = dict.fromkeys(["rank", "template", "needed", "spare"], "int")
+    index = constant_table(blocks.sparkSession, prefixes, columns)
 
     size, least, rank_of = F.size("tokens"), min(needed, default=1), constant(ranks, "int")
     probes = (

@@ -107,7 +107,7 @@ def test_bpe_round_trip(spark, medium_dir, docs):
         jobs.bpe_round_trip(spark, medium_dir),
         "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
         [
-            (doc_id, count, sha256(ids), sha256(text))
+            (doc_id, count, sha256(ids), sha256(text or ""))
             for (doc_id, ids, count), (_, text) in zip(brute_force.token_ids(docs), docs)
         ],
     )
