@@ -50,8 +50,10 @@ class ForestModel:
         for name, grove in zip(votes, self.groves):
             only_votes = {grove.probabilityCol: "", grove.predictionCol: ""}
             scored = grove.transform(scored, {grove.rawPredictionCol: name, **only_votes})
-        total = sum(vector_to_array(F.col(name))[1] for name in votes)
-        return with_decision(scored, total / self.trees).drop(FEATURES, *votes)
+        # A tree whose sample is empty casts no vote.
+        no, yes = (sum(vector_to_array(F.col(name))[side] for name in votes) for side in (0, 1))
+        share = F.coalesce(F.try_divide(yes, yes + no), F.lit(0.0))
+        return with_decision(scored, share).drop(FEATURES, *votes)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the trees remove."""
