@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from clanlens.llm.arrays import bounds_of, lists
 from clanlens.llm.texts import Columns, blocks_of, broadcast, documents, map_batches, map_texts
 
-# The split pattern of the GPT-2 family of vocabularies.
+# The split pattern of the GPT-2 family of vocabularies. Letters and digits are those of the Unicode
+# version that the installed ``regex`` package knows.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MAX_VOCABULARY = 1_000_000
