@@ -1,9 +1,10 @@
 """A corpus packed into numbered, compressed blocks of whole documents.
 
 A block number and an offset name any position in the corpus, whatever the ids are. Blocks are of
-even size, so joining findings back to the text has no hot key.
+even size and stored in buckets, so joining findings back to them has no hot key and moves no text.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -14,10 +15,26 @@ from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import bounds_of, lists
 from clanlens.llm.texts import BLOCK_BYTES, Columns, blocks_of, documents, map_batches
+from clanlens.llm.workspace import Workspace
 
+_BLOCKS_PER_TASK = 8
 _PACKED = "doc_ids array<bigint>, sizes array<int>, data binary"
 
 
+class Corpus(NamedTuple):
+    """Stored blocks, how many there are, and the number of buckets that they lie in."""
+
+    blocks: DataFrame
+    size: int
+    buckets: int
+
+    @property
+    def partitions(self) -> int:
+        """Enough partitions to use every core and to leave each a few blocks' worth of work."""
+        cores = self.blocks.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(self.size / _BLOCKS_PER_TASK), min(self.size, cores), 1)
+
+
 class Block(NamedTuple):
     """One unpacked block, with the findings that `attach` joined to it as arrays by name."""
 
@@ -27,8 +44,14 @@ class Block(NamedTuple):
     findings: dict[str, dict[str, np.ndarray]]
 
 
-def pack(docs: DataFrame, block_bytes: int = BLOCK_BYTES, first_number: int = 0) -> DataFrame:
-    """Pack documents without a shuffle. The numbers hold only once the result is stored."""
+def pack(
+    work: Workspace,
+    docs: DataFrame,
+    block_bytes: int = BLOCK_BYTES,
+    first_number: int = 0,
+    buckets: int | None = None,
+) -> Corpus:
+    """Store documents as blocks. They are numbered on disk first, so no retry can renumber them."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks_of(batches, block_bytes=block_bytes):
@@ -41,15 +64,21 @@ def pack(docs: DataFrame, block_bytes: int = BLOCK_BYTES, first_number: int = 0)
 
     as_bytes = documents(docs).withColumn("text", F.col("text").cast("binary"))
     number = F.monotonically_increasing_id() + first_number
-    return map_batches(as_bytes, compress, _PACKED).withColumn("block", number)
+    numbered = work.store(map_batches(as_bytes, compress, _PACKED).withColumn("block", number))
+    loose = Corpus(numbered, numbered.count(), buckets=0)
+    most_buckets = int(work.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = buckets or min(loose.partitions, most_buckets)
+    blocks = work.store_sorted(numbered.repartition(buckets, "block"), "block", buckets)
+    work.drop(numbered)
+    return Corpus(blocks, loose.size, buckets)
 
 
-def attach(blocks: DataFrame, partitions: int, **findings: DataFrame) -> DataFrame:
+def attach(corpus: Corpus, **findings: DataFrame) -> DataFrame:
     """Give each block its rows of the named tables, which have a ``block`` column."""
-    blocks = blocks.repartition(partitions, "block")
+    blocks = corpus.blocks
     for name, table in findings.items():
         rows = F.collect_list(F.struct(*table.drop("block").columns)).alias(name)
-        gathered = table.repartition(partitions, "block").groupBy("block").agg(rows)
+        gathered = table.repartition(corpus.buckets, "block").groupBy("block").agg(rows)
         blocks = blocks.join(gathered.hint("merge"), "block", "left")
     return blocks
 

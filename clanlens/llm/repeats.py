@@ -6,7 +6,6 @@ with more than ``crowd`` occurrences is split: its windows are dealt out one by
 more than one row per block.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import changes, lists, owners, ranges
-from clanlens.llm.blocks import Block, attach, map_blocks
+from clanlens.llm.blocks import Block, Corpus, attach, map_blocks
 from clanlens.llm.extension import PROBES, repeated_windows
 from clanlens.llm.texts import Columns
 from clanlens.llm.winnowing import Anchors, Windows, fingerprints
@@ -25,7 +24,6 @@ from clanlens.llm.workspace import Workspace
 
 CROWD = 1000
 
-_BLOCKS_PER_TASK = 8
 _NULL_ID = np.iinfo(np.int64).max
 _RESULT = (
     "doc_id bigint, size bigint, n_removed bigint, "
@@ -33,15 +31,9 @@ _RESULT = (
 )
 
 
-def partitions_for(blocks: DataFrame) -> int:
-    """Enough partitions to use every core and to leave each only a few blocks."""
-    count, cores = blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(count / _BLOCKS_PER_TASK), min(count, cores), 1)
-
-
 def cut_repeats(
     work: Workspace,
-    blocks: DataFrame,
+    corpus: Corpus,
     seeds: DataFrame,
     windows: Windows,
     spare_first: bool,
@@ -54,19 +46,17 @@ def cut_repeats(
     smaller id has it too. Returns ``doc_id``, ``size`` and ``n_removed`` in symbols, the maximal
     removed ``spans``, and the bytes that are ``kept``.
     """
-    partitions = partitions_for(blocks)
     matched = work.store(
-        seeds.repartition(partitions, "seed")
+        seeds.repartition(corpus.partitions, "seed")
         .withColumn("total", F.sum("copies").over(Window.partitionBy("seed")))
         .where(F.col("total") > 1)
         .select("block", "seed", (F.col("total") > crowd).alias("crowded"))
     )
-    probes = map_blocks(
-        attach(blocks, partitions, matched=matched), lambda block: _probes(block, windows), PROBES
-    )
-    repeats = work.store(repeated_windows(probes, windows, partitions))
+    with_matches = attach(corpus, matched=matched)
+    probes = map_blocks(with_matches, lambda block: _probes(block, windows), PROBES)
+    repeats = work.store(repeated_windows(probes, windows, corpus.partitions))
     return map_blocks(
-        attach(blocks, partitions, matched=matched, repeats=repeats),
+        attach(corpus, matched=matched, repeats=repeats),
         lambda block: _cut(block, windows, spare_first),
         _RESULT,
     )

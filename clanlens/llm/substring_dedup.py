@@ -39,9 +39,9 @@ def remove_repeated_passages(
         return {"seed": seed, "block": np.full(len(seed), block.number), "copies": copies}
 
     work = Workspace(docs.sparkSession, "substring-dedup")
-    blocks = work.store(pack(docs, block_bytes))
-    seeds = map_blocks(blocks, count_seeds, "seed bigint, block bigint, copies bigint")
-    return cut_repeats(work, blocks, seeds, windows, spare_first=True, crowd=crowd).select(
+    corpus = pack(work, docs, block_bytes)
+    seeds = map_blocks(corpus.blocks, count_seeds, "seed bigint, block bigint, copies bigint")
+    return cut_repeats(work, corpus, seeds, windows, spare_first=True, crowd=crowd).select(
         "doc_id",
         F.col("size").alias("n_words"),
         "n_removed",

@@ -16,8 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clanlens.llm.blocks import Block, map_blocks, pack
-from clanlens.llm.repeats import CROWD, cut_repeats, partitions_for
+from clanlens.llm.blocks import Block, Corpus, map_blocks, pack
+from clanlens.llm.repeats import CROWD, cut_repeats
 from clanlens.llm.texts import BLOCK_BYTES, Columns
 from clanlens.llm.winnowing import ByteWindows
 from clanlens.llm.workspace import Workspace
@@ -27,12 +27,13 @@ class Level(NamedTuple):
     """The suffix array of a power of two of batches, with one entry per distinct ``suffix``.
 
     ``block`` says where a suffix lies for as long as it has matched nothing. After that all its
-    occurrences have been reported, and the entry only serves to match later batches.
+    occurrences have been reported, and the entry only serves to match later batches. ``entries``
+    is a view of the table ``stored``.
     """
 
     batches: int
     entries: DataFrame
-    files: DataFrame
+    stored: DataFrame
 
 
 class SuffixIndex:
@@ -58,7 +59,7 @@ class SuffixIndex:
         self._windows = ByteWindows(min_bytes, depth or max(min_bytes // 4, 1))
         self._shards, self._crowd, self._block_bytes = shards, crowd, block_bytes
         self._work = Workspace(spark, "suffix-index")
-        self._blocks: list[DataFrame] = []
+        self._additions: list[Corpus] = []
         self._matches: list[DataFrame] = []
         self._next_block = 0
 
@@ -66,11 +67,10 @@ class SuffixIndex:
         """Index more documents, dealt evenly into the given number of batches."""
         if batches < 1:
             raise ValueError("Documents must be added in at least one batch")
-        blocks = self._work.store(pack(docs, self._block_bytes, self._next_block))
-        self._blocks.append(blocks)
+        added = pack(self._work, docs, self._block_bytes, self._next_block, self._shards)
+        self._additions.append(added)
+        self._shards, blocks = added.buckets, added.blocks
         self._next_block = (blocks.agg(F.max("block")).first()[0] or self._next_block) + 1
-        most_shards = int(self._work.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        self._shards = self._shards or min(partitions_for(blocks), most_shards)
 
         for batch in range(batches):
             self._insert(blocks.where(F.pmod(F.xxhash64("block"), F.lit(batches)) == batch))
@@ -78,11 +78,16 @@ class SuffixIndex:
 
     def deduplicated(self) -> DataFrame:
         """The documents so far without their repeats, as `remove_repeated_bytes` describes."""
-        if not self._blocks:
+        if not self._additions:
             raise ValueError("No documents have been added")
-        blocks, matches = (reduce(DataFrame.union, each) for each in (self._blocks, self._matches))
+        # A union of bare scans claims their buckets without keeping them (Spark 4.1). Behind a
+        # filter it does keep them.
+        scans = (added.blocks.where(F.isnotnull("block")) for added in self._additions)
+        blocks = reduce(DataFrame.union, scans)
+        corpus = Corpus(blocks, sum(added.size for added in self._additions), self._shards)
+        matches = reduce(DataFrame.union, self._matches)
         result = cut_repeats(
-            self._work, blocks, matches, self._windows, spare_first=False, crowd=self._crowd
+            self._work, corpus, matches, self._windows, spare_first=False, crowd=self._crowd
         )
         return result.withColumnRenamed("size", "n_bytes")
 
@@ -100,7 +105,7 @@ class SuffixIndex:
         while self.levels and self.levels[-1].batches == level.batches:
             older = self.levels.pop()
             merged = self._store(merge(older, level))
-            self._work.drop(older.files, level.files)
+            self._work.drop(older.stored, level.stored)
             level = Level(2 * level.batches, merged, merged)
         self.levels.append(level)
 
