@@ -61,10 +61,12 @@ class SuffixIndex:
         self._work = Workspace(spark, "suffix-index")
         self._additions: list[Corpus] = []
         self._matches: list[DataFrame] = []
-        self._next_block = 0
+        self._next_block, self._is_closed = 0, False
 
     def add(self, docs: DataFrame, batches: int = 1) -> "SuffixIndex":
         """Index more documents, dealt evenly into the given number of batches."""
+        if self._is_closed:
+            raise ValueError("A closed index takes no more documents")
         if batches < 1:
             raise ValueError("Documents must be added in at least one batch")
         added = pack(self._work, docs, self._block_bytes, self._next_block, self._shards)
@@ -76,6 +78,12 @@ class SuffixIndex:
             self._insert(blocks.where(F.pmod(F.xxhash64("block"), F.lit(batches)) == batch))
         return self
 
+    def close(self) -> "SuffixIndex":
+        """Delete the levels, which serve only further additions. Their matches stay."""
+        self._work.drop(*(level.stored for level in self.levels))
+        self.levels, self._is_closed = [], True
+        return self
+
     def deduplicated(self) -> DataFrame:
         """The documents so far without their repeats, as `remove_repeated_bytes` describes."""
         if not self._additions:
@@ -124,7 +132,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, batches: int =
     Returns per row ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (end
     exclusive) and the ``kept`` bytes. A cut may fall inside a character, so these are binary.
     """
-    return SuffixIndex(docs.sparkSession, min_bytes).add(docs, batches).deduplicated()
+    return SuffixIndex(docs.sparkSession, min_bytes).add(docs, batches).close().deduplicated()
 
 
 def merge_scan(new: Level, levels: list[Level]) -> DataFrame:
