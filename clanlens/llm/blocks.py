@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import bounds_of, lists
+from clanlens.llm.salting import fits_one_task, with_totals
 from clanlens.llm.texts import BLOCK_BYTES, Columns, blocks_of, documents, map_batches
 from clanlens.llm.workspace import Workspace
 
@@ -34,6 +35,11 @@ class Corpus(NamedTuple):
         cores = self.blocks.sparkSession.sparkContext.defaultParallelism
         return max(math.ceil(self.size / _BLOCKS_PER_TASK), min(self.size, cores), 1)
 
+    @property
+    def needs_salt(self) -> bool:
+        """Whether one row from every block would be too much for one task."""
+        return not fits_one_task(self.size)
+
 
 class Block(NamedTuple):
     """One unpacked block, with the findings that `attach` joined to it as arrays by name."""
@@ -83,6 +89,26 @@ def attach(corpus: Corpus, **findings: DataFrame) -> DataFrame:
     return blocks
 
 
+def across_blocks(
+    work: Workspace,
+    corpus: Corpus,
+    rows: DataFrame,
+    keys: list[str],
+    partitions: int,
+    **totals: Column,
+) -> DataFrame:
+    """Add the named aggregates over each key to rows of which a block has at most one per key.
+
+    The number of blocks bounds a key's rows. If it is small, one shuffle on the first key does it
+    and leaves the rows in ``partitions`` parts. Otherwise they are pre-aggregated and salted.
+    """
+    if corpus.needs_salt:
+        return with_totals(work, rows, keys, totals)
+    group = Window.partitionBy(*keys)
+    windowed = {name: total.over(group) for name, total in totals.items()}
+    return rows.repartition(partitions, keys[0]).withColumns(windowed)
+
+
 def map_blocks(blocks: DataFrame, function: Callable[[Block], Columns], schema: str) -> DataFrame:
     """Apply a function to one unpacked block at a time."""
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clanlens.llm.salting import salted_join
 from clanlens.llm.texts import Columns, map_batches
 from clanlens.llm.workspace import Workspace
 
@@ -21,7 +22,7 @@ def connected_components(
     ``links`` has the columns ``a`` and ``b``, which differ. In each round the nodes toss a coin,
     and every tail merges into a neighbouring head, which removes a constant share of the nodes
     whatever the shape of the graph. What remains once at most ``links_per_task`` links are left is
-    finished in one task. A hub costs only a partial aggregate and joins that Spark can split.
+    finished in one task. A hub costs only a partial aggregate and salted joins.
     """
     rounds, remaining = [], links
     while remaining.count() > links_per_task:
@@ -48,8 +49,8 @@ def connected_components(
 def rename(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components. A node without a label stays."""
     names = labels.select(F.col("node").alias(column), F.col("component").alias("_renamed"))
-    renamed = table.join(names, column, "left").withColumn(column, F.coalesce("_renamed", column))
-    return renamed.select(table.columns)
+    renamed = salted_join(table, names, [column], "left")
+    return renamed.withColumn(column, F.coalesce("_renamed", column)).select(table.columns)
 
 
 def compose(labels: DataFrame, later: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import GOLDEN, bounds_of, lists
+from clanlens.llm.salting import salted_join
 from clanlens.llm.texts import Columns, documents, map_texts, text_id
 from clanlens.llm.words import WHITESPACE
 from clanlens.llm.workspace import Workspace
@@ -54,15 +55,14 @@ def exact_duplicates(
         recipes = work.store(_recipes(work, chunked))
         work.drop(chunked)
 
-        # Stored apart, so that the join below is a plain one that adaptive execution can split.
         rank = F.struct(-F.col("length"), F.col("doc_id").isNull(), "doc_id", "text_id", "row")
-        figures = F.count("*").alias("group_size"), F.min(rank).alias("top")
+        figures = F.count("*").alias("count"), F.min(rank).alias("top")
         groups = work.store(recipes.groupBy("recipe").agg(*figures))
         work.keep(recipes, groups)
-    return recipes.join(groups, "recipe").select(
+    return salted_join(recipes, groups, ["recipe"], counts=groups).select(
         "doc_id",
         F.col("top.doc_id").alias("keep_id"),
-        "group_size",
+        F.col("count").alias("group_size"),
         (F.col("row") == F.col("top.row")).alias("kept"),
         "text_sha256",
         "text_id",
@@ -91,7 +91,7 @@ def _recipes(work: Workspace, chunked: DataFrame) -> DataFrame:
         distinct = suspects.select("fingerprint", "chunk").distinct()
         numbered = work.store(distinct.withColumn("variant", F.row_number().over(by_content)))
         variants = F.map_from_entries(F.collect_list(F.struct("place", "variant")))
-        places = suspects.join(numbered, ["fingerprint", "chunk"])
+        places = salted_join(suspects, numbered, ["fingerprint", "chunk"])
         rows = rows.join(places.groupBy("row").agg(variants.alias("variants")), "row", "left")
 
     def identifier(fingerprint: Column, place: Column) -> Column:

@@ -10,12 +10,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import changes
+from clanlens.llm.blocks import Corpus, across_blocks
 from clanlens.llm.texts import Columns, map_batches
 from clanlens.llm.winnowing import Windows
+from clanlens.llm.workspace import Workspace
 
 # The context starts ``lead`` symbols before the seed. It occurs ``copies`` times in its block, and
 # ``first_id`` is the smallest id there. A probe without a lead stands for one whole window and
@@ -30,17 +32,17 @@ REPEATS = "block bigint, start int, windows int, first_id bigint"
 _SYMBOLS_AT_ONCE = 1 << 20
 
 
-def repeated_windows(probes: DataFrame, windows: Windows, partitions: int) -> DataFrame:
+def repeated_windows(
+    work: Workspace, corpus: Corpus, probes: DataFrame, windows: Windows
+) -> DataFrame:
     """Runs of probed windows that occur more than once, with the smallest id that holds them."""
-    equal = Window.partitionBy("seed", "context")
-    pooled = (
-        probes.repartition(partitions, "seed")
-        .withColumns(
-            {"copies": F.sum("copies").over(equal), "first_id": F.min("first_id").over(equal)}
-        )
-        .where(F.col("lead").isNotNull() | (F.col("copies") > 1))
-        .sortWithinPartitions("seed")
-    )
+    totals = {"copies": F.sum("copies"), "first_id": F.min("first_id")}
+    pooled = across_blocks(work, corpus, probes, ["seed", "context"], corpus.partitions, **totals)
+    pooled = pooled.where(F.col("lead").isNotNull() | (F.col("copies") > 1))
+    if corpus.needs_salt:
+        # The contexts of a seed meet again. Whole windows are settled and stay spread.
+        spread = F.when(F.col("lead").isNull(), F.col("block"))
+        pooled = pooled.repartition(corpus.partitions, "seed", spread)
     rows_at_once = max(_SYMBOLS_AT_ONCE // (windows.length + windows.reach), 1)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -57,7 +59,7 @@ def repeated_windows(probes: DataFrame, windows: Windows, partitions: int) -> Da
         for rest in unfinished:
             yield _extend(rest, windows)
 
-    return map_batches(pooled, extend, REPEATS)
+    return map_batches(pooled.sortWithinPartitions("seed"), extend, REPEATS)
 
 
 def _sliced(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import bounds_of, lists
 from clanlens.llm.components import compose, connected_components, rename
+from clanlens.llm.salting import salted_join
 from clanlens.llm.sketching import band_keys, bands_needed, shingle_hashes, shingle_set, sketch
 from clanlens.llm.texts import Columns, blocks_of, documents, map_batches, map_texts, text_id
 from clanlens.llm.workspace import Workspace
@@ -25,6 +26,7 @@ from clanlens.operators.joins import filter_by_keys
 # How many texts probe under one shingle in the first round, and the factor for each further one.
 _PROBES = 16
 _PARTNERS_PER_SALT = 256
+_COMPARISONS_PER_SALT = 1000
 _SKETCHED = "n_shingles bigint, buckets array<bigint>"
 
 
@@ -57,7 +59,9 @@ def near_duplicates(
 
     named = documents(docs).select("doc_id", text_id().alias("node"), "text")
     with Workspace(docs.sparkSession, "near-dedup") as work:
-        rows = work.store(map_texts(named, sketch_block, _SKETCHED))
+        # The number lets salts spread even rows that are equal in id and text.
+        number = F.monotonically_increasing_id()
+        rows = work.store(map_texts(named, sketch_block, _SKETCHED).withColumn("row", number))
         members = _shared_buckets(work, rows)
         wanted = filter_by_keys(named.drop("doc_id"), members.select("node").distinct())
         graph = _Graph(work, work.store(wanted.distinct()), similarity, shingle_words)
@@ -69,11 +73,11 @@ def near_duplicates(
 
         labelled = work.store(graph.labelled(rows.drop("buckets")))
         rank = F.struct(F.col("doc_id").isNull(), "doc_id", "node")
-        groups = labelled.where("n_shingles > 0").groupBy("component")
-        firsts = work.store(groups.agg(F.min(rank).alias("first")))
+        least = F.min(F.when(F.col("n_shingles") > 0, rank)).alias("first")
+        firsts = work.store(labelled.groupBy("component").agg(least, _count()))
         work.keep(labelled, firsts)
     first = F.coalesce("first", rank)
-    return labelled.join(firsts, "component", "left").select(
+    return salted_join(labelled, firsts, ["component"], counts=firsts).select(
         "doc_id",
         "n_shingles",
         first["doc_id"].alias("component_id"),
@@ -97,7 +101,7 @@ class _Graph:
 
     def link(self, pairs: DataFrame) -> None:
         """Compare ``a`` and ``b`` of each pair, and merge the components of similar ones."""
-        links = self._confirm(pairs.where("a != b").distinct())
+        links = self._confirm(self._work.store(pairs.where("a != b").distinct()))
         if self._labels is None:
             self._labels = connected_components(self._work, self._work.store(links))
             return
@@ -121,10 +125,13 @@ class _Graph:
                     similar.append(shared >= threshold * (len(a) + len(b) - shared))
                 yield block.filter(similar)
 
+        joined = pairs
         for end in "ba":
             text = F.col("text").cast("binary").alias(f"text_{end}")
-            pairs = pairs.join(self.texts.select(F.col("node").alias(end), text), end)
-        return map_batches(pairs, compare, "a binary, b binary")
+            texts = self.texts.select(F.col("node").alias(end), text)
+            counts = pairs.groupBy(end).count()
+            joined = salted_join(joined, texts, [end], "inner", counts, _COMPARISONS_PER_SALT)
+        return map_batches(joined, compare, "a binary, b binary")
 
 
 def _shared_buckets(work: Workspace, rows: DataFrame) -> DataFrame:
@@ -137,17 +144,18 @@ def _shared_buckets(work: Workspace, rows: DataFrame) -> DataFrame:
     places = distinct.select("node", F.explode("buckets").alias("bucket"))
     sizes = work.store(places.groupBy("bucket").count().where("count > 1"))
     company = F.sum("count").over(Window.partitionBy("node")).alias("company")
-    members = work.store(places.join(sizes, "bucket").select("bucket", "node", company))
+    shared = salted_join(places, sizes, ["bucket"], counts=sizes)
+    members = work.store(shared.select("bucket", "node", company))
     centre = F.max(F.struct("company", "node"))["node"].alias("centre")
     centres = work.store(members.groupBy("bucket").agg(centre))
-    return work.store(members.drop("company").join(centres, "bucket"))
+    return work.store(salted_join(members.drop("company"), centres, ["bucket"], counts=sizes))
 
 
 def _unsettled(work: Workspace, members: DataFrame) -> DataFrame:
     """The nodes of those buckets whose members lie in more than one component."""
     divided = (F.min("component") != F.max("component")).alias("divided")
-    buckets = work.store(members.groupBy("bucket").agg(divided).where("divided"))
-    return members.join(buckets, "bucket").select("node").distinct()
+    buckets = work.store(members.groupBy("bucket").agg(divided, _count()).where("divided"))
+    return salted_join(members, buckets, ["bucket"], counts=buckets).select("node").distinct()
 
 
 def _link_by_prefixes(work: Workspace, graph: _Graph, nodes: DataFrame) -> None:
@@ -187,7 +195,7 @@ def _prefixes(work: Workspace, graph: _Graph, nodes: DataFrame) -> DataFrame:
     counts = work.store(elements.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
     return (
-        elements.join(counts, "shingle")
+        salted_join(elements, counts, ["shingle"], counts=counts)
         .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
         .select("shingle", "node", "size", "rest")
         .where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
@@ -207,6 +215,7 @@ def _with_turns(work: Workspace, graph: _Graph, entries: DataFrame, quota: int)
             (F.sum("texts") - F.max("texts")).alias("outside"),
             F.ceil(F.sum("texts") / _PARTNERS_PER_SALT).alias("salts"),
             F.min("smallest").alias("smallest"),
+            F.sum("texts").alias("count"),
         )
         .where("outside > 0")
     )
@@ -216,7 +225,7 @@ def _with_turns(work: Workspace, graph: _Graph, entries: DataFrame, quota: int)
         .otherwise("later")
     )
     return (
-        labelled.join(groups, "shingle")
+        salted_join(labelled, groups, ["shingle"], counts=groups)
         .where(_can_reach(F.col("rest"), F.col("size") + F.col("smallest"), graph.threshold))
         .select(*labelled.columns, "salts", turn.alias("turn"))
     )
@@ -236,6 +245,10 @@ def _probe(entries: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _count() -> Column:
+    return F.count("*").alias("count")
+
+
 def _can_reach(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether two sets with this total size would be similar if they overlapped so much."""
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator

@@ -3,7 +3,7 @@
 Only the surroundings of matched seeds leave their block, and each distinct one only once. A seed
 with more than ``crowd`` occurrences is split: its windows are dealt out one by one under their own
 128-bit digests. No task therefore compares more than ``crowd`` contexts of a seed, and no key has
-more than one row per block.
+more than one row per block. Where even that is too many, the key is salted.
 """
 
 from typing import NamedTuple
@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import changes, lists, owners, ranges
-from clanlens.llm.blocks import Block, Corpus, attach, map_blocks
+from clanlens.llm.blocks import Block, Corpus, across_blocks, attach, map_blocks
 from clanlens.llm.extension import PROBES, repeated_windows
 from clanlens.llm.texts import Columns
 from clanlens.llm.winnowing import Anchors, Windows, fingerprints
@@ -46,15 +46,17 @@ def cut_repeats(
     smaller id has it too. Returns ``doc_id``, ``size`` and ``n_removed`` in symbols, the maximal
     removed ``spans``, and the bytes that are ``kept``.
     """
-    matched = work.store(
-        seeds.repartition(corpus.partitions, "seed")
-        .withColumn("total", F.sum("copies").over(Window.partitionBy("seed")))
-        .where(F.col("total") > 1)
-        .select("block", "seed", (F.col("total") > crowd).alias("crowded"))
-    )
+    with Workspace(work.spark, "seed-totals") as scratch:
+        total = F.sum("copies")
+        matched = work.store(
+            across_blocks(scratch, corpus, seeds, ["seed"], corpus.partitions, total=total)
+            .where(F.col("total") > 1)
+            .select("block", "seed", (F.col("total") > crowd).alias("crowded"))
+        )
     with_matches = attach(corpus, matched=matched)
     probes = map_blocks(with_matches, lambda block: _probes(block, windows), PROBES)
-    repeats = work.store(repeated_windows(probes, windows, corpus.partitions))
+    with Workspace(work.spark, "context-totals") as scratch:
+        repeats = work.store(repeated_windows(scratch, corpus, probes, windows))
     return map_blocks(
         attach(corpus, matched=matched, repeats=repeats),
         lambda block: _cut(block, windows, spare_first),

@@ -13,10 +13,10 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clanlens.llm.blocks import Block, Corpus, map_blocks, pack
+from clanlens.llm.blocks import Block, Corpus, across_blocks, map_blocks, pack
 from clanlens.llm.repeats import CROWD, cut_repeats
 from clanlens.llm.texts import BLOCK_BYTES, Columns
 from clanlens.llm.winnowing import ByteWindows
@@ -75,7 +75,9 @@ class SuffixIndex:
         self._next_block = (blocks.agg(F.max("block")).first()[0] or self._next_block) + 1
 
         for batch in range(batches):
-            self._insert(blocks.where(F.pmod(F.xxhash64("block"), F.lit(batches)) == batch))
+            dealt = blocks.where(F.pmod(F.xxhash64("block"), F.lit(batches)) == batch)
+            with Workspace(docs.sparkSession, "suffix-batch") as scratch:
+                self._insert(scratch, added._replace(blocks=dealt))
         return self
 
     def close(self) -> "SuffixIndex":
@@ -99,12 +101,18 @@ class SuffixIndex:
         )
         return result.withColumnRenamed("size", "n_bytes")
 
-    def _insert(self, blocks: DataFrame) -> None:
-        array = self._store(_suffix_array(blocks, self._windows, self._shards))
+    def _insert(self, scratch: Workspace, batch: Corpus) -> None:
+        entries = _suffix_array(scratch, batch, self._windows)
+        if batch.needs_salt:
+            # All entries of a frequent suffix would swamp its shard, so only the first goes there.
+            entries = scratch.store(entries)
+            array = self._store(entries.where("first").repartition(self._shards, "suffix"))
+        else:
+            entries = array = self._store(entries)
         unmatched = F.when(~F.col("matched"), F.col("block")).alias("block")
         level = Level(1, array.where("first").select("suffix", unmatched), array)
 
-        matches = array.where("matched").select("suffix", "block", "copies")
+        matches = entries.where("matched").select("suffix", "block", "copies")
         if self.levels:
             matches = matches.union(merge_scan(level, self.levels))
         seeds = matches.select(F.xxhash64("suffix").alias("seed"), "block", "copies")
@@ -158,8 +166,8 @@ def merge(older: Level, newer: Level) -> DataFrame:
     return left.join(right.hint("merge"), "suffix", "full").select("suffix", block)
 
 
-def _suffix_array(blocks: DataFrame, windows: ByteWindows, shards: int) -> DataFrame:
-    """A batch's sampled suffixes in order. Equal suffixes of one block make a single entry."""
+def _suffix_array(work: Workspace, batch: Corpus, windows: ByteWindows) -> DataFrame:
+    """A batch's sampled suffixes. Equal suffixes of one block make a single entry."""
 
     def sample(block: Block) -> Columns:
         anchors = windows.anchors(block.texts)
@@ -171,14 +179,10 @@ def _suffix_array(blocks: DataFrame, windows: ByteWindows, shards: int) -> DataF
             "copies": copies,
         }
 
-    neighbours = Window.partitionBy("suffix")
-    return (
-        map_blocks(blocks, sample, "suffix binary, block bigint, copies bigint")
-        .repartition(shards, "suffix")
-        .withColumns(
-            {
-                "matched": F.sum("copies").over(neighbours) > 1,
-                "first": F.min("block").over(neighbours) == F.col("block"),
-            }
-        )
+    entries = map_blocks(batch.blocks, sample, "suffix binary, block bigint, copies bigint")
+    totals = {"total": F.sum("copies"), "first_block": F.min("block")}
+    return across_blocks(work, batch, entries, ["suffix"], batch.buckets, **totals).select(
+        *entries.columns,
+        (F.col("total") > 1).alias("matched"),
+        (F.col("first_block") == F.col("block")).alias("first"),
     )
