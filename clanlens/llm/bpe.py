@@ -18,26 +18,22 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import bounds_of, lists
+from clanlens.llm.split_pattern import Splitter
 from clanlens.llm.texts import Columns, blocks_of, broadcast, documents, map_batches, map_texts
 
-# The split pattern of the GPT-2 family of vocabularies. Letters and digits are those of the Unicode
-# version that the installed ``regex`` package knows.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 MAX_VOCABULARY = 1_000_000
 
-_SPLITTER = regex.compile(SPLIT_PATTERN)
 # What follows a chunk can change its last two pieces: "'" and "l" may turn out to be "'ll".
 _UNSETTLED_PIECES = 2
 _CACHE_BYTES = 64 * 1024 * 1024
 _CACHE_ENTRY_BYTES = 160
 _ID_BYTES = 4
 _CHUNKS = "doc_id bigint, row binary, start bigint, text string"
+_SPLIT = "text string, lengths binary"
 
 
 class BytePairEncoding:
@@ -51,6 +47,7 @@ class BytePairEncoding:
         tokens = [None] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
+        self._splitter = broadcast(spark, Splitter())
         self._encoder = broadcast(spark, _PieceEncoder(ranks))
         self._tokens = broadcast(spark, pa.array([*tokens, None], pa.binary()))
 
@@ -71,17 +68,17 @@ class BytePairEncoding:
         """
         if chunk_chars < 1 or overlap < 0:
             raise ValueError("Chunks must have a positive length and no negative overlap")
-        encoder = self._encoder
+        splitter, encoder = self._splitter, self._encoder
 
         def encode_whole(texts: list[bytes]) -> Columns:
-            pieces = (_SPLITTER.findall(text.decode()) for text in texts)
+            pieces = (splitter.value.split(text.decode()) for text in texts)
             return {"ids": list(map(encoder.value.encode, pieces))}
 
         def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             chunks = (chunk for block in blocks_of(batches) for chunk in block.to_pylist())
             for (_, doc_id), group in groupby(chunks, itemgetter("row", "doc_id")):
-                ids = b"".join(map(encoder.value.encode, _stitch(list(group), chunk_chars)))
-                yield {"doc_id": [doc_id], "ids": [ids]}
+                pieces = _stitch(splitter.value, list(group), chunk_chars)
+                yield {"doc_id": [doc_id], "ids": [b"".join(map(encoder.value.encode, pieces))]}
 
         rows = documents(docs)
         fits = F.length("text") <= chunk_chars + overlap
@@ -90,7 +87,7 @@ class BytePairEncoding:
         )
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         chunks = _chunks(long, chunk_chars, overlap).repartition(partitions, "row", "start")
-        split = map_texts(chunks, _split_chunks, "text string, lengths binary")
+        split = map_texts(chunks, lambda texts: _split_chunks(splitter.value, texts), _SPLIT)
         gathered = split.repartition(partitions, "row").sortWithinPartitions("row", "start")
         encoded = map_texts(short, encode_whole, "ids binary").union(
             map_batches(gathered, encode_stitched, "doc_id bigint, ids binary")
@@ -183,27 +180,27 @@ def _chunks(docs: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     return map_batches(docs.withColumn("partition", F.spark_partition_id()), cut, _CHUNKS)
 
 
-def _split_chunks(texts: list[bytes]) -> Columns:
+def _split_chunks(splitter: Splitter, texts: list[bytes]) -> Columns:
     """The lengths of each chunk's pieces, packed, without the unsettled ones."""
-    pieces = (_SPLITTER.findall(text.decode())[:-_UNSETTLED_PIECES] for text in texts)
+    pieces = (splitter.split(text.decode())[:-_UNSETTLED_PIECES] for text in texts)
     lengths = [np.fromiter(map(len, each), "<u4").tobytes() for each in pieces]
     return {"text": texts, "lengths": lengths}
 
 
-def _stitch(chunks: list[dict], chunk_chars: int) -> Iterator[list[str]]:
+def _stitch(splitter: Splitter, chunks: list[dict], chunk_chars: int) -> Iterator[list[str]]:
     """The true pieces of a text, a chunk's worth at a time.
 
     Where a piece outlasts the overlap, the text is split onwards until it meets a chunk again.
     """
     text = "".join(chunk["text"][:chunk_chars] for chunk in chunks)
-    done = 0
+    pattern, done = splitter.pattern_for(text), 0
     for chunk in chunks:
         bounds = bounds_of(np.frombuffer(chunk["lengths"], "<u4")) + chunk["start"]
         while done < bounds[-1] and bounds[np.searchsorted(bounds, done)] != done:
-            piece = _SPLITTER.match(text, done)[0]
+            piece = pattern.match(text, done)[0]
             done += len(piece)
             yield [piece]
         agreed = bounds[bounds >= done].tolist()
         yield [text[start:end] for start, end in zip(agreed, agreed[1:])]
         done = max(done, int(bounds[-1]))
-    yield _SPLITTER.findall(text, done)
+    yield pattern.findall(text, done)

@@ -12,8 +12,8 @@ from itertools import groupby
 
 import tiktoken
 
-from clanlens.llm.bpe import SPLIT_PATTERN
 from clanlens.llm.jobs import RANK_FILE
+from clanlens.llm.split_pattern import SPLIT_PATTERN
 
 
 def sha256(data):

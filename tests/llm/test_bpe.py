@@ -1,10 +1,13 @@
 import random
 import struct
+import sys
 
 import pytest
+import tiktoken
 
 from clanlens.llm.bpe import BytePairEncoding, merge_pairs
 from clanlens.llm.jobs import load_encoding
+from clanlens.llm.split_pattern import Splitter
 from clanlens.sources.tables import small_table
 from tests.llm import brute_force, made_up
 from tests.llm.made_up import table
@@ -32,11 +35,23 @@ def test_odd_tables(spark, encoding):
 @pytest.mark.parametrize(("chunk_chars", "overlap"), [(1, 0), (7, 3), (16, 24)])
 def test_chunks_may_be_cut_anywhere(spark, encoding, chunk_chars, overlap):
     rng = random.Random(chunk_chars)
-    pieces = [*"'l \n\u20037é語😀!", "'ll", "'s", "re", "  ", "x" * 30]
+    pieces = [*"'l \n\u20037é語😀!\u088f\U00011de0", "'ll", "'s", "re", "  ", "x" * 30]
     docs = [(n, "".join(rng.choices(pieces, k=rng.randrange(60)))) for n in range(150)]
     assert_round_trip(encoding, encoding.encode(table(spark, docs), chunk_chars, overlap), docs)
 
 
+@pytest.mark.parametrize(("kind", "example"), [(r"\p{L}", "a"), (r"\p{N}", "7")])
+def test_letters_and_numbers_are_those_of_tiktoken_in_all_of_unicode(kind, example):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    finder = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    expected = set(bytes(finder.encode_ordinary("".join(characters))).decode())
+
+    pieces = Splitter().split(example.join(characters))
+
+    assert set("".join(piece for piece in pieces if example in piece)) - {" "} == expected
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     ranks = {b"a": 0, b"b": 1, b"c": 2, b"bc": 3, b"ab": 4, b"aa": 5}
     assert merge_pairs(b"abc", ranks) == [0, 3]
