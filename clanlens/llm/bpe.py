@@ -8,10 +8,8 @@ shares with the true split, it agrees with it. That is where chunks are stitched
 
 import base64
 import hashlib
-import heapq
-import struct
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clanlens.llm.arrays import bounds_of, lists
+from clanlens.llm.merging import ID_BYTES, PieceEncoder
 from clanlens.llm.split_pattern import Splitter
 from clanlens.llm.texts import Columns, blocks_of, broadcast, documents, map_batches, map_texts
 
@@ -29,9 +28,6 @@ MAX_VOCABULARY = 1_000_000
 
 # What follows a chunk can change its last two pieces: "'" and "l" may turn out to be "'ll".
 _UNSETTLED_PIECES = 2
-_CACHE_BYTES = 64 * 1024 * 1024
-_CACHE_ENTRY_BYTES = 160
-_ID_BYTES = 4
 _CHUNKS = "doc_id bigint, row binary, start bigint, text string"
 _SPLIT = "text string, lengths binary"
 
@@ -48,7 +44,7 @@ class BytePairEncoding:
         for token, rank in ranks.items():
             tokens[rank] = token
         self._splitter = broadcast(spark, Splitter())
-        self._encoder = broadcast(spark, _PieceEncoder(ranks))
+        self._encoder = broadcast(spark, PieceEncoder(ranks))
         self._tokens = broadcast(spark, pa.array([*tokens, None], pa.binary()))
 
     @classmethod
@@ -71,14 +67,15 @@ class BytePairEncoding:
         splitter, encoder = self._splitter, self._encoder
 
         def encode_whole(texts: list[bytes]) -> Columns:
-            pieces = (splitter.value.split(text.decode()) for text in texts)
-            return {"ids": list(map(encoder.value.encode, pieces))}
+            pieces = [splitter.value.split(text.decode()) for text in texts]
+            return {"ids": encoder.value.encode(pieces)}
 
         def encode_stitched(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             chunks = (chunk for block in blocks_of(batches) for chunk in block.to_pylist())
             for (_, doc_id), group in groupby(chunks, itemgetter("row", "doc_id")):
-                pieces = _stitch(splitter.value, list(group), chunk_chars)
-                yield {"doc_id": [doc_id], "ids": [b"".join(map(encoder.value.encode, pieces))]}
+                stretches = _stitch(splitter.value, list(group), chunk_chars)
+                ids = b"".join(encoder.value.encode([pieces])[0] for pieces in stretches)
+                yield {"doc_id": [doc_id], "ids": [ids]}
 
         rows = documents(docs)
         fits = F.length("text") <= chunk_chars + overlap
@@ -92,7 +89,7 @@ class BytePairEncoding:
         encoded = map_texts(short, encode_whole, "ids binary").union(
             map_batches(gathered, encode_stitched, "doc_id bigint, ids binary")
         )
-        return encoded.withColumn("n_tokens", F.expr(f"length(ids) div {_ID_BYTES}"))
+        return encoded.withColumn("n_tokens", F.expr(f"length(ids) div {ID_BYTES}"))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Replace ``ids`` by ``decoded``, the bytes of their tokens end to end.
@@ -103,58 +100,15 @@ class BytePairEncoding:
 
         def concatenate(packed: list[bytes]) -> Columns:
             unknown = len(tokens.value) - 1
-            whole = [b"\xff" * _ID_BYTES if len(ids) % _ID_BYTES else ids for ids in packed]
+            whole = [b"\xff" * ID_BYTES if len(ids) % ID_BYTES else ids for ids in packed]
             ids = np.minimum(np.frombuffer(b"".join(whole), "<u4"), unknown)
-            bounds = bounds_of([len(each) // _ID_BYTES for each in whole])
+            bounds = bounds_of([len(each) // ID_BYTES for each in whole])
             return {"decoded": pc.binary_join(lists(bounds, tokens.value.take(ids)), b"")}
 
         rows = encoded.drop("decoded").withColumn("ids", F.coalesce("ids", F.lit(b"")))
         return map_texts(rows, concatenate, "decoded binary", column="ids")
 
 
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece. A heap of adjacent pairs keeps even a huge piece to n log n steps."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # Token boundaries, linked both ways. A boundary that a merge removed has no successor.
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [(rank_of(piece[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1)]
-    heap = [pair for pair in pairs if pair[0] is not None]
-    heapq.heapify(heap)
-    while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if after[start] != middle or after[middle] != end:
-            continue
-        after[start], after[middle], before[end] = end, None, start
-        if start and (rank := rank_of(piece[before[start] : end])) is not None:
-            heapq.heappush(heap, (rank, before[start], start, end))
-        if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-            heapq.heappush(heap, (rank, start, end, after[end]))
-    return [ranks[piece[at : after[at]]] for at in range(size) if after[at]]
-
-
-class _PieceEncoder(dict):
-    """The packed ids of the pieces that a worker has seen lately, computed on first use."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self._ranks, self._bytes = dict(ranks), 0
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = merge_pairs(piece.encode(), self._ranks)
-        if self._bytes > _CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        self._bytes += _CACHE_ENTRY_BYTES + len(piece) + len(packed)
-        return packed
-
-    def encode(self, pieces: Iterable[str]) -> bytes:
-        """The packed ids of consecutive pieces."""
-        return b"".join(map(self.__getitem__, pieces))
-
-
 def _chunks(docs: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """Cut texts into chunks that share a ``row`` tag.
 

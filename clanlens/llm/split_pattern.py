@@ -4,9 +4,9 @@ Letters and numbers are those of Unicode 16, as in tiktoken. Characters assigned
 symbols, so that a text gets the same ids here as there.
 """
 
+import re
 import sys
 
-import numpy as np
 import regex
 
 # The split pattern of the GPT-2 family of vocabularies.
@@ -24,24 +24,35 @@ _NEWER_CHARACTERS = """
 
 
 class Splitter:
-    """Splits texts. Only those with a newer character pay for the slower pattern that it needs."""
+    """The pattern with its character classes written out, which the standard library runs fastest.
 
-    def __init__(self):
-        ends = [each.split("-") for each in _NEWER_CHARACTERS.split()]
-        ranges = [(int(each[0], 16), int(each[-1], 16)) for each in ends]
-        self._is_newer = np.zeros(sys.maxunicode + 1, bool)
-        for first, last in ranges:
-            self._is_newer[first : last + 1] = True
+    It searches ranges beyond the basic plane one by one, so most texts get a pattern without them.
+    """
 
-        newer = "".join(f"{chr(first)}-{chr(last)}" for first, last in ranges)
-        strict = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", SPLIT_PATTERN)
-        self._plain, self._strict = regex.compile(SPLIT_PATTERN), regex.compile(strict, regex.V1)
+    def __init__(self):
+        self._basic, self._full = _spelled_out(0xFFFF), _spelled_out(sys.maxunicode)
 
-    def pattern_for(self, text: str) -> "regex.Pattern":
+    def pattern_for(self, text: str) -> re.Pattern:
         """A pattern that splits this text, or any part of it, correctly."""
-        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        return self._strict if self._is_newer[code_points].any() else self._plain
+        return self._basic if len(text.encode("utf-16-le")) == 2 * len(text) else self._full
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text, which joined give it back."""
         return self.pattern_for(text).findall(text)
+
+
+def _spelled_out(last_code_point: int) -> re.Pattern:
+    characters = list(map(chr, range(last_code_point + 1)))
+    for newer in _NEWER_CHARACTERS.split():
+        ends = [int(end, 16) for end in newer.split("-")]
+        characters[ends[0] : ends[-1] + 1] = "\0" * (ends[-1] + 1 - ends[0])
+    known = "".join(characters)
+
+    letter, number, space = (
+        "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", known))
+        for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )

@@ -5,8 +5,9 @@ import sys
 import pytest
 import tiktoken
 
-from clanlens.llm.bpe import BytePairEncoding, merge_pairs
+from clanlens.llm.bpe import BytePairEncoding
 from clanlens.llm.jobs import load_encoding
+from clanlens.llm.merging import PieceEncoder, merge_pairs
 from clanlens.llm.split_pattern import Splitter
 from clanlens.sources.tables import small_table
 from tests.llm import brute_force, made_up
@@ -58,6 +59,22 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert merge_pairs(b"aaa", ranks) == [5, 0]
 
 
+def test_pieces_merged_together_get_the_ids_that_they_get_alone():
+    rng = random.Random(3)
+
+    def some_pieces(count, longest):
+        return ["".join(rng.choices("ab\0", k=rng.randint(1, longest))) for _ in range(count)]
+
+    tokens = [bytes([byte]) for byte in range(256)] + list(map(str.encode, some_pieces(80, 5)))
+    ranks = {token: rank for rank, token in enumerate(dict.fromkeys(tokens))}
+    pieces = some_pieces(2000, 60)
+
+    together = PieceEncoder(ranks).encode([[piece] for piece in pieces])
+
+    alone = [merge_pairs(piece.encode(), ranks) for piece in pieces]
+    assert together == [struct.pack(f"<{len(ids)}I", *ids) for ids in alone]
+
+
 def test_ids_that_mean_nothing_decode_to_null(spark, encoding):
     rows = [(1, None), (2, b"\0\0\0"), (3, struct.pack("<2I", 0, 999_999)), (4, bytes(8))]
     decoded = encoding.decode(small_table(spark, rows, "doc_id bigint, ids binary"))
