@@ -1,65 +1,123 @@
-"""Random forests for a 0/1 label, trained by MLlib.
+"""Random forests for a 0/1 label, grown level by level with one shuffle per level.
 
-With thousands of bins, most of MLlib's time goes into the node histograms that every task sends.
-Spreading the rows over more tasks multiplies that cost, while spreading the trees does not. So a
-forest is grown as groves of a few trees each, side by side. A grove depends only on the rows and
-its own settings, so a larger forest reuses the groves of a smaller one.
+Each task counts the labels of one block of rows per tree, node, tried feature and bin. The counts
+are shuffled by tree and node, where the best splits are chosen, and only those are collected.
+With thousands of bins, most are empty in most nodes, so only filled ones are sent and scored.
+
+A tree depends only on the rows, the seed and its own number. So a smaller forest is the first
+trees of a larger one, and a shallower forest is their upper levels.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cache, partial
 from typing import ClassVar
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark import RDD, Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clanlens.functions.columns import quoted
-from clanlens.functions.vectors import dense_vector
-from clanlens.models.instances import ROWS_PER_TREE_TASK, dealt_by_content, labeled_vectors
+from clanlens.models.binning import (
+    Block,
+    Edges,
+    bin_counts,
+    binned_blocks,
+    binned_score,
+    learn_edges,
+)
 from clanlens.models.learner import Learner
 from clanlens.models.logistic import with_decision
+from clanlens.models.trees import (
+    Split,
+    Tree,
+    best_split,
+    describe,
+    extend,
+    leaf_values,
+    open_nodes,
+    pruned,
+    rows_by_leaf,
+    seedling,
+)
 from clanlens.operators.splitting import SEED
-from clanlens.operators.vectors import FEATURES
-from clanlens.runtime import cached, map_concurrently, share_of_cores
+from clanlens.runtime import share_of_cores, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 BINS = 10_000
 GROVE_TREES = 10
 
-# The megabytes of histograms that a task fills in one pass grow with the cost of a pass.
-_LEAST_HISTOGRAM_MB, _MOST_HISTOGRAM_MB = 64, 512
+# These bound what a counting task holds, what one key gathers and what a choosing task reads.
+# A look is one row's value of one feature that one tree tries.
+_TREES_PER_TASK = 25
+_NODES_PER_KEY = 16
+_LOOKS_PER_TASK = 100_000_000
 
+# How often a bootstrap sample holds a row, for each 16-bit random number: Poisson with mean 1.
+_POISSON = np.cumsum([2**16 / math.e / math.factorial(times) for times in range(12)])
+_DRAWS = _POISSON.searchsorted(np.arange(2**16) + 0.5).astype(np.uint8)
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
+class Grove:
+    """A few trees of a forest, with the accessors that MLlib's tree ensembles have."""
+
+    trees: tuple[Tree, ...]
+    depth: int
+    bins: int
+
+    def getMaxDepth(self) -> int:
+        """The depth limit that the trees were grown with."""
+        return self.depth
+
+    def getMaxBins(self) -> int:
+        """The bin limit that the trees were grown with."""
+        return self.bins
+
+    @property
+    def toDebugString(self) -> str:
+        """A heading, then every node of every tree."""
+        trees = (f"Tree {at}:\n{describe(tree)}" for at, tree in enumerate(self.trees))
+        return "\n".join([f"Grove of {len(self.trees)} trees", *trees])
+
+
+@dataclass(frozen=True, eq=False)
 class ForestModel:
-    """The groves of a fitted forest and the columns that it reads, in order."""
+    """The groves of a fitted forest, the columns that it reads, in order, and their bins."""
 
     features: tuple[str, ...]
-    groves: tuple[RandomForestClassificationModel, ...]
+    groves: tuple[Grove, ...]
+    edges: Edges
 
     @property
     def trees(self) -> int:
         """The number of trees in all groves."""
-        return sum(grove.getNumTrees for grove in self.groves)
+        return len(self._all_trees())
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` of class 1, which is the mean over all trees, and ``prediction``."""
-        scored = df.withColumn(FEATURES, dense_vector(self.features))
-        votes = [f"_votes_{at}" for at in range(len(self.groves))]
-        for name, grove in zip(votes, self.groves):
-            only_votes = {grove.probabilityCol: "", grove.predictionCol: ""}
-            scored = grove.transform(scored, {grove.rawPredictionCol: name, **only_votes})
         # A tree whose sample is empty casts no vote.
-        no, yes = (sum(vector_to_array(F.col(name))[side] for name in votes) for side in (0, 1))
-        share = F.coalesce(F.try_divide(yes, yes + no), F.lit(0.0))
-        return with_decision(scored, share).drop(FEATURES, *votes)
+        voters = [tree for tree in self._all_trees() if not np.isnan(tree[0]["value"][0])]
+
+        def share(codes: np.ndarray) -> np.ndarray:
+            votes = sum((leaf_values(tree, codes) for tree in voters), np.zeros(codes.shape[1]))
+            return votes / max(len(voters), 1)
+
+        return with_decision(df, binned_score(self.features, self.edges, share))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the trees remove."""
-        shares = sum(each.featureImportances.toArray() * each.getNumTrees for each in self.groves)
+        shares = np.zeros(len(self.features))
+        for nodes, _ in self._all_trees():
+            gains = np.bincount(nodes["feature"], nodes["gain"], len(shares))
+            shares += gains / (gains.sum() or 1)
         return dict(zip(self.features, (shares / (shares.sum() or 1)).tolist()))
 
+    def _all_trees(self) -> list[Tree]:
+        return [tree for grove in self.groves for tree in grove.trees]
+
 
 @dataclass(frozen=True)
 class Forest(Learner):
@@ -81,6 +139,8 @@ class Forest(Learner):
     def __post_init__(self):
         if self.trees < 1:
             raise ValueError("A forest needs at least one tree")
+        if self.depth < 0:
+            raise ValueError("A tree's depth cannot be negative")
         for name, size in self.categories.items():
             if size + 1 > self.bins:
                 raise ValueError(f"{self.bins} bins do not cover the {size} + 1 values of {name}")
@@ -93,36 +153,145 @@ class Forest(Learner):
     def fit_together(
         cls, learners: Sequence["Forest"], train: DataFrame, features: Sequence[str], label: str
     ) -> list[ForestModel]:
-        """Lay the rows out once, and grow each distinct grove once."""
-        spark, rows = train.sparkSession, train.select(*map(quoted, [*features, label]))
-        n = rows.count()
-        fullness = min(n / ROWS_PER_TREE_TASK, 1)
-        histogram_mb = max(round(_MOST_HISTOGRAM_MB * fullness), _LEAST_HISTOGRAM_MB)
-        # Twice as many tasks as cores, because a grove idles between the levels of its trees.
-        at_once = max(2 * share_of_cores(spark) // (n // ROWS_PER_TREE_TASK + 1), 1)
-        wanted = list(dict.fromkeys(grove for forest in learners for grove in forest._groves()))
-
-        with cached(dealt_by_content(rows, n)) as dealt:
-
-            def grow(grove: Forest) -> RandomForestClassificationModel:
-                return RandomForestClassifier(
-                    numTrees=grove.trees,
-                    maxDepth=grove.depth,
-                    maxBins=grove.bins,
-                    featureSubsetStrategy="sqrt",
-                    maxMemoryInMB=histogram_mb,
-                    seed=grove.seed,
-                ).fit(labeled_vectors(dealt, features, label, 2, grove.categories))
-
-            grown = dict(zip(wanted, map_concurrently(spark, grow, wanted, at_once)))
-        return [
-            ForestModel(tuple(features), tuple(grown[grove] for grove in forest._groves()))
-            for forest in learners
-        ]
-
-    def _groves(self) -> list["Forest"]:
-        # MLlib adds the task's number to the seed, so the seeds of groves lie far apart.
-        return [
-            replace(self, trees=min(GROVE_TREES, self.trees - at), seed=self.seed + (at << 32))
-            for at in range(0, self.trees, GROVE_TREES)
-        ]
+        """Bin the rows and grow the trees once for all forests that differ only in their size."""
+        families, models = defaultdict(list), {}
+        for forest in learners:
+            families[replace(forest, trees=1, depth=0)].append(forest)
+        for family, forests in families.items():
+            models |= zip(forests, family._fit_sizes(forests, train, tuple(features), label))
+        return [models[forest] for forest in learners]
+
+    def _fit_sizes(
+        self, forests: Sequence["Forest"], train: DataFrame, features: tuple[str, ...], label: str
+    ) -> list[ForestModel]:
+        n_rows, edges = train.count(), learn_edges(train, features, self.bins, self.categories)
+        depths = {
+            number: max(forest.depth for forest in forests if number < forest.trees)
+            for number in range(max(forest.trees for forest in forests))
+        }
+        unordered = frozenset(at for at, name in enumerate(features) if name in self.categories)
+        growth = _Growth(self.seed % 2**64, bin_counts(edges), unordered)
+        with binned_blocks(train, n_rows, features, label, edges, classes=True) as blocks:
+            trees = growth.grow(blocks, n_rows, depths, share_of_cores(train.sparkSession))
+
+        @cache
+        def grove(start: int, end: int, depth: int) -> Grove:
+            return Grove(tuple(pruned(tree, depth) for tree in trees[start:end]), depth, self.bins)
+
+        def groves(forest: Forest) -> Iterator[Grove]:
+            for at in range(0, forest.trees, GROVE_TREES):
+                yield grove(at, min(at + GROVE_TREES, forest.trees), forest.depth)
+
+        return [ForestModel(features, tuple(groves(forest)), edges) for forest in forests]
+
+
+@dataclass(frozen=True)
+class _Growth:
+    """The Spark jobs that grow trees on features with ``sizes`` bins."""
+
+    seed: int
+    sizes: np.ndarray
+    unordered: frozenset[int]
+
+    @property
+    def n_tried(self) -> int:
+        return math.ceil(math.sqrt(len(self.sizes)))
+
+    def grow(self, blocks: RDD, n_rows: int, depths: Mapping[int, int], cores: int) -> list[Tree]:
+        """Grow the trees with these numbers side by side, each to its depth."""
+        context, trees = blocks.context, {number: seedling() for number in depths}
+        # Even a tree of depth 0 needs one pass, for its mean.
+        for level in range(max(*depths.values(), 1)):
+            growing = {
+                number: (tree, self._tried(number, level, len(open_nodes(tree))))
+                for number, tree in trees.items()
+                if level < max(depths[number], 1) and len(open_nodes(tree))
+            }
+            if not growing:
+                break
+            n_teams = max(cores / blocks.getNumPartitions(), len(growing) / _TREES_PER_TASK)
+            teams = np.array_split(list(growing), min(math.ceil(n_teams), len(growing)))
+            choosers = max(n_rows * len(growing) * self.n_tried // _LOOKS_PER_TASK, cores)
+            shared = context.broadcast(growing)
+            chosen = (
+                blocks.cartesian(context.parallelize(teams, len(teams)))
+                .flatMap(partial(self._count, shared))
+                .groupByKey(choosers)
+                .map(partial(self._choose, shared))
+            )
+            splits = defaultdict(list)
+            for (number, _), found in sorted(chosen.collect()):
+                splits[number] += found
+            chosen.cleanShuffleDependencies()
+            shared.destroy()
+            for number, found in splits.items():
+                trees[number] = extend(trees[number], found, pure=(0, 1))
+        return list(trees.values())
+
+    def _tried(self, number: int, level: int, n_nodes: int) -> np.ndarray:
+        """The features that each open node of a tree tries."""
+        random = np.random.default_rng([0, number, level, self.seed])
+        order = random.random((n_nodes, len(self.sizes))).argsort(axis=1)
+        return order[:, : self.n_tried].astype(np.int32)
+
+    def _count(self, shared: Broadcast, work: tuple[Block, np.ndarray]) -> Iterator[tuple]:
+        """A block's counts for a team of trees, keyed by tree and by the first of a few nodes."""
+        (block, codes, labels), team = work
+        for number in team.tolist():
+            tree, tried = shared.value[number]
+            random = np.random.default_rng([1, number, block, self.seed])
+            draws = _DRAWS.take(random.integers(2**16, size=len(labels), dtype=np.uint16))
+            reached = rows_by_leaf(tree, codes, np.flatnonzero(draws > 0))
+            marks = 2 * draws + labels
+            nodes = list(zip(map(reached.get, open_nodes(tree).tolist()), tried.tolist()))
+            for first in range(0, len(nodes), _NODES_PER_KEY):
+                some = nodes[first : first + _NODES_PER_KEY]
+                yield (number, first), self._filled_cells(some, codes, marks)
+
+    def _filled_cells(
+        self, nodes: Sequence[tuple], codes: np.ndarray, marks: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many cells each node and feature has, then the cells and their counts.
+
+        A cell is twice a bin plus a label, and a row's mark is twice its draws plus its label.
+        Where rows are fewer than bins, each row is sent as a cell of its own, because adding them
+        up would save next to nothing.
+        """
+        sizes, cells, counts = self.sizes.tolist(), [], []
+        cell_type = np.min_scalar_type(2 * max(sizes))
+        two = cell_type.type(2)
+        for rows, features in nodes:
+            mark = marks.take(rows, mode="clip")
+            label, weight = (mark & 1).astype(cell_type), (mark >> 1).astype(float)
+            for feature in features:
+                cell, count = codes[feature].take(rows, mode="clip") * two + label, weight
+                if len(rows) > sizes[feature]:
+                    totals = np.bincount(cell, weight)
+                    cell = (totals > 0).nonzero()[0]
+                    count = totals.take(cell)
+                cells.append(cell)
+                counts.append(count)
+        joined = np.concatenate(counts)
+        return (
+            np.array([len(cell) for cell in cells], np.int32),
+            np.concatenate(cells, dtype=cell_type, casting="unsafe"),
+            joined.astype(np.min_scalar_type(int(joined.max(initial=0)))),
+        )
+
+    def _choose(
+        self, shared: Broadcast, group: tuple[tuple, Iterable]
+    ) -> tuple[tuple, list[Split]]:
+        """Add up all blocks' counts for a few nodes, and find each node's best split."""
+        (number, first), parts = group
+        tried = shared.value[number][1][first : first + _NODES_PER_KEY]
+        widths = 2 * self.sizes[tried]
+        ends = widths.cumsum().reshape(tried.shape)
+        starts, totals = ends - widths, np.zeros(ends[-1, -1])
+        for lengths, cells, counts in parts:
+            np.add.at(totals, starts.repeat(lengths) + cells, counts.astype(float))
+        splits = []
+        for features, *spans in zip(tried.tolist(), starts.tolist(), ends.tolist()):
+            own = [totals[start:end] for start, end in zip(*spans)]
+            counts, ones = [each[::2] + each[1::2] for each in own], [each[1::2] for each in own]
+            splits.append(best_split(features, counts, ones, self.unordered))
+        return (number, first), splits

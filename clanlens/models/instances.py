@@ -1,6 +1,6 @@
-"""Training rows in the form that MLlib's estimators take."""
+"""Training rows in the forms that learners take."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from clanlens.functions.vectors import dense_vector
 from clanlens.operators.metrics import LABEL
 from clanlens.operators.vectors import FEATURES
 
-# Every task sends a full set of node histograms at each level of a tree, whatever its number of
-# rows. So tasks are as large as their rows and per-tree weights comfortably allow.
+# The more rows a task has, the more of them share a bin, and the less it sends per row at each
+# level of a tree. So tasks are as large as their rows and counts comfortably allow.
 ROWS_PER_TREE_TASK = 500_000
 
 # A large group of copies is cut into this many hands per task, so that hashing evens it out.
@@ -19,26 +19,14 @@ _HANDS = 16
 
 
 def labeled_vectors(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    classes: int | None = None,
-    categories: Mapping[str, int] | None = None,
+    train: DataFrame, features: Sequence[str], label: str, classes: int | None = None
 ) -> DataFrame:
     """(label, features), for labels that count from 0.
 
     Stating the number of ``classes`` keeps a place for one that the rows happen to lack.
-    ``categories`` gives the number of values of each feature that has no order.
     """
     label_metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
-    slots: dict[str, object] = {"num_attrs": len(features)}
-    if categories:
-        sizes = [(at, categories.get(name, 0)) for at, name in enumerate(features)]
-        kinds = {
-            "nominal": [{"idx": at, "num_vals": size} for at, size in sizes if size > 1],
-            "numeric": [{"idx": at} for at, size in sizes if size <= 1],
-        }
-        slots["attrs"] = {kind: members for kind, members in kinds.items() if members}
+    slots = {"num_attrs": len(features)}
     return train.select(
         column(label).cast("double").alias(LABEL, metadata=label_metadata),
         dense_vector(features).alias(FEATURES, metadata={"ml_attr": slots}),

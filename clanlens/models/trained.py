@@ -1,22 +1,24 @@
 """A model together with everything needed to score raw rows in a later run."""
 
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.ml.classification import RandomForestClassificationModel
+import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from clanlens.functions.columns import count_nulls, quoted
+from clanlens.models.binning import Edges
 from clanlens.models.boosting import BoostedModel
-from clanlens.models.forest import ForestModel
+from clanlens.models.forest import ForestModel, Grove
 from clanlens.models.learner import Model
 from clanlens.models.linear import LinearModel
 from clanlens.models.logistic import LogisticModel
+from clanlens.models.trees import NODE, Tree
 from clanlens.operators.cleaning import cast_int, flag_equals, require_columns
 from clanlens.operators.encoding import FeatureEncoder
 from clanlens.operators.imputation import Fills, fill_missing
 from clanlens.operators.scaling import Scaling
-from clanlens.runtime import map_concurrently
 from clanlens.sources.store import Parts, TableStore
 from clanlens.sources.tables import small_table
 from clanlens.spec import TableSpec
@@ -25,7 +27,8 @@ _SCHEMA = """key string,
     predictors array<struct<name: string, flag_text: string, fill_value: int>>,
     is_encoded boolean,
     scaling array<struct<name: string, mean: double, deviation: double>>,
-    features array<string>, kind string, terms array<double>, n_tree_models int"""
+    features array<string>, kind string, terms array<double>"""
+_TREE = "position int, nodes binary, subsets binary"
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class TrainedModel:
     def save(self, store: TableStore) -> None:
         """Replace the store's content by this pipeline, in one atomic step."""
         flags, spreads = self.spec.flags, self.scaling.spreads if self.scaling else {}
-        kind, terms, tree_models = _parameters(self.model)
+        kind, terms, tree_parts = _parameters(store.spark, self.model)
         row = (
             self.spec.key,
             [(name, flags.get(name), self.fills[name]) for name in self.spec.predictors],
@@ -76,11 +79,10 @@ class TrainedModel:
             self.model.features,
             kind,
             terms,
-            len(tree_models),
         )
         parts: Parts = {
             "model": small_table(store.spark, [row], _SCHEMA),
-            **{f"trees_{at}": fitted for at, fitted in enumerate(tree_models)},
+            **tree_parts,
             **(self.encoder.to_tables(store.spark) if self.encoder else {}),
         }
         store.replace(parts)
@@ -101,24 +103,44 @@ class TrainedModel:
         )
 
 
-def _parameters(model: Model) -> tuple[str, list[float], tuple]:
-    """A model's kind, its intercept and coefficients, and its MLlib tree models."""
+def _parameters(spark: SparkSession, model: Model) -> tuple[str, list[float], Parts]:
+    """A model's kind, its intercept and coefficients, and the parts that hold its trees."""
     if isinstance(model, ForestModel):
-        return "forest", [], model.groves
+        rows = [
+            (number, grove.depth, grove.bins, at, nodes.tobytes(), subsets)
+            for number, grove in enumerate(model.groves)
+            for at, (nodes, subsets) in enumerate(grove.trees)
+        ]
+        trees = small_table(spark, rows, f"grove int, depth int, bins int, {_TREE}")
+        return "forest", [], {"trees": trees, "edges": _edge_table(spark, model.edges)}
     if isinstance(model, BoostedModel):
-        return "boosting", [], (model.fitted,)
+        return "boosting", [], {"trees_0": model.fitted}
     if isinstance(model, LogisticModel):
-        return "logistic", [value for _, value in model.log_odds.terms()], ()
-    return "linear", [value for _, value in model.terms()], ()
+        return "logistic", [value for _, value in model.log_odds.terms()], {}
+    return "linear", [value for _, value in model.terms()], {}
 
 
 def _load_model(store: TableStore, saved: Row) -> Model:
     features = tuple(saved.features)
-    paths = [path for at in range(saved.n_tree_models) for path in store.paths(f"trees_{at}")]
+    if saved.kind == "forest" and "n_tree_models" in saved:
+        raise ValueError(f"The trees in {store.root} have an older format; train the model again")
     if saved.kind == "forest":
-        groves = map_concurrently(store.spark, RandomForestClassificationModel.load, paths)
-        return ForestModel(features, tuple(groves))
+        by_grove = groupby(sorted(store.read("trees").collect()), lambda row: row[:3])
+        groves = [Grove(tuple(map(_tree, rows)), *limits) for (_, *limits), rows in by_grove]
+        return ForestModel(features, tuple(groves), _load_edges(store))
     if saved.kind == "boosting":
-        return BoostedModel(features, GBTRegressionModel.load(paths[0]))
+        return BoostedModel(features, GBTRegressionModel.load(store.paths("trees_0")[0]))
     line = LinearModel(saved.terms[0], dict(zip(features, saved.terms[1:])))
     return LogisticModel(line) if saved.kind == "logistic" else line
+
+
+def _tree(row: Row) -> Tree:
+    return np.frombuffer(row.nodes, NODE), bytes(row.subsets)
+
+
+def _edge_table(spark: SparkSession, edges: Edges) -> DataFrame:
+    return small_table(spark, enumerate(edges), "position int, borders array<double>")
+
+
+def _load_edges(store: TableStore) -> Edges:
+    return tuple(np.array(borders) for _, borders in sorted(store.read("edges").collect()))

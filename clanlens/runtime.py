@@ -1,6 +1,7 @@
 """Session set-up, the shared work folder, caching and concurrent job submission."""
 
 import math
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -66,6 +67,11 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or f"{shared_folder(spark)}/clanlens/{job}-{uuid.uuid4().hex}"
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
