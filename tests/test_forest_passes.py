@@ -10,6 +10,7 @@ from tests.support import add_rows, jobs_started
 # Each job, and the number of training sets on which it grows forests.
 FITS = {
     "fit_forest_large": 1,
+    "forest_feature_importance": 1,
 }
 
 
