@@ -11,6 +11,7 @@ from tests.support import add_rows, jobs_started
 FITS = {
     "fit_forest_large": 1,
     "forest_feature_importance": 1,
+    "cross_validated_model_report": 6,
 }
 
 
