@@ -12,6 +12,7 @@ FITS = {
     "fit_forest_large": 1,
     "forest_feature_importance": 1,
     "cross_validated_model_report": 6,
+    "fit_forest_categorical": 1,
 }
 
 
