@@ -13,6 +13,7 @@ FITS = {
     "forest_feature_importance": 1,
     "cross_validated_model_report": 6,
     "fit_forest_categorical": 1,
+    "cv_forest": 6,
 }
 
 
