@@ -14,6 +14,7 @@ FITS = {
     "cross_validated_model_report": 6,
     "fit_forest_categorical": 1,
     "cv_forest": 6,
+    "grid_search_forest": 6,
 }
 
 
