@@ -1,5 +1,6 @@
 """Grouping rows into segments of similar rows, by k-means."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,9 @@ from clanlens.operators.vectors import FEATURES
 
 TOLERANCE = 1e-4
 
+# A cached vector is many times the size of its row in a file, so a scan's tasks can be too large.
+POINTS_PER_TASK = 400_000
+
 
 def assign_segments(
     points: DataFrame,
@@ -38,7 +42,7 @@ def assign_segments(
         seed=seed,
         predictionCol="_cluster",
     )
-    clustered = kmeans.fit(vectors).transform(vectors)
+    clustered = kmeans.fit(_vectors_in_bounded_tasks(points, axes)).transform(vectors)
 
     summaries = clustered.groupBy("_cluster").agg(
         F.avg(column(order)).alias("rank"),
@@ -54,3 +58,14 @@ def assign_segments(
         .withColumn("distance", F.sqrt(F.expr(" + ".join(f"{d} * {d}" for d in offsets))))
         .drop(FEATURES, "_cluster", "_centre")
     )
+
+
+def _vectors_in_bounded_tasks(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """The points as vectors, dealt out anew if a task would otherwise hold too many."""
+    per_task = points.groupBy(F.spark_partition_id()).count()
+    n, most = per_task.agg(F.sum("count"), F.max("count")).first()
+    rows = points.select(*map(column, axes))
+    if n and most > POINTS_PER_TASK:
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(max(math.ceil(n / POINTS_PER_TASK), cores))
+    return rows.select(dense_vector(axes).alias(FEATURES))

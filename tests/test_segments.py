@@ -1,6 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
+from clanlens.models.segments import assign_segments
 from clanlens.plans.insights import clan_segments
 from clanlens.schema import MEASURES, MEMBER_TROPHIES, TAG
 from tests import brute_force, made_up
@@ -36,3 +39,20 @@ def test_each_of_a_few_distinct_points_is_its_own_segment(spark, tmp_path, disti
     result = clan_segments(spark, tmp_path).toPandas()
     assert sorted(result.segment.unique()) == list(range(distinct))
     assert result.distance.max() == pytest.approx(0, abs=1e-9)
+
+
+def test_a_large_partition_is_spread_before_its_vectors_are_cached(spark, monkeypatch):
+    fit, sizes = KMeans.fit, []
+
+    def measured(kmeans, vectors):
+        sizes.extend(n for _, n in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(kmeans, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", measured)
+    monkeypatch.setattr("clanlens.models.segments.POINTS_PER_TASK", 100)
+    points = spark.range(0, 2000, 1, 1).selectExpr("double(id % 5) AS x")
+
+    result = assign_segments(points, ["x"], "x")
+
+    assert sum(sizes) == 2000 and max(sizes) <= 100
+    assert result.where("segment = x AND distance = 0").count() == 2000
