@@ -15,6 +15,7 @@ FITS = {
     "fit_forest_categorical": 1,
     "cv_forest": 6,
     "grid_search_forest": 6,
+    "holdout_model_report": 1,
 }
 
 
