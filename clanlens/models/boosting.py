@@ -1,32 +1,61 @@
-"""Gradient-boosted regression trees, trained by MLlib."""
+"""Gradient-boosted regression trees, grown level by level from cached blocks of binned rows.
 
-from collections.abc import Sequence
+Each task adds up the residuals of one block per node, feature and bin. Of two sibling nodes only
+the smaller is read, since the other's sums are what is left of their parent's.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
 from typing import ClassVar
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from clanlens.functions.columns import quoted
-from clanlens.functions.vectors import dense_vector
-from clanlens.models.instances import dealt_by_content, labeled_vectors
+from clanlens.models.binning import (
+    Block,
+    Edges,
+    bin_counts,
+    binned_blocks,
+    binned_score,
+    learn_edges,
+)
 from clanlens.models.learner import Learner
-from clanlens.operators.splitting import SEED
-from clanlens.operators.vectors import FEATURES
-from clanlens.runtime import cached, shared_folder
+from clanlens.models.trees import (
+    Tree,
+    best_split,
+    extend,
+    leaf_values,
+    open_nodes,
+    pruned,
+    rows_by_leaf,
+    seedling,
+)
+from clanlens.operators.metrics import PREDICTION
+from clanlens.runtime import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-@dataclass(frozen=True)
+_ROUNDS_PER_CHECKPOINT = 25
+
+# So many rows' bins and residuals stay in the processor's cache while they are added up.
+_ROWS_AT_ONCE = 32_768
+
+
+@dataclass(frozen=True, eq=False)
 class BoostedModel:
-    """Fitted trees and the columns that they read, in order."""
+    """Fitted trees whose values add up, the columns that they read, in order, and their bins."""
 
     features: tuple[str, ...]
-    fitted: GBTRegressionModel
+    trees: tuple[Tree, ...]
+    edges: Edges
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``."""
-        vectors = df.withColumn(FEATURES, dense_vector(self.features))
-        return self.fitted.transform(vectors).drop(FEATURES)
+        total = partial(_total, self.trees)
+        return df.withColumn(PREDICTION, binned_score(self.features, self.edges, total))
 
 
 @dataclass(frozen=True)
@@ -37,20 +66,86 @@ class Boosting(Learner):
     depth: int = 5
     step: float = 0.1
     bins: int = 256
-    seed: int = SEED
 
     is_classifier: ClassVar[bool] = False
 
     def fit(self, train: DataFrame, features: Sequence[str], label: str) -> BoostedModel:
-        """Fit on all the rows. MLlib checkpoints the residuals to the shared folder as it goes."""
-        shared_folder(train.sparkSession)
-        rows = train.select(*map(quoted, [*features, label]))
-        with cached(dealt_by_content(rows, rows.count())) as dealt:
-            fitted = GBTRegressor(
-                maxIter=self.rounds,
-                maxDepth=self.depth,
-                stepSize=self.step,
-                maxBins=self.bins,
-                seed=self.seed,
-            ).fit(labeled_vectors(dealt, features, label))
-        return BoostedModel(tuple(features), fitted)
+        """Fit on all the rows. The residuals are checkpointed to the shared folder now and then."""
+        edges, trees, kept = learn_edges(train, features, self.bins), [], []
+        width = int(bin_counts(edges).max())
+        with binned_blocks(train, train.count(), features, label, edges, classes=False) as blocks:
+            try:
+                for number in range(self.rounds):
+                    if trees:
+                        blocks = blocks.map(partial(_subtract, trees[-1]))
+                        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+                        if number % _ROUNDS_PER_CHECKPOINT == 0:
+                            blocks.checkpoint()
+                    kept.append(blocks)
+                    nodes, subsets = _grow(blocks, self.depth, width)
+                    # The first tree counts in full. The gradient is twice the residual.
+                    nodes["value"] *= 2 * self.step if trees else 1
+                    trees.append((nodes, subsets))
+                    if len(kept) > 1:
+                        kept.pop(0).unpersist()
+            finally:
+                for residuals in kept:
+                    residuals.unpersist()
+        return BoostedModel(tuple(features), tuple(trees), edges)
+
+
+def _grow(blocks: RDD, depth: int, width: int) -> Tree:
+    """One tree for the blocks' residuals, from one pass per level."""
+    tree, sums, read, derived = seedling(), {}, [0], []
+    # Even a tree of depth 0 needs one pass, for its mean.
+    for _ in range(max(depth, 1)):
+        parts = blocks.flatMap(partial(_block_sums, tree, read, width))
+        sums |= parts.groupByKey(len(read)).mapValues(_add_in_order).collect()
+        sums |= {node: sums[parent] - sums[sibling] for node, parent, sibling in derived}
+        parents = open_nodes(tree).tolist()
+        tree = extend(tree, [best_split(range(sums[at].shape[1]), *sums[at]) for at in parents])
+        derived = []
+        for at in parents:
+            *_, feature, cut, _, left = tree[0][at].item()
+            if left != at:
+                counts = sums[at][0, feature]
+                left_is_larger = int(counts[: cut + 1].sum() > counts[cut + 1 :].sum())
+                derived.append((left + 1 - left_is_larger, at, left + left_is_larger))
+        read = [sibling for _, _, sibling in derived]
+        if not read:
+            break
+    return pruned(tree, depth)
+
+
+def _block_sums(tree: Tree, nodes: Sequence[int], width: int, block: Block) -> Iterator[tuple]:
+    """For each node, the block's number and its rows and residual sums per feature and bin."""
+    number, codes, residuals = block
+    reached = rows_by_leaf(tree, codes, np.arange(len(residuals)))
+    for node in nodes:
+        sums = np.zeros((2, len(codes), width))
+        for start in range(0, len(reached[node]), _ROWS_AT_ONCE):
+            span = slice(start, start + _ROWS_AT_ONCE)
+            rows = reached[node][span]
+            own = residuals.take(rows)
+            for feature, line in enumerate(codes):
+                code = (line.take(rows, mode="clip") if node else line[span]).astype(np.intp)
+                sums[0, feature] += np.bincount(code, minlength=width)
+                sums[1, feature] += np.bincount(code, own, width)
+        yield node, (number, sums)
+
+
+def _add_in_order(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+    """Add the blocks' sums by their numbers, so that a rerun rounds alike."""
+    return sum(sums for _, sums in sorted(parts, key=itemgetter(0)))
+
+
+def _subtract(tree: Tree, block: Block) -> Block:
+    number, codes, residuals = block
+    remaining = residuals.copy()
+    for leaf, rows in rows_by_leaf(tree, codes, np.arange(len(residuals))).items():
+        remaining[rows] -= tree[0]["value"][leaf]
+    return number, codes, remaining
+
+
+def _total(trees: Sequence[Tree], codes: np.ndarray) -> np.ndarray:
+    return sum((leaf_values(tree, codes) for tree in trees), np.zeros(codes.shape[1]))

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from clanlens.functions.columns import count_nulls, quoted
@@ -114,7 +113,9 @@ def _parameters(spark: SparkSession, model: Model) -> tuple[str, list[float], Pa
         trees = small_table(spark, rows, f"grove int, depth int, bins int, {_TREE}")
         return "forest", [], {"trees": trees, "edges": _edge_table(spark, model.edges)}
     if isinstance(model, BoostedModel):
-        return "boosting", [], {"trees_0": model.fitted}
+        rows = [(at, nodes.tobytes(), subsets) for at, (nodes, subsets) in enumerate(model.trees)]
+        trees = small_table(spark, rows, _TREE)
+        return "boosting", [], {"trees": trees, "edges": _edge_table(spark, model.edges)}
     if isinstance(model, LogisticModel):
         return "logistic", [value for _, value in model.log_odds.terms()], {}
     return "linear", [value for _, value in model.terms()], {}
@@ -122,14 +123,15 @@ def _parameters(spark: SparkSession, model: Model) -> tuple[str, list[float], Pa
 
 def _load_model(store: TableStore, saved: Row) -> Model:
     features = tuple(saved.features)
-    if saved.kind == "forest" and "n_tree_models" in saved:
+    if saved.kind in ("forest", "boosting") and "n_tree_models" in saved:
         raise ValueError(f"The trees in {store.root} have an older format; train the model again")
     if saved.kind == "forest":
         by_grove = groupby(sorted(store.read("trees").collect()), lambda row: row[:3])
         groves = [Grove(tuple(map(_tree, rows)), *limits) for (_, *limits), rows in by_grove]
         return ForestModel(features, tuple(groves), _load_edges(store))
     if saved.kind == "boosting":
-        return BoostedModel(features, GBTRegressionModel.load(store.paths("trees_0")[0]))
+        trees = map(_tree, sorted(store.read("trees").collect()))
+        return BoostedModel(features, tuple(trees), _load_edges(store))
     line = LinearModel(saved.terms[0], dict(zip(features, saved.terms[1:])))
     return LogisticModel(line) if saved.kind == "logistic" else line
 
