@@ -1,9 +1,17 @@
-"""Logistic regression: fitted by MLlib, scored by plain column expressions."""
+"""Logistic regression, scored by plain column expressions.
 
-from collections.abc import Sequence
+One model is fitted by MLlib. Several on the same rows share one cache and every pass over it.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from operator import add
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -11,11 +19,15 @@ from pyspark.sql import functions as F
 
 from clanlens.functions.columns import column
 from clanlens.functions.vectors import dense_vector
+from clanlens.models.descent import minimize, run_together
 from clanlens.models.instances import labeled_vectors
 from clanlens.models.learner import Learner
 from clanlens.models.linear import LinearModel
 from clanlens.operators.metrics import PREDICTION, PROBABILITY
 from clanlens.operators.vectors import FEATURES
+from clanlens.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DECISION_THRESHOLD = 0.5
 
@@ -70,6 +82,47 @@ class Logistic(Learner):
         log_odds = LinearModel(fitted.intercept, coefficients)
         return LogisticModel(log_odds, fitted.summary.objectiveHistory[-1])
 
+    @classmethod
+    def fit_together(
+        cls, learners: Sequence["Logistic"], train: DataFrame, features: Sequence[str], label: str
+    ) -> list[LogisticModel]:
+        """Give the models that `fit` would, from about one pass per iteration for all of them."""
+        if len(learners) < 2:
+            return super().fit_together(learners, train, features, label)
+        rows = train.select(*(column(name).cast("double") for name in [*features, label]))
+        packed = rows.mapInArrow(_pack, "types array<string>, columns array<binary>")
+        blocks = packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            n, means, squares = blocks.map(_spread).fold((0, 0.0, 0.0), _pool_spreads)
+            if not n or not squares[-1]:
+                # Without both classes there is no minimum to search for.
+                return super().fit_together(learners, train, features, label)
+            centre, deviations = means[:-1], np.sqrt(squares[:-1] / (n - 1))
+            scale = 1 / np.where(deviations > 0, deviations, np.inf)
+
+            def losses(points: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+                weights = points * np.append(scale, 1)
+                sums = blocks.map(partial(_loss_sums, centre, weights)).reduce(add) / n
+                return zip(sums[:, 0], sums[:, 1:] * np.append(scale, 1))
+
+            # A point holds the coefficients of the z-scores and then the intercept.
+            start = np.append(np.zeros(len(features)), np.log(means[-1] / (1 - means[-1])))
+            penalised, searches = np.append(np.ones(len(features)), 0), []
+            for each in learners:
+                l1, l2 = each.reg * each.l1_ratio, each.reg * (1 - each.l1_ratio)
+                searches.append(minimize(start, l1 * penalised, l2 * penalised, each.max_iter))
+            results = run_together(searches, losses)
+        finally:
+            blocks.unpersist()
+
+        models = []
+        for result in results:
+            slopes = result.point[:-1] * scale
+            intercept = float(result.point[-1] - slopes @ centre)
+            log_odds = LinearModel(intercept, dict(zip(features, slopes.tolist())))
+            models.append(LogisticModel(log_odds, float(result.objective)))
+        return models
+
 
 @dataclass(frozen=True)
 class MultinomialModel:
@@ -106,3 +159,53 @@ class Multinomial:
         rows = labeled_vectors(train.withColumn(label, number), features, label, len(self.classes))
         fitted = LogisticRegression(family="multinomial", maxIter=self.max_iter).fit(rows)
         return MultinomialModel(self.classes, tuple(features), fitted)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch, with each column in the smallest type that holds its values exactly."""
+    for batch in filter(len, batches):
+        columns = [each.to_numpy(zero_copy_only=False) for each in batch.columns]
+        if not all(np.isfinite(values).all() for values in columns):
+            raise ValueError("Features and labels must not be null, NaN or infinite")
+        if not np.isin(columns[-1], (0, 1)).all():
+            raise ValueError("Labels must be 0 or 1")
+        narrow = list(map(_narrowest, columns))
+        types, data = [each.dtype.str for each in narrow], [each.tobytes() for each in narrow]
+        yield pa.record_batch([[types], [data]], ["types", "columns"])
+
+
+def _narrowest(values: np.ndarray) -> np.ndarray:
+    largest = abs(values).max()
+    if largest < 2**31 and (values == np.rint(values)).all():
+        return values.astype(np.min_scalar_type(-int(largest) - 1))
+    return values
+
+
+def _unpack(row: tuple[list[str], list[bytes]]) -> list[np.ndarray]:
+    return [np.frombuffer(data, data_type) for data_type, data in zip(*row)]
+
+
+def _spread(block: list[np.ndarray]) -> tuple:
+    """A block's number of rows, and each column's mean and sum of squared deviations."""
+    values = np.array(block, float)
+    offsets = values - values[:, :1]
+    return len(block[0]), values[:, 0] + offsets.mean(axis=1), offsets.var(axis=1) * len(block[0])
+
+
+def _pool_spreads(first: tuple, second: tuple) -> tuple:
+    (m, mean, squares), (n, other_mean, other_squares) = first, second
+    gap, share = other_mean - mean, n / (m + n or 1)
+    return m + n, mean + gap * share, squares + other_squares + gap**2 * m * share
+
+
+def _loss_sums(centre: np.ndarray, weights: np.ndarray, block: list[np.ndarray]) -> np.ndarray:
+    """For each row of ``weights``, a block's summed log-loss and then its gradient."""
+    values, labels = np.array(block, float), block[-1]
+    values[:-1] -= centre[:, None]
+    values[-1] = 1
+    # Signed by its label, a row's margin is its log-odds of the wrong class.
+    values *= 1.0 - 2 * labels
+    margins = weights @ values
+    odds = np.exp(-abs(margins))
+    loss = np.maximum(margins, 0) + np.log1p(odds)
+    return np.column_stack([loss.sum(axis=1), np.exp(margins - loss) @ values.T])
