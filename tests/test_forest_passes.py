@@ -16,6 +16,7 @@ FITS = {
     "cv_forest": 6,
     "grid_search_forest": 6,
     "holdout_model_report": 1,
+    "deploy_saved_models": 1,
 }
 
 
