@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -132,3 +133,16 @@ def job_ids(spark, action):
 def jobs_started(spark, action):
     """How many Spark jobs a call starts."""
     return len(job_ids(spark, action))
+
+
+@contextmanager
+def rdd_shuffles() -> Iterator[list[int]]:
+    """The number of partitions of each RDD that the block groups by key."""
+    group_by_key, partitions = RDD.groupByKey, []
+
+    def recorded(rdd: RDD, n_partitions: int) -> RDD:
+        partitions.append(n_partitions)
+        return group_by_key(rdd, n_partitions)
+
+    with patch.object(RDD, "groupByKey", recorded):
+        yield partitions

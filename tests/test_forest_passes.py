@@ -5,7 +5,7 @@ import pytest
 from clanlens.catalog import JOBS
 from clanlens.models.forest import Forest
 from tests import made_up
-from tests.support import add_rows, jobs_started
+from tests.support import add_rows, jobs_started, rdd_shuffles
 
 # Each job, and the number of training sets on which it grows forests.
 FITS = {
@@ -48,3 +48,15 @@ def test_all_trees_of_a_fit_share_their_passes(spark, tiny_dir, monkeypatch, job
 
     assert len(started) == FITS[job]
     assert max(started) < 40
+
+
+FEW_SHUFFLES = [
+    "fit_forest_large",
+]
+
+
+@pytest.mark.parametrize("job", FEW_SHUFFLES)
+def test_a_fit_on_few_rows_takes_three_shuffles_for_ten_levels(spark, tiny_dir, job):
+    with rdd_shuffles() as shuffles:
+        assert JOBS[job](spark, tiny_dir).collect()
+    assert FITS[job] <= len(shuffles) <= 3 * FITS[job]
