@@ -130,7 +130,8 @@ def fit_forest_categorical(
     forest = replace(presets.FOREST, bins=bins, categories=categories)
 
     clean = fill_missing(split_clans(spark, data_dir, spec), fills)
-    model = forest.fit(encoder.to_columns(train_rows(clean)), encoder.column_names(), CLAN_TYPE)
+    with cached(train_rows(clean).select(*spec.columns)) as train:
+        model = forest.fit(encoder.to_columns(train), encoder.column_names(), CLAN_TYPE)
     trained = TrainedModel(spec, fills, model, encoder)
     save_model(spark, trained, model_dir)
     label = F.col(CLAN_TYPE).alias(LABEL)

@@ -5,7 +5,7 @@ import pytest
 from clanlens.catalog import JOBS
 from clanlens.models.forest import Forest
 from tests import made_up
-from tests.support import add_rows, jobs_started, rdd_shuffles
+from tests.support import add_rows, jobs_started, physical_plan, rdd_shuffles
 
 # Each job, and the number of training sets on which it grows forests.
 FITS = {
@@ -60,3 +60,15 @@ def test_a_fit_on_few_rows_takes_three_shuffles_for_ten_levels(spark, tiny_dir,
     with rdd_shuffles() as shuffles:
         assert JOBS[job](spark, tiny_dir).collect()
     assert FITS[job] <= len(shuffles) <= 3 * FITS[job]
+
+
+def test_the_categorical_forest_parses_its_train_rows_once(spark, tiny_dir, monkeypatch):
+    fit, plans = Forest.fit, []
+
+    def recorded(forest, train, *arguments):
+        plans.append(physical_plan(train))
+        return fit(forest, train, *arguments)
+
+    monkeypatch.setattr(Forest, "fit", recorded)
+    JOBS["fit_forest_categorical"](spark, tiny_dir)
+    assert "InMemoryTableScan" in plans[0]
