@@ -52,6 +52,7 @@ def test_all_trees_of_a_fit_share_their_passes(spark, tiny_dir, monkeypatch, job
 
 FEW_SHUFFLES = [
     "fit_forest_large",
+    "forest_feature_importance",
 ]
 
 
