@@ -54,6 +54,7 @@ FEW_SHUFFLES = [
     "fit_forest_large",
     "forest_feature_importance",
     "holdout_model_report",
+    "deploy_saved_models",
 ]
 
 
