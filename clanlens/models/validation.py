@@ -33,6 +33,9 @@ from clanlens.spec import TableSpec
 
 CONCURRENT_FOLDS = 3
 
+# So many kinds of learner fit on the same rows at a time, and fill the gaps between their steps.
+CONCURRENT_FAMILIES = 3
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -248,7 +251,8 @@ def _fit(
         models = kind.fit_together(learners, rows, z_scores if standardize else features, label)
         return dict(zip(families[family], models))
 
-    fitted = {at: model for family in families for at, model in fit_family(family).items()}
+    by_family = map_concurrently(rows.sparkSession, fit_family, families, CONCURRENT_FAMILIES)
+    fitted = {at: model for models in by_family for at, model in models.items()}
     return [fitted[at] for at in range(len(candidates))]
 
 
