@@ -55,6 +55,7 @@ FEW_SHUFFLES = [
     "forest_feature_importance",
     "holdout_model_report",
     "deploy_saved_models",
+    "cv_forest",
 ]
 
 
