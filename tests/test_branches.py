@@ -1,10 +1,12 @@
 """Growing small nodes from their rows gives the trees that counting every level gives."""
 
+from itertools import repeat
+
 import numpy as np
 import pytest
 
 from clanlens.models import forest
-from clanlens.models.branches import Packing
+from clanlens.models.branches import Packing, branch_splits
 from clanlens.models.forest import Forest
 from tests.support import rdd_shuffles
 
@@ -39,6 +41,28 @@ def test_trees_do_not_depend_on_where_counting_ends(rows, monkeypatch, categorie
     assert below_the_root == further_down == grown(learner, rows)
 
 
+@pytest.mark.parametrize("unordered", [frozenset(), frozenset([1])])
+def test_a_large_branch_is_read_in_slices_and_splits_as_it_does_whole(monkeypatch, unordered):
+    random, packing = np.random.default_rng(0), Packing.of([900, 40, 2])
+    codes = np.array([random.integers(size, size=100_000) for size in packing.sizes], np.uint16)
+    labels = random.random(100_000) < codes[0] / 1800 + codes[1] % 3 / 6
+    piece = [*packing.pack(codes), (2 * random.integers(1, 5, 100_000) + labels).astype(np.uint8)]
+    unpack, lengths = Packing.codes, []
+
+    def recorded(packing, words, feature):
+        lengths.append(len(words[0]))
+        return unpack(packing, words, feature)
+
+    def splits():
+        return list(branch_splits([piece], 0, [repeat([0, 1, 2])] * 6, packing, unordered))
+
+    monkeypatch.setattr(Packing, "codes", recorded)
+    sliced = splits()
+    assert max(lengths) <= 2**15
+    monkeypatch.setattr("clanlens.models.branches.SLICE_ROWS", 100_000)
+    assert sliced == splits()
+
+
 def test_deep_trees_on_few_rows_take_three_shuffles(spark, rows):
     with rdd_shuffles() as shuffles:
         grown(Forest(spark.sparkContext.defaultParallelism, 12), rows)
