@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from clanlens.models.binning import binned_blocks
+from clanlens.models.binning import binned_blocks, learn_edges
 from clanlens.models.instances import dealt_by_content
-from tests.support import physical_plan
+from tests.support import jobs_started, physical_plan
 
 
 @pytest.fixture
@@ -38,3 +38,15 @@ def test_a_block_refuses_unusable_values(spark, value):
     with pytest.raises(Exception, match="must not be null, NaN or infinite"):
         with binned_blocks(rows, 9, ["x"], "y", (np.array([0.5]),), classes=True):
             pass
+
+
+def test_the_borders_of_few_values_take_few_jobs(spark, rows):
+    assert jobs_started(spark, lambda: learn_edges(rows, ["flag", "x"], 100)) <= 6
+
+
+@pytest.mark.parametrize("bins", [2, 7, 500, 10_000])
+def test_borders_do_not_depend_on_where_the_counts_are_summed(rows, monkeypatch, bins):
+    rows = rows.selectExpr("flag", "x", "least(x, 0) AS top", "abs(x) AS bottom", "7 AS constant")
+    collected = [each.tolist() for each in learn_edges(rows, rows.columns, bins)]
+    monkeypatch.setattr("clanlens.models.binning.MAX_COLLECTED_VALUES", 0)
+    assert [each.tolist() for each in learn_edges(rows, rows.columns, bins)] == collected
