@@ -17,7 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clanlens.functions.columns import column
+from clanlens.functions.batches import array_columns
+from clanlens.functions.columns import column, double_array
 from clanlens.functions.vectors import dense_vector
 from clanlens.models.descent import minimize, run_together
 from clanlens.models.instances import labeled_vectors
@@ -89,7 +90,7 @@ class Logistic(Learner):
         """Give the models that `fit` would, from about one pass per iteration for all of them."""
         if len(learners) < 2:
             return super().fit_together(learners, train, features, label)
-        rows = train.select(*(column(name).cast("double") for name in [*features, label]))
+        rows = train.select(double_array([*features, label]).alias("points"))
         packed = rows.mapInArrow(_pack, "types array<string>, columns array<binary>")
         blocks = packed.rdd.map(_unpack).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -164,8 +165,8 @@ class Multinomial:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per batch, with each column in the smallest type that holds its values exactly."""
     for batch in filter(len, batches):
-        columns = [each.to_numpy(zero_copy_only=False) for each in batch.columns]
-        if not all(np.isfinite(values).all() for values in columns):
+        columns = np.ascontiguousarray(array_columns(batch.column(0)))
+        if not np.isfinite(columns).all():
             raise ValueError("Features and labels must not be null, NaN or infinite")
         if not np.isin(columns[-1], (0, 1)).all():
             raise ValueError("Labels must be 0 or 1")

@@ -18,7 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clanlens.functions.columns import column
+from clanlens.functions.batches import array_columns
+from clanlens.functions.columns import double_array
 from clanlens.operators.imputation import Fills, fill_from_mean
 from clanlens.spec import TableSpec
 
@@ -139,9 +140,9 @@ def moments_by_group(
     shape = (_FIGURES, len(columns), len(columns))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
+        for batch in filter(len, batches):
             groups = batch.column(0).dictionary_encode(null_encoding="encode")
-            table = np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]], float)
+            table = np.ascontiguousarray(array_columns(batch.column(1)))
             for code, key in enumerate(groups.dictionary.to_pylist()):
                 values = table.compress(groups.indices.to_numpy() == code, axis=1)
                 yield key, values.shape[1], _figures(values)
@@ -152,7 +153,7 @@ def moments_by_group(
             yield from zip(batch["key"].to_pylist(), batch["n"].to_pylist(), figures)
 
     lanes = (
-        df.select(group.cast("int").alias("_group"), *map(column, columns))
+        df.select(group.cast("int").alias("_group"), double_array(columns).alias("_values"))
         .mapInArrow(lambda batches: _pool_by_key(measure(batches)), _PARTS)
         .withColumn("task", F.spark_partition_id())
         .repartition(F.col("task") % _LANES)
@@ -168,6 +169,8 @@ def moments_by_group(
 def _figures(values: np.ndarray) -> np.ndarray:
     """The figures of a matrix that has one row per column, with NaN for gaps."""
     present = ~np.isnan(values)
+    if present.all():
+        return _figures_without_gaps(values)
     figures = np.zeros((_FIGURES, len(values), len(values)))
     for b, other in enumerate(values):
         both = present & present[b]
@@ -183,6 +186,16 @@ def _figures(values: np.ndarray) -> np.ndarray:
     return figures
 
 
+def _figures_without_gaps(values: np.ndarray) -> np.ndarray:
+    """All pairs of columns share their rows here, so one matrix product gives their figures."""
+    n, origin = values.shape[1], values[:, :1]
+    x = values - origin
+    total = x.sum(axis=1, keepdims=True)
+    products = x @ x.T - total / n * total.T
+    own = origin * n + total, origin + total / n, products.diagonal()[:, None]
+    return np.array(np.broadcast_arrays(n, *own, products))
+
+
 def _pooled(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The figures of two sets of rows together, by the update of Chan, Golub and LeVeque."""
     count, total, _, squares, products = first + second

@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clanlens.functions.columns import ddl
-from clanlens.operators.reshaping import COLUMN_NAME, VALUE, stack_columns
+from clanlens.functions.columns import ddl, quoted
 from clanlens.sources.tables import small_table
 
 # RFC 4180: a quoted field may hold commas and line breaks, and doubles its inner quotes.
 CSV_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
 
+_SHORT_INTEGER = r"^[+-]?\d{1,9}+\z"
 _INTEGER = r"^[+-]?\d++\z"
 _DECIMAL = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _BOOLEAN = r"^(?i:true|false)\z"
 
+# One bit for each kind of value.
+_IS_INT, _IS_BIGINT, _IS_DOUBLE, _IS_BOOLEAN, _IS_TEXT = 1, 2, 4, 8, 16
+
 # Each type, from the narrowest on, and the kinds of value that it can hold.
 _TYPES = {
-    "int": {"int"},
-    "bigint": {"int", "bigint"},
-    "double": {"int", "bigint", "double"},
-    "boolean": {"boolean"},
+    "int": _IS_INT,
+    "bigint": _IS_INT | _IS_BIGINT,
+    "double": _IS_INT | _IS_BIGINT | _IS_DOUBLE,
+    "boolean": _IS_BOOLEAN,
 }
 
 
@@ -41,24 +44,13 @@ def infer_schema(texts: DataFrame) -> StructType:
 
     Unlike Spark's own inference, it takes only ASCII digits for a number.
     """
-    text = F.col(VALUE)
-    whole = text.try_cast("bigint")
-    integer = F.when(whole.between(-(2**31), 2**31 - 1), "int").when(whole.isNotNull(), "bigint")
-    kind = (
-        F.when(text.rlike(_INTEGER), integer.otherwise("double"))
-        .when(text.rlike(_DECIMAL), "double")
-        .when(text.rlike(_BOOLEAN), "boolean")
-        .otherwise("string")
-    )
-    present = stack_columns(texts, texts.columns).where(text.isNotNull())
-    found = {name: set() for name in texts.columns}
-    for name, value_kind in present.select(COLUMN_NAME, kind).distinct().collect():
-        found[name].add(value_kind)
-
-    def narrowest(kinds: set[str]) -> str:
-        return next((name for name, fits in _TYPES.items() if kinds and kinds <= fits), "string")
-
-    return StructType.fromDDL(ddl({name: narrowest(kinds) for name, kinds in found.items()}))
+    found = texts.selectExpr(*(f"bit_or({_kind(name)}) AS kinds" for name in texts.columns)).first()
+
+    def narrowest(kinds: int | None) -> str:
+        fitting = (name for name, fits in _TYPES.items() if kinds and not kinds & ~fits)
+        return next(fitting, "string")
+
+    return StructType.fromDDL(ddl(dict(zip(texts.columns, map(narrowest, found)))))
 
 
 def schema_report(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -69,3 +61,20 @@ def schema_report(spark: SparkSession, schema: StructType) -> DataFrame:
     ]
     columns = "ordinal int, column_name string, data_type string, nullable boolean"
     return small_table(spark, rows, columns)
+
+
+def _kind(name: str) -> str:
+    """SQL for the kind of a column's value. A number begins with a character that precedes ':'."""
+    text = f"string({quoted(name)})"
+    return f"""CASE
+        WHEN {text} IS NULL THEN 0
+        WHEN {text} >= ':' THEN if({text} RLIKE r'{_BOOLEAN}', {_IS_BOOLEAN}, {_IS_TEXT})
+        WHEN {text} RLIKE r'{_SHORT_INTEGER}' THEN {_IS_INT}
+        WHEN {text} RLIKE r'{_INTEGER}' THEN CASE
+            WHEN try_cast({text} AS BIGINT) IS NULL THEN {_IS_DOUBLE}
+            WHEN try_cast({text} AS BIGINT) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_IS_INT}
+            ELSE {_IS_BIGINT}
+        END
+        WHEN {text} RLIKE r'{_DECIMAL}' THEN {_IS_DOUBLE}
+        ELSE {_IS_TEXT}
+    END"""
