@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from clanlens.models import forest
-from clanlens.models.branches import Packing, branch_splits
+from clanlens.models.branches import Packing, branch_splits, find_recodings, shared_recodings
 from clanlens.models.forest import Forest
 from tests.support import rdd_shuffles
 
@@ -96,6 +96,37 @@ def test_packed_rows_keep_every_bin(sizes):
     assert [packing.codes(words, at).tolist() for at in range(len(sizes))] == codes.tolist()
 
 
+@pytest.mark.parametrize("categories", [{}, {"renamed": 40}])
+def test_recoded_features_are_not_sent_and_change_no_tree(spark, rows, monkeypatch, categories):
+    rows = rows.selectExpr("*", "kind * 7 % 40 AS renamed", "wide / 3 AS scaled", "-wide AS turned")
+    learner = Forest(spark.sparkContext.defaultParallelism, 6, categories=categories)
+    grow, row_bytes = forest._Growth.grow, []
+
+    def recorded(growth, *arguments):
+        row_bytes.append(growth.packing.row_bytes)
+        return grow(growth, *arguments)
+
+    def trees():
+        model = learner.fit(rows, [*FEATURES, "renamed", "scaled", "turned"], "y")
+        return [(nodes.tolist(), subsets) for nodes, subsets in model._all_trees()]
+
+    monkeypatch.setattr(forest._Growth, "grow", recorded)
+    recoded = trees()
+    assert row_bytes == [Packing.of([900, 7, 40, 2, 1]).row_bytes]
+    monkeypatch.setattr(forest, "find_recodings", lambda *_: {})
+    assert recoded == trees()
+
+
+def test_a_recoding_must_hold_on_every_row_of_every_block():
+    def found(*lines):
+        return find_recodings([3, 3], np.array(lines, np.uint8))
+
+    assert not found([0, 0, 1, 1], [0, 1, 0, 1])
+    assert not shared_recodings(found([0, 1], [2, 0]), found([0, 1], [0, 2]))
+    [(source, table)] = shared_recodings(found([0, 1], [2, 0]), found([1, 2], [0, 1])).values()
+    assert (source, table.tolist()) == (0, [2, 0, 1])
+
+
 def test_a_seed_keeps_its_bootstrap_samples():
     growth = forest._Growth(7, np.array([2]), frozenset())
     expected = np.random.default_rng([1, 3, 2, 7]).integers(2**16, size=1001, dtype=np.uint16)
