@@ -28,6 +28,8 @@ MAX_VOCABULARY = 1_000_000
 
 # What follows a chunk can change its last two pieces: "'" and "l" may turn out to be "'ll".
 _UNSETTLED_PIECES = 2
+# As Python strings, the pieces of a text take many times its size.
+_ENCODE_BYTES = 512 * 1024
 _CHUNKS = "doc_id bigint, row binary, start bigint, text string"
 _SPLIT = "text string, lengths binary"
 
@@ -86,7 +88,7 @@ class BytePairEncoding:
         chunks = _chunks(long, chunk_chars, overlap).repartition(partitions, "row", "start")
         split = map_texts(chunks, lambda texts: _split_chunks(splitter.value, texts), _SPLIT)
         gathered = split.repartition(partitions, "row").sortWithinPartitions("row", "start")
-        encoded = map_texts(short, encode_whole, "ids binary").union(
+        encoded = map_texts(short, encode_whole, "ids binary", block_bytes=_ENCODE_BYTES).union(
             map_batches(gathered, encode_stitched, "doc_id bigint, ids binary")
         )
         return encoded.withColumn("n_tokens", F.expr(f"length(ids) div {ID_BYTES}"))

@@ -62,6 +62,7 @@ def near_duplicates(
         # The number lets salts spread even rows that are equal in id and text.
         number = F.monotonically_increasing_id()
         rows = work.store(map_texts(named, sketch_block, _SKETCHED).withColumn("row", number))
+        work.avoid_small_files(like=rows)
         members = _shared_buckets(work, rows)
         wanted = filter_by_keys(named.drop("doc_id"), members.select("node").distinct())
         graph = _Graph(work, work.store(wanted.distinct()), similarity, shingle_words)

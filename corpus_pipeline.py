@@ -4,6 +4,10 @@ Each stage takes the session, the documents that the stage before it kept, and t
 which holds ``documents``, ``labels`` and ``benchmark``. All but the last return the rows that they
 keep, with every column unchanged. A null text counts as empty, ids may repeat or be null, and an
 empty table stays empty.
+
+The stages share their executors, whose Python workers outlive a job and keep the memory that they
+took. So each stage finishes its Python work before it returns, in small batches and with one worker
+per task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,42 +18,56 @@ from clanlens.llm.exact_dedup import exact_duplicates
 from clanlens.llm.jobs import GOOD_QUALITY, fit_quality, load_encoding, read
 from clanlens.llm.near_dedup import near_duplicates
 from clanlens.llm.selection import drop_rows, keep_one_each
+from clanlens.llm.texts import small_batches
 from clanlens.llm.workspace import Workspace
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that was trained on the folder's labelled documents."""
-    scores = fit_quality(spark, sf_dir).score(docs)
-    return drop_rows(docs, scores.where(F.col("score") < GOOD_QUALITY))
+    with small_batches(spark):
+        scores = fit_quality(spark, sf_dir).score(docs)
+        return drop_rows(docs, scores.where(F.col("score") < GOOD_QUALITY))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of those whose texts are equal apart from white space."""
-    return keep_one_each(docs, exact_duplicates(docs))
+    with small_batches(spark):
+        return keep_one_each(docs, exact_duplicates(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group linked by five-word shingles at a similarity of 0.8 or more."""
-    return keep_one_each(docs, near_duplicates(docs, similarity=0.8, shingle_words=5))
+    with small_batches(spark):
+        return keep_one_each(docs, near_duplicates(docs, similarity=0.8, shingle_words=5))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more comes from the benchmark."""
-    found = find_contamination(docs, read(spark, sf_dir, "benchmark"))
-    return drop_rows(docs, found.where("contaminated"))
+    with small_batches(spark):
+        found = find_contamination(docs, read(spark, sf_dir, "benchmark"))
+        return drop_rows(docs, found.where("contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed ``token_ids``, with digests of them and of what they decode to."""
+    """Each document's packed ``token_ids``, with digests of them and of what they decode to.
+
+    The ids are stored before they are decoded, because a task that did both would hold two workers.
+    The result is a stored table too.
+    """
     encoding = load_encoding(spark)
-    encoded = encoding.encode(docs).withColumn("token_ids", F.col("ids"))
-    return encoding.decode(encoded).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    with small_batches(spark), Workspace(spark, "corpus-tokens") as work:
+        encoded = work.store(encoding.encode(docs)).withColumn("token_ids", F.col("ids"))
+        tokens = work.store(
+            encoding.decode(encoded).select(
+                "doc_id",
+                "n_tokens",
+                F.sha2("token_ids", 256).alias("ids_sha256"),
+                F.sha2("decoded", 256).alias("decoded_sha256"),
+                "token_ids",
+            )
+        )
+        work.keep(tokens)
+    return tokens
 
 
 STAGES = [
@@ -63,11 +81,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading its predecessor's Parquet output."""
+    *filters, (_, last) = STAGES
     with Workspace(spark, "corpus-pipeline") as work:
         docs = source = read(spark, sf_dir, "documents")
-        for _, stage in STAGES:
+        for _, stage in filters:
             previous, docs = docs, work.store(stage(spark, docs, sf_dir))
             if previous is not source:
                 work.drop(previous)
-        work.keep(docs)
-    return docs
+        return last(spark, docs, sf_dir)

@@ -75,6 +75,19 @@ def test_pieces_merged_together_get_the_ids_that_they_get_alone():
     assert together == [struct.pack(f"<{len(ids)}I", *ids) for ids in alone]
 
 
+def test_a_worker_holds_the_pieces_of_few_texts_at_once(spark, monkeypatch):
+    class CountingEncoder:
+        def encode(self, texts):
+            return [struct.pack("<I", sum(map(len, texts)))] * len(texts)
+
+    monkeypatch.setattr("clanlens.llm.bpe.PieceEncoder", lambda ranks: CountingEncoder())
+    docs = spark.range(300, numPartitions=1).selectExpr("id doc_id", "repeat(' a', 5000) text")
+
+    held = [struct.unpack("<I", row.ids)[0] for row in load_encoding(spark).encode(docs).collect()]
+
+    assert len(held) == 300 and max(held) < 300_000
+
+
 def test_ids_that_mean_nothing_decode_to_null(spark, encoding):
     rows = [(1, None), (2, b"\0\0\0"), (3, struct.pack("<2I", 0, 999_999)), (4, bytes(8))]
     decoded = encoding.decode(small_table(spark, rows, "doc_id bigint, ids binary"))

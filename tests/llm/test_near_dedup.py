@@ -42,6 +42,26 @@ def test_a_crowd_of_variants_without_their_original_loses_no_link(spark, monkeyp
     assert_rows(result[COLUMNS], expected)
 
 
+def test_small_tables_do_not_get_a_file_per_shuffle_partition(
+    spark, settings, many_partitions, monkeypatch
+):
+    cores, store, files = spark.sparkContext.defaultParallelism, Workspace.store, []
+    settings("spark.sql.shuffle.partitions", 3 * cores)
+    docs = [(number, prose(number // 2, 20)) for number in range(40 * cores)]
+
+    def counted(work, df):
+        stored = store(work, df)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", counted)
+
+    result = near_duplicates(table(spark, docs).coalesce(1))
+
+    assert_rows(result[COLUMNS], brute_force.near_groups(docs, 0.8))
+    assert max(files) <= cores
+
+
 @pytest.mark.parametrize("size", [3, 30, 3000])
 def test_sketches_fill_every_bin_and_estimate_the_similarity(size):
     elements = np.random.default_rng(size).integers(0, 2**64, (200, size), np.uint64)

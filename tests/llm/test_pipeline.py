@@ -1,12 +1,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from clanlens.llm.bpe import BytePairEncoding
 from clanlens.llm.workspace import Workspace
 from tests.llm import brute_force, made_up
 from tests.llm.made_up import edited, prose, table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of
 
 CLEAN = [(number, prose(number, 150)) for number in range(60)]
 JUNK = [(number, "### ".join(made_up.words(number, 90))) for number in range(60, 80)]
@@ -65,6 +67,44 @@ def test_a_stage_keeps_whole_rows_of_an_odd_table(spark, data_dir, name):
         assert_rows(kept.select("doc_id"), zip(survivors[name]))
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_hands_python_small_batches_of_a_large_partition(
+    spark, data_dir, monkeypatch, name
+):
+    text, setting = CLEAN[0][1], "spark.sql.execution.arrow.maxBytesPerBatch"
+    copies, before = 6_000_000 // len(text), spark.conf.get(setting)
+    docs = spark.range(copies, numPartitions=1).toDF("doc_id").withColumn("text", F.lit(text))
+    map_in_arrow = type(docs).mapInArrow
+
+    def guarded(df, function, schema):
+        def small(batch):
+            if batch.nbytes > 3_000_000:
+                raise ValueError(f"A batch holds {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(df, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", guarded)
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+
+    assert result.count() == (1 if name.endswith("dedup") else copies)
+    assert spark.conf.get(setting) == before
+
+
+def test_no_task_needs_one_worker_to_encode_and_another_to_decode(spark, data_dir, monkeypatch):
+    decode, plans = BytePairEncoding.decode, []
+
+    def recorded(encoding, encoded):
+        plans.append(physical_plan(encoded))
+        return decode(encoding, encoded)
+
+    monkeypatch.setattr(BytePairEncoding, "decode", recorded)
+
+    assert corpus_pipeline.encode(spark, table(spark, CLEAN), data_dir).count() == len(CLEAN)
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
+
+
 def test_a_workspace_deletes_what_it_does_not_keep_even_after_an_error(spark):
     with pytest.raises(KeyError), Workspace(spark, "test") as work:
         kept, scratch = work.store(spark.range(3)), work.store(spark.range(4))
